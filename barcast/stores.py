@@ -1,0 +1,101 @@
+"""The bar history and the feature table, kept up to date by merging in what changed."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barcast.columns import BAR_KEY, BAR_VALUES, LABEL, WINDOW_FEATURES
+from barcast.operators.bars import distinct_bars, drop_empty
+from barcast.operators.features import daily_features, is_complete
+from barcast.operators.feed import DELIVERY_ORDER, finished_deliveries, newest_bars
+from barcast.operators.volatility import with_label
+from barcast.sources.schemas import DAILY_BARS, Table, doubles
+from barcast.sources.stored import StoredTable
+
+STORED_BARS = Table(
+    DAILY_BARS.name,
+    f"{DAILY_BARS.ddl}, fetched_at timestamp_ntz, feed_id bigint, action string, changed_in bigint",
+    BAR_KEY,
+)
+
+FEATURE_TABLE = Table(
+    "feature_table",
+    f"{DAILY_BARS.ddl}, {doubles(WINDOW_FEATURES)}, day_of_week int, month int, {LABEL} int",
+    BAR_KEY,
+)
+
+CURRENT_FEATURES = Table("current_features", f"{FEATURE_TABLE.ddl}, is_new boolean", BAR_KEY)
+
+
+class BarStore:
+    """Daily bars in which the newest finished delivery of each bar wins.
+
+    A row remembers its delivery, so an older download that lands late cannot replace it.
+    ``action`` is the last thing that happened to its values and ``changed_in`` is the version of
+    the table in which it did.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = StoredTable(spark, folder, STORED_BARS, sort_by=["bar_date"])
+
+    def seed(self, bars: DataFrame) -> None:
+        """Start from raw bars, as version 0, unless the store has been started before."""
+        rows = distinct_bars(bars).selectExpr(
+            "*",
+            "CAST(null AS timestamp_ntz) AS fetched_at",
+            "bigint(null) AS feed_id",
+            "'kept' AS action",
+            "0L AS changed_in",
+        )
+        self.table.merge(rows, version=0)
+
+    def merge(self, feed: DataFrame, version: int | None = None) -> None:
+        """Merge raw downloads in. Merging the same ones again changes nothing."""
+        if version is None:
+            version = max(self.table.version(), 0) + 1
+        values, delivery = F.struct(*BAR_VALUES), F.struct(*DELIVERY_ORDER)
+        stored = self.table.read_near(finished_deliveries(feed), "bar_date").select(
+            *BAR_KEY,
+            values.alias("old_values"),
+            delivery.alias("old_delivery"),
+            "action",
+            "changed_in",
+        )
+        # In a struct two nulls are equal, and the null delivery of a seeded bar sorts first.
+        is_insert, is_same = F.col("action").isNull(), values == F.col("old_values")
+        paired = newest_bars(feed).join(stored, list(BAR_KEY), "left")
+        newer = paired.where(is_insert | (delivery > F.col("old_delivery")))
+        action = F.when(is_insert, "inserted").when(is_same, F.col("action")).otherwise("updated")
+        changed_in = F.when(is_same, F.col("changed_in")).otherwise(version)
+        self.table.merge(newer.withColumns({"action": action, "changed_in": changed_in}), version)
+
+
+class FeatureStore:
+    """The complete feature rows of a bar store, labelled with a fixed threshold.
+
+    Each of its versions mirrors the bar store's version of the same number. ``is_new`` marks
+    the rows that its first version lacked.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, bars: BarStore, threshold: float):
+        self.table = StoredTable(spark, folder, CURRENT_FEATURES)
+        self._bars = bars.table
+        self._threshold = threshold
+
+    def refresh(self) -> None:
+        """Catch up with the bars, writing only changed tickers from their first changed day on."""
+        done, target = self.table.version(), self._bars.version()
+        if done >= target:
+            return
+        bars = self._bars.read()
+        if done < 0:
+            rows = self._features(bars).withColumn("is_new", F.lit(False))
+        else:
+            changed = bars.where(F.col("changed_in") > done)
+            first_changes = changed.groupBy("ticker").agg(F.min("bar_date").alias("since"))
+            redone = self._features(bars.join(first_changes, "ticker")).where("bar_date >= since")
+            stored = self.table.read_near(changed, "bar_date").select(*BAR_KEY, "is_new")
+            rows = redone.join(stored, list(BAR_KEY), "left").fillna({"is_new": True})
+        self.table.merge(rows, target, delete_where=~is_complete())
+
+    def _features(self, bars: DataFrame) -> DataFrame:
+        return with_label(daily_features(drop_empty(bars)), self._threshold)
