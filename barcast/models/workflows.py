@@ -9,7 +9,7 @@ from barcast.concurrency import side_by_side
 from barcast.models.boosting import Settings, fit_model
 from barcast.models.store import Release
 from barcast.models.tasks import TASKS, Task
-from barcast.operators.bars import dated_within, distinct_bars
+from barcast.operators.bars import dated_within, series_bars
 from barcast.operators.features import serving_rows
 from barcast.operators.ordered import slices_needed
 from barcast.operators.report import as_forecasts, with_rank
@@ -29,7 +29,7 @@ def fit_release(
 
 def rows_to_score(bars: DataFrame, scope: Scope) -> DataFrame:
     """Each ticker's model inputs, from only the raw bars of the scope's look-back period."""
-    return serving_rows(distinct_bars(dated_within(bars, *scope.serving_dates)))
+    return serving_rows(series_bars(dated_within(bars, *scope.serving_dates)))
 
 
 def rank_tickers(forecasts: DataFrame, bars: DataFrame, scope: Scope) -> DataFrame:

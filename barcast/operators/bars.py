@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, BAR_VALUES, INTRADAY_KEY
 from barcast.functions.numbers import finite, is_price
+from barcast.operators.latest import latest_rows
+from barcast.operators.ordered import slices_needed
 
 
 def dated_within(bars: DataFrame, start: date, end: date) -> DataFrame:
@@ -30,6 +32,23 @@ def distinct_bars(bars: DataFrame, keys: Sequence[str] = BAR_KEY) -> DataFrame:
     return null_non_finite(bars).dropDuplicates(list(keys))
 
 
+def series_bars(
+    bars: DataFrame, series: Sequence[str] = ("ticker",), newest_by: Sequence[str] = ()
+) -> DataFrame:
+    """One clean row per series and date, the last by ``newest_by``, for windows to run over.
+
+    Rows of one date are neighbours in the order that the windows need anyway, so they usually
+    cost no shuffle of their own. Only when repeats make a series too large for one task are
+    they collapsed beforehand, inside the tasks that read them.
+    """
+    order = ["bar_date", *newest_by]
+    if slices_needed(bars, series) > 1:
+        return null_non_finite(latest_rows(bars, [*series, "bar_date"], order))
+    next_date = F.lead("bar_date").over(Window.partitionBy(*series).orderBy(*order))
+    marked = null_non_finite(bars).withColumn("_next_date", next_date)
+    return marked.where("_next_date IS DISTINCT FROM bar_date").drop("_next_date")
+
+
 def drop_empty(bars: DataFrame) -> DataFrame:
     """Drop clean bars that have none of the five values."""
     return bars.dropna(how="all", subset=list(BAR_VALUES))

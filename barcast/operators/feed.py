@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, BAR_VALUES
 from barcast.functions.numbers import finite, is_price, price
-from barcast.operators.bars import null_non_finite
+from barcast.operators.bars import null_non_finite, series_bars
 from barcast.operators.latest import latest_rows
 from barcast.operators.ordered import SLICE, cut_into_slices, slices_needed
 
@@ -30,9 +30,8 @@ def newest_bars(feed: DataFrame) -> DataFrame:
 
 def downloaded_bars(feed: DataFrame) -> DataFrame:
     """Each request's own bars, empty and unfinished ones included, one per ticker and date."""
-    keys = ["request_id", *BAR_KEY]
-    newest = latest_rows(feed.where(HAS_KEY), keys, DELIVERY_ORDER)
-    return null_non_finite(newest).select(*keys, *BAR_VALUES)
+    newest = series_bars(feed.where(HAS_KEY), ["request_id", "ticker"], DELIVERY_ORDER)
+    return newest.select("request_id", *BAR_KEY, *BAR_VALUES)
 
 
 def with_verdicts(feed: DataFrame) -> DataFrame:

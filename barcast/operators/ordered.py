@@ -47,14 +47,15 @@ def running_min(column: str) -> Fold:
 def slices_needed(rows: DataFrame, keys: Sequence[str]) -> int:
     """Into how many slices the rows should be cut: 1 unless some group is too large.
 
-    Runs one pre-aggregated count over the key columns.
+    This costs a pre-aggregated count over the key columns.
     """
     spark = rows.sparkSession
     small = int(spark.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
-    tasks = shuffle_width(spark)
-    sizes = rows.groupBy(*keys).count()
-    [(total, largest)] = sizes.agg(F.sum("count"), F.max("count")).collect()
-    if not total or largest <= max(small, total / tasks):
+    largest = rows.groupBy(*keys).count().select("count").orderBy(F.desc("count")).first()
+    if largest is None or largest["count"] <= small:
+        return 1
+    total, tasks = rows.count(), shuffle_width(spark)
+    if largest["count"] <= total / tasks:
         return 1
     return min(SLICES_PER_TASK * tasks, math.ceil(total / small))
 

@@ -8,6 +8,7 @@ from barcast.functions.numbers import is_price
 from barcast.operators.bars import dated_within, distinct_bars
 from barcast.operators.features import serving_rows
 from barcast.operators.feed import HAS_KEY, downloaded_bars
+from barcast.session import shuffle_width
 
 
 def asked_tickers(requests: DataFrame) -> DataFrame:
@@ -28,9 +29,11 @@ def trailing_bars(asks: DataFrame, bars: DataFrame, days: int) -> DataFrame:
     span = [f"date_sub(min(as_of), {days - 1})", "date_add(max(as_of), 1)"]
     [(start, end)] = asks.selectExpr(*span).collect()
     covered = dated_within(bars, start, end) if start else bars.where(F.lit(False))
-    ages = asks.withColumn("_age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    # Spark sizes tasks and picks broadcasts by the asks, unaware that they are about to multiply.
+    spread = asks.repartition(shuffle_width(asks.sparkSession), *asks.columns)
+    ages = spread.withColumn("_age", F.expr(f"explode(sequence(0, {days - 1}))"))
     dates = ages.withColumn("bar_date", F.date_sub("as_of", "_age"))
-    joined = dates.join(distinct_bars(covered), list(BAR_KEY))
+    joined = dates.join(distinct_bars(covered).hint("merge"), list(BAR_KEY))
     return joined.select(*asks.columns, "bar_date", *BAR_VALUES)
 
 

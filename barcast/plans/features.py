@@ -9,7 +9,7 @@ from barcast.models.store import load_threshold, save_threshold
 from barcast.models.tasks import CLASSIFIER, REGRESSOR
 from barcast.models.workflows import LEARNING_COLUMNS
 from barcast.operators import volatility
-from barcast.operators.bars import distinct_bars
+from barcast.operators.bars import series_bars
 from barcast.operators.datasets import ticker_categories, with_next_day_targets
 from barcast.operators.features import filled_features, is_complete, long_series_features
 from barcast.operators.latest import latest_rows
@@ -35,7 +35,7 @@ def window_features(spark: SparkSession, data_dir: str, scope: Scope = Scope())
 
 def window_features_filled(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Window features with missing closes carried forward, so a gap costs no later rows."""
-    return filled_features(distinct_bars(raw_bars(spark, data_dir, scope)))
+    return filled_features(series_bars(raw_bars(spark, data_dir, scope)))
 
 
 def intraday_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.models.tasks import Task
-from barcast.operators.bars import dated_within, distinct_bars, drop_empty, of_tickers
+from barcast.operators.bars import dated_within, drop_empty, of_tickers, series_bars
 from barcast.operators.datasets import with_split
 from barcast.operators.features import daily_features, is_complete
 from barcast.operators.volatility import Labelled, fit_and_label
@@ -22,13 +22,13 @@ def raw_bars(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
 
 def all_features(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
     """Features of every stored bar that is not empty, whatever its date."""
-    return daily_features(drop_empty(distinct_bars(raw_bars(spark, data_dir, scope))))
+    return daily_features(drop_empty(series_bars(raw_bars(spark, data_dir, scope))))
 
 
 def history_features(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
     """Features of the training history alone, incomplete rows included."""
     bars = dated_within(raw_bars(spark, data_dir, scope), scope.start, scope.end)
-    return daily_features(drop_empty(distinct_bars(bars)))
+    return daily_features(drop_empty(series_bars(bars)))
 
 
 def complete_rows(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
