@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -18,13 +18,12 @@ from barcast.models.encoding import CODE, CODES_DDL, ticker_codes, with_codes, w
 from barcast.models.explain import Explainer
 from barcast.models.kernels import Condition, Leaf
 from barcast.models.tasks import Task
-from barcast.session import shuffle_width
+from barcast.session import tasks_for
 from barcast.sources.scratch import cached, scratch_folder, shared_folder
 
 SEED = 7
 
-# Every level of every tree is one Spark job, so tasks should be neither tiny nor huge.
-MIN_ROWS_PER_TASK = 20_000
+# MLlib caches a task's rows as objects, so a task must stay small however few the session wants.
 MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -55,7 +54,7 @@ class BoostedModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_log_return``, or ``p_high_volatility`` and ``predicted_class``."""
-        scored = self.trees.transform(_with_vector(self.encode(rows), self.task))
+        scored = self.trees.transform(_with_vector(with_codes(rows, self.codes), self.task))
         if not self.task.is_classifier:
             return scored.selectExpr(*rows.columns, "prediction AS predicted_log_return")
         probability = vector_to_array(F.col("probability"))[1].alias("p_high_volatility")
@@ -64,7 +63,7 @@ class BoostedModel:
 
     def losses(self, rows: DataFrame) -> list[float]:
         """The task's loss on the rows after each tree, from one pass over them."""
-        vectors = _with_vector(self.encode(rows), self.task)
+        vectors = _with_vector(with_codes(rows, self.codes), self.task)
         if self.task.is_classifier:
             # MLlib defines its logistic loss as twice the usual one.
             return [loss / 2 for loss in self.trees.evaluateEachIteration(vectors)]
@@ -74,23 +73,29 @@ class BoostedModel:
         """Each feature's share of the variance that the splits removed."""
         return dict(zip(self.task.features, self.trees.featureImportances.toArray().tolist()))
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the ticker codes."""
-        return with_codes(rows, self.codes)
+    def loss_curve(self, rows: DataFrame) -> DataFrame:
+        """The task's ``loss`` per ``split`` after each ``iteration``."""
+        with cached(rows.select("split", self.task.target, *self.task.features)) as inputs:
+            points = [
+                (split, iteration, loss)
+                for (split,) in inputs.select("split").distinct().collect()
+                for iteration, loss in enumerate(self.losses(inputs.where(F.col("split") == split)))
+            ]
+        return small_frame(rows.sparkSession, points, "split string, iteration int, loss double")
 
     def explainer(self) -> Explainer:
-        """An explainer of encoded rows' raw scores, built from the nodes as MLlib saves them."""
+        """An explainer of the raw score, built from the nodes as MLlib saves them."""
         spark = self.codes.sparkSession
         path = f"{scratch_folder(spark)}/trees"
         self.trees.save(path)
         stored = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
         nodes = {(node.treeID, node.id): node for node in stored}
         leaves = [
-            leaf._replace(value=leaf.value * weight)
+            replace(leaf, value=leaf.value * weight)
             for tree, weight in enumerate(self.trees.treeWeights)
             for leaf in _leaves(nodes, nodes[tree, 0], self.task.features, {})
         ]
-        return Explainer(self.task.features, 0.0, leaves, ticker_column=CODE)
+        return Explainer(self.task.features, 0.0, leaves, self.codes)
 
     def save(self, path: str) -> None:
         """Write the trees and the ticker codes into a new folder."""
@@ -137,10 +142,7 @@ def training_set(train: DataFrame, task: Task) -> Iterator[TrainingSet]:
     [(row_count, mean)] = train.agg(F.count("*"), F.avg(task.target)).collect()
     if not row_count:
         raise ValueError(f"there are no training rows to fit the {task.name} on")
-    tasks = max(
-        min(shuffle_width(spark), math.ceil(row_count / MIN_ROWS_PER_TASK)),
-        math.ceil(row_count / MAX_ROWS_PER_TASK),
-    )
+    tasks = max(tasks_for(spark, row_count), math.ceil(row_count / MAX_ROWS_PER_TASK))
     inputs = train.select(*BAR_KEY, *task.numeric_features, task.target)
     encoded = with_codes_so_far(inputs.repartition(tasks, "ticker"), task.target, mean)
     with cached(_with_vector(encoded, task).select("features", task.target)) as vectors:

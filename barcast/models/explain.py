@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY
+from barcast.models.encoding import CODE, with_codes
 from barcast.models.kernels import Batch, Leaf, SymmetricTree, contributions
 from barcast.models.tasks import TASKS
 from barcast.sources.schemas import doubles
@@ -26,13 +27,13 @@ class Explainer:
 
     A set of features is worth the model's expected output when splits on those features follow
     the row and all others take both branches in proportion to their training rows.
-    ``ticker_column`` is the column that the splits on the ticker really read.
+    A model that splits on ticker codes instead of tickers comes with its table of ``codes``.
     """
 
     features: tuple[str, ...]
     bias: float
     terms: Sequence[SymmetricTree | Leaf]
-    ticker_column: str = "ticker"
+    codes: DataFrame | None = None
 
     def base_value(self) -> float:
         """The expected output when no feature is known."""
@@ -40,26 +41,38 @@ class Explainer:
 
     def explain(self, rows: DataFrame, keep: Sequence[str] = BAR_KEY) -> DataFrame:
         """One row per input row and feature; ``base_value`` plus a row's parts is its score."""
-        wide = rows.select(*keep, self._contributions().alias("parts"))
         pairs = ", ".join(f"'{name}', parts.{name}" for name in self.features)
         stacked = f"stack({len(self.features)}, {pairs}) AS (feature, contribution)"
-        return wide.selectExpr(*keep, stacked).withColumn("base_value", F.lit(self.base_value()))
+        long = self._with_parts(rows).selectExpr(*keep, stacked)
+        return long.withColumn("base_value", F.lit(self.base_value()))
 
     def summarise(self, rows: DataFrame) -> DataFrame:
         """The features ranked by their mean absolute contribution over all rows."""
         summary = self._aggregate(
             rows,
-            row_count="count({})",
-            mean_abs_contribution="avg(abs({}))",
-            min_contribution="min({})",
-            max_contribution="max({})",
+            self.features,
+            mean_abs_contribution="avg(abs({part}))",
+            min_contribution="min({part})",
+            max_contribution="max({part})",
         )
         return rank_features(summary.where("row_count > 0"), "mean_abs_contribution")
 
+    def directions(self, rows: DataFrame) -> DataFrame:
+        """Per numeric feature, its mean value where it raises and where it lowers the score."""
+        summary = self._aggregate(
+            rows,
+            [name for name in self.features if name != "ticker"],
+            raising_share="avg(double({part} > 0))",
+            mean_when_raising="avg(if({part} > 0, {value}, null))",
+            mean_when_lowering="avg(if({part} < 0, {value}, null))",
+        )
+        return summary.where("row_count > 0")
+
     def estimate_summary(self, rows: DataFrame, first_sample: int = FIRST_SAMPLE_ROWS) -> DataFrame:
         """The ranking from a sample that grows until it is precise enough.
 
-        Rows are chosen by a hash of their key, so a rerun explains the same rows.
+        Rows are chosen by a hash of their key and summed as decimals, so a rerun gives the very
+        same estimates.
         """
         with cached(rows.select("bar_date", *self.features)) as inputs:
             row_count = inputs.count()
@@ -68,8 +81,9 @@ class Explainer:
             while row_count:
                 estimates = self._aggregate(
                     inputs.where(draw < sample_rows),
-                    mean="coalesce(avg(abs({0})), 0)",
-                    error="coalesce(stddev_samp(abs({0})) / sqrt(count(*)), double('inf'))",
+                    self.features,
+                    mean="coalesce(double(avg(CAST(abs({part}) AS decimal(28, 18)))), 0)",
+                    error="coalesce(stddev_samp(abs({part})) / sqrt(count(*)), double('inf'))",
                 ).collect()
                 allowed = TOLERANCE * max(row.mean for row in estimates) / STANDARD_ERRORS
                 if sample_rows >= row_count or all(row.error <= allowed for row in estimates):
@@ -82,7 +96,8 @@ class Explainer:
         )
         return rank_features(summary, "mean_abs_contribution")
 
-    def _contributions(self) -> Column:
+    def _with_parts(self, rows: DataFrame) -> DataFrame:
+        """Add ``parts``, a struct of the contributions by feature."""
         features, terms = self.features, self.terms
 
         @F.arrow_udf(doubles(features))
@@ -90,19 +105,21 @@ class Explainer:
             parts = contributions(terms, features, Batch(dict(zip(features, columns))))
             return pa.StructArray.from_arrays(list(parts), names=features)
 
-        return shapley(*(self.ticker_column if name == "ticker" else name for name in features))
-
-    def _aggregate(self, rows: DataFrame, **templates: str) -> DataFrame:
-        """One row per feature, aggregated while the contributions are still side by side."""
-        per_feature = [
-            F.struct(
-                F.lit(feature).alias("feature"),
-                *(F.expr(f"{t.format(f'parts.{feature}')} AS {n}") for n, t in templates.items()),
-            )
-            for feature in self.features
-        ]
-        wide = rows.select(self._contributions().alias("parts"))
-        return wide.agg(F.array(*per_feature).alias("summary")).select(F.inline("summary"))
+        if self.codes is None:
+            return rows.withColumn("parts", shapley(*features))
+        inputs = [CODE if name == "ticker" else name for name in features]
+        return with_codes(rows, self.codes).withColumn("parts", shapley(*inputs))
+
+    def _aggregate(self, rows: DataFrame, features: Sequence[str], **measures: str) -> DataFrame:
+        """One row per feature with aggregates over its ``{part}`` and its ``{value}``.
+
+        They are taken while the features are still side by side, so no row is multiplied.
+        """
+        listed = ", ".join(f"{aggregate} AS {name}" for name, aggregate in measures.items())
+        template = "struct('{value}' AS feature, count(*) AS row_count, " + listed + ")"
+        per_feature = [F.expr(template.format(part=f"parts.{f}", value=f)) for f in features]
+        summary = self._with_parts(rows).agg(F.array(*per_feature).alias("summary"))
+        return summary.select(F.inline("summary"))
 
 
 def rank_features(rows: DataFrame, measure: str, by: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,8 @@ per tree. As SQL, a hundred trees become one method too large for the JVM to com
 import math
 import sys
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -56,7 +57,8 @@ class Batch:
         return (values > condition.above) & (values <= condition.at_most)
 
 
-class SymmetricTree(NamedTuple):
+@dataclass(frozen=True)
+class SymmetricTree:
     """A tree with one split per level, root first; a row's pattern is the position of its leaf."""
 
     conditions: tuple[Condition, ...]
@@ -85,8 +87,14 @@ class SymmetricTree(NamedTuple):
         ]
         return outputs[tuple(branches)]
 
+    @cached_property
+    def shapley_table(self) -> np.ndarray:
+        """Contributions by feature and pattern, kept for all batches of a task."""
+        return shapley_from_worths(self.worths())
 
-class Leaf(NamedTuple):
+
+@dataclass(frozen=True)
+class Leaf:
     """One leaf of any binary tree, with a condition for each feature on its path.
 
     ``shares`` holds, per feature, the share of training rows that its splits sent this way.
@@ -101,6 +109,11 @@ class Leaf(NamedTuple):
         factors = [np.array([[share, share], [0.0, 1.0]]) for share in reversed(self.shares)]
         return reduce(np.kron, factors, np.array([[self.value]]))
 
+    @property
+    def shapley_table(self) -> np.ndarray:
+        """Contributions by feature and pattern; a deep model has too many leaves to keep them."""
+        return shapley_from_worths(self.worths())
+
 
 def players_of(term: SymmetricTree | Leaf) -> list[str]:
     """The distinct features of a term; bit i of a feature set stands for the i-th of them."""
@@ -117,23 +130,31 @@ def staged_scores(
         yield scores
 
 
-def shapley_weights(players: int) -> np.ndarray:
-    """The matrix that turns the worths of all sets of players into their Shapley values."""
-    member = np.arange(2**players) >> np.arange(players)[:, None] & 1
+def loss_sums(stages: Iterator[np.ndarray], actual: np.ndarray, is_classifier: bool) -> list[float]:
+    """The summed log loss or squared error of each stage's raw scores."""
+    if not is_classifier:
+        return [np.square(scores - actual).sum() for scores in stages]
+    against = 1.0 - 2.0 * actual
+    margins = (against * scores for scores in stages)
+    return [(np.maximum(m, 0) + np.log1p(np.exp(-np.abs(m)))).sum() for m in margins]
+
+
+def shapley_from_worths(worths: np.ndarray) -> np.ndarray:
+    """The Shapley value of each player, from one row of worths per set of players."""
+    players = len(worths).bit_length() - 1
+    member = np.arange(len(worths)) >> np.arange(players)[:, None] & 1
     others = member.sum(axis=0) - member
     by_others = np.array([1 / (players * math.comb(players - 1, n)) for n in range(players)])
-    return (2 * member - 1) * by_others[others]
+    return (2 * member - 1) * by_others[others] @ worths
 
 
 def contributions(
     terms: Sequence[SymmetricTree | Leaf], features: Sequence[str], batch: Batch
 ) -> np.ndarray:
     """Exact Shapley values, features by rows; those of a sum of terms are the sum of theirs."""
-    weights = [shapley_weights(players) for players in range(len(features) + 1)]
     totals = np.zeros((len(features), batch.size))
     for term in terms:
-        players = players_of(term)
         pattern = batch.pattern(term.conditions).astype(np.intp)
-        for feature, by_pattern in zip(players, weights[len(players)] @ term.worths()):
+        for feature, by_pattern in zip(players_of(term), term.shapley_table):
             totals[features.index(feature)] += by_pattern.take(pattern)
     return totals

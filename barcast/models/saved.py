@@ -6,14 +6,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.numbers import above, logistic
-from barcast.models.kernels import Batch, Condition, SymmetricTree, staged_scores
+from barcast.models.explain import Explainer
+from barcast.models.kernels import Batch, Condition, SymmetricTree, loss_sums, staged_scores
 from barcast.models.tasks import TASKS, Task
-from barcast.sources.schemas import MODEL_TREES, SAVED_MODELS
-from barcast.sources.tables import read_table
+from barcast.sources import files
+from barcast.sources.schemas import MODEL_TREES, SAVED_MODELS, Table
+from barcast.sources.tables import table_path
 
 # Every task receives a whole model. These limits are checked on loading and hold it to 160 MB.
 MAX_TREES = 10_000
@@ -26,7 +29,6 @@ class SavedModel:
 
     task: Task
     bias: float
-    threshold: float
     trees: tuple[SymmetricTree, ...]
 
     def raw_score(self) -> Column:
@@ -47,82 +49,66 @@ class SavedModel:
         outputs = {"p_high_volatility": logistic("_odds"), "predicted_class": above("_odds", 0.0)}
         return rows.withColumn("_odds", self.raw_score()).withColumns(outputs).drop("_odds")
 
+    def loss_curve(self, rows: DataFrame) -> DataFrame:
+        """The task's ``loss`` per ``split`` after each ``iteration``.
+
+        Tasks sum the losses of a batch on the spot, so a row is never multiplied by the trees.
+        """
+        bias, trees, features = self.bias, self.trees, self.task.features
+        target, is_classifier = self.task.target, self.task.is_classifier
+
+        def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for records in batches:
+                for split in records["split"].unique().to_pylist():
+                    part = records.filter(pc.equal(records["split"], split))
+                    stages = staged_scores(bias, trees, Batch({f: part[f] for f in features}))
+                    sums = loss_sums(stages, part[target].to_numpy(), is_classifier)
+                    yield pa.record_batch({"split": [split], "size": [len(part)], "sums": [sums]})
+
+        inputs = rows.select("split", target, *features)
+        partial = inputs.mapInArrow(sum_losses, "split string, size bigint, sums array<double>")
+        steps = partial.select("split", "size", F.posexplode("sums").alias("iteration", "total"))
+        mean = F.expr("sum(total) / sum(size)")
+        loss = mean if is_classifier else F.sqrt(mean)
+        return steps.groupBy("split", "iteration").agg(loss.alias("loss"))
+
+    def explainer(self) -> Explainer:
+        """An explainer of the raw score."""
+        return Explainer(self.task.features, self.bias, self.trees)
+
+
+def has_tree_tables(spark: SparkSession, model_dir: str) -> bool:
+    """Whether the folder holds models as tables."""
+    return files.exists(spark, table_path(model_dir, SAVED_MODELS))
+
 
 def load_saved_threshold(spark: SparkSession, model_dir: str) -> float:
     """The volatility threshold that the models were saved with."""
-    saved = read_table(spark, model_dir, SAVED_MODELS)
-    [(low, high)] = saved.selectExpr("min(saved_threshold)", "max(saved_threshold)").collect()
-    if low is None or low != high:
+    thresholds = {row.saved_threshold for row in _rows_of(spark, model_dir, SAVED_MODELS, TASKS)}
+    if len(thresholds) != 1:
         raise ValueError(f"the models in {model_dir} do not name exactly one threshold")
-    return low
-
-
-def load_saved_models(
-    spark: SparkSession, model_dir: str, tasks: Sequence[Task] = TASKS
-) -> list[SavedModel]:
-    """The models for the given tasks, failing if one is missing, damaged or too large."""
-    wanted = F.col("model_name").isin([task.name for task in tasks])
-    headers = read_table(spark, model_dir, SAVED_MODELS).where(wanted).take(len(tasks) + 1)
-    trees = read_table(spark, model_dir, MODEL_TREES).where(wanted).take(MAX_TREES + 1)
-    if len(trees) > MAX_TREES:
-        raise ValueError(f"the models in {model_dir} have more than {MAX_TREES} trees")
-    return [_model(task, headers, trees, model_dir) for task in tasks]
-
-
-def loss_curves(rows: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
-    """Each model's loss after every tree, per ``split``: RMSE or log loss as its task says.
-
-    Tasks sum the losses of a batch on the spot, so a row is never multiplied by the trees.
-    """
-    specs = [(m.task.name, m.task.target, m.task.is_classifier, m.bias, m.trees) for m in models]
-    inputs = sorted({name for m in models for name in (*m.task.features, m.task.target)})
-
-    def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in batches:
-            batch = Batch({name: records[name] for name in inputs})
-            splits = records["split"].dictionary_encode()
-            split_of_row = splits.indices.to_numpy().astype(np.intp)
-            for name, target, is_classifier, bias, trees in specs:
-                actual = records[target].to_numpy().astype(float)
-                sums = []
-                for scores in staged_scores(bias, trees, batch):
-                    if is_classifier:
-                        margin = (1 - 2 * actual) * scores
-                        losses = np.maximum(margin, 0) + np.log1p(np.exp(-np.abs(margin)))
-                    else:
-                        losses = np.square(scores - actual)
-                    sums.append(np.bincount(split_of_row, losses))
-                yield pa.record_batch(
-                    {
-                        "model_name": [name] * len(splits.dictionary),
-                        "is_classifier": [is_classifier] * len(splits.dictionary),
-                        "split": splits.dictionary,
-                        "row_count": np.bincount(split_of_row),
-                        "sums": list(np.transpose(sums)),
-                    }
-                )
-
-    ddl = "model_name string, is_classifier boolean, split string, row_count bigint"
-    partial = rows.select("split", *inputs).mapInArrow(sum_losses, f"{ddl}, sums array<double>")
-    steps = partial.select("*", F.posexplode("sums").alias("iteration", "total"))
-    means = steps.groupBy("model_name", "is_classifier", "split", "iteration").agg(
-        F.expr("sum(total) / sum(row_count) AS mean")
-    )
-    return means.selectExpr(
-        "model_name", "split", "iteration", "if(is_classifier, mean, sqrt(mean)) AS loss"
-    )
+    return thresholds.pop()
 
 
-def _model(task: Task, headers: list[Row], trees: list[Row], model_dir: str) -> SavedModel:
-    own_headers = [row for row in headers if row.model_name == task.name and None not in row]
-    own_trees = sorted((t for t in trees if t.model_name == task.name), key=lambda t: t.tree_no)
-    if len(own_headers) != 1 or not own_trees:
+def load_saved_model(spark: SparkSession, model_dir: str, task: Task) -> SavedModel:
+    """A task's model, failing if it is missing, damaged or too large."""
+    headers = _rows_of(spark, model_dir, SAVED_MODELS, [task])
+    trees = sorted(_rows_of(spark, model_dir, MODEL_TREES, [task]), key=lambda row: row.tree_no)
+    if len(headers) != 1 or not trees:
         raise ValueError(f"{model_dir} does not hold exactly one saved {task.name}")
-    if [tree.tree_no for tree in own_trees] != list(range(len(own_trees))):
+    if [tree.tree_no for tree in trees] != list(range(len(trees))):
         raise ValueError(f"trees of the saved {task.name} are missing or repeated")
-    header = own_headers[0]
-    parsed = tuple(_tree(task, tree) for tree in own_trees)
-    return SavedModel(task, header.bias, header.saved_threshold, parsed)
+    return SavedModel(task, headers[0].bias, tuple(_tree(task, tree) for tree in trees))
+
+
+def _rows_of(spark: SparkSession, model_dir: str, table: Table, tasks: Sequence[Task]) -> list[Row]:
+    stored = spark.read.schema(table.ddl).parquet(table_path(model_dir, table))
+    rows = stored.where(F.col("model_name").isin([t.name for t in tasks])).take(MAX_TREES + 1)
+    if len(rows) > MAX_TREES:
+        raise ValueError(f"{table.name} in {model_dir} has more than {MAX_TREES} rows for a model")
+    if any(value is None for row in rows for value in row):
+        raise ValueError(f"{table.name} in {model_dir} has missing values")
+    return rows
 
 
 def _tree(task: Task, row: Row) -> SymmetricTree:

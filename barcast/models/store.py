@@ -1,87 +1,99 @@
 """The model folder, which is the only link between training and serving.
 
-Saving publishes a new version that replaces the earlier one for every later reader.
+A folder may hold models as tree tables, models and a threshold that training saved, or both; a
+saved one replaces its earlier versions and the one in the tables. A folder with *rolling
+releases*, whole model folders that are published at once, stands for the newest of them.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.concurrency import side_by_side
 from barcast.models.boosting import BoostedModel
-from barcast.models.saved import SavedModel, load_saved_models
+from barcast.models.saved import SavedModel, has_tree_tables, load_saved_model, load_saved_threshold
 from barcast.models.tasks import TASKS, Task
-from barcast.sources import files
-from barcast.sources.schemas import SAVED_MODELS
 from barcast.sources.scratch import small_frame
-from barcast.sources.tables import table_path
 from barcast.sources.versions import Versions
 
 THRESHOLD = "volatility_threshold"
 
+Model = SavedModel | BoostedModel
+
 
 @dataclass(frozen=True)
 class Release:
     """Everything that serving needs: the threshold and both models."""
 
     threshold: float
-    regressor: SavedModel | BoostedModel
-    classifier: SavedModel | BoostedModel
+    regressor: Model
+    classifier: Model
+
+    @property
+    def models(self) -> tuple[Model, Model]:
+        return self.regressor, self.classifier
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the outputs of both models."""
         return self.classifier.predict(self.regressor.predict(rows))
 
 
+def rolling_releases(spark: SparkSession, model_dir: str) -> Versions:
+    """The rolling releases of a folder."""
+    return Versions(spark, f"{model_dir}/releases")
+
+
+def in_service(spark: SparkSession, model_dir: str) -> str:
+    """The folder's newest rolling release, or the folder itself if it has none."""
+    rolling = rolling_releases(spark, model_dir)
+    return rolling.latest() if rolling.published() else model_dir
+
+
 def save_threshold(spark: SparkSession, model_dir: str, threshold: float | None) -> None:
     """Write the threshold as a JSON object."""
-    with Versions(spark, f"{model_dir}/{THRESHOLD}").publish() as path:
+    with _versions(spark, model_dir, THRESHOLD).publish() as path:
         row = small_frame(spark, [(threshold,)], f"{THRESHOLD} double")
         row.write.json(path, ignoreNullFields=False)
 
 
 def load_threshold(spark: SparkSession, model_dir: str) -> float | None:
-    """The threshold that was saved last; fails if none was."""
-    path = Versions(spark, f"{model_dir}/{THRESHOLD}").latest()
-    [(threshold,)] = spark.read.schema(f"{THRESHOLD} double").json(path, mode="FAILFAST").collect()
+    """The threshold in service; fails if there is none."""
+    versions = _versions(spark, model_dir, THRESHOLD)
+    if not versions.published() and has_tree_tables(spark, model_dir):
+        return load_saved_threshold(spark, model_dir)
+    stored = spark.read.schema(f"{THRESHOLD} double").json(versions.latest(), mode="FAILFAST")
+    [(threshold,)] = stored.collect()
     return threshold
 
 
 def save_model(spark: SparkSession, model_dir: str, model: BoostedModel) -> str:
     """Save one model, leaving all else in the folder as it is, and return where it went."""
-    with Versions(spark, f"{model_dir}/{model.task.name}").publish() as path:
+    with _versions(spark, model_dir, model.task.name).publish() as path:
         model.save(path)
     return path
 
 
-def load_model(spark: SparkSession, model_dir: str, task: Task) -> BoostedModel:
-    """The task's model that was saved last; fails if none was."""
-    return BoostedModel.load(spark, Versions(spark, f"{model_dir}/{task.name}").latest(), task)
+def load_model(spark: SparkSession, model_dir: str, task: Task) -> Model:
+    """The task's model in service; fails if there is none."""
+    versions = _versions(spark, model_dir, task.name)
+    if not versions.published() and has_tree_tables(spark, model_dir):
+        return load_saved_model(spark, model_dir, task)
+    return BoostedModel.load(spark, versions.latest(), task)
 
 
 def save_release(spark: SparkSession, model_dir: str, release: Release) -> None:
     """Save the threshold and two fitted models."""
     save_threshold(spark, model_dir, release.threshold)
-    models = [release.regressor, release.classifier]
-    side_by_side(spark, lambda model: save_model(spark, model_dir, model), models)
-
-
-def rolling_releases(spark: SparkSession, model_dir: str) -> Versions:
-    """Whole model folders as versions, for switching the threshold and both models at once."""
-    return Versions(spark, f"{model_dir}/releases")
+    side_by_side(spark, partial(save_model, spark, model_dir), release.models)
 
 
 def load_release(spark: SparkSession, model_dir: str) -> Release:
-    """The models in a folder: its newest rolling release, its tree tables, or what training saved.
+    """The threshold and both models in service; fails if one of them is missing."""
+    folder = in_service(spark, model_dir)
+    loaders = [load_threshold, *(partial(load_model, task=task) for task in TASKS)]
+    return Release(*side_by_side(spark, lambda load: load(spark, folder), loaders))
 
-    Fails if the threshold or either model is missing.
-    """
-    rolling = rolling_releases(spark, model_dir)
-    if rolling.published():
-        model_dir = rolling.latest()
-    if files.exists(spark, table_path(model_dir, SAVED_MODELS)):
-        regressor, classifier = load_saved_models(spark, model_dir)
-        return Release(regressor.threshold, regressor, classifier)
-    threshold = load_threshold(spark, model_dir)
-    models = side_by_side(spark, lambda task: load_model(spark, model_dir, task), TASKS)
-    return Release(threshold, *models)
+
+def _versions(spark: SparkSession, model_dir: str, name: str) -> Versions:
+    return Versions(spark, f"{in_service(spark, model_dir)}/{name}")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from barcast.columns import BAR_KEY, BAR_VALUES, INTRADAY_KEY
 from barcast.functions.numbers import finite, is_price
 from barcast.operators.latest import latest_rows
-from barcast.operators.ordered import slices_needed
+from barcast.operators.ordered import measure_groups
+from barcast.session import tasks_for
 
 
 def dated_within(bars: DataFrame, start: date, end: date) -> DataFrame:
@@ -42,10 +43,12 @@ def series_bars(
     they collapsed beforehand, inside the tasks that read them.
     """
     order = ["bar_date", *newest_by]
-    if slices_needed(bars, series) > 1:
-        return null_non_finite(latest_rows(bars, [*series, "bar_date"], order))
+    sizes = measure_groups(bars, series)
+    if sizes.slices > 1:
+        bars = latest_rows(bars, [*series, "bar_date"], order)
+    by_series = null_non_finite(bars).repartition(tasks_for(bars.sparkSession, sizes.rows), *series)
     next_date = F.lead("bar_date").over(Window.partitionBy(*series).orderBy(*order))
-    marked = null_non_finite(bars).withColumn("_next_date", next_date)
+    marked = by_series.withColumn("_next_date", next_date)
     return marked.where("_next_date IS DISTINCT FROM bar_date").drop("_next_date")
 
 

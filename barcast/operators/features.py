@@ -98,3 +98,18 @@ def serving_rows(bars: DataFrame, series: Sequence[str] = ("ticker",)) -> DataFr
     complete = daily_features(bars, series).where(is_complete())
     inputs = complete.select(*series, "bar_date", *NUMERIC_FEATURES)
     return latest_rows(inputs, series, ["bar_date"])
+
+
+def serving_rows_by_day(bars: DataFrame, days: int) -> DataFrame:
+    """For every day ``as_of``, what :func:`serving_rows` gives on the ``days`` that end with it.
+
+    A row's features are the same in every period that holds all the bars they read, so they are
+    derived once. The row then serves from its own day until a newer complete row takes over or
+    the oldest bar that it read leaves the period.
+    """
+    series = Window.partitionBy("ticker").orderBy("bar_date")
+    features = daily_features(bars.withColumn("_oldest", F.lag("bar_date", REACH).over(series)))
+    until = F.least(F.date_sub(F.lead("bar_date").over(series), 1), F.date_add("_oldest", days - 1))
+    serving = features.where(is_complete()).withColumn("_until", until).where("_until >= bar_date")
+    as_of = F.explode(F.sequence("bar_date", "_until")).alias("as_of")
+    return serving.select(as_of, *BAR_KEY, *NUMERIC_FEATURES)

@@ -7,7 +7,7 @@ If one is larger than a task's fair share, the rows are cut into ranges of their
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,8 +25,7 @@ SMALL_GROUP_ROWS = 20_000
 SLICES_PER_TASK = 4
 
 
-@dataclass(frozen=True)
-class Fold:
+class Fold(NamedTuple):
     """A running aggregate: its input, how to aggregate it, and how to join two partial results."""
 
     value: Column
@@ -44,20 +43,28 @@ def running_min(column: str) -> Fold:
     return Fold(F.col(column), F.min, F.least)
 
 
-def slices_needed(rows: DataFrame, keys: Sequence[str]) -> int:
-    """Into how many slices the rows should be cut: 1 unless some group is too large.
+class GroupSizes(NamedTuple):
+    """The number of rows, and the slices to cut them into: 1 unless some group is too large."""
 
-    This costs a pre-aggregated count over the key columns.
-    """
+    rows: int
+    slices: int
+
+
+def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
+    """Look for a hot group, at the cost of one pre-aggregated count over the key columns."""
     spark = rows.sparkSession
     small = int(spark.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
-    largest = rows.groupBy(*keys).count().select("count").orderBy(F.desc("count")).first()
-    if largest is None or largest["count"] <= small:
-        return 1
-    total, tasks = rows.count(), shuffle_width(spark)
-    if largest["count"] <= total / tasks:
-        return 1
-    return min(SLICES_PER_TASK * tasks, math.ceil(total / small))
+    tasks = shuffle_width(spark)
+    sizes = rows.groupBy(*keys).count()
+    [(total, largest)] = sizes.selectExpr("coalesce(sum(count), 0)", "max(count)").collect()
+    if not total or largest <= max(small, total / tasks):
+        return GroupSizes(total, 1)
+    return GroupSizes(total, min(SLICES_PER_TASK * tasks, math.ceil(total / small)))
+
+
+def slices_needed(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The slices that suit these rows, or any rows derived from them without growing a group."""
+    return measure_groups(rows, keys).slices
 
 
 def cut_into_slices(

@@ -2,22 +2,24 @@
 
 Spark's ``percentile`` gathers every distinct value in one task. Here a histogram finds the cell
 that holds each wanted position, and finer histograms of only those cells narrow it down to one
-value. Each pass is a pre-aggregated scan with a result of bounded size. Two passes suffice for
-millions of values, three for tens of billions.
+value. Each pass is a pre-aggregated scan that returns just the wanted cells. Two passes suffice
+for some ten million values and three for a trillion.
 """
 
 import math
-from bisect import bisect_right
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from barcast.sources.scratch import small_frame
 
 CELLS_PER_DOUBLING = 64
-CELLS_PER_SPLIT = 16_384
+CELLS_PER_SPLIT = 100_000
+
+# A cell holds the values from low to high, at sorted positions first to last of its column's n.
+CELL_DDL = "column int, n bigint, first bigint, last bigint, low double, high double"
 
 
 class Quantiles(NamedTuple):
@@ -27,22 +29,6 @@ class Quantiles(NamedTuple):
     values: list[float | None]
 
 
-class _Cell(NamedTuple):
-    """The values from ``low`` to ``high``, at sorted positions ``first`` to ``last``."""
-
-    column: str
-    first: int
-    last: int
-    low: float
-    high: float
-
-    def value_at(self, position: int) -> float | None:
-        """The value at a position, if the ends of the cell already tell."""
-        if position == self.first or self.low == self.high:
-            return self.low
-        return self.high if position == self.last else None
-
-
 def exact_quantiles(
     rows: DataFrame, shares: Sequence[float], cells_per_split: int = CELLS_PER_SPLIT
 ) -> dict[str, Quantiles]:
@@ -50,73 +36,68 @@ def exact_quantiles(
 
     The rows are scanned a few times, so they should be staged or cached.
     """
-    values = rows.unpivot([], rows.columns, "name", "value").where("abs(value) < double('inf')")
-    cells = _cells_by_magnitude(values)
-    counts = dict.fromkeys(rows.columns, 0) | {cell.column: cell.last + 1 for cell in cells}
-    wanted = {
-        (column, nearest(share * (count - 1)))
-        for column, count in counts.items()
-        for share in shares
-        for nearest in (math.floor, math.ceil)
-        if count
-    }
-    found = _values_at(wanted, values, cells, cells_per_split)
+    numbered = rows.select(F.posexplode(F.array(*rows.columns)).alias("column", "value"))
+    values = numbered.where("abs(value) < double('infinity')")
+    cells = _wanted_cells(_histogram_by_magnitude(values), shares)
+    counts = {cell.column: cell.n for cell in cells}
+
+    found: dict[tuple[int, int], float] = {}
+    while cells:
+        too_wide = set()
+        for cell in cells:
+            for position in _positions_in(cell, shares):
+                if cell.low < cell.high and cell.first < position < cell.last:
+                    too_wide.add(cell)
+                else:
+                    found[cell.column, position] = cell.low if position == cell.first else cell.high
+        if not too_wide:
+            break
+        cells = _wanted_cells(_histogram_within(values, too_wide, cells_per_split), shares)
 
-    def quantile(column: str, share: float) -> float | None:
-        if not counts[column]:
+    def quantile(column: int, share: float) -> float | None:
+        if column not in counts:
             return None
         position = share * (counts[column] - 1)
         low, high = found[column, math.floor(position)], found[column, math.ceil(position)]
         return low + (high - low) * (position % 1)
 
     return {
-        column: Quantiles(count, [quantile(column, share) for share in shares])
-        for column, count in counts.items()
+        name: Quantiles(counts.get(column, 0), [quantile(column, share) for share in shares])
+        for column, name in enumerate(rows.columns)
     }
 
 
-def _values_at(
-    wanted: set[tuple[str, int]], values: DataFrame, cells: list[_Cell], cells_per_split: int
-) -> dict[tuple[str, int], float]:
-    found = {}
-    while True:
-        too_wide = set()
-        for column, position in wanted - found.keys():
-            index = bisect_right(cells, (column, position), key=lambda c: (c.column, c.first))
-            cell = cells[index - 1]
-            value = cell.value_at(position)
-            if value is None:
-                too_wide.add(cell)
-            else:
-                found[column, position] = value
-        if not too_wide:
-            return found
-        cells = _split_cells(values, sorted(too_wide), cells_per_split)
-
-
-def _cells_by_magnitude(values: DataFrame) -> list[_Cell]:
-    """A logarithmic histogram, which needs no prior look at the range of the values."""
-    magnitude = F.expr(f"floor(log2(abs(value)) * {CELLS_PER_DOUBLING})")
-    grouped = values.groupBy("name", F.lit(0).alias("start"), F.signum("value"), magnitude)
-    return _collect_cells(grouped)
+def _histogram_by_magnitude(values: DataFrame) -> DataFrame:
+    """A logarithmic histogram, which needs no earlier look at the range of the values."""
+    magnitude = f"floor(log2(abs(value)) * {CELLS_PER_DOUBLING})"
+    histogram = _histogram(values, ["column", "signum(value)", magnitude])
+    return histogram.selectExpr("*", "sum(size) OVER (PARTITION BY column) AS n", "0L AS first")
 
 
-def _split_cells(values: DataFrame, cells: list[_Cell], parts: int) -> list[_Cell]:
+def _histogram_within(values: DataFrame, cells: set[Row], parts: int) -> DataFrame:
     """Cut each cell into equal parts, or into its single values once they are few enough."""
-    ddl = "name string, start bigint, stop bigint, low double, high double"
-    inside = values.join(F.broadcast(small_frame(values.sparkSession, cells, ddl)), "name")
-    part = f"if(stop - start < {parts}, value, floor((value - low) / (high - low) * {parts}))"
-    grouped = inside.where("value BETWEEN low AND high").groupBy("name", "start", F.expr(part))
-    return _collect_cells(grouped)
+    bounds = F.broadcast(small_frame(values.sparkSession, cells, CELL_DDL))
+    inside = values.join(bounds, "column").where("value BETWEEN low AND high")
+    part = f"if(last - first < {parts}, value, floor((value - low) / (high - low) * {parts}))"
+    return _histogram(inside, ["column", "n", "first", part])
 
 
-def _collect_cells(grouped) -> list[_Cell]:
-    """Number the cells' positions on from the ``start`` of the cell that they were cut from."""
+def _histogram(values: DataFrame, keys: list[str]) -> DataFrame:
     measures = ["min(value) AS low", "max(value) AS high", "count(*) AS size"]
-    histogram = grouped.agg(*map(F.expr, measures)).select("name", "start", "low", "high", "size")
-    cells, next_free = [], {}
-    for column, start, low, high, size in sorted(zip(*histogram.toArrow().to_pydict().values())):
-        first = next_free.get((column, start), start)
-        next_free[column, start] = first + size
-        cells.append(_Cell(column, first, first + size - 1, low, high))
-    return cells
+    return values.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
+
+
+def _wanted_cells(histogram: DataFrame, shares: Sequence[float]) -> list[Row]:
+    """The cells next to a quantile; positions run on from the ``first`` of the cell they cut."""
+    end = "first + sum(size) OVER (PARTITION BY column, first ORDER BY low)"
+    cells = histogram.withColumn("end", F.expr(end)).selectExpr(
+        "column", "n", "end - size AS first", "end - 1 AS last", "low", "high"
+    )
+    positions = [f"{share}d * (n - 1)" for share in shares]
+    wanted = " OR ".join(f"({p} > first - 1 AND {p} < last + 1)" for p in positions)
+    return cells.where(wanted).collect()
+
+
+def _positions_in(cell: Row, shares: Sequence[float]) -> set[int]:
+    neighbours = {side(share * (cell.n - 1)) for share in shares for side in (math.floor, math.ceil)}
+    return {position for position in neighbours if cell.first <= position <= cell.last}

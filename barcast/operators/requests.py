@@ -1,12 +1,12 @@
 """Forecast requests: the tickers they ask for and the bars that answer them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, BAR_VALUES
 from barcast.functions.numbers import is_price
-from barcast.operators.bars import dated_within, distinct_bars
-from barcast.operators.features import serving_rows
+from barcast.operators.bars import distinct_bars, series_bars
+from barcast.operators.features import serving_rows, serving_rows_by_day
 from barcast.operators.feed import HAS_KEY, downloaded_bars
 from barcast.session import shuffle_width
 
@@ -26,9 +26,8 @@ def trailing_bars(asks: DataFrame, bars: DataFrame, days: int) -> DataFrame:
     popular ticker is spread over as many keys as there are dates. Only the dates that some ask
     covers are read from the raw ``bars``.
     """
-    span = [f"date_sub(min(as_of), {days - 1})", "date_add(max(as_of), 1)"]
-    [(start, end)] = asks.selectExpr(*span).collect()
-    covered = dated_within(bars, start, end) if start else bars.where(F.lit(False))
+    first_day, last_day = _days_asked(asks)
+    covered = bars.where(F.col("bar_date").between(F.date_sub(first_day, days - 1), last_day))
     # Spark sizes tasks and picks broadcasts by the asks, unaware that they are about to multiply.
     spread = asks.repartition(shuffle_width(asks.sparkSession), *asks.columns)
     ages = spread.withColumn("_age", F.expr(f"explode(sequence(0, {days - 1}))"))
@@ -37,6 +36,15 @@ def trailing_bars(asks: DataFrame, bars: DataFrame, days: int) -> DataFrame:
     return joined.select(*asks.columns, "bar_date", *BAR_VALUES)
 
 
+def stored_inputs(asks: DataFrame, bars: DataFrame, days: int) -> DataFrame:
+    """Model inputs per asked ticker and ``as_of`` day, from its last ``days`` of the raw bars."""
+    first_day, last_day = _days_asked(asks)
+    covered = bars.where(F.col("bar_date").between(F.date_sub(first_day, days - 1), last_day))
+    wanted = covered.join(asks.select("ticker").distinct(), "ticker")
+    inputs = serving_rows_by_day(series_bars(wanted), days)
+    return inputs.where(F.col("as_of").between(first_day, last_day))
+
+
 def served_inputs(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """Per known request and downloaded ticker, the model inputs from that download alone."""
     inputs = serving_rows(downloaded_bars(feed), ["request_id", "ticker"])
@@ -59,3 +67,9 @@ def delivery_gaps(requests: DataFrame, feed: DataFrame) -> DataFrame:
                       WHEN delivered = asked THEN 'complete'
                       ELSE 'short' END"""
     return totals.withColumn("outcome", F.expr(outcome))
+
+
+def _days_asked(asks: DataFrame) -> tuple[Column, Column]:
+    """The first and last ``as_of`` as literals, so that filters on them reach the scan."""
+    [(first, last)] = asks.agg(F.min("as_of"), F.max("as_of")).collect()
+    return F.lit(first).cast("date"), F.lit(last).cast("date")

@@ -1,4 +1,7 @@
-"""Jobs that score the history with the saved models, judge them and explain them."""
+"""Jobs that score the history with the saved models, judge them and explain them.
+
+``model_dir`` is the folder of the models, by default the data folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +9,7 @@ from pyspark.sql import functions as F
 from barcast.columns import BAR_KEY, LABEL
 from barcast.functions.numbers import percent_change
 from barcast.models.explain import Explainer, importance_ranking, split_gains
-from barcast.models.saved import load_saved_models, loss_curves
+from barcast.models.store import load_model, load_release
 from barcast.models.tasks import CLASSIFIER, REGRESSOR
 from barcast.models.workflows import LEARNING_COLUMNS
 from barcast.operators import evaluation
@@ -18,26 +21,32 @@ from barcast.sources.schemas import MODEL_TREES
 from barcast.sources.tables import read_table
 
 
-def score_returns(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+def score_returns(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
+) -> DataFrame:
     """The saved regressor's prediction for every feature row."""
-    [regressor] = load_saved_models(spark, data_dir, [REGRESSOR])
+    regressor = load_model(spark, model_dir or data_dir, REGRESSOR)
     scored = regressor.predict(complete_rows(spark, data_dir, scope))
     change = percent_change("predicted_log_return").alias("predicted_change_pct")
     return scored.select(*BAR_KEY, "split", "log_return", "predicted_log_return", change)
 
 
-def score_volatility(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+def score_volatility(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
+) -> DataFrame:
     """The saved classifier's probability and class for every feature row."""
-    [classifier] = load_saved_models(spark, data_dir, [CLASSIFIER])
+    classifier = load_model(spark, model_dir or data_dir, CLASSIFIER)
     scored = classifier.predict(labelled_rows(spark, data_dir, scope, CLASSIFIER.features).rows)
     return scored.select(*BAR_KEY, "split", LABEL, "p_high_volatility", "predicted_class")
 
 
-def saved_model_metrics(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+def saved_model_metrics(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
+) -> DataFrame:
     """Both saved models' errors on the training and the validation period."""
-    regressor, classifier = load_saved_models(spark, data_dir)
+    release = load_release(spark, model_dir or data_dir)
     rows, _ = labelled_rows(spark, data_dir, scope, LEARNING_COLUMNS)
-    return evaluation.scores_by_split(classifier.predict(regressor.predict(rows)))
+    return evaluation.scores_by_split(release.predict(rows))
 
 
 def persistence_baseline(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
@@ -52,51 +61,79 @@ def majority_baseline(spark: SparkSession, data_dir: str, scope: Scope = Scope()
 
 
 def saved_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved model's features, ranked by how much their splits change its predictions."""
+    """The features of the models in tree tables, by how much their splits change predictions."""
     return importance_ranking(split_gains(read_table(spark, data_dir, MODEL_TREES)))
 
 
-def shapley_values(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+def shapley_values(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
+) -> DataFrame:
     """Each validation row's predicted return, split into contributions of the ten features."""
-    rows = validation_half(complete_rows(spark, data_dir, scope))
-    return _explainer(spark, data_dir).explain(rows)
+    explainer, rows = _to_explain(spark, data_dir, scope, model_dir)
+    return explainer.explain(rows)
 
 
-def shapley_summary(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+def shapley_summary(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
+) -> DataFrame:
     """The saved regressor's features, ranked by mean absolute contribution in validation."""
-    rows = validation_half(complete_rows(spark, data_dir, scope))
-    return _explainer(spark, data_dir).summarise(rows)
+    explainer, rows = _to_explain(spark, data_dir, scope, model_dir)
+    return explainer.summarise(rows)
 
 
-def shapley_summary_approx(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """That ranking from a repeatable sample, for when explaining every row costs too much."""
-    rows = validation_half(complete_rows(spark, data_dir, scope))
-    return _explainer(spark, data_dir).estimate_summary(rows)
+def shapley_summary_approx(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
+) -> DataFrame:
+    """The ranking by contribution from a sample, for when explaining every row costs too much."""
+    explainer, rows = _to_explain(spark, data_dir, scope, model_dir)
+    return explainer.estimate_summary(rows)
+
 
+def shapley_directions(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
+) -> DataFrame:
+    """Whether high or low values of each numeric feature raise the predicted return."""
+    explainer, rows = _to_explain(spark, data_dir, scope, model_dir)
+    return explainer.directions(rows)
 
-def rmse_curve(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+
+def rmse_curve(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
+) -> DataFrame:
     """The saved regressor's error after each tree, in training and validation."""
-    models = load_saved_models(spark, data_dir, [REGRESSOR])
-    curves = loss_curves(complete_rows(spark, data_dir, scope), models)
-    return curves.selectExpr("split", "iteration", "loss AS rmse")
+    regressor = load_model(spark, model_dir or data_dir, REGRESSOR)
+    curve = regressor.loss_curve(complete_rows(spark, data_dir, scope))
+    return curve.withColumnRenamed("loss", "rmse")
 
 
-def logloss_curve(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+def logloss_curve(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
+) -> DataFrame:
     """The saved classifier's log loss after each tree, in training and validation."""
-    models = load_saved_models(spark, data_dir, [CLASSIFIER])
-    curves = loss_curves(labelled_rows(spark, data_dir, scope, CLASSIFIER.features).rows, models)
-    return curves.selectExpr("split", "iteration", "loss AS logloss")
+    classifier = load_model(spark, model_dir or data_dir, CLASSIFIER)
+    curve = classifier.loss_curve(labelled_rows(spark, data_dir, scope, CLASSIFIER.features).rows)
+    return curve.withColumnRenamed("loss", "logloss")
 
 
 def early_stopping(
-    spark: SparkSession, data_dir: str, scope: Scope = Scope(), patience: int = PATIENCE
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = Scope(),
+    model_dir: str | None = None,
+    patience: int = PATIENCE,
 ) -> DataFrame:
     """How many trees of each saved model are worth serving, judged by validation loss."""
-    models = load_saved_models(spark, data_dir)
-    rows, _ = labelled_rows(spark, data_dir, scope, LEARNING_COLUMNS)
-    return stopping_points(loss_curves(validation_half(rows), models), patience)
-
-
-def _explainer(spark: SparkSession, model_dir: str) -> Explainer:
-    [regressor] = load_saved_models(spark, model_dir, [REGRESSOR])
-    return Explainer(REGRESSOR.features, regressor.bias, regressor.trees)
+    release = load_release(spark, model_dir or data_dir)
+    rows = validation_half(labelled_rows(spark, data_dir, scope, LEARNING_COLUMNS).rows)
+    of_regressor, of_classifier = (
+        model.loss_curve(rows).withColumn("model_name", F.lit(model.task.name))
+        for model in release.models
+    )
+    return stopping_points(of_regressor.unionByName(of_classifier), patience)
+
+
+def _to_explain(
+    spark: SparkSession, data_dir: str, scope: Scope, model_dir: str | None
+) -> tuple[Explainer, DataFrame]:
+    regressor = load_model(spark, model_dir or data_dir, REGRESSOR)
+    return regressor.explainer(), validation_half(complete_rows(spark, data_dir, scope))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, LABEL, NUMERIC_FEATURES, VOLATILITY
-from barcast.models.saved import load_saved_threshold
 from barcast.models.store import load_threshold, save_threshold
 from barcast.models.tasks import CLASSIFIER, REGRESSOR
 from barcast.models.workflows import LEARNING_COLUMNS
@@ -59,12 +58,12 @@ def feature_table(
 
 
 def refresh_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Bring a stored feature table up to date with the downloads, keeping the saved threshold."""
     folder = job_folder(spark, output_dir)
     bars = BarStore(spark, folder)
-    features = FeatureStore(spark, folder, bars, load_saved_threshold(spark, data_dir))
+    features = FeatureStore(spark, folder, bars, load_threshold(spark, model_dir or data_dir))
     bars.seed(read_table(spark, data_dir, DAILY_BARS))
     features.refresh()
     bars.merge(read_table(spark, data_dir, BAR_FEED))
@@ -79,10 +78,10 @@ def latest_features(spark: SparkSession, data_dir: str, scope: Scope = Scope())
 
 
 def label_with_saved_threshold(
-    spark: SparkSession, data_dir: str, scope: Scope = Scope()
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
 ) -> DataFrame:
     """Label every bar with the threshold saved at training, without fitting a new one."""
-    threshold = load_saved_threshold(spark, data_dir)
+    threshold = load_threshold(spark, model_dir or data_dir)
     labelled = volatility.with_label(all_features(spark, data_dir, scope), threshold)
     return labelled.select(*BAR_KEY, VOLATILITY, F.lit(threshold).alias("saved_threshold"), LABEL)
 

@@ -92,7 +92,7 @@ def feature_importance(
     release, _ = _fit_both(spark, data_dir, scope, settings)
     gains = [
         (model.task.name, feature, gain)
-        for model in (release.regressor, release.classifier)
+        for model in release.models
         for feature, gain in model.gains().items()
     ]
     ddl = "model_name string, feature string, gain double"
@@ -104,7 +104,7 @@ def explain_fitted_regressor(
 ) -> DataFrame:
     """Every validation prediction of a fresh regressor, split into feature contributions."""
     model, rows = _fit(spark, data_dir, scope, REGRESSOR, settings)
-    scored = model.encode(model.predict(validation_half(rows)))
+    scored = model.predict(validation_half(rows))
     parts = model.explainer().explain(scored, keep=[*BAR_KEY, "predicted_log_return"])
     return parts.select(*BAR_KEY, "feature", "contribution", "base_value", "predicted_log_return")
 
@@ -155,7 +155,7 @@ def model_scorecard(
         own = {name: card[name] for name in SCORECARD_METRICS[model.task]}
         return Run(run_id, "baseline", model.task.name, params, own, started_at=started_at)
 
-    RunLog(spark, folder).log(*side_by_side(spark, as_run, [release.regressor, release.classifier]))
+    RunLog(spark, folder).log(*side_by_side(spark, as_run, release.models))
     names = [name for task in TASKS for name in SCORECARD_METRICS[task]]
     row = [card[name] for name in ("train_rows", "validation_rows", *names)]
     return small_frame(spark, [row], f"train_rows bigint, validation_rows bigint, {doubles(names)}")

@@ -7,8 +7,7 @@ again. To follow a live folder instead, hand the same sink to ``barcast.streamin
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.models.boosting import Settings
-from barcast.models.saved import load_saved_threshold
-from barcast.models.store import load_release
+from barcast.models.store import load_threshold
 from barcast.plans.inputs import complete_rows, raw_bars
 from barcast.scope import Scope
 from barcast.sources.schemas import BAR_FEED, FORECAST_REQUESTS, INTRADAY_BARS, SERVED_SCORES
@@ -30,11 +29,15 @@ def stream_upsert_bars(
 
 
 def stream_current_regime(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Keep each ticker's current volatility and its label as downloads arrive."""
     folder = job_folder(spark, output_dir)
-    sink = RegimeSink(spark, folder, load_saved_threshold(spark, data_dir))
+    sink = RegimeSink(spark, folder, load_threshold(spark, model_dir or data_dir))
     return replay(spark, data_dir, BAR_FEED, sink, folder, batches)
 
 
@@ -57,8 +60,8 @@ def stream_request_forecasts(
 ) -> DataFrame:
     """Serve each arriving request exactly once, from the stored history and the saved models."""
     folder = job_folder(spark, output_dir)
-    bars, release = raw_bars(spark, data_dir, scope), load_release(spark, model_dir or data_dir)
-    sink = RequestSink(spark, folder, bars, release, scope.lookback_days)
+    bars = raw_bars(spark, data_dir, scope)
+    sink = RequestSink(spark, folder, bars, model_dir or data_dir, scope.lookback_days)
     return replay(spark, data_dir, FORECAST_REQUESTS, sink, folder, batches)
 
 

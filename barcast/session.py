@@ -1,5 +1,6 @@
 """A Spark session with settings that suit the jobs."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -9,11 +10,17 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Jobs and micro-batches repeat the same plans, so compiled code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Fewer rows than this are not worth a task of their own, even for work that is costly per row.
+ROWS_PER_TASK = 15_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,3 +36,8 @@ def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a large shuffle over."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Tasks for work that is costly per row, to which Spark, going by bytes, would give too few."""
+    return max(1, min(shuffle_width(spark), math.ceil(rows / ROWS_PER_TASK)))

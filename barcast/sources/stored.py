@@ -11,6 +11,15 @@ from barcast.sources.scratch import small_frame
 from barcast.sources.versions import Versions
 
 
+def within_span(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The part of a table within the range that ``rows`` span in a column.
+
+    The range reaches the scan as a filter, so a small batch does not read a whole table.
+    """
+    [(low, high)] = rows.agg(F.min(column), F.max(column)).collect()
+    return table.where(F.col(column).between(F.lit(low), F.lit(high)))
+
+
 class StoredTable:
     """A table kept as its newest snapshot plus the changed rows written since.
 
@@ -57,15 +66,9 @@ class StoredTable:
         return self._apply(rows, paths) if paths else rows
 
     def read_near(self, rows: DataFrame, column: str, before: float = float("inf")) -> DataFrame:
-        """The stored rows within the range that ``rows`` span in a column.
-
-        The range reaches the scan as a filter, so a small batch does not read the whole table.
-        """
+        """The stored rows within the range that ``rows`` span in a column."""
         stored = self.read(before)
-        if not self.exists():
-            return stored
-        [(low, high)] = rows.agg(F.min(column), F.max(column)).collect()
-        return stored.where(F.col(column).between(F.lit(low), F.lit(high)))
+        return within_span(stored, rows, column) if self.exists() else stored
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as read back."""

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, BAR_VALUES, LABEL, WINDOW_FEATURES
 from barcast.operators.bars import distinct_bars, drop_empty
-from barcast.operators.features import daily_features, is_complete
+from barcast.operators.features import REACH, daily_features, is_complete
 from barcast.operators.feed import DELIVERY_ORDER, finished_deliveries, newest_bars
+from barcast.operators.latest import latest_rows
 from barcast.operators.volatility import with_label
 from barcast.sources.schemas import DAILY_BARS, Table, doubles
 from barcast.sources.stored import StoredTable
@@ -86,16 +87,23 @@ class FeatureStore:
         done, target = self.table.version(), self._bars.version()
         if done >= target:
             return
-        bars = self._bars.read()
+        bars = drop_empty(self._bars.read())
         if done < 0:
             rows = self._features(bars).withColumn("is_new", F.lit(False))
         else:
-            changed = bars.where(F.col("changed_in") > done)
-            first_changes = changed.groupBy("ticker").agg(F.min("bar_date").alias("since"))
-            redone = self._features(bars.join(first_changes, "ticker")).where("bar_date >= since")
-            stored = self.table.read_near(changed, "bar_date").select(*BAR_KEY, "is_new")
-            rows = redone.join(stored, list(BAR_KEY), "left").fillna({"is_new": True})
+            rows = self._redo(bars, changed=bars.where(F.col("changed_in") > done))
         self.table.merge(rows, target, delete_where=~is_complete())
 
+    def _redo(self, bars: DataFrame, changed: DataFrame) -> DataFrame:
+        """Of the history before the earliest change, only a window's reach is shuffled."""
+        [(earliest,)] = changed.agg(F.min("bar_date")).collect()
+        is_recent = F.col("bar_date") >= F.lit(earliest)
+        warm_up = latest_rows(bars.where(~is_recent), ["ticker"], ["bar_date"], REACH)
+        first_changes = changed.groupBy("ticker").agg(F.min("bar_date").alias("since"))
+        series = bars.where(is_recent).unionByName(warm_up).join(first_changes, "ticker")
+        redone = self._features(series).where("bar_date >= since")
+        stored = self.table.read().where(is_recent).select(*BAR_KEY, "is_new")
+        return redone.join(stored, list(BAR_KEY), "left").fillna({"is_new": True})
+
     def _features(self, bars: DataFrame) -> DataFrame:
-        return with_label(daily_features(drop_empty(bars)), self._threshold)
+        return with_label(daily_features(bars), self._threshold)

@@ -7,7 +7,7 @@ from barcast.columns import BAR_KEY
 from barcast.operators.report import distinct_scores
 from barcast.sources.schemas import SERVED_SCORES, Table, doubles
 from barcast.sources.scratch import cached, stage
-from barcast.sources.stored import StoredTable
+from barcast.sources.stored import StoredTable, within_span
 
 ERROR_TERMS = {
     "absolute": "abs(predicted_log_return - log_return)",
@@ -31,15 +31,17 @@ class ErrorSink:
         """``outcomes`` are the feature rows that served scores are judged against."""
         self._errors = StoredTable(spark, folder, DAILY_ERRORS)
         self._counted = StoredTable(spark, folder, COUNTED_SCORES, sort_by=["served_day"])
-        self._outcomes = stage(outcomes.select(*BAR_KEY, "log_return", "lag_1"))
+        returns = outcomes.select(*BAR_KEY, "log_return", "lag_1")
+        self._outcomes = stage(returns.sortWithinPartitions("bar_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("served_day", F.expr("date(served_at)"))
         # A repeated score repeats its day as well, so only those days can hold it.
         counted = self._counted.read_near(dated, "served_day", before=batch_id)
         scores = distinct_scores(dated).dropna(subset=["predicted_log_return"])
+        outcomes = within_span(self._outcomes, batch, "bar_date")
         with cached(scores.join(counted, list(SERVED_SCORES.keys), "left_anti")) as fresh:
-            terms = fresh.join(self._outcomes, list(BAR_KEY)).selectExpr(
+            terms = fresh.join(outcomes, list(BAR_KEY)).selectExpr(
                 *DAILY_ERRORS.keys,
                 "1L AS pairs",
                 *(f"{term} AS {name}" for name, term in ERROR_TERMS.items()),

@@ -1,11 +1,12 @@
 """Serving forecast requests as they arrive."""
 
+from functools import lru_cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.models.store import Release
-from barcast.operators.features import serving_rows
+from barcast.models.store import Release, in_service, load_release
 from barcast.operators.report import as_forecasts, with_rank
-from barcast.operators.requests import asked_tickers, trailing_bars
+from barcast.operators.requests import asked_tickers, stored_inputs
 from barcast.sources.schemas import Table
 from barcast.sources.scratch import cached
 from barcast.sources.stored import StoredTable
@@ -18,25 +19,31 @@ REQUEST_FORECASTS = Table("request_forecasts", f"request_id bigint, {RANKED_FORE
 
 
 class RequestSink:
-    """Appends each request's ranked forecast, once, however often the request arrives."""
+    """Appends each request's ranked forecast, once, however often the request arrives.
+
+    When a new rolling release appears in the model folder, the next batch is served by it.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, bars: DataFrame, release: Release, days: int
+        self, spark: SparkSession, folder: str, bars: DataFrame, model_dir: str, days: int
     ):
         """Requests are served from the last ``days`` of the raw ``bars``."""
+        self._spark, self._bars, self._model_dir, self._days = spark, bars, model_dir, days
         self._table = StoredTable(spark, folder, REQUEST_FORECASTS, sort_by=["request_id"])
-        self._bars, self._release, self._days = bars, release, days
+        self._load = lru_cache(maxsize=1)(partial(load_release, spark))
+        self._current_release()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         served = self._table.read_near(batch, "request_id").where("rank = 1")
         with cached(asked_tickers(batch).join(served, "request_id", "left_anti")) as asks:
             # A ticker is scored once per day, however many requests name it.
-            series = ["as_of", "ticker"]
-            bars = trailing_bars(asks.select(*series).distinct(), self._bars, self._days)
-            scored = self._release.predict(serving_rows(bars, series))
-            forecasts = as_forecasts(asks.join(scored, series), keep=["request_id"])
+            scored = self._current_release().predict(stored_inputs(asks, self._bars, self._days))
+            forecasts = as_forecasts(asks.join(scored, ["as_of", "ticker"]), keep=["request_id"])
             # A request ranks no more tickers than its one row lists.
             self._table.merge(with_rank(forecasts, ["request_id"], slices=1), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+    def _current_release(self) -> Release:
+        return self._load(in_service(self._spark, self._model_dir))

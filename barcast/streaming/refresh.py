@@ -9,10 +9,11 @@ from barcast.models.boosting import Settings
 from barcast.models.store import load_release, rolling_releases, save_release
 from barcast.models.workflows import LEARNING_COLUMNS, fit_release, ranked_forecast
 from barcast.operators.bars import drop_empty, of_tickers
-from barcast.operators.features import daily_features
-from barcast.operators.volatility import fit_and_label
+from barcast.operators.features import daily_features, is_complete
+from barcast.operators.volatility import fit_threshold, with_label
 from barcast.scope import Scope
 from barcast.sources.schemas import DAILY_BARS, Table
+from barcast.sources.scratch import cached
 from barcast.sources.stored import StoredTable
 from barcast.stores import BarStore
 from barcast.streaming.forecasts import RANKED_FORECAST_DDL
@@ -61,9 +62,13 @@ class ModelRefreshSink:
         return self._forecasts.read()
 
     def _publish(self, bars: DataFrame, version: int) -> None:
-        rows, threshold = fit_and_label(daily_features(drop_empty(bars)), LEARNING_COLUMNS)
-        if rows.isEmpty():
-            return
-        release = fit_release(rows, threshold, self._settings)
-        with self._releases.publish(version) as path:
-            save_release(self._spark, path, release)
+        features = daily_features(drop_empty(bars))
+        # Cached rather than staged, so that a stream that runs for months leaves no scratch files.
+        with cached(features.select(*LEARNING_COLUMNS, is_complete().alias("complete"))) as rows:
+            threshold = fit_threshold(rows).value
+            train = with_label(rows.where("complete"), threshold)
+            if train.isEmpty():
+                return
+            release = fit_release(train, threshold, self._settings)
+            with self._releases.publish(version) as path:
+                save_release(self._spark, path, release)

@@ -8,10 +8,9 @@ import pyarrow as pa
 import pytest
 
 from barcast.models.boosting import Settings, fit_model
-from barcast.models.encoding import CODE
-from barcast.models.explain import Explainer
+from barcast.models.encoding import CODE, with_codes
 from barcast.models.kernels import Batch, Condition, SymmetricTree, contributions
-from barcast.models.saved import load_saved_models
+from barcast.models.store import load_model
 from barcast.models.tasks import REGRESSOR
 from barcast.operators.datasets import training_half, validation_half
 from barcast.plans import diagnostics, fitting
@@ -89,9 +88,8 @@ def test_fitted_model_values_match_the_definition(spark, odd_dir, tmp_path):
     stored = spark.read.parquet(f"{tmp_path}/trees/data").select("treeID", "nodeData.*")
     nodes = {(node.treeID, node.id): node for node in stored.collect()}
     roots = [(nodes[tree, 0], weight) for tree, weight in enumerate(model.trees.treeWeights)]
-    encoded = model.encode(validation_half(rows))
-    found = model.explainer().explain(encoded).toPandas()
-    for row in encoded.orderBy(*KEY).collect()[::250]:
+    found = model.explainer().explain(validation_half(rows)).toPandas()
+    for row in with_codes(validation_half(rows), model.codes).orderBy(*KEY).collect()[::250]:
         inputs = [row[name] for name in (CODE, *REGRESSOR.numeric_features)]
         assert_explained(
             found,
@@ -133,13 +131,13 @@ def test_fitted_contributions_add_up_to_the_prediction(spark, odd_dir):
 
 
 def test_a_sample_that_starts_too_small_grows_until_it_is_close(spark, sample_dir):
-    [model] = load_saved_models(spark, sample_dir, [REGRESSOR])
-    explainer = Explainer(FEATURES, model.bias, model.trees)
+    explainer = load_model(spark, sample_dir, REGRESSOR).explainer()
     rows = complete_rows(spark, sample_dir, Scope())
     exact = {row.feature: row for row in explainer.summarise(rows).collect()}
     estimates = explainer.estimate_summary(rows, first_sample=40).collect()
     allowed = 0.05 * max(row.mean_abs_contribution for row in exact.values())
     assert len(estimates) == len(exact)
+    assert explainer.estimate_summary(rows.repartition(5), first_sample=40).collect() == estimates
     for row in estimates:
         assert row.row_count == exact[row.feature].row_count
         assert abs(row.mean_abs_contribution - exact[row.feature].mean_abs_contribution) <= allowed
@@ -152,6 +150,18 @@ def test_few_rows_are_summarised_exactly(spark, odd_dir):
     assert [row[2] for row in estimates] == pytest.approx([row[2] for row in exact])
 
 
+def test_directions_split_feature_values_by_the_sign_of_their_contribution(spark, odd_dir):
+    values = complete_rows(spark, odd_dir, Scope()).toPandas()
+    parts = diagnostics.shapley_values(spark, odd_dir).toPandas().merge(values)
+    directions = diagnostics.shapley_directions(spark, odd_dir).toPandas()
+    assert list(directions.feature) == list(REGRESSOR.numeric_features)
+    for feature, *found in directions.itertuples(index=False):
+        own = parts[parts.feature == feature]
+        raising, lowering = own[feature][own.contribution > 0], own[feature][own.contribution < 0]
+        expected = [len(own), len(raising) / len(own), raising.mean(), lowering.mean()]
+        assert found == pytest.approx(expected, nan_ok=True)
+
+
 def test_nothing_to_explain(spark, empty_dir):
     assert diagnostics.shapley_values(spark, empty_dir).isEmpty()
     assert diagnostics.shapley_summary(spark, empty_dir).isEmpty()

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from barcast.operators.quantiles import exact_quantiles
+from barcast.operators.quantiles import CELLS_PER_SPLIT, exact_quantiles
 from barcast.plans import features, inputs_sql, profiling
 from barcast.sources.schemas import doubles
 from barcast.sources.scratch import small_frame
@@ -18,7 +18,7 @@ def test_interpolates_and_skips_missing_values(spark):
     assert found == {"some": (4, [3.25]), "none": (0, [None])}
 
 
-@pytest.mark.parametrize("cells_per_split", [4, 16_384])
+@pytest.mark.parametrize("cells_per_split", [4, CELLS_PER_SPLIT])
 def test_matches_numpy_however_many_passes_it_takes(spark, cells_per_split):
     draws = np.random.default_rng(0)
     size = 3000
