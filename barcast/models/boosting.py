@@ -86,10 +86,10 @@ class BoostedModel:
     def explainer(self) -> Explainer:
         """An explainer of the raw score, built from the nodes as MLlib saves them."""
         spark = self.codes.sparkSession
-        path = f"{scratch_folder(spark)}/trees"
-        self.trees.save(path)
-        stored = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
-        nodes = {(node.treeID, node.id): node for node in stored}
+        with scratch_folder(spark) as folder:
+            self.trees.save(f"{folder}/trees")
+            stored = spark.read.parquet(f"{folder}/trees/data").select("treeID", "nodeData.*")
+            nodes = {(node.treeID, node.id): node for node in stored.collect()}
         leaves = [
             replace(leaf, value=leaf.value * weight)
             for tree, weight in enumerate(self.trees.treeWeights)

@@ -14,7 +14,7 @@ from barcast.columns import BAR_KEY, BAR_VALUES, INTRADAY_KEY, NUMERIC_FEATURES,
 from barcast.functions.numbers import all_present, price, relative_change, row_mean, row_std
 from barcast.operators.bars import drop_empty, null_non_finite
 from barcast.operators.latest import latest_rows
-from barcast.operators.long_series import look_back, time_cuts
+from barcast.operators.long_series import even_periods, look_back
 
 # Rows back for the lagged returns, and the length of the rolling and momentum windows.
 LAGS = (1, 7, 14)
@@ -77,15 +77,15 @@ def filled_features(bars: DataFrame) -> DataFrame:
 
 
 def intraday_closes(intraday: DataFrame) -> DataFrame:
-    """The usable close, or null, of every distinct intraday bar that is not empty."""
+    """The usable close, or null, of every raw intraday bar that is not empty."""
     present = drop_empty(null_non_finite(intraday))
-    closes = present.select(*INTRADAY_KEY, price("close_price").alias("close_price"))
-    return closes.dropDuplicates(list(INTRADAY_KEY))
+    return present.select(*INTRADAY_KEY, price("close_price").alias("close_price"))
 
 
 def long_series_features(intraday: DataFrame) -> DataFrame:
     """Return features of raw intraday bars, with no series held by a single task."""
-    return look_back(intraday_closes(intraday), add_return_features, REACH, time_cuts(intraday))
+    closes = intraday_closes(intraday).dropDuplicates(list(INTRADAY_KEY))
+    return look_back(closes, add_return_features, REACH, even_periods(intraday))
 
 
 def is_complete() -> Column:

@@ -1,34 +1,47 @@
 """Look-back windows over intraday series that are too long for one task."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barcast.operators.ordered import SLICE, SLICES_PER_TASK
-from barcast.session import shuffle_width
+from barcast.session import tasks_for
 
 # Subtracting two zoneless timestamps does not depend on the session's time zone.
 SECONDS = "double(CAST(bar_time - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(18, 6)))"
 
+PROBES_PER_PERIOD = 30
 
-def time_cuts(bars: DataFrame) -> list[float]:
-    """Instants, in epoch seconds, that cut all bars into periods of about equal row count.
 
-    No ticker has more rows in a period than the period has, however its bars bunch up.
+class Periods(NamedTuple):
+    """The instants, in epoch seconds, that divide time into periods, and the tasks to use."""
+
+    cuts: list[float]
+    tasks: int
+
+
+def even_periods(bars: DataFrame) -> Periods:
+    """Periods that hold about equally many bars, so no ticker has more in any of them.
+
+    Like the bounds of a range partitioning they come from a sample of the times. They decide
+    only where the work is done, never its result.
     """
-    periods = SLICES_PER_TASK * shuffle_width(bars.sparkSession)
-    shares = [step / periods for step in range(1, periods)]
-    seconds = bars.selectExpr(f"{SECONDS} AS seconds")
-    return sorted(set(seconds.approxQuantile("seconds", shares, 0.25 / periods)))
+    rows = bars.count()
+    tasks = tasks_for(bars.sparkSession, rows)
+    probes = PROBES_PER_PERIOD * SLICES_PER_TASK * tasks
+    sample = bars.select("bar_time").sample(probes / max(rows, probes), seed=0)
+    seconds = sorted(second for (second,) in sample.selectExpr(SECONDS).collect())
+    return Periods(sorted(set(seconds[PROBES_PER_PERIOD::PROBES_PER_PERIOD])), tasks)
 
 
 def look_back(
     bars: DataFrame,
     derive: Callable[[DataFrame, WindowSpec], DataFrame],
     reach: int,
-    cuts: list[float],
+    periods: Periods,
 ) -> DataFrame:
     """Apply ``derive``, whose windows look at most ``reach`` rows back, to every ticker's series.
 
@@ -38,18 +51,21 @@ def look_back(
     """
     in_period = Window.partitionBy("ticker", SLICE).orderBy("bar_time")
     in_series = Window.partitionBy("ticker").orderBy("bar_time")
-    marked = _with_period(bars, cuts).withColumns(
+    pieces = _with_period(bars, periods.cuts).repartition(periods.tasks, "ticker", SLICE)
+    marked = pieces.withColumns(
         {
             "_opens": F.row_number().over(in_period) <= reach,
             "_closes": F.lead("bar_time", reach).over(in_period).isNull(),
         }
     )
     inner = derive(marked, in_period).where("NOT _opens")
-    seams = derive(marked.where("_opens OR _closes"), in_series).where("_opens")
-    return inner.unionByName(seams).drop(SLICE, "_opens", "_closes")
+    edges = marked.where("_opens OR _closes").repartition(periods.tasks, "ticker")
+    openings = derive(edges, in_series).where("_opens")
+    return inner.unionByName(openings).drop(SLICE, "_opens", "_closes")
 
 
 def _with_period(bars: DataFrame, cuts: list[float]) -> DataFrame:
     splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
     periods = Bucketizer(splits=splits, inputCol="_seconds", outputCol=SLICE)
-    return periods.transform(bars.withColumn("_seconds", F.expr(SECONDS))).drop("_seconds")
+    numbered = periods.transform(bars.withColumn("_seconds", F.expr(SECONDS)))
+    return numbered.selectExpr(*bars.columns, f"int({SLICE}) AS {SLICE}")

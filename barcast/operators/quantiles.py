@@ -99,5 +99,6 @@ def _wanted_cells(histogram: DataFrame, shares: Sequence[float]) -> list[Row]:
 
 
 def _positions_in(cell: Row, shares: Sequence[float]) -> set[int]:
-    neighbours = {side(share * (cell.n - 1)) for share in shares for side in (math.floor, math.ceil)}
+    exact = [share * (cell.n - 1) for share in shares]
+    neighbours = {*map(math.floor, exact), *map(math.ceil, exact)}
     return {position for position in neighbours if cell.first <= position <= cell.last}

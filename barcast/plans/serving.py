@@ -56,7 +56,8 @@ def answer_requests(
     feed = read_table(spark, data_dir, BAR_FEED)
     scored = load_release(spark, model_dir or data_dir).predict(served_inputs(requests, feed))
     keys = ["request_id"]
-    reports = report.report_texts(report.as_forecasts(scored, keys), keys, slices_needed(feed, keys))
+    forecasts = report.as_forecasts(scored, keys)
+    reports = report.report_texts(forecasts, keys, slices_needed(feed, keys))
     table = StoredTable(spark, job_folder(spark, output_dir), REPLIES)
     return table.replace(report.replies(requests, reports))
 

@@ -138,7 +138,8 @@ def resume_training(
 def _tune(
     spark: SparkSession, data_dir: str, scope: Scope, task: Task, budget: Budget, folder: str
 ) -> DataFrame:
-    search = Search(learning_rows(spark, data_dir, scope, task), task, budget, RunLog(spark, folder))
+    rows = learning_rows(spark, data_dir, scope, task)
+    search = Search(rows, task, budget, RunLog(spark, folder))
     return _list_trials(spark, search.run()).drop("attempt")
 
 

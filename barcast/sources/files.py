@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -27,12 +29,18 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path, False).close()
 
 
-def temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Make a new folder that goes away when the application ends; never adopts an old one."""
-    path = f"{parent}/{name}"
-    file_system, hadoop_path = _resolve(spark, path)
-    if file_system.exists(hadoop_path):
-        raise FileExistsError(path)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
-    return path
+class TemporaryFolder:
+    """A newly made folder that lasts until it is discarded or the application ends.
+
+    It is the only thing that this library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/barcast-scratch-{uuid4().hex}"
+        self._file_system, self._hadoop_path = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._hadoop_path)
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def discard(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
+        self._file_system.delete(self._hadoop_path, True)

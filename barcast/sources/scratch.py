@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barcast.sources import files
+from barcast.sources.files import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,21 +35,31 @@ def job_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or f"{shared_folder(spark)}/barcast-job-{uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder on shared storage that lasts as long as the application."""
-    return files.temporary_folder(spark, shared_folder(spark), f"barcast-scratch-{uuid4().hex}")
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder on shared storage, for the length of a block."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    try:
+        yield folder.path
+    finally:
+        folder.discard()
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once, as Parquet on shared storage, and cut their lineage.
 
-    Unlike a row-wise checkpoint, later passes read only the columns they use.
+    Unlike a row-wise checkpoint, later passes read only the columns they use. The files last
+    as long as the application, because the result may be read at any time.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    # Most staged columns are measurements that hardly repeat, so dictionaries only cost time.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, TemporaryFolder(spark, shared_folder(spark)).path)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Stage the rows for the length of a block only."""
+    with scratch_folder(rows.sparkSession) as folder:
+        yield _write_and_read(rows, folder)
 
 
 @contextmanager
@@ -70,3 +80,10 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    # Most staged columns are measurements that hardly repeat, so dictionaries only cost time.
+    options = {"parquet.enable.dictionary": "false", "parquet.enable.dictionary#ticker": "true"}
+    rows.write.options(**options).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barcast.columns import BAR_KEY
 from barcast.operators.report import distinct_scores
 from barcast.sources.schemas import SERVED_SCORES, Table, doubles
-from barcast.sources.scratch import cached, stage
+from barcast.sources.scratch import stage, staged
 from barcast.sources.stored import StoredTable, within_span
 
 ERROR_TERMS = {
@@ -40,7 +40,7 @@ class ErrorSink:
         counted = self._counted.read_near(dated, "served_day", before=batch_id)
         scores = distinct_scores(dated).dropna(subset=["predicted_log_return"])
         outcomes = within_span(self._outcomes, batch, "bar_date")
-        with cached(scores.join(counted, list(SERVED_SCORES.keys), "left_anti")) as fresh:
+        with staged(scores.join(counted, list(SERVED_SCORES.keys), "left_anti")) as fresh:
             terms = fresh.join(outcomes, list(BAR_KEY)).selectExpr(
                 *DAILY_ERRORS.keys,
                 "1L AS pairs",

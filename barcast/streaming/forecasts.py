@@ -8,7 +8,7 @@ from barcast.models.store import Release, in_service, load_release
 from barcast.operators.report import as_forecasts, with_rank
 from barcast.operators.requests import asked_tickers, stored_inputs
 from barcast.sources.schemas import Table
-from barcast.sources.scratch import cached
+from barcast.sources.scratch import staged
 from barcast.sources.stored import StoredTable
 
 RANKED_FORECAST_DDL = (
@@ -35,7 +35,7 @@ class RequestSink:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         served = self._table.read_near(batch, "request_id").where("rank = 1")
-        with cached(asked_tickers(batch).join(served, "request_id", "left_anti")) as asks:
+        with staged(asked_tickers(batch).join(served, "request_id", "left_anti")) as asks:
             # A ticker is scored once per day, however many requests name it.
             scored = self._current_release().predict(stored_inputs(asks, self._bars, self._days))
             forecasts = as_forecasts(asks.join(scored, ["as_of", "ticker"]), keep=["request_id"])

@@ -1,13 +1,14 @@
 """Window features of intraday bars that may arrive in any order."""
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barcast.columns import INTRADAY_KEY, WINDOW_FEATURES
 from barcast.operators.features import REACH, add_return_features, intraday_closes
-from barcast.operators.long_series import look_back, time_cuts
+from barcast.operators.long_series import even_periods, look_back
+from barcast.session import tasks_for
 from barcast.sources.schemas import Table, doubles
-from barcast.sources.scratch import cached
+from barcast.sources.scratch import cached, staged
 from barcast.sources.stored import StoredTable
 
 TICKER_DAY = ("ticker", "day")
@@ -35,19 +36,19 @@ class IntradayFeatureSink:
         self._days = StoredTable(spark, folder, BARS_PER_DAY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = intraday_closes(batch).withColumn("day", F.expr("date(bar_time)"))
-        touched = batch.selectExpr("ticker", "date(bar_time) AS day").distinct()
-        with cached(days_in_reach(self._days.read(before=batch_id), touched)) as needed:
-            stored = self._features.read_near(needed, "day", before=batch_id)
-            context = stored.join(needed, list(TICKER_DAY)).select(*arrived.columns)
-            flagged = context.withColumn("is_new", F.lit(False)).unionByName(
-                arrived.withColumn("is_new", F.lit(True))
-            )
-            distinct = flagged.groupBy(*INTRADAY_KEY, "day").agg(
-                F.first("close_price").alias("close_price"), F.bool_and("is_new").alias("is_new")
-            )
-            with cached(distinct) as bars:
-                features = look_back(bars, _features_and_staleness, REACH, time_cuts(bars))
+        day = F.expr("date(bar_time) AS day")
+        arrived = intraday_closes(batch).select("*", day)
+        arrivals = batch.groupBy("ticker", day).agg(F.count("*").alias("arrived"))
+        with staged(days_in_reach(self._days.read(before=batch_id), arrivals)) as days:
+            [(first, last, rows)] = days.selectExpr(
+                "min(day)", "max(day)", "coalesce(sum(bars + arrived), 0)"
+            ).collect()
+            stored = self._features.read(before=batch_id).select(*arrived.columns)
+            recent = stored.where(F.col("day").between(F.lit(first), F.lit(last)))
+            context = recent.join(days, list(TICKER_DAY), "left_semi")
+            tasks = tasks_for(batch.sparkSession, rows)
+            with cached(_combine(context, arrived).coalesce(tasks)) as bars:
+                features = look_back(bars, _features_and_staleness, REACH, even_periods(bars))
                 self._features.merge(features.where("is_stale"), batch_id)
                 counts = bars.groupBy(*TICKER_DAY).agg(F.count("*").alias("bars"))
                 self._days.merge(counts, batch_id)
@@ -56,21 +57,30 @@ class IntradayFeatureSink:
         return self._features.read().drop("day")
 
 
-def days_in_reach(stored_days: DataFrame, touched: DataFrame) -> DataFrame:
-    """The stored days that are touched, or less than a window's reach of rows from one that is."""
-    own = stored_days.join(touched.select("ticker").distinct(), "ticker")
-    days = own.join(touched.withColumn("touched", F.lit(True)), list(TICKER_DAY), "full")
-    forwards = Window.partitionBy("ticker").orderBy("day")
-    backwards = Window.partitionBy("ticker").orderBy(F.desc("day"))
-    placed = days.fillna({"bars": 0}).withColumn("end", F.sum("bars").over(forwards))
-    placed = placed.withColumn("start", F.expr("end - bars"))
-    gaps = placed.withColumns(
-        {
-            "rows_since": F.col("start") - F.expr("max(if(touched, end, null))").over(forwards),
-            "rows_until": F.expr("min(if(touched, start, null))").over(backwards) - F.col("end"),
-        }
+def days_in_reach(stored_days: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The days on which bars arrived, and those less than a window's reach of rows from one."""
+    touched = stored_days.join(arrivals.select("ticker").distinct(), "ticker")
+    both = touched.unionByName(arrivals, allowMissingColumns=True).fillna(0)
+    days = both.groupBy(*TICKER_DAY).agg(*(F.sum(n).alias(n) for n in ("bars", "arrived")))
+
+    def rows_since_an_arrival(order: Column) -> Column:
+        series = Window.partitionBy("ticker").orderBy(order)
+        through_today = F.sum("bars").over(series)
+        through_arrival = F.max(F.when(F.col("arrived") > 0, through_today)).over(series)
+        return through_today - F.col("bars") - through_arrival
+
+    distance = F.least(rows_since_an_arrival(F.asc("day")), rows_since_an_arrival(F.desc("day")))
+    return days.withColumn("distance", distance).where(f"distance < {REACH}").drop("distance")
+
+
+def _combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each bar once; it is new only if it was not stored before."""
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(
+        arrived.withColumn("is_new", F.lit(True))
+    )
+    return both.groupBy(*INTRADAY_KEY, "day").agg(
+        F.first("close_price").alias("close_price"), F.bool_and("is_new").alias("is_new")
     )
-    return gaps.where(f"bars > 0 AND least(rows_since, rows_until) < {REACH}").select(*TICKER_DAY)
 
 
 def _features_and_staleness(bars: DataFrame, series: WindowSpec) -> DataFrame:

@@ -60,7 +60,8 @@ def models():
             ]
             leaves = range(2 ** len(splits))
             values = [draws.gauss(0, scale) for _ in leaves]
-            trees.append((name, number, splits, values, [draws.choice([0, 0, 3, 40]) for _ in leaves]))
+            weights = [draws.choice([0, 0, 3, 40]) for _ in leaves]
+            trees.append((name, number, splits, values, weights))
     draws.shuffle(trees)
     headers = [("regressor", 0.001, 0.04), ("classifier", -0.2, 0.04)]
     return {schemas.SAVED_MODELS: headers, schemas.MODEL_TREES: trees}
@@ -165,14 +166,16 @@ def _served_scores(draws):
             served = datetime(2025, 12, 26 + batch % 3, 23, 30)
             predicted = draws.choice([*returns, draws.gauss(0, 0.03), draws.gauss(0, 0.03)])
             chance = draws.choice([*chances, draws.random()])
-            rows.append((batch, ticker, day, served, ["v1", "V1", "v1 "][batch % 3], predicted, chance))
+            release = ["v1", "V1", "v1 "][batch % 3]
+            rows.append((batch, ticker, day, served, release, predicted, chance))
     return rows + [(50, "PEG", date(2025, 12, 25), datetime(2025, 12, 26), "lone", None, 0.1)]
 
 
 def _runs(draws):
     started = datetime(2025, 7, 1)
     names = ["search_regression", "search_classification", "search_regression", "regressor", None]
-    runs = [(n, None, ["a/b", "A/B", ""][n % 3], names[n], None, "KILLED", started) for n in range(5)]
+    experiments = ["a/b", "A/B", ""]
+    runs = [(n, None, experiments[n % 3], names[n], None, "KILLED", started) for n in range(5)]
     settings = {
         "learning_rate": ["0.3", "3e-2", " .05 ", "+0.1", "0.01", "0,05", "0.1d", "0.1\n", None],
         "depth": ["4", "6.0", "10.", "1E1", "7", "6.5", "NaN", "٦", "0x6"],
@@ -204,7 +207,10 @@ GOOD_JSON = _json_log([{"learn": [0.5], "iteration": 0}, {"learn": [0.25, 9], "i
 
 FIT_LOGS = [
     ("tsv", "iter\tRMSE\n0\t0.5\n1\t0.4\n\niter\tRMSE\n1\t0.3\n1\tnan\n02\t-1E-3\n3\t0.2"),
-    ("tsv", "iter\tLog loss \r\n0\t.5\r\n1\t1e999\r\n2\t\r\n3\t1\t2\r\n 4\t1\r\n5\t1\r\r\n6\t+2.\r\n"),
+    (
+        "tsv",
+        "iter\tLog loss \r\n0\t.5\r\n1\t1e999\r\n2\t\r\n3\t1\t2\r\n 4\t1\r\n5\t1\r\r\n6\t+2.\r\n",
+    ),
     ("tsv", "iter\tRMSE\n-1\t1\n1.0\t1\n99999999999\t1\n١\t1\n2\t1d\n3\t1 \n4\t1\r"),
     ("tsv", "iter\t\n0\t0.5\n"),
     ("tsv", "\niter\tRMSE\n0\t0.5\n"),

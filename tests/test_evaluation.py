@@ -51,7 +51,7 @@ def test_majority_baseline(spark, train, validation, expected):
 
 def test_early_stopping_ignores_what_comes_after_its_patience(spark):
     losses = {"stalls": [5, 3, 3, 4, 1], "improves": [3, 2, 1], "stalls_at_the_end": [1, 2, 2]}
-    rows = [(name, n, float(loss)) for name, curve in losses.items() for n, loss in enumerate(curve)]
+    rows = [(name, n, float(loss)) for name in losses for n, loss in enumerate(losses[name])]
     curves = small_frame(spark, rows, "model_name string, iteration int, loss double")
     assert sorted(stopping_points(curves, patience=2).collect()) == [
         ("improves", 2, 1.0, 2, False),

@@ -3,6 +3,7 @@ import random
 from datetime import date, datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 
@@ -17,7 +18,7 @@ from barcast.operators.features import (
     is_complete,
     serving_rows,
 )
-from barcast.operators.long_series import look_back, time_cuts
+from barcast.operators.long_series import Periods, even_periods, look_back
 from barcast.operators.reshape import unpivot, wide_layout
 from barcast.operators.volatility import fit_and_label
 from barcast.plans import features, ingest
@@ -85,7 +86,7 @@ def test_other_tickers_and_later_bars_change_nothing(spark):
     own = series("A", random_closes(25))
     crowded = series("A", random_closes(40)) + series("a", random_closes(40, seed=1)) + own
     random.Random(0).shuffle(crowded)
-    same_rows = features_of(spark, crowded).where("ticker = 'A' AND day(bar_date) <= 25 AND month = 1")
+    same_rows = features_of(spark, crowded).where("ticker = 'A' AND bar_date <= '2024-01-25'")
     assert_same_rows(same_rows.toArrow(), features_of(spark, own).toArrow())
 
 
@@ -122,14 +123,15 @@ def test_cutting_a_series_into_periods_changes_no_feature(spark, period_rows):
     bars = small_frame(spark, rows, "ticker string, bar_time timestamp_ntz, close_price double")
     cuts = [float(second) for second in range(period_rows, 130, period_rows)]
     whole = add_return_features(bars, Window.partitionBy("ticker").orderBy("bar_time"))
-    assert_same_rows(look_back(bars, add_return_features, REACH, cuts).toArrow(), whole.toArrow())
+    in_periods = look_back(bars, add_return_features, REACH, Periods(cuts, tasks=3))
+    assert_same_rows(in_periods.toArrow(), whole.toArrow())
 
 
 def test_periods_follow_a_burst_of_bars(spark):
-    burst = [datetime(2025, 1, 1) + timedelta(milliseconds=n) for n in range(2000)]
-    calm = [datetime(2025, 1, 2) + timedelta(days=n) for n in range(200)]
-    cuts = time_cuts(small_frame(spark, [(t,) for t in burst + calm], "bar_time timestamp_ntz"))
-    seconds = [(time - datetime(1970, 1, 1)).total_seconds() for time in burst + calm]
+    seconds = np.concatenate([np.arange(100_000) / 1000, np.arange(20_000) * 600.0])
+    times = pa.table({"bar_time": pa.array((seconds * 1e6).astype("datetime64[us]"))})
+    cuts, tasks = even_periods(spark.createDataFrame(times, "bar_time timestamp_ntz"))
+    assert tasks >= 8
     assert np.bincount(np.searchsorted(cuts, seconds)).max() < len(seconds) / 10
 
 

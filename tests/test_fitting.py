@@ -11,7 +11,6 @@ from barcast.models.tasks import CLASSIFIER, REGRESSOR
 from barcast.models.tracking import RunLog
 from barcast.operators.datasets import training_half
 from barcast.plans import diagnostics_sql, fitting, inputs_sql, serving, serving_sql
-from barcast.plans.inputs import learning_rows
 from barcast.sources.schemas import DAILY_BARS
 from barcast.sources.scratch import small_frame
 from tests.support import assert_same_rows, run_sql, write_tables

@@ -44,7 +44,8 @@ def assert_within_rank_error(estimate, values, share, error):
 
 
 def test_estimated_threshold(spark, sample_dir):
-    values = run_sql(sample_dir, inputs_sql.HISTORY_FEATURES)["rolling_std_7"].drop_null().to_numpy()
+    history = run_sql(sample_dir, inputs_sql.HISTORY_FEATURES)
+    values = history["rolling_std_7"].drop_null().to_numpy()
     [row] = features.volatility_threshold_approx(spark, sample_dir).collect()
     assert row.value_count == len(values)
     assert row.above_count == (values > row.volatility_threshold + 1e-15).sum()

@@ -10,7 +10,7 @@ from barcast.models.tracking import RunLog
 from barcast.plans import experiments, features, features_sql, ingest, ingest_sql, serving
 from barcast.sources import files
 from barcast.sources.schemas import BAR_FEED, DAILY_BARS, MODEL_TREES, SAVED_MODELS, Table
-from barcast.sources.scratch import shared_folder, stage
+from barcast.sources.scratch import shared_folder, stage, staged
 from barcast.sources.stored import StoredTable
 from barcast.sources.versions import Versions
 from barcast.stores import BarStore, FeatureStore
@@ -58,6 +58,13 @@ def test_staged_rows_go_to_the_folder_that_the_session_names(spark):
     assert shared_folder(spark).removeprefix("file:") in path
 
 
+def test_rows_staged_for_a_block_leave_nothing_behind(spark):
+    with staged(spark.range(0, 3, 1, 1)) as rows:
+        [path] = rows.inputFiles()
+        assert rows.count() == 3
+    assert not files.exists(spark, path) and files.exists(spark, shared_folder(spark))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -119,7 +126,8 @@ def test_a_refresh_inserts_updates_and_deletes_only_what_changed(spark, tmp_path
     store.refresh()
 
     rows = store.table.read().where("ticker = 'A'").orderBy("bar_date").collect()
-    assert [(row.bar_date.day, row.is_new) for row in rows][2:] == [(18, False), (20, False), (21, True)]
+    assert [row.bar_date.day for row in rows] == [16, 17, 18, 20, 21]
+    assert [row.bar_date.day for row in rows if row.is_new] == [21]
     assert rows[3].simple_return == pytest.approx(closes[19] / 50 - 1)
     written = spark.read.parquet(Versions(spark, f"{tmp_path}/current_features/changes").latest())
     assert sorted((row.ticker, row.bar_date.day) for row in written.collect()) == [

@@ -13,7 +13,6 @@ from barcast.operators.features import REACH
 from barcast.plans import features, serving, streams
 from barcast.sources import files
 from barcast.sources.schemas import BAR_FEED, DAILY_BARS, INTRADAY_BARS
-from barcast.sources.scratch import small_frame
 from barcast.sources.tables import read_table
 from barcast.sources.versions import Versions
 from barcast.streaming.bars import BarSink
@@ -80,8 +79,8 @@ def test_a_late_bar_rewrites_only_the_rows_that_look_back_at_it(spark, tmp_path)
 def test_days_in_reach_stop_at_a_full_window(spark):
     sizes = {1: 5, 2: 9, 4: 14, 6: 7, 7: 8, 9: 1}
     stored = frame(spark, BARS_PER_DAY, [("A", date(2025, 1, d), n) for d, n in sizes.items()])
-    touched = small_frame(spark, [("A", date(2025, 1, 5))], "ticker string, day date")
-    assert sorted(row.day.day for row in days_in_reach(stored, touched).collect()) == [2, 4, 6, 7]
+    new = frame(spark, BARS_PER_DAY, [("A", date(2025, 1, 5), 1)]).toDF("ticker", "day", "arrived")
+    assert sorted(row.day.day for row in days_in_reach(stored, new).collect()) == [2, 4, 5, 6, 7]
 
 
 def test_serving_switches_to_each_refreshed_release(spark, odd_dir, tmp_path):
@@ -98,6 +97,7 @@ def test_serving_switches_to_each_refreshed_release(spark, odd_dir, tmp_path):
     served = serving.forecast(spark, folder, all_dates)
     assert_same_rows(served.toArrow(), newest.select(*served.columns).toArrow())
 
-    sink = ModelRefreshSink(spark, folder, read_table(spark, odd_dir, DAILY_BARS), Scope(), ONE_TREE)
+    history = read_table(spark, odd_dir, DAILY_BARS)
+    sink = ModelRefreshSink(spark, folder, history, Scope(), ONE_TREE)
     sink.apply(read_table(spark, odd_dir, BAR_FEED), batch_id=2)
     assert rolling_releases(spark, folder).published() == releases

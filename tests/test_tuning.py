@@ -34,7 +34,7 @@ def test_proposals_are_repeatable_distinct_and_in_range():
         assert settings.depth in range(4, 11) and settings.iterations in range(100, 1001)
 
 
-def test_training_logs_searches_and_saves_models_that_retuning_replaces(spark, sample_dir, tmp_path):
+def test_training_logs_and_saves_models_that_retuning_replaces(spark, sample_dir, tmp_path):
     folder = str(tmp_path)
     regressor, classifier = tuning.train(spark, sample_dir, folder, budget=SMALL).collect()
     [naive] = run_sql(sample_dir, diagnostics_sql.PERSISTENCE_BASELINE).to_pylist()
@@ -65,7 +65,8 @@ def test_training_logs_searches_and_saves_models_that_retuning_replaces(spark, s
 
 
 @pytest.mark.parametrize(
-    ("job", "metric", "best"), [(tuning.tune_regressor, "mae", min), (tuning.tune_classifier, "f1", max)]
+    ("job", "metric", "best"),
+    [(tuning.tune_regressor, "mae", min), (tuning.tune_classifier, "f1", max)],
 )
 def test_a_search_reports_what_it_tried(spark, odd_dir, fits, job, metric, best):
     trials = job(spark, odd_dir, budget=SMALL).collect()
@@ -74,7 +75,7 @@ def test_a_search_reports_what_it_tried(spark, odd_dir, fits, job, metric, best)
     assert [row for row in trials if row.is_best] == [best(trials, key=lambda row: row[metric])]
 
 
-def test_resuming_repeats_no_trial_and_a_finished_search_adds_nothing(spark, odd_dir, tmp_path, fits):
+def test_resuming_repeats_no_finished_trial(spark, odd_dir, tmp_path, fits):
     first = tuning.resume_training(spark, odd_dir, Scope(), SMALL, str(tmp_path)).collect()
     assert [(row.trial, row.attempt) for row in first] == [(0, 1), (1, 1), (2, 2)]
     assert len(fits) == SMALL.trials + 1
