@@ -19,7 +19,7 @@ from barcast.models.explain import Explainer
 from barcast.models.kernels import Condition, Leaf
 from barcast.models.tasks import Task
 from barcast.session import tasks_for
-from barcast.sources.scratch import cached, scratch_folder, shared_folder
+from barcast.sources.scratch import cached, scratch_folder, shared_folder, small_frame
 
 SEED = 7
 
@@ -138,6 +138,7 @@ class TrainingSet:
 def training_set(train: DataFrame, task: Task) -> Iterator[TrainingSet]:
     """Prepare staged feature rows for fitting; fails if there are none."""
     spark = train.sparkSession
+    # MLlib cuts the lineage of a long fit only if the context has a checkpoint folder.
     shared_folder(spark)
     [(row_count, mean)] = train.agg(F.count("*"), F.avg(task.target)).collect()
     if not row_count:

@@ -39,5 +39,8 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def tasks_for(spark: SparkSession, rows: int) -> int:
-    """Tasks for work that is costly per row, to which Spark, going by bytes, would give too few."""
-    return max(1, min(shuffle_width(spark), math.ceil(rows / ROWS_PER_TASK)))
+    """Tasks for work that is costly per row, to which Spark, going by bytes, would give too few.
+
+    Never just one, so that small data runs the same partitioned plan as large data.
+    """
+    return max(2, min(shuffle_width(spark), math.ceil(rows / ROWS_PER_TASK)))

@@ -23,6 +23,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or under a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if there already is one."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -1,15 +1,21 @@
 """Parquet tables that jobs replace, append to and merge into."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.operators.latest import latest_rows
+from barcast.sources import files
 from barcast.sources.schemas import Table
 from barcast.sources.scratch import small_frame
 from barcast.sources.versions import Versions
 
+# A table is rewritten only once its changes are this share of its size, so that small merges
+# into a huge table never pay for a rewrite.
+COMPACTION_SHARE = 0.25
+
 
 def within_span(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """The part of a table within the range that ``rows`` span in a column.
@@ -24,8 +30,7 @@ class StoredTable:
     """A table kept as its newest snapshot plus the changed rows written since.
 
     A merge writes only its own rows, so its cost does not grow with the table; a read applies
-    them by key. After ``compact_every`` merges the result becomes the next snapshot. A table
-    without keys only ever gains rows.
+    them by key. A table without keys only ever gains rows.
 
     Writes are numbered and atomic. Repeating a number does nothing, which lets a stream replay
     a batch after a crash.
@@ -37,35 +42,47 @@ class StoredTable:
         folder: str,
         table: Table,
         sort_by: Sequence[str] = (),
-        compact_every: int = 32,
+        check_every: int = 16,
     ):
-        """``sort_by`` orders the rows within each file, so filters on it skip Parquet pages."""
+        """
+        Args:
+            sort_by: Orders the rows within each file, so that filters on it skip Parquet pages.
+            check_every: The number of merges between checks whether compacting would pay.
+        """
         self._spark = spark
         self._table = table
         self._sort_by = sort_by
-        self._compact_every = compact_every
-        self._snapshots = Versions(spark, f"{folder}/{table.name}/snapshots")
-        self._changes = Versions(spark, f"{folder}/{table.name}/changes")
+        self._check_every = check_every
+        self._folder = f"{folder}/{table.name}"
+        self._snapshots = Versions(spark, f"{self._folder}/snapshots")
 
     def version(self) -> int:
         """The number of the last write, or -1 before the first."""
-        return max([*self._snapshots.published(), *self._changes.published()], default=-1)
+        return max(self.parts(), default=-1)
 
     def exists(self) -> bool:
         """Whether anything has been written, even if it held no rows."""
         return bool(self._snapshots.published())
 
-    def read(self, before: float = float("inf")) -> DataFrame:
-        """The table's rows, as they are now or as they were before a given write."""
+    def parts(self, before: float = math.inf) -> dict[int, str]:
+        """The folders that make up the table, by version: a snapshot, then the changes to it."""
         snapshots = {n: path for n, path in self._snapshots.published().items() if n < before}
         if not snapshots:
-            return small_frame(self._spark, [], self._table.ddl)
+            return {}
         base = max(snapshots)
-        rows = self._spark.read.schema(self._table.ddl).parquet(snapshots[base])
-        paths = [path for n, path in self._changes.published().items() if base < n < before]
-        return self._apply(rows, paths) if paths else rows
+        changes = {n: path for n, path in self._changes(base).published().items() if n < before}
+        return {base: snapshots[base]} | changes
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table's rows, as they are now or as they were before a given write."""
+        parts = self.parts(before)
+        if not parts:
+            return small_frame(self._spark, [], self._table.ddl)
+        snapshot, *changes = parts.values()
+        rows = self._spark.read.schema(self._table.ddl).parquet(snapshot)
+        return self._apply(rows, changes) if changes else rows
 
-    def read_near(self, rows: DataFrame, column: str, before: float = float("inf")) -> DataFrame:
+    def read_near(self, rows: DataFrame, column: str, before: float = math.inf) -> DataFrame:
         """The stored rows within the range that ``rows`` span in a column."""
         stored = self.read(before)
         return within_span(stored, rows, column) if self.exists() else stored
@@ -79,19 +96,32 @@ class StoredTable:
         self, rows: DataFrame, version: int | None = None, delete_where: Column | None = None
     ) -> None:
         """Insert or overwrite the rows, one per key; those matching ``delete_where`` go instead."""
-        current = self.version()
+        parts = self.parts()
+        current = max(parts, default=-1)
         if version is None:
             version = current + 1
         if version <= current:
             return
         deleted = F.lit(False) if delete_where is None else delete_where
         rows = rows.select(*self._table.columns, deleted.alias("_deleted"))
-        if current < 0:
+        if not parts:
             self._write(self._snapshots, version, rows.where("NOT _deleted").drop("_deleted"))
             return
-        self._write(self._changes, version, rows.withColumn("_version", F.expr(f"{version}L")))
-        if version - max(self._snapshots.published()) >= self._compact_every:
-            self._write(self._snapshots, version, self.read())
+        numbered = rows.withColumn("_version", F.lit(version).cast("bigint"))
+        self._write(self._changes(min(parts)), version, numbered)
+        if len(parts) % self._check_every == 0:
+            snapshot, *changes = (files.size(self._spark, path) for path in self.parts().values())
+            if sum(changes) >= COMPACTION_SHARE * snapshot:
+                self.compact()
+
+    def compact(self) -> None:
+        """Write the current rows as a snapshot, so that reads have no changes to apply."""
+        parts = self.parts()
+        if len(parts) > 1:
+            self._write(self._snapshots, max(parts), self.read())
+
+    def _changes(self, snapshot: int) -> Versions:
+        return Versions(self._spark, f"{self._folder}/changes/since-{snapshot}")
 
     def _apply(self, snapshot: DataFrame, change_paths: list[str]) -> DataFrame:
         keys = list(self._table.keys)

@@ -10,10 +10,10 @@ from barcast.models.encoding import CODE, SMOOTHING_ROWS, with_codes_so_far
 from barcast.models.tasks import CLASSIFIER, REGRESSOR
 from barcast.models.tracking import RunLog
 from barcast.operators.datasets import training_half
-from barcast.plans import diagnostics_sql, fitting, inputs_sql, serving, serving_sql
+from barcast.plans import diagnostics, diagnostics_sql, fitting, inputs_sql, serving, serving_sql
 from barcast.sources.schemas import DAILY_BARS
 from barcast.sources.scratch import small_frame
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import assert_same_rows, run_sql, series, write_tables
 
 FEW_TREES = Settings(iterations=2, depth=3)
 
@@ -160,6 +160,24 @@ def test_serving_from_saved_files_repeats_the_handed_over_forecast(spark, odd_di
     assert_same_rows(served.toArrow(), handed.drop("same_after_load").toArrow())
 
 
+def test_trained_models_can_be_judged_and_explained_from_their_folder(spark, odd_dir, tmp_path):
+    fitting.fit_and_save(spark, odd_dir, str(tmp_path), settings=FEW_TREES)
+    arguments = (spark, odd_dir, Scope(), str(tmp_path))
+    scores = {row.split: row.rmse for row in diagnostics.saved_model_metrics(*arguments).collect()}
+    ends = diagnostics.rmse_curve(*arguments).where("iteration = 1").drop("iteration").collect()
+    assert dict(ends) == pytest.approx(scores)
+    assert diagnostics.early_stopping(*arguments).count() == 2
+    assert diagnostics.shapley_summary(*arguments).count() == len(REGRESSOR.features)
+
+
+def test_models_without_any_split_still_work(spark, tmp_path):
+    pegged = write_tables(tmp_path, {DAILY_BARS: series("PEG", [1.0] * 40, date(2025, 5, 1))})
+    parts = fitting.explain_fitted_regressor(spark, pegged, settings=FEW_TREES).collect()
+    assert len(parts) == 9 * len(REGRESSOR.features) and {row[3:] for row in parts} == {(0, 0, 0)}
+    ranking = fitting.feature_importance(spark, pegged, settings=FEW_TREES).collect()
+    assert len(ranking) == 19 and {row.importance for row in ranking} == {0}
+
+
 def test_next_day_forecast(spark, odd_dir):
     rows = fitting.next_day_forecast(spark, odd_dir, settings=FEW_TREES).collect()
     assert sorted(row[:2] for row in rows) == served_keys(odd_dir)

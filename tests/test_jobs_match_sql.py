@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barcast.operators.ordered import SMALL_GROUP_SETTING
@@ -96,24 +98,23 @@ SQL = {
 # Groups of a few rows count as hot, and the clock has daylight saving time.
 AWKWARD_SESSION = {SMALL_GROUP_SETTING: "5", "spark.sql.session.timeZone": "America/New_York"}
 
-every_job = pytest.mark.parametrize("job", SQL, ids=lambda job: job.__name__)
-
-
-@every_job
-def test_sample_tables(spark, tiny_dir, job):
-    expected = run_sql(tiny_dir, SQL[job])
-    assert expected.num_rows > 0
-    assert_same_rows(job(spark, tiny_dir).toArrow(), expected)
+TABLES = {"tiny_dir": {}, "odd_dir": AWKWARD_SESSION, "empty_dir": {}}
 
 
-@every_job
-def test_odd_rows_and_hot_groups(spark, odd_dir, job):
-    expected = run_sql(odd_dir, SQL[job])
-    assert expected.num_rows > 0
-    with session_settings(spark, AWKWARD_SESSION):
-        assert_same_rows(job(spark, odd_dir).toArrow(), expected)
+@pytest.fixture(scope="module", params=TABLES)
+def started(request, spark):
+    """A data folder and the selected jobs running on it, a few at a time as they mostly wait."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    jobs = [case["job"] for case in cases if case["started"] == request.param]
+    with session_settings(spark, TABLES[request.param]), ThreadPoolExecutor(5) as pool:
+        yield data_dir, {j: pool.submit(lambda j: j(spark, data_dir).toArrow(), j) for j in jobs}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_empty_tables(spark, empty_dir, job):
-    assert_same_rows(job(spark, empty_dir).toArrow(), run_sql(empty_dir, SQL[job]))
+@pytest.mark.parametrize("job", SQL, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(started, empty_dir, job):
+    data_dir, results = started
+    expected = run_sql(data_dir, SQL[job])
+    assert expected.num_rows > 0 or data_dir == empty_dir
+    assert_same_rows(results[job].result(), expected)

@@ -1,8 +1,12 @@
 """What the physical plans must keep to, because it decides how they scale."""
 
+from datetime import date, datetime
+
 import pytest
 
 from barcast.plans import diagnostics, experiments, features, ingest, monitoring, profiling, serving
+from barcast.sources.schemas import DAILY_BARS, SERVED_SCORES
+from tests.support import series, session_settings, write_tables
 
 
 @pytest.fixture
@@ -34,6 +38,27 @@ def test_multiplied_requests_are_never_broadcast(plan_of):
     assert "Broadcast" not in plan_of(ingest.scan_recent)
 
 
+def test_a_bar_served_in_very_many_batches_is_split_in_the_join(spark, tmp_path, capsys):
+    bars = series("HOT", [1.0] * 40)
+    served = [
+        (batch, "HOT", date(2024, 2, 1), datetime(2024, 2, 1), "v1", 1 / (batch + 1), 0.5)
+        for batch in range(50_000)
+    ]
+    data_dir = write_tables(tmp_path, {DAILY_BARS: bars, SERVED_SCORES: served})
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with session_settings(spark, as_if_large):
+        errors = monitoring.regression_metrics(spark, data_dir)
+        assert errors.collect()[0].pairs == len(served)
+    errors.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_log_lines_are_not_shuffled(plan_of):
     plan = plan_of(experiments.learning_curves)
     assert plan.count("Exchange") == plan.count("REPARTITION_BY") == 2

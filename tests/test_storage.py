@@ -20,17 +20,27 @@ from tests.support import assert_same_rows, frame, run_sql, series, write_tables
 PAIRS = Table("pairs", "id int, text string", ("id",))
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 32])
-def test_merges_insert_update_and_delete_by_key(spark, tmp_path, compact_every):
-    table = StoredTable(spark, str(tmp_path), PAIRS, compact_every=compact_every)
+@pytest.mark.parametrize(("check_every", "parts"), [(1, 1), (2, 2), (16, 4)])
+def test_merges_insert_update_and_delete_by_key(spark, tmp_path, check_every, parts):
+    table = StoredTable(spark, str(tmp_path), PAIRS, check_every=check_every)
     steps = [[(1, "a"), (2, "b")], [(2, "B"), (3, "c")], [(1, None), (3, None)], [(3, "C")]]
     for rows in steps:
         table.merge(frame(spark, PAIRS, rows), delete_where=F.col("text").isNull())
+    assert len(table.parts()) == parts
     assert sorted(table.read().collect()) == [(2, "B"), (3, "C")]
     assert sorted(table.read(before=2).collect()) == [(1, "a"), (2, "B"), (3, "c")]
     assert table.replace(frame(spark, PAIRS, [(9, "z")])).collect() == [(9, "z")]
 
 
+def test_small_merges_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), PAIRS, check_every=1)
+    table.merge(spark.range(5000).selectExpr("int(id) AS id", "md5(string(id)) AS text"))
+    table.merge(frame(spark, PAIRS, [(1, "changed")]))
+    assert list(table.parts()) == [0, 1]
+    table.compact()
+    assert list(table.parts()) == [1] and table.read().where("id = 1").collect() == [(1, "changed")]
+
+
 def test_a_repeated_version_is_written_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), Table("log", PAIRS.ddl))
     for version in (0, 1, 1):
@@ -129,7 +139,7 @@ def test_a_refresh_inserts_updates_and_deletes_only_what_changed(spark, tmp_path
     assert [row.bar_date.day for row in rows] == [16, 17, 18, 20, 21]
     assert [row.bar_date.day for row in rows if row.is_new] == [21]
     assert rows[3].simple_return == pytest.approx(closes[19] / 50 - 1)
-    written = spark.read.parquet(Versions(spark, f"{tmp_path}/current_features/changes").latest())
+    written = spark.read.parquet(store.table.parts()[1])
     assert sorted((row.ticker, row.bar_date.day) for row in written.collect()) == [
         ("A", day) for day in (19, 20, 21)
     ]

@@ -12,14 +12,21 @@ from barcast.models.store import load_release, rolling_releases
 from barcast.operators.features import REACH
 from barcast.plans import features, serving, streams
 from barcast.sources import files
-from barcast.sources.schemas import BAR_FEED, DAILY_BARS, INTRADAY_BARS
+from barcast.sources.schemas import BAR_FEED, DAILY_BARS, FORECAST_REQUESTS, INTRADAY_BARS
+from barcast.sources.stored import StoredTable
 from barcast.sources.tables import read_table
-from barcast.sources.versions import Versions
 from barcast.streaming.bars import BarSink
-from barcast.streaming.intraday import BARS_PER_DAY, IntradayFeatureSink, days_in_reach
+from barcast.streaming.forecasts import RequestSink
+from barcast.streaming.intraday import (
+    BARS_PER_DAY,
+    INTRADAY_FEATURES,
+    IntradayFeatureSink,
+    days_in_reach,
+)
 from barcast.streaming.refresh import ModelRefreshSink
 from barcast.streaming.runner import arrivals, follow
-from tests.support import assert_same_rows, frame, run_sql, series, write_file
+from tests import odd_tables
+from tests.support import assert_same_rows, frame, run_sql, series, write_file, write_tables
 from tests.test_jobs_match_sql import SQL
 
 ONE_TREE = Settings(iterations=1, depth=2)
@@ -71,7 +78,7 @@ def test_a_late_bar_rewrites_only_the_rows_that_look_back_at_it(spark, tmp_path)
     sink = IntradayFeatureSink(spark, str(tmp_path))
     sink.apply(frame(spark, INTRADAY_BARS, bars[:80] + bars[81:]), 0)
     sink.apply(frame(spark, INTRADAY_BARS, [bars[80], bars[150]]), 1)
-    written = spark.read.parquet(Versions(spark, f"{tmp_path}/intraday_features/changes").latest())
+    written = spark.read.parquet(StoredTable(spark, str(tmp_path), INTRADAY_FEATURES).parts()[1])
     assert sorted(row.bar_time for row in written.dropna().collect()) == times[80 : 81 + REACH]
     assert written.count() == 1 + REACH
 
@@ -101,3 +108,22 @@ def test_serving_switches_to_each_refreshed_release(spark, odd_dir, tmp_path):
     sink = ModelRefreshSink(spark, folder, history, Scope(), ONE_TREE)
     sink.apply(read_table(spark, odd_dir, BAR_FEED), batch_id=2)
     assert rolling_releases(spark, folder).published() == releases
+
+
+def test_a_running_request_stream_picks_up_a_new_release(spark, odd_dir, tmp_path):
+    model_dir = write_tables(tmp_path / "models", odd_tables.models())
+    history = read_table(spark, odd_dir, DAILY_BARS)
+    sink = RequestSink(spark, str(tmp_path), history, model_dir, days=60)
+    scope = Scope(tickers=("PEG", odd_tables.TICKERS[0]))
+
+    def serve(request_id):
+        request = (request_id, 0, datetime(2026, 1, 15), list(scope.tickers))
+        sink.apply(frame(spark, FORECAST_REQUESTS, [request]), batch_id=request_id)
+        served = sink.read().where(f"request_id = {request_id}").drop("request_id").toArrow()
+        assert_same_rows(served, serving.forecast(spark, odd_dir, scope, model_dir).toArrow())
+        return served["predicted_change_pct"].to_pylist()
+
+    by_tree_tables = serve(0)
+    refresh = ModelRefreshSink(spark, model_dir, history, Scope(), ONE_TREE)
+    refresh.apply(read_table(spark, odd_dir, BAR_FEED), batch_id=0)
+    assert serve(1) != by_tree_tables
