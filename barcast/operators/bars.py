@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, BAR_VALUES, INTRADAY_KEY
 from barcast.functions.numbers import finite, is_price
-from barcast.operators.latest import latest_rows
+from barcast.operators.latest import last_of_equals, latest_rows
 from barcast.operators.ordered import measure_groups
 from barcast.session import tasks_for
 
@@ -47,9 +47,7 @@ def series_bars(
     if sizes.slices > 1:
         bars = latest_rows(bars, [*series, "bar_date"], order)
     by_series = null_non_finite(bars).repartition(tasks_for(bars.sparkSession, sizes.rows), *series)
-    next_date = F.lead("bar_date").over(Window.partitionBy(*series).orderBy(*order))
-    marked = by_series.withColumn("_next_date", next_date)
-    return marked.where("_next_date IS DISTINCT FROM bar_date").drop("_next_date")
+    return last_of_equals(by_series, Window.partitionBy(*series).orderBy(*order), "bar_date")
 
 
 def drop_empty(bars: DataFrame) -> DataFrame:

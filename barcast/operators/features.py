@@ -14,7 +14,7 @@ from barcast.columns import BAR_KEY, BAR_VALUES, INTRADAY_KEY, NUMERIC_FEATURES,
 from barcast.functions.numbers import all_present, price, relative_change, row_mean, row_std
 from barcast.operators.bars import drop_empty, null_non_finite
 from barcast.operators.latest import latest_rows
-from barcast.operators.long_series import even_periods, look_back
+from barcast.operators.long_series import divide, look_back
 
 # Rows back for the lagged returns, and the length of the rolling and momentum windows.
 LAGS = (1, 7, 14)
@@ -84,8 +84,7 @@ def intraday_closes(intraday: DataFrame) -> DataFrame:
 
 def long_series_features(intraday: DataFrame) -> DataFrame:
     """Return features of raw intraday bars, with no series held by a single task."""
-    closes = intraday_closes(intraday).dropDuplicates(list(INTRADAY_KEY))
-    return look_back(closes, add_return_features, REACH, even_periods(intraday))
+    return look_back(intraday_closes(intraday), add_return_features, REACH, divide(intraday))
 
 
 def is_complete() -> Column:

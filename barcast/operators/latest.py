@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -17,3 +17,12 @@ def latest_rows(
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
     numbered = rows.withColumn("_recency", F.row_number().over(newest_first))
     return numbered.where(f"_recency <= {count}").drop("_recency")
+
+
+def last_of_equals(rows: DataFrame, series: WindowSpec, column: str) -> DataFrame:
+    """Of neighbouring rows of a series that are equal in a column, only the last.
+
+    This needs no shuffle or sort beyond that of other windows over the same series.
+    """
+    followed = rows.withColumn("_next", F.lead(column).over(series))
+    return followed.where(f"_next IS DISTINCT FROM {column}").drop("_next")

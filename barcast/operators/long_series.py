@@ -1,5 +1,6 @@
-"""Look-back windows over intraday series that are too long for one task."""
+"""Look-back windows over intraday series, some of which are too long for one task."""
 
+from collections import Counter
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -7,6 +8,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barcast.columns import INTRADAY_KEY
+from barcast.operators.latest import last_of_equals
 from barcast.operators.ordered import SLICE, SLICES_PER_TASK
 from barcast.session import tasks_for
 
@@ -16,52 +19,62 @@ SECONDS = "double(CAST(bar_time - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal
 PROBES_PER_PERIOD = 30
 
 
-class Periods(NamedTuple):
-    """The instants, in epoch seconds, that divide time into periods, and the tasks to use."""
+class Division(NamedTuple):
+    """The tickers to cut into periods, the cuts in epoch seconds, and the tasks to use."""
 
+    long_tickers: list[str]
     cuts: list[float]
     tasks: int
 
 
-def even_periods(bars: DataFrame) -> Periods:
-    """Periods that hold about equally many bars, so no ticker has more in any of them.
+def divide(bars: DataFrame) -> Division:
+    """Find the long series, and periods that hold about equally many of their bars.
 
-    Like the bounds of a range partitioning they come from a sample of the times. They decide
-    only where the work is done, never its result.
+    Like the bounds of a range partitioning, these come from a sample whose size follows the
+    number of tasks. They decide only where the work is done, never its result.
     """
     rows = bars.count()
     tasks = tasks_for(bars.sparkSession, rows)
-    probes = PROBES_PER_PERIOD * SLICES_PER_TASK * tasks
-    sample = bars.select("bar_time").sample(probes / max(rows, probes), seed=0)
-    seconds = sorted(second for (second,) in sample.selectExpr(SECONDS).collect())
-    return Periods(sorted(set(seconds[PROBES_PER_PERIOD::PROBES_PER_PERIOD])), tasks)
+    size = PROBES_PER_PERIOD * SLICES_PER_TASK * tasks
+    sample = bars.select(*INTRADAY_KEY).sample(size / max(rows, size), seed=0)
+    probes = sample.selectExpr("ticker", SECONDS).collect()
+    hits = Counter(ticker for ticker, _ in probes)
+    long_tickers = {ticker for ticker, count in hits.items() if count > PROBES_PER_PERIOD}
+    seconds = sorted(second for ticker, second in probes if ticker in long_tickers)
+    cuts = set(seconds[PROBES_PER_PERIOD::PROBES_PER_PERIOD])
+    return Division(sorted(long_tickers), sorted(cuts), tasks)
 
 
 def look_back(
     bars: DataFrame,
     derive: Callable[[DataFrame, WindowSpec], DataFrame],
     reach: int,
-    periods: Periods,
+    division: Division,
 ) -> DataFrame:
-    """Apply ``derive``, whose windows look at most ``reach`` rows back, to every ticker's series.
+    """Apply ``derive``, which looks at most ``reach`` rows back, to each ticker's distinct bars.
 
-    Each period of a series is a window partition of its own. That is right for all but its
-    first ``reach`` rows, whose predecessors are the last rows of earlier periods. A second pass
-    by ticker redoes those, reading only the first and last ``reach`` rows of each period.
+    Each period of a long series is a window partition of its own. That is right for all but its
+    first ``reach`` rows, whose predecessors are the last rows of earlier periods. Those are
+    derived by ticker, along with the short series, from only the two ends of each period.
     """
     in_period = Window.partitionBy("ticker", SLICE).orderBy("bar_time")
     in_series = Window.partitionBy("ticker").orderBy("bar_time")
-    pieces = _with_period(bars, periods.cuts).repartition(periods.tasks, "ticker", SLICE)
-    marked = pieces.withColumns(
+    is_long = F.col("ticker").isin(division.long_tickers)
+
+    long = _with_period(bars.where(is_long).dropDuplicates(list(INTRADAY_KEY)), division.cuts)
+    periods = long.repartition(division.tasks, "ticker", SLICE).withColumns(
         {
-            "_opens": F.row_number().over(in_period) <= reach,
-            "_closes": F.lead("bar_time", reach).over(in_period).isNull(),
+            "_pending": F.row_number().over(in_period) <= reach,
+            "_is_tail": F.lead("bar_time", reach).over(in_period).isNull(),
         }
     )
-    inner = derive(marked, in_period).where("NOT _opens")
-    edges = marked.where("_opens OR _closes").repartition(periods.tasks, "ticker")
-    openings = derive(edges, in_series).where("_opens")
-    return inner.unionByName(openings).drop(SLICE, "_opens", "_closes")
+    by_period = derive(periods, in_period).where("NOT _pending").drop(SLICE, "_is_tail")
+
+    ends = periods.where("_pending OR _is_tail").select(*bars.columns, "_pending")
+    short = bars.where(~is_long).withColumn("_pending", F.lit(True))
+    series = ends.unionByName(short).repartition(division.tasks, "ticker")
+    by_ticker = derive(last_of_equals(series, in_series, "bar_time"), in_series).where("_pending")
+    return by_period.unionByName(by_ticker).drop("_pending")
 
 
 def _with_period(bars: DataFrame, cuts: list[float]) -> DataFrame:

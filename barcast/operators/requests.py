@@ -29,7 +29,7 @@ def trailing_bars(asks: DataFrame, bars: DataFrame, days: int) -> DataFrame:
     first_day, last_day = _days_asked(asks)
     covered = bars.where(F.col("bar_date").between(F.date_sub(first_day, days - 1), last_day))
     # Spark sizes tasks and picks broadcasts by the asks, unaware that they are about to multiply.
-    spread = asks.repartition(shuffle_width(asks.sparkSession), *asks.columns)
+    spread = asks.repartition(shuffle_width(asks.sparkSession))
     ages = spread.withColumn("_age", F.expr(f"explode(sequence(0, {days - 1}))"))
     dates = ages.withColumn("bar_date", F.date_sub("as_of", "_age"))
     joined = dates.join(distinct_bars(covered).hint("merge"), list(BAR_KEY))

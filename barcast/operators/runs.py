@@ -134,19 +134,15 @@ def audit(
     in_space = F.lit(True)
     for name, allowed in space.items():
         in_space &= _is_within(F.expr(f"params['{name}']"), allowed)
-    tried = _children(runs).groupBy("search_run_id").agg(
-        F.count("*").alias("trials"), F.count_if(~in_space).alias("out_of_space")
-    )
-    scored = _scored_children(runs).groupBy("search_run_id", "metric").count()
-    searches = _searches(runs).join(scored, ["search_run_id", "metric"], "left")
-    return searches.join(tried, "search_run_id", "left").selectExpr(
-        "search_run_id",
-        "status",
-        "coalesce(trials, 0) AS trials",
-        "coalesce(count, 0) AS scored_trials",
-        f"greatest({budget} - coalesce(count, 0), 0) AS trials_left",
-        "coalesce(out_of_space, 0) AS out_of_space",
+    counts = _children(runs).groupBy("search_run_id", "metric").agg(
+        F.count("*").alias("trials"),
+        F.count("score").alias("scored_trials"),
+        F.count_if(~in_space).alias("out_of_space"),
     )
+    searches = _searches(runs).join(counts, ["search_run_id", "metric"], "left").fillna(0)
+    left = f"greatest({budget} - scored_trials, 0) AS trials_left"
+    columns = ["search_run_id", "status", "trials", "scored_trials", left, "out_of_space"]
+    return searches.selectExpr(*columns)
 
 
 def _searches(runs: DataFrame) -> DataFrame:
@@ -158,23 +154,23 @@ def _searches(runs: DataFrame) -> DataFrame:
 
 
 def _children(runs: DataFrame) -> DataFrame:
-    children = runs.where("parent_run_id IS NOT NULL")
-    return children.withColumnRenamed("parent_run_id", "search_run_id")
-
-
-def _scored_children(runs: DataFrame) -> DataFrame:
-    """Finished child runs, once per search metric that they logged.
+    """Child runs, once per search metric, with their ``score`` by it if they finished with one.
 
     Not needing to know the parent's metric lets trials be aggregated before they meet their
     search, so a search with very many trials causes no skewed join.
     """
     goals = ", ".join(f"'{goal.metric}', {goal.sign}" for goal in OBJECTIVES)
-    finished = _children(runs).where(f"status = '{FINISHED}'")
-    return (
-        finished.selectExpr("*", f"stack({len(OBJECTIVES)}, {goals}) AS (metric, sign)")
-        .withColumn("score", finite("metrics[metric]"))
-        .where("score IS NOT NULL")
+    children = runs.where("parent_run_id IS NOT NULL").selectExpr(
+        "*",
+        "parent_run_id AS search_run_id",
+        f"stack({len(OBJECTIVES)}, {goals}) AS (metric, sign)",
     )
+    score = F.when(F.col("status") == FINISHED, finite("metrics[metric]"))
+    return children.withColumn("score", score)
+
+
+def _scored_children(runs: DataFrame) -> DataFrame:
+    return _children(runs).where("score IS NOT NULL")
 
 
 def _is_within(text: Column, allowed: Range) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barcast.columns import INTRADAY_KEY, WINDOW_FEATURES
 from barcast.operators.features import REACH, add_return_features, intraday_closes
-from barcast.operators.long_series import even_periods, look_back
+from barcast.operators.long_series import divide, look_back
 from barcast.session import tasks_for
 from barcast.sources.schemas import Table, doubles
 from barcast.sources.scratch import cached, staged
@@ -48,7 +48,7 @@ class IntradayFeatureSink:
             context = recent.join(days, list(TICKER_DAY), "left_semi")
             tasks = tasks_for(batch.sparkSession, rows)
             with cached(_combine(context, arrived).coalesce(tasks)) as bars:
-                features = look_back(bars, _features_and_staleness, REACH, even_periods(bars))
+                features = look_back(bars, _features_and_staleness, REACH, divide(bars))
                 self._features.merge(features.where("is_stale"), batch_id)
                 counts = bars.groupBy(*TICKER_DAY).agg(F.count("*").alias("bars"))
                 self._days.merge(counts, batch_id)

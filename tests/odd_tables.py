@@ -26,9 +26,9 @@ WIDE_BARS = Table(
 )
 
 
-def build():
+def build(seed=1):
     """Every input table with its rows."""
-    draws = random.Random(1)
+    draws = random.Random(seed)
     daily = _daily_bars(draws)
     runs, entries = _runs(draws)
     return models() | {

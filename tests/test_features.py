@@ -18,7 +18,7 @@ from barcast.operators.features import (
     is_complete,
     serving_rows,
 )
-from barcast.operators.long_series import Periods, even_periods, look_back
+from barcast.operators.long_series import Division, divide, look_back
 from barcast.operators.reshape import unpivot, wide_layout
 from barcast.operators.volatility import fit_and_label
 from barcast.plans import features, ingest
@@ -117,22 +117,25 @@ def test_filling_carries_the_last_good_close(spark):
 def test_cutting_a_series_into_periods_changes_no_feature(spark, period_rows):
     rows = [
         (ticker, datetime(1970, 1, 1) + timedelta(seconds=second), close)
-        for ticker, count in (("A", 130), ("B", 9))
+        for ticker, count in (("A", 130), ("B", 9), ("C", 40))
         for second, close in enumerate(random_closes(count))
     ]
     bars = small_frame(spark, rows, "ticker string, bar_time timestamp_ntz, close_price double")
     cuts = [float(second) for second in range(period_rows, 130, period_rows)]
     whole = add_return_features(bars, Window.partitionBy("ticker").orderBy("bar_time"))
-    in_periods = look_back(bars, add_return_features, REACH, Periods(cuts, tasks=3))
+    division = Division(["A", "B"], cuts, tasks=3)
+    in_periods = look_back(bars.union(bars), add_return_features, REACH, division)
     assert_same_rows(in_periods.toArrow(), whole.toArrow())
 
 
-def test_periods_follow_a_burst_of_bars(spark):
+def test_a_long_series_is_found_and_cut_evenly_even_where_it_bunches_up(spark):
     seconds = np.concatenate([np.arange(100_000) / 1000, np.arange(20_000) * 600.0])
-    times = pa.table({"bar_time": pa.array((seconds * 1e6).astype("datetime64[us]"))})
-    cuts, tasks = even_periods(spark.createDataFrame(times, "bar_time timestamp_ntz"))
-    assert tasks >= 8
-    assert np.bincount(np.searchsorted(cuts, seconds)).max() < len(seconds) / 10
+    tickers = ["LONG" if n % 3 == 0 else f"T{n % 500}" for n in range(len(seconds))]
+    bars = pa.table({"ticker": tickers, "bar_time": (seconds * 1e6).astype("datetime64[us]")})
+    division = divide(spark.createDataFrame(bars, "ticker string, bar_time timestamp_ntz"))
+    assert division.long_tickers == ["LONG"] and division.tasks >= 8
+    largest_period = np.bincount(np.searchsorted(division.cuts, seconds[::3])).max()
+    assert largest_period < len(seconds) / 16
 
 
 def test_wide_tickers_come_from_the_column_names(spark):
