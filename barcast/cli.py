@@ -91,6 +91,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
     flag = "--" + name.replace("_", "-")
     if default is inspect.Parameter.empty:
         command.add_argument(flag, required=True)
+    elif default is False:
+        command.add_argument(flag, action="store_true")
     elif default is None:
         command.add_argument(flag, nargs="+" if name == "tickers" else None)
     else:

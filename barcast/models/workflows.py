@@ -11,7 +11,6 @@ from barcast.models.store import Release
 from barcast.models.tasks import TASKS, Task
 from barcast.operators.bars import dated_within, series_bars
 from barcast.operators.features import serving_rows
-from barcast.operators.ordered import slices_needed
 from barcast.operators.report import as_forecasts, with_rank
 from barcast.scope import Scope
 
@@ -32,12 +31,6 @@ def rows_to_score(bars: DataFrame, scope: Scope) -> DataFrame:
     return serving_rows(series_bars(dated_within(bars, *scope.serving_dates)))
 
 
-def rank_tickers(forecasts: DataFrame, bars: DataFrame, scope: Scope) -> DataFrame:
-    """Rank one forecast per ticker; the raw bars tell cheaply how many there can be."""
-    tickers = dated_within(bars, *scope.serving_dates).select("ticker").distinct()
-    return with_rank(forecasts, [], slices_needed(tickers, []))
-
-
 def ranked_forecast(bars: DataFrame, release: Release, scope: Scope) -> DataFrame:
     """Score each ticker's latest complete row among raw bars with both models, and rank them."""
-    return rank_tickers(as_forecasts(release.predict(rows_to_score(bars, scope))), bars, scope)
+    return with_rank(as_forecasts(release.predict(rows_to_score(bars, scope))))

@@ -2,12 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, LABEL, NUMERIC_FEATURES, TRAIN, VALIDATION
-from barcast.operators.ordered import number_rows, slices_needed
-from barcast.sources.scratch import stage
+from barcast.operators.ordered import number_rows
 
 
 def with_split(rows: DataFrame, cutoff: date) -> DataFrame:
@@ -49,26 +48,24 @@ def ticker_categories(rows: DataFrame) -> DataFrame:
     Tickers without training rows share the index after the last and get the overall means.
     """
     in_training = f"FILTER (WHERE split = '{TRAIN}')"
-    tickers = stage(
-        rows.groupBy("ticker").agg(
-            F.expr(f"count(*) {in_training} AS train_rows"),
-            F.expr(f"sum(log_return) {in_training} AS returns"),
-            F.expr(f"sum({LABEL}) {in_training} AS highs"),
-        )
-    ).withColumn("seen", F.expr("train_rows > 0"))
-    [overall] = tickers.selectExpr(
-        "count_if(seen) AS seen",
+    tickers = rows.groupBy("ticker").agg(
+        F.expr(f"count(*) {in_training} AS train_rows"),
+        F.expr(f"sum(log_return) {in_training} AS returns"),
+        F.expr(f"sum({LABEL}) {in_training} AS highs"),
+    )
+    numbered = number_rows(tickers, [], [F.expr("train_rows = 0"), "ticker"], "place")
+    [overall] = numbered.selectExpr(
+        "count_if(train_rows > 0) AS seen",
         "try_divide(sum(returns), sum(train_rows)) AS mean_log_return",
         "try_divide(sum(highs), sum(train_rows)) AS high_rate",
     ).collect()
 
-    def mean(total: str, name: str):
+    def mean(total: str, name: str) -> Column:
         return F.coalesce(F.try_divide(total, "train_rows"), F.lit(overall[name])).alias(name)
 
-    numbered = number_rows(tickers, ["seen"], ["ticker"], "place", slices_needed(tickers, ["seen"]))
     return numbered.select(
         "ticker",
-        F.expr(f"if(seen, place - 1, {overall.seen}) AS ticker_index"),
+        F.expr(f"if(train_rows > 0, place - 1, {overall.seen}) AS ticker_index"),
         "train_rows",
         mean("returns", "mean_log_return"),
         mean("highs", "high_rate"),

@@ -7,6 +7,7 @@ If one is larger than a task's fair share, the rows are cut into ranges of their
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -24,6 +25,9 @@ SMALL_GROUP_ROWS = 20_000
 # Slices are hashed to tasks, so it takes several per task to even out the load.
 SLICES_PER_TASK = 4
 
+# A monotonically increasing id has the partition in its high bits and the place in these low ones.
+PLACE_BITS = 33
+
 
 class Fold(NamedTuple):
     """A running aggregate: its input, how to aggregate it, and how to join two partial results."""
@@ -119,12 +123,15 @@ def fold_preceding(
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, slices: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, slices: int = 1
 ) -> DataFrame:
     """Number each group's rows from 1 in an order that has no ties.
 
-    ``slices`` comes from :func:`slices_needed`, or is 1 where groups are small by construction.
+    ``slices`` comes from :func:`slices_needed`, unless groups are small by construction. Without
+    keys the whole table is one group, which is always spread over the cluster.
     """
+    if not keys:
+        return _number_all_rows(rows, order, name)
     counted = fold_preceding(rows, keys, order, {name: running_count()}, slices)
     return counted.withColumn(name, F.expr(f"int(coalesce({name}, 0) + 1)"))
 
@@ -135,5 +142,16 @@ def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     return head.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
+def _number_all_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Sort across the cluster, then add to each row's place the sizes of the earlier partitions."""
+    with cached(rows):
+        ordered = stage(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    partition, place = f"int(shiftright(_id, {PLACE_BITS}))", f"_id % {2**PLACE_BITS}"
+    sizes = dict(ordered.groupBy(F.expr(partition)).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    start = f"array({', '.join(map(str, starts))})[{partition}]"
+    return ordered.withColumn(name, F.expr(f"int({start} + {place})")).drop("_id")
+
+
 def _preceding(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -40,8 +40,8 @@ def rank_order() -> list[Column]:
     ]
 
 
-def with_rank(forecasts: DataFrame, keys: Sequence[str], slices: int) -> DataFrame:
-    """Add each ticker's ``rank`` within its group, from 1."""
+def with_rank(forecasts: DataFrame, keys: Sequence[str] = (), slices: int = 1) -> DataFrame:
+    """Add each ticker's ``rank`` within its group, or among all rows, from 1."""
     return number_rows(forecasts, keys, rank_order(), "rank", slices)
 
 
@@ -81,7 +81,7 @@ def report_texts(forecasts: DataFrame, keys: Sequence[str], slices: int) -> Data
 
 
 def report_pages(
-    forecasts: DataFrame, keys: Sequence[str], slices: int, lines_per_page: int
+    forecasts: DataFrame, lines_per_page: int, keys: Sequence[str] = (), slices: int = 1
 ) -> DataFrame:
     """Each group's report as numbered pages of bounded length; joined up they give the report."""
     without_line = F.expr("predicted_change_pct IS NULL OR p_high_volatility IS NULL")

@@ -38,8 +38,13 @@ class Labelled(NamedTuple):
     threshold: float | None
 
 
+def volatility_before(features: DataFrame, end: date) -> DataFrame:
+    """The volatility of the rows dated before ``end``, complete or not."""
+    return features.where(f"bar_date < DATE '{end}'").select(VOLATILITY)
+
+
 def fit_threshold(features: DataFrame) -> Threshold:
-    """The exact quantile of the volatility of staged or cached rows, complete or not."""
+    """The exact quantile of the volatility of staged or cached rows."""
     fitted = exact_quantiles(features.select(VOLATILITY), [VOLATILITY_QUANTILE])[VOLATILITY]
     return Threshold(fitted.values[0], fitted.count)
 
@@ -49,17 +54,17 @@ def with_label(features: DataFrame, threshold: float | None) -> DataFrame:
     return features.withColumn(LABEL, above(VOLATILITY, threshold))
 
 
-def fit_and_label(features: DataFrame, columns: Sequence[str]) -> Labelled:
-    """Fit the threshold on all rows, then keep the complete ones with ``columns`` and the label."""
+def fit_and_label(features: DataFrame, columns: Sequence[str], end: date = date.max) -> Labelled:
+    """Fit the threshold on all rows before ``end``, then label the complete rows' ``columns``."""
     staged = _stage_for_fitting(features, columns)
-    threshold = fit_threshold(staged).value
+    threshold = fit_threshold(volatility_before(staged, end)).value
     rows = with_label(staged.where("_complete"), threshold).select(*columns, LABEL)
     return Labelled(rows, threshold)
 
 
 def compare_thresholds(features: DataFrame, cutoff: date) -> DataFrame:
     """Per split, how labels differ between a threshold of all dates and one of training dates."""
-    staged = _stage_for_fitting(features, ["bar_date"])
+    staged = _stage_for_fitting(features, [])
     samples = staged.select(
         F.col(VOLATILITY).alias("all"),
         F.when(F.col("bar_date") < cutoff, F.col(VOLATILITY)).alias("train"),
@@ -133,5 +138,5 @@ def spells(labelled: DataFrame) -> DataFrame:
 
 def _stage_for_fitting(features: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Run the windows once for both the passes of the fit and the rows that it labels."""
-    kept = dict.fromkeys([*columns, VOLATILITY])
+    kept = dict.fromkeys([*columns, "bar_date", VOLATILITY])
     return stage(features.select(*kept, is_complete().alias("_complete")))

@@ -1,8 +1,15 @@
-"""Jobs over the records of past training: runs, searches and loss logs."""
+"""Jobs over the records of past training: runs, searches and loss logs.
+
+The jobs on searches read the tables of tracked runs. With ``own_log`` they instead read the run
+log that this package's training jobs keep, and ``data_dir`` is those jobs' output folder.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.models.tracking import RunLog
+from barcast.models.search import FULL_BUDGET
+from barcast.models.tracking import RUNS, RunLog
 from barcast.operators import runs
 from barcast.operators.curves import parse_fit_logs
 from barcast.operators.ordered import slices_needed
@@ -10,8 +17,6 @@ from barcast.sources.schemas import FIT_LOGS, MODEL_RUNS, RUN_ENTRIES
 from barcast.sources.scratch import job_folder
 from barcast.sources.tables import read_table
 
-SEARCH_METRICS = [objective.metric for objective in runs.OBJECTIVES]
-
 
 def run_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record all tracked runs in the run log, and list them as read back from it."""
@@ -21,22 +26,23 @@ def run_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
     return runs.list_runs(log.read())
 
 
-def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_trial(spark: SparkSession, data_dir: str, own_log: bool = False) -> DataFrame:
     """The best trial of every logged search, with its score and parameters."""
-    return runs.best_trials(_search_runs(spark, data_dir))
+    space = _search_space(own_log)
+    return runs.best_trials(_search_runs(spark, data_dir, own_log, space), space)
 
 
-def search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_progress(spark: SparkSession, data_dir: str, own_log: bool = False) -> DataFrame:
     """The best score after each trial of every search, to judge whether its budget sufficed."""
-    headers = read_table(spark, data_dir, MODEL_RUNS)
-    scored = runs.assemble_runs(headers, read_table(spark, data_dir, RUN_ENTRIES), SEARCH_METRICS)
-    trials = headers.dropna(subset=["parent_run_id"])
-    return runs.progress(scored, slices_needed(trials, ["parent_run_id"]))
+    logged = _search_runs(spark, data_dir, own_log, params=[])
+    trials = logged.dropna(subset=["parent_run_id"])
+    return runs.progress(logged, slices_needed(trials, ["parent_run_id"]))
 
 
-def search_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_audit(spark: SparkSession, data_dir: str, own_log: bool = False) -> DataFrame:
     """Which searches stopped short or left the search space, and the trials each still needs."""
-    return runs.audit(_search_runs(spark, data_dir))
+    space = _search_space(own_log)
+    return runs.audit(_search_runs(spark, data_dir, own_log, space), space)
 
 
 def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +50,15 @@ def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_fit_logs(read_table(spark, data_dir, FIT_LOGS))
 
 
-def _search_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def _search_space(own_log: bool) -> dict[str, runs.Range]:
+    return FULL_BUDGET.space if own_log else runs.SEARCH_SPACE
+
+
+def _search_runs(
+    spark: SparkSession, data_dir: str, own_log: bool, params: Iterable[str]
+) -> DataFrame:
+    if own_log:
+        return read_table(spark, data_dir, RUNS)
+    names = [*params, *(objective.metric for objective in runs.OBJECTIVES)]
     headers = read_table(spark, data_dir, MODEL_RUNS)
-    entries = read_table(spark, data_dir, RUN_ENTRIES)
-    return runs.assemble_runs(headers, entries, [*SEARCH_METRICS, *runs.SEARCH_SPACE])
+    return runs.assemble_runs(headers, read_table(spark, data_dir, RUN_ENTRIES), names)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, LABEL, NUMERIC_FEATURES, VOLATILITY
+from barcast.incremental import FEATURE_TABLE, BarStore, FeatureStore
 from barcast.models.store import load_threshold, save_threshold
 from barcast.models.tasks import CLASSIFIER, REGRESSOR
 from barcast.models.workflows import LEARNING_COLUMNS
@@ -24,7 +25,6 @@ from barcast.sources.schemas import BAR_FEED, DAILY_BARS, INTRADAY_BARS
 from barcast.sources.scratch import cached, job_folder, small_frame
 from barcast.sources.stored import StoredTable
 from barcast.sources.tables import read_table
-from barcast.stores import FEATURE_TABLE, BarStore, FeatureStore
 
 
 def window_features(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
@@ -47,11 +47,12 @@ def feature_table(
 ) -> DataFrame:
     """Build and store the labelled table of complete feature rows, and its threshold.
 
-    The threshold is fitted before incomplete rows are dropped, on both halves of the split.
+    The threshold is fitted before incomplete rows are dropped.
     """
     folder = job_folder(spark, output_dir)
     with cached(history_features(spark, data_dir, scope)) as features:
-        threshold = volatility.fit_threshold(features).value
+        values = volatility.volatility_before(features, scope.threshold_end)
+        threshold = volatility.fit_threshold(values).value
         save_threshold(spark, folder, threshold)
         labelled = volatility.with_label(features.where(is_complete()), threshold)
         return StoredTable(spark, folder, FEATURE_TABLE).replace(labelled)
@@ -91,7 +92,7 @@ def volatility_threshold(
 ) -> DataFrame:
     """Fit the exact high-volatility threshold, store it, and return it as read back."""
     folder = job_folder(spark, output_dir)
-    with cached(history_features(spark, data_dir, scope).select(VOLATILITY)) as values:
+    with cached(_threshold_values(spark, data_dir, scope)) as values:
         fitted = volatility.fit_threshold(values)
     save_threshold(spark, folder, fitted.value)
     result = (load_threshold(spark, folder), fitted.value_count)
@@ -102,7 +103,7 @@ def volatility_threshold_approx(
     spark: SparkSession, data_dir: str, scope: Scope = Scope()
 ) -> DataFrame:
     """Estimate the threshold to within a thousandth of the values' ranks."""
-    return volatility.estimate_threshold(history_features(spark, data_dir, scope))
+    return volatility.estimate_threshold(_threshold_values(spark, data_dir, scope))
 
 
 def threshold_history_approx(
@@ -145,3 +146,8 @@ def encode_ticker(spark: SparkSession, data_dir: str, scope: Scope = Scope()) ->
     """Each ticker's category index and mean targets, with a fallback for unseen tickers."""
     rows, _ = labelled_rows(spark, data_dir, scope, ["ticker", "log_return"])
     return ticker_categories(rows)
+
+
+def _threshold_values(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
+    features = history_features(spark, data_dir, scope)
+    return volatility.volatility_before(features, scope.threshold_end)

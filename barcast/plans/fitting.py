@@ -14,16 +14,10 @@ from barcast.models.explain import importance_ranking
 from barcast.models.store import Release, load_release, save_model, save_release
 from barcast.models.tasks import CLASSIFIER, REGRESSOR, TASKS, Task
 from barcast.models.tracking import Run, RunLog, run_id_for, utc_now
-from barcast.models.workflows import (
-    LEARNING_COLUMNS,
-    fit_release,
-    rank_tickers,
-    ranked_forecast,
-    rows_to_score,
-)
+from barcast.models.workflows import LEARNING_COLUMNS, fit_release, ranked_forecast, rows_to_score
 from barcast.operators import evaluation
 from barcast.operators.datasets import training_half, validation_half, with_next_day_targets
-from barcast.operators.report import as_forecasts
+from barcast.operators.report import as_forecasts, with_rank
 from barcast.plans.inputs import labelled_rows, learning_rows, raw_bars
 from barcast.scope import Scope
 from barcast.sources.schemas import Table, doubles
@@ -208,13 +202,12 @@ def train_then_forecast(
     folder = job_folder(spark, output_dir)
     fitted = fit_and_save(spark, data_dir, folder, scope, settings)
 
-    bars = raw_bars(spark, data_dir, scope)
-    inputs = rows_to_score(bars, scope)
+    inputs = rows_to_score(raw_bars(spark, data_dir, scope), scope)
     outputs = ["predicted_log_return", "p_high_volatility"]
     before = fitted.predict(inputs).select(*inputs.columns, F.struct(*outputs).alias("before"))
     same = " AND ".join(f"abs({name} - before.{name}) <= {RELOAD_TOLERANCE}d" for name in outputs)
     scored = load_release(spark, folder).predict(before).withColumn("same_after_load", F.expr(same))
-    ranked = rank_tickers(as_forecasts(scored, keep=["same_after_load"]), bars, scope)
+    ranked = with_rank(as_forecasts(scored, ["same_after_load"]))
     return ranked.select(*ranked.columns[1:], "same_after_load")
 
 

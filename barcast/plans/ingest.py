@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, BAR_VALUES
+from barcast.incremental import BarStore
 from barcast.operators.bars import dated_within, distinct_bars, drop_empty, roll_up_to_days
 from barcast.operators.feed import ACCEPTED, close_revisions, with_verdicts
 from barcast.operators.ordered import first_rows
@@ -23,7 +24,6 @@ from barcast.sources.scratch import job_folder
 from barcast.sources.stored import StoredTable
 from barcast.sources.tables import read_table, read_wide_bars
 from barcast.sources.versions import Versions
-from barcast.stores import BarStore
 
 ROLLED_UP_BARS = Table(DAILY_BARS.name, f"{DAILY_BARS.ddl}, bars bigint", BAR_KEY)
 

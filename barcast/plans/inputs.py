@@ -41,7 +41,8 @@ def labelled_rows(
 ) -> Labelled:
     """Staged ``columns`` of the feature table, with ``bar_date``, the label and the ``split``."""
     kept = list(dict.fromkeys([*columns, "bar_date"]))
-    rows, threshold = fit_and_label(history_features(spark, data_dir, scope), kept)
+    features = history_features(spark, data_dir, scope)
+    rows, threshold = fit_and_label(features, kept, scope.threshold_end)
     return Labelled(with_split(rows, scope.cutoff), threshold)
 
 

@@ -7,7 +7,7 @@ the output of a training job, or rolling releases.
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.models.store import load_release
-from barcast.models.workflows import ranked_forecast
+from barcast.models.workflows import ranked_forecast, rows_to_score
 from barcast.operators import report
 from barcast.operators.features import serving_rows
 from barcast.operators.ordered import slices_needed
@@ -25,6 +25,7 @@ REPLIES = Table(
 )
 
 BATCH = ["batch_id"]
+LINES_PER_PAGE = 20
 
 
 def forecast(
@@ -35,6 +36,19 @@ def forecast(
     return ranked_forecast(raw_bars(spark, data_dir, scope), release, scope)
 
 
+def forecast_messages(
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = Scope(),
+    model_dir: str | None = None,
+    lines_per_page: int = LINES_PER_PAGE,
+) -> DataFrame:
+    """The current forecast as a report, in numbered pages ready to be posted to a chat."""
+    inputs = rows_to_score(raw_bars(spark, data_dir, scope), scope)
+    scored = load_release(spark, model_dir or data_dir).predict(inputs)
+    return report.report_pages(report.as_forecasts(scored), lines_per_page)
+
+
 def forecast_wide_downloads(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
@@ -93,12 +107,12 @@ def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_report_pages(
-    spark: SparkSession, data_dir: str, lines_per_page: int = 20
+    spark: SparkSession, data_dir: str, lines_per_page: int = LINES_PER_PAGE
 ) -> DataFrame:
     """Every batch's report cut into pages that fit a chat message, however large the batch."""
     served = read_table(spark, data_dir, SERVED_SCORES)
     slices = slices_needed(served, BATCH)
-    return report.report_pages(_served_forecasts(served), BATCH, slices, lines_per_page)
+    return report.report_pages(_served_forecasts(served), lines_per_page, BATCH, slices)
 
 
 def _served_forecasts(served: DataFrame) -> DataFrame:

@@ -28,6 +28,11 @@ SELECT ticker, bar_date, predicted_change_pct, p_high_volatility,
     row_number() OVER (ORDER BY {RANK_ORDER})::INT AS rank
 FROM ({scored(serving_rows(RECENT_BARS))})"""
 
+FORECAST_PAGES = f"""
+SELECT page, count(*)::INT AS line_count,
+    if(page = 1, '{REPORT_HEADER}', '') || {LINES_IN_ORDER} AS text
+FROM (SELECT *, ceil(rank / 20)::INT AS page FROM ({RANKED_FORECAST})) GROUP BY page"""
+
 DOWNLOAD_FORECASTS = grouped_forecasts(LONG_BARS_WITH_EMPTY, "download_id")
 
 REQUEST_BARS = f"""

@@ -13,6 +13,8 @@ class Scope:
         start: First day of the training history.
         end: The day after the last day of the training history.
         cutoff: First day of the validation period; earlier rows train.
+        threshold_from_training: Fit the volatility threshold on training dates only, instead
+            of on the whole history.
         as_of: The day a forecast is made on.
         lookback_days: Calendar days of bars, ending with ``as_of``, that a forecast reads.
     """
@@ -21,6 +23,7 @@ class Scope:
     start: date = date(2023, 1, 1)
     end: date = date(2026, 1, 1)
     cutoff: date = date(2025, 6, 1)
+    threshold_from_training: bool = False
     as_of: date = date(2026, 1, 15)
     lookback_days: int = 60
 
@@ -30,6 +33,11 @@ class Scope:
         if self.lookback_days < 1:
             raise ValueError("lookback_days must be at least 1")
 
+    @property
+    def threshold_end(self) -> date:
+        """The day after the last one that the volatility threshold is fitted on."""
+        return self.cutoff if self.threshold_from_training else self.end
+
     @property
     def serving_dates(self) -> tuple[date, date]:
         """The half-open date range that a forecast reads."""

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, BAR_VALUES, LABEL, VOLATILITY
+from barcast.incremental import BarStore
 from barcast.operators.features import ROLLING_ROWS, add_return_features
 from barcast.operators.feed import DELIVERY_ORDER, finished_deliveries
 from barcast.operators.latest import latest_rows
 from barcast.operators.volatility import with_label
 from barcast.sources.schemas import Table
 from barcast.sources.stored import StoredTable
-from barcast.stores import BarStore
 
 REGIMES = Table(
     "regimes",

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.incremental import BarStore
 from barcast.models.boosting import Settings
 from barcast.models.store import load_release, rolling_releases, save_release
 from barcast.models.workflows import LEARNING_COLUMNS, fit_release, ranked_forecast
@@ -15,7 +16,6 @@ from barcast.scope import Scope
 from barcast.sources.schemas import DAILY_BARS, Table
 from barcast.sources.scratch import cached
 from barcast.sources.stored import StoredTable
-from barcast.stores import BarStore
 from barcast.streaming.forecasts import RANKED_FORECAST_DDL
 
 RELEASE_FORECASTS = Table(

@@ -21,10 +21,10 @@ from barcast.operators.features import (
 from barcast.operators.long_series import Division, divide, look_back
 from barcast.operators.reshape import unpivot, wide_layout
 from barcast.operators.volatility import fit_and_label
-from barcast.plans import features, ingest
+from barcast.plans import features, features_sql, ingest
 from barcast.sources.schemas import DAILY_BARS
 from barcast.sources.scratch import small_frame
-from tests.support import assert_same_rows, frame, series, write_tables
+from tests.support import assert_same_rows, frame, run_sql, series, write_tables
 
 
 def features_of(spark, bars):
@@ -161,6 +161,17 @@ def test_scope_selects_tickers_dates_and_cutoff(spark, tmp_path):
     ]
 
 
+def test_the_threshold_can_be_kept_from_seeing_validation_dates(spark, odd_dir):
+    splits = run_sql(odd_dir, features_sql.THRESHOLD_LEAKAGE).to_pylist()
+    scope = Scope(threshold_from_training=True)
+    [fitted] = features.volatility_threshold(spark, odd_dir, scope).collect()
+    assert fitted.volatility_threshold == pytest.approx(splits[0]["threshold_train"])
+    assert any(split["flipped"] for split in splits)
+    for job in (features.feature_table, features.classification_dataset):
+        highs = job(spark, odd_dir, scope).where("high_volatility = 1").count()
+        assert highs == sum(split["high_train"] for split in splits)
+
+
 def test_rolled_up_bars_feed_the_feature_job(spark, odd_dir, tmp_path):
     days = ingest.intraday_to_daily(spark, odd_dir, str(tmp_path))
     assert features.window_features(spark, str(tmp_path)).count() == days.count() > 0

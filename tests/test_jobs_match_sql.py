@@ -61,6 +61,7 @@ SQL = {
     profiling.series_coverage: profiling_sql.SERIES_COVERAGE,
     profiling.train_serve_skew: profiling_sql.SERVING_SKEW,
     serving.forecast: serving_sql.RANKED_FORECAST,
+    serving.forecast_messages: serving_sql.FORECAST_PAGES,
     serving.forecast_wide_downloads: serving_sql.DOWNLOAD_FORECASTS,
     serving.answer_requests: serving_sql.REPLIES,
     serving.forecast_backfill: serving_sql.PAST_FORECASTS,

@@ -41,9 +41,10 @@ def test_running_aggregates_match_a_loop(spark, rows, slices):
     assert sorted((r.id, (r.before, r.least)) for r in folded.collect()) == sorted(expected.items())
 
 
-@pytest.mark.parametrize("slices", [1, 9])
-def test_numbering_a_whole_table(spark, rows, slices):
-    numbered = number_rows(small_frame(spark, rows, DDL), [], ["id"], "place", slices).collect()
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_numbering_a_whole_table(spark, rows, coalesce):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": coalesce}):
+        numbered = number_rows(small_frame(spark, rows[::-1], DDL), [], ["id"], "place").collect()
     assert sorted((row.id, row.place) for row in numbered) == [(n, n + 1) for n in range(len(rows))]
 
 

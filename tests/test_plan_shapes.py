@@ -4,7 +4,11 @@ from datetime import date, datetime
 
 import pytest
 
+from barcast import Scope
+from barcast.models.store import load_release
+from barcast.models.workflows import rows_to_score
 from barcast.plans import diagnostics, experiments, features, ingest, monitoring, profiling, serving
+from barcast.plans.inputs import raw_bars
 from barcast.sources.schemas import DAILY_BARS, SERVED_SCORES
 from tests.support import series, session_settings, write_tables
 
@@ -25,8 +29,12 @@ def test_daily_features_take_one_shuffle_one_sort_and_no_python(plan_of):
 
 
 def test_serving_reads_only_its_days_and_scores_both_models_in_one_pass(plan_of):
-    assert "GreaterThanOrEqual(bar_date,2025-11-17)" in plan_of(serving.forecast, "formatted")
-    assert plan_of(serving.forecast).count("ArrowEvalPython") == 1
+    def scores(spark, data_dir):
+        inputs = rows_to_score(raw_bars(spark, data_dir, Scope()), Scope())
+        return load_release(spark, data_dir).predict(inputs)
+
+    assert "GreaterThanOrEqual(bar_date,2025-11-17)" in plan_of(scores, "formatted")
+    assert plan_of(scores).count("ArrowEvalPython") == 1
 
 
 def test_unused_columns_are_not_read(plan_of):
@@ -71,6 +79,7 @@ def test_log_lines_are_not_shuffled(plan_of):
         features.encode_ticker,
         features.intraday_features,
         profiling.feature_profile_by_split,
+        serving.forecast,
         serving.forecast_backfill,
         diagnostics.shapley_values,
         monitoring.warning_level_sweep,

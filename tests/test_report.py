@@ -53,6 +53,6 @@ def test_pages_join_up_to_the_report(spark):
     rows = [(f"T{n}", draws.choice([0.0, 1.5, None]), draws.choice([0.7, None])) for n in range(90)]
     table = forecasts(spark, rows)
     [whole] = report.report_texts(table, ["bar_date"], slices=5).collect()
-    pages = report.report_pages(table, ["bar_date"], 5, lines_per_page=7).orderBy("page").collect()
+    pages = report.report_pages(table, 7, ["bar_date"], slices=5).orderBy("page").collect()
     assert "".join(page.text for page in pages) == whole.report
     assert {page.line_count for page in pages[:-1]} == {7}

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from barcast.incremental import BarStore, FeatureStore
 from barcast.models.store import load_release, load_threshold, save_threshold
 from barcast.models.tracking import RunLog
 from barcast.plans import experiments, features, features_sql, ingest, ingest_sql, serving
@@ -13,7 +14,6 @@ from barcast.sources.schemas import BAR_FEED, DAILY_BARS, MODEL_TREES, SAVED_MOD
 from barcast.sources.scratch import shared_folder, stage, staged
 from barcast.sources.stored import StoredTable
 from barcast.sources.versions import Versions
-from barcast.stores import BarStore, FeatureStore
 from tests import odd_tables
 from tests.support import assert_same_rows, frame, run_sql, series, write_tables
 

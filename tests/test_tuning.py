@@ -9,7 +9,7 @@ from barcast.models.search import FULL_BUDGET, Budget
 from barcast.models.store import THRESHOLD, load_release
 from barcast.models.tracking import RunLog
 from barcast.operators import runs
-from barcast.plans import diagnostics_sql, features_sql, tuning
+from barcast.plans import diagnostics_sql, experiments, features_sql, tuning
 from barcast.sources.versions import Versions
 from tests.support import run_sql
 
@@ -43,7 +43,7 @@ def test_training_logs_and_saves_models_that_retuning_replaces(spark, sample_dir
     assert load_release(spark, folder).threshold == regressor[THRESHOLD] == pytest.approx(threshold)
 
     log = RunLog(spark, folder).read()
-    logged_best = {row.metric: row for row in runs.best_trials(log, SMALL.space).collect()}
+    logged_best = {r.metric: r for r in experiments.best_trial(spark, folder, True).collect()}
     parents = {row.run_id: row for row in log.where("parent_run_id IS NULL").collect()}
     for model in (regressor, classifier):
         best = logged_best[model.metric]
@@ -52,6 +52,7 @@ def test_training_logs_and_saves_models_that_retuning_replaces(spark, sample_dir
         assert (best.scored_trials, best.trial) == (model.trials, model.best_trial)
         assert all(float(best[name]) == model[name] for name in SMALL.space)
         assert parents[best.search_run_id].metrics == {f"best_{model.metric}": model.best_score}
+    assert experiments.search_progress(spark, folder, own_log=True).count() == 2 * SMALL.trials
     audits = runs.audit(log, SMALL.space, SMALL.trials).drop("search_run_id").collect()
     assert audits == [("FINISHED", 3, 3, 0, 0)] * 2
 
