@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.columns import BAR_KEY, BAR_VALUES, LABEL, WINDOW_FEATURES
+from barcast.columns import BAR_KEY, BAR_VALUES
 from barcast.operators.bars import distinct_bars, drop_empty
 from barcast.operators.features import REACH, daily_features, is_complete
 from barcast.operators.feed import DELIVERY_ORDER, finished_deliveries, newest_bars
 from barcast.operators.latest import latest_rows
 from barcast.operators.volatility import with_label
-from barcast.sources.schemas import DAILY_BARS, Table, doubles
-from barcast.sources.stored import StoredTable
+from barcast.sources.schemas import DAILY_BARS, FEATURE_TABLE, Table
+from barcast.sources.stored import StoredTable, spans
 
 STORED_BARS = Table(
     DAILY_BARS.name,
@@ -18,12 +18,6 @@ STORED_BARS = Table(
     BAR_KEY,
 )
 
-FEATURE_TABLE = Table(
-    "feature_table",
-    f"{DAILY_BARS.ddl}, {doubles(WINDOW_FEATURES)}, day_of_week int, month int, {LABEL} int",
-    BAR_KEY,
-)
-
 CURRENT_FEATURES = Table("current_features", f"{FEATURE_TABLE.ddl}, is_new boolean", BAR_KEY)
 
 
@@ -49,12 +43,12 @@ class BarStore:
         )
         self.table.merge(rows, version=0)
 
-    def merge(self, feed: DataFrame, version: int | None = None) -> None:
+    def merge(self, feed: DataFrame) -> None:
         """Merge raw downloads in. Merging the same ones again changes nothing."""
-        if version is None:
-            version = max(self.table.version(), 0) + 1
+        version = max(self.table.version(), 0) + 1
+        [on_delivered_dates] = spans(finished_deliveries(feed), "bar_date")
         values, delivery = F.struct(*BAR_VALUES), F.struct(*DELIVERY_ORDER)
-        stored = self.table.read_near(finished_deliveries(feed), "bar_date").select(
+        stored = self.table.read().where(on_delivered_dates).select(
             *BAR_KEY,
             values.alias("old_values"),
             delivery.alias("old_delivery"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, LABEL, NUMERIC_FEATURES, VOLATILITY
-from barcast.incremental import FEATURE_TABLE, BarStore, FeatureStore
+from barcast.incremental import BarStore, FeatureStore
 from barcast.models.store import load_threshold, save_threshold
 from barcast.models.tasks import CLASSIFIER, REGRESSOR
 from barcast.models.workflows import LEARNING_COLUMNS
@@ -21,7 +21,7 @@ from barcast.plans.inputs import (
     raw_bars,
 )
 from barcast.scope import Scope
-from barcast.sources.schemas import BAR_FEED, DAILY_BARS, INTRADAY_BARS
+from barcast.sources.schemas import BAR_FEED, DAILY_BARS, FEATURE_TABLE, INTRADAY_BARS
 from barcast.sources.scratch import cached, job_folder, small_frame
 from barcast.sources.stored import StoredTable
 from barcast.sources.tables import read_table

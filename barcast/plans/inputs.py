@@ -4,13 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barcast.columns import LABEL
+from barcast.models.store import load_threshold
 from barcast.models.tasks import Task
 from barcast.operators.bars import dated_within, drop_empty, of_tickers, series_bars
 from barcast.operators.datasets import with_split
 from barcast.operators.features import daily_features, is_complete
 from barcast.operators.volatility import Labelled, fit_and_label
 from barcast.scope import Scope
-from barcast.sources.schemas import DAILY_BARS
+from barcast.sources.schemas import DAILY_BARS, FEATURE_TABLE
 from barcast.sources.scratch import stage
 from barcast.sources.tables import read_table
 
@@ -33,7 +35,11 @@ def history_features(spark: SparkSession, data_dir: str, scope: Scope) -> DataFr
 
 def complete_rows(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
     """The feature table with its ``split`` but without the label, which spares the threshold."""
-    return with_split(history_features(spark, data_dir, scope).where(is_complete()), scope.cutoff)
+    if scope.features_dir:
+        rows = _stored_features(spark, scope).drop(LABEL)
+    else:
+        rows = history_features(spark, data_dir, scope).where(is_complete())
+    return with_split(rows, scope.cutoff)
 
 
 def labelled_rows(
@@ -41,8 +47,12 @@ def labelled_rows(
 ) -> Labelled:
     """Staged ``columns`` of the feature table, with ``bar_date``, the label and the ``split``."""
     kept = list(dict.fromkeys([*columns, "bar_date"]))
-    features = history_features(spark, data_dir, scope)
-    rows, threshold = fit_and_label(features, kept, scope.threshold_end)
+    if scope.features_dir:
+        rows = _stored_features(spark, scope).select(*kept, LABEL)
+        threshold = load_threshold(spark, scope.features_dir)
+    else:
+        features = history_features(spark, data_dir, scope)
+        rows, threshold = fit_and_label(features, kept, scope.threshold_end)
     return Labelled(with_split(rows, scope.cutoff), threshold)
 
 
@@ -52,3 +62,8 @@ def learning_rows(spark: SparkSession, data_dir: str, scope: Scope, task: Task)
         return labelled_rows(spark, data_dir, scope, task.features).rows
     rows = complete_rows(spark, data_dir, scope)
     return stage(rows.select(*task.features, "bar_date", "split", task.target))
+
+
+def _stored_features(spark: SparkSession, scope: Scope) -> DataFrame:
+    stored = read_table(spark, scope.features_dir, FEATURE_TABLE)
+    return dated_within(of_tickers(stored, scope.tickers), scope.start, scope.end)

@@ -17,6 +17,8 @@ class Scope:
             of on the whole history.
         as_of: The day a forecast is made on.
         lookback_days: Calendar days of bars, ending with ``as_of``, that a forecast reads.
+        features_dir: The output folder of a ``feature_table`` job. Jobs that work on the feature
+            table then read it and its threshold from there instead of deriving them again.
     """
 
     tickers: tuple[str, ...] | None = None
@@ -26,6 +28,7 @@ class Scope:
     threshold_from_training: bool = False
     as_of: date = date(2026, 1, 15)
     lookback_days: int = 60
+    features_dir: str | None = None
 
     def __post_init__(self) -> None:
         if self.start >= self.end:

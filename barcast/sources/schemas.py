@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import StructType
 
-from barcast.columns import BAR_KEY, BAR_VALUES, INTRADAY_KEY
+from barcast.columns import BAR_KEY, BAR_VALUES, INTRADAY_KEY, LABEL, WINDOW_FEATURES
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,12 @@ def doubles(names: Iterable[str]) -> str:
 
 DAILY_BARS = Table("daily_bars", f"ticker string, bar_date date, {doubles(BAR_VALUES)}", BAR_KEY)
 
+FEATURE_TABLE = Table(
+    "feature_table",
+    f"{DAILY_BARS.ddl}, {doubles(WINDOW_FEATURES)}, day_of_week int, month int, {LABEL} int",
+    BAR_KEY,
+)
+
 INTRADAY_BARS = Table(
     "intraday_bars", f"ticker string, bar_time timestamp_ntz, {doubles(BAR_VALUES)}", INTRADAY_KEY
 )

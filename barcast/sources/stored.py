@@ -1,6 +1,5 @@
 """Parquet tables that jobs replace, append to and merge into."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,23 +16,21 @@ from barcast.sources.versions import Versions
 COMPACTION_SHARE = 0.25
 
 
-def within_span(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The part of a table within the range that ``rows`` span in a column.
+def spans(rows: DataFrame, *columns: str) -> list[Column]:
+    """Per column, the condition of lying between the rows' least and greatest value.
 
-    The range reaches the scan as a filter, so a small batch does not read a whole table.
+    The bounds are literals and reach a scan as filters, so a small batch that is compared with a
+    table does not read all of it.
     """
-    [(low, high)] = rows.agg(F.min(column), F.max(column)).collect()
-    return table.where(F.col(column).between(F.lit(low), F.lit(high)))
+    [bounds] = rows.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).collect()
+    return [F.col(name).between(*map(F.lit, ends)) for name, ends in zip(columns, bounds)]
 
 
 class StoredTable:
     """A table kept as its newest snapshot plus the changed rows written since.
 
     A merge writes only its own rows, so its cost does not grow with the table; a read applies
-    them by key. A table without keys only ever gains rows.
-
-    Writes are numbered and atomic. Repeating a number does nothing, which lets a stream replay
-    a batch after a crash.
+    them by key. A table without keys only ever gains rows. Writes are numbered and atomic.
     """
 
     def __init__(
@@ -64,29 +61,23 @@ class StoredTable:
         """Whether anything has been written, even if it held no rows."""
         return bool(self._snapshots.published())
 
-    def parts(self, before: float = math.inf) -> dict[int, str]:
+    def parts(self) -> dict[int, str]:
         """The folders that make up the table, by version: a snapshot, then the changes to it."""
-        snapshots = {n: path for n, path in self._snapshots.published().items() if n < before}
+        snapshots = self._snapshots.published()
         if not snapshots:
             return {}
         base = max(snapshots)
-        changes = {n: path for n, path in self._changes(base).published().items() if n < before}
-        return {base: snapshots[base]} | changes
+        return {base: snapshots[base]} | self._changes(base).published()
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table's rows, as they are now or as they were before a given write."""
-        parts = self.parts(before)
+    def read(self) -> DataFrame:
+        """The table's rows as they are now; later writes do not disturb the result."""
+        parts = self.parts()
         if not parts:
             return small_frame(self._spark, [], self._table.ddl)
         snapshot, *changes = parts.values()
         rows = self._spark.read.schema(self._table.ddl).parquet(snapshot)
         return self._apply(rows, changes) if changes else rows
 
-    def read_near(self, rows: DataFrame, column: str, before: float = math.inf) -> DataFrame:
-        """The stored rows within the range that ``rows`` span in a column."""
-        stored = self.read(before)
-        return within_span(stored, rows, column) if self.exists() else stored
-
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as read back."""
         self._write(self._snapshots, self.version() + 1, rows.select(*self._table.columns))
@@ -95,7 +86,10 @@ class StoredTable:
     def merge(
         self, rows: DataFrame, version: int | None = None, delete_where: Column | None = None
     ) -> None:
-        """Insert or overwrite the rows, one per key; those matching ``delete_where`` go instead."""
+        """Insert or overwrite the rows, one per key; those matching ``delete_where`` go instead.
+
+        Given a ``version`` that the table has already reached, this does nothing.
+        """
         parts = self.parts()
         current = max(parts, default=-1)
         if version is None:

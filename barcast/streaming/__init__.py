@@ -2,5 +2,6 @@
 
 No row may be dropped for being late, so there is no watermark and state can never expire. It is
 therefore kept in tables rather than in executor memory: a batch reads the stored rows near its
-own, and writes what changed under its batch number, which makes a replayed batch harmless.
+own and writes what changed. Every sink ignores rows that it has seen before, so a batch that is
+replayed after a crash is just more repeated rows, and even a lost checkpoint costs only time.
 """

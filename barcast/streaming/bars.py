@@ -30,8 +30,8 @@ class BarSink:
     def __init__(self, spark: SparkSession, folder: str):
         self._store = BarStore(spark, folder)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._store.merge(batch, version=batch_id + 1)
+    def apply(self, batch: DataFrame) -> None:
+        self._store.merge(batch)
 
     def read(self) -> DataFrame:
         return self._store.table.read().select(*BAR_KEY, "feed_id", *BAR_VALUES)
@@ -48,7 +48,7 @@ class RegimeSink:
         self._table = StoredTable(spark, folder, REGIMES)
         self._threshold = threshold
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         bar = ["bar_date", "close_price", *DELIVERY_ORDER]
         arrived = finished_deliveries(batch).select("ticker", *bar)
         touched = self._table.read().join(arrived.select("ticker").distinct(), "ticker")
@@ -62,7 +62,7 @@ class RegimeSink:
             F.max_by(VOLATILITY, "bar_date").alias(VOLATILITY),
             F.collect_list(F.struct(*bar)).alias("recent"),
         )
-        self._table.merge(with_label(regimes, self._threshold), batch_id)
+        self._table.merge(with_label(regimes, self._threshold))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("recent")

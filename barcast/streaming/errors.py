@@ -4,62 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY
+from barcast.operators.evaluation import errors_against_naive
 from barcast.operators.report import distinct_scores
 from barcast.sources.schemas import SERVED_SCORES, Table, doubles
-from barcast.sources.scratch import stage, staged
-from barcast.sources.stored import StoredTable, within_span
+from barcast.sources.scratch import stage
+from barcast.sources.stored import StoredTable, spans
 
-ERROR_TERMS = {
-    "absolute": "abs(predicted_log_return - log_return)",
-    "squared": "pow(predicted_log_return - log_return, 2)",
-    "naive": "abs(lag_1 - log_return)",
-}
+JUDGED_SCORES = Table(
+    "judged_scores",
+    "batch_id bigint, ticker string, model_version string, served_day date, "
+    + doubles(["predicted_log_return", "log_return", "lag_1"]),
+)
 
 DAILY_ERRORS = Table(
     "daily_errors",
-    f"model_version string, served_day date, pairs bigint, {doubles(ERROR_TERMS)}",
+    f"model_version string, served_day date, pairs bigint, {doubles(['mae', 'rmse', 'naive_mae'])}",
     ("model_version", "served_day"),
 )
 
-COUNTED_SCORES = Table("counted_scores", "batch_id bigint, ticker string, served_day date")
-
 
 class ErrorSink:
-    """Keeps sums of errors per release and day, and the keys of the scores already in them."""
+    """Keeps every score once, with its outcome, and from those the errors per release and day."""
 
     def __init__(self, spark: SparkSession, folder: str, outcomes: DataFrame):
         """``outcomes`` are the feature rows that served scores are judged against."""
+        self._judged = StoredTable(spark, folder, JUDGED_SCORES, sort_by=["served_day"])
         self._errors = StoredTable(spark, folder, DAILY_ERRORS)
-        self._counted = StoredTable(spark, folder, COUNTED_SCORES, sort_by=["served_day"])
         returns = outcomes.select(*BAR_KEY, "log_return", "lag_1")
         self._outcomes = stage(returns.sortWithinPartitions("bar_date"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         dated = batch.withColumn("served_day", F.expr("date(served_at)"))
-        # A repeated score repeats its day as well, so only those days can hold it.
-        counted = self._counted.read_near(dated, "served_day", before=batch_id)
+        on_served_days, on_bar_dates = spans(dated, "served_day", "bar_date")
+        # A repeated score repeats its day as well, so only the batch's days can hold it.
+        known = self._judged.read().where(on_served_days)
         scores = distinct_scores(dated).dropna(subset=["predicted_log_return"])
-        outcomes = within_span(self._outcomes, batch, "bar_date")
-        with staged(scores.join(counted, list(SERVED_SCORES.keys), "left_anti")) as fresh:
-            terms = fresh.join(outcomes, list(BAR_KEY)).selectExpr(
-                *DAILY_ERRORS.keys,
-                "1L AS pairs",
-                *(f"{term} AS {name}" for name, term in ERROR_TERMS.items()),
-                "true AS changed",
-            )
-            earlier = self._errors.read(before=batch_id).withColumn("changed", F.lit(False))
-            totals = terms.unionByName(earlier).groupBy(*DAILY_ERRORS.keys).agg(
-                *(F.sum(name).alias(name) for name in ("pairs", *ERROR_TERMS)),
-                F.bool_or("changed").alias("changed"),
-            )
-            self._errors.merge(totals.where("changed"), batch_id)
-            self._counted.merge(fresh, batch_id)
+        fresh = scores.join(known, list(SERVED_SCORES.keys), "left_anti")
+        self._judged.merge(fresh.join(self._outcomes.where(on_bar_dates), list(BAR_KEY)))
+
+        touched = self._judged.read().where(on_served_days)
+        self._errors.merge(errors_against_naive(touched, DAILY_ERRORS.keys, "pairs"))
 
     def read(self) -> DataFrame:
-        return self._errors.read().selectExpr(
-            *DAILY_ERRORS.keys,
-            "pairs",
-            "absolute / pairs AS mae",
-            "sqrt(squared / pairs) AS rmse",
-            "naive / pairs AS naive_mae",
-        )
+        return self._errors.read()

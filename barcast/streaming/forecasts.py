@@ -9,7 +9,7 @@ from barcast.operators.report import as_forecasts, with_rank
 from barcast.operators.requests import asked_tickers, stored_inputs
 from barcast.sources.schemas import Table
 from barcast.sources.scratch import staged
-from barcast.sources.stored import StoredTable
+from barcast.sources.stored import StoredTable, spans
 
 RANKED_FORECAST_DDL = (
     "ticker string, bar_date date, predicted_change_pct double, p_high_volatility double, rank int"
@@ -33,14 +33,15 @@ class RequestSink:
         self._load = lru_cache(maxsize=1)(partial(load_release, spark))
         self._current_release()
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        served = self._table.read_near(batch, "request_id").where("rank = 1")
+    def apply(self, batch: DataFrame) -> None:
+        [among_these_ids] = spans(batch, "request_id")
+        served = self._table.read().where(among_these_ids).where("rank = 1")
         with staged(asked_tickers(batch).join(served, "request_id", "left_anti")) as asks:
             # A ticker is scored once per day, however many requests name it.
             scored = self._current_release().predict(stored_inputs(asks, self._bars, self._days))
             forecasts = as_forecasts(asks.join(scored, ["as_of", "ticker"]), keep=["request_id"])
             # A request ranks no more tickers than its one row lists.
-            self._table.merge(with_rank(forecasts, ["request_id"], slices=1), batch_id)
+            self._table.merge(with_rank(forecasts, ["request_id"], slices=1))
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -35,23 +35,23 @@ class IntradayFeatureSink:
         self._features = StoredTable(spark, folder, INTRADAY_FEATURES, sort_by=["day"])
         self._days = StoredTable(spark, folder, BARS_PER_DAY)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         day = F.expr("date(bar_time) AS day")
         arrived = intraday_closes(batch).select("*", day)
         arrivals = batch.groupBy("ticker", day).agg(F.count("*").alias("arrived"))
-        with staged(days_in_reach(self._days.read(before=batch_id), arrivals)) as days:
+        with staged(days_in_reach(self._days.read(), arrivals)) as days:
             [(first, last, rows)] = days.selectExpr(
                 "min(day)", "max(day)", "coalesce(sum(bars + arrived), 0)"
             ).collect()
-            stored = self._features.read(before=batch_id).select(*arrived.columns)
+            stored = self._features.read().select(*arrived.columns)
             recent = stored.where(F.col("day").between(F.lit(first), F.lit(last)))
             context = recent.join(days, list(TICKER_DAY), "left_semi")
             tasks = tasks_for(batch.sparkSession, rows)
             with cached(_combine(context, arrived).coalesce(tasks)) as bars:
                 features = look_back(bars, _features_and_staleness, REACH, divide(bars))
-                self._features.merge(features.where("is_stale"), batch_id)
+                self._features.merge(features.where("is_stale"))
                 counts = bars.groupBy(*TICKER_DAY).agg(F.count("*").alias("bars"))
-                self._days.merge(counts, batch_id)
+                self._days.merge(counts)
 
     def read(self) -> DataFrame:
         return self._features.read().drop("day")

@@ -42,16 +42,16 @@ class ModelRefreshSink:
         self._store = BarStore(spark, folder)
         self._store.seed(bars)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        self._store.merge(batch, version)
+    def apply(self, batch: DataFrame) -> None:
+        self._store.merge(batch)
         stored = of_tickers(self._store.table.read(), self._scope.tickers)
-        [(last_change, as_of)] = stored.agg(F.max("changed_in"), F.max("bar_date")).collect()
+        # A release is numbered after the last version of the history in which a bar changed.
+        [(version, as_of)] = stored.agg(F.max("changed_in"), F.max("bar_date")).collect()
         bars = stored.select(*DAILY_BARS.columns)
 
-        if as_of and last_change > max(self._releases.published(), default=-1):
+        if as_of and version not in self._releases.published():
             self._publish(bars.where(F.col("bar_date") >= self._scope.start), version)
-        if version in self._releases.published():
+        if version in self._releases.published() and version > self._forecasts.version():
             release = load_release(self._spark, self._folder)
             forecast = ranked_forecast(bars, release, replace(self._scope, as_of=as_of))
             about = {"release": version, "as_of": as_of, "volatility_threshold": release.threshold}

@@ -16,7 +16,7 @@ REPLAY_BATCHES = 3
 class Sink(Protocol):
     """Something that keeps a table current. Applying a batch twice must equal applying it once."""
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None: ...
+    def apply(self, batch: DataFrame) -> None: ...
 
     def read(self) -> DataFrame: ...
 
@@ -40,9 +40,9 @@ def follow(
     it has caught up.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(sink.apply).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sink.apply(batch))
     progress = f"{output_dir}/progress/{type(sink).__name__}"
-    return writer.option("checkpointLocation", progress).start()
+    return writer.trigger(**trigger).option("checkpointLocation", progress).start()
 
 
 def replay(

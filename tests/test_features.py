@@ -172,6 +172,16 @@ def test_the_threshold_can_be_kept_from_seeing_validation_dates(spark, odd_dir):
         assert highs == sum(split["high_train"] for split in splits)
 
 
+def test_later_jobs_can_start_from_the_stored_feature_table(spark, odd_dir, empty_dir, tmp_path):
+    features.feature_table(spark, odd_dir, output_dir=str(tmp_path))
+    scope = Scope(features_dir=str(tmp_path))
+    for job, sql in (
+        (features.regression_dataset, features_sql.REGRESSION_DATASET),
+        (features.next_day_dataset, features_sql.NEXT_DAY_DATASET),
+    ):
+        assert_same_rows(job(spark, empty_dir, scope).toArrow(), run_sql(odd_dir, sql))
+
+
 def test_rolled_up_bars_feed_the_feature_job(spark, odd_dir, tmp_path):
     days = ingest.intraday_to_daily(spark, odd_dir, str(tmp_path))
     assert features.window_features(spark, str(tmp_path)).count() == days.count() > 0

@@ -24,11 +24,13 @@ PAIRS = Table("pairs", "id int, text string", ("id",))
 def test_merges_insert_update_and_delete_by_key(spark, tmp_path, check_every, parts):
     table = StoredTable(spark, str(tmp_path), PAIRS, check_every=check_every)
     steps = [[(1, "a"), (2, "b")], [(2, "B"), (3, "c")], [(1, None), (3, None)], [(3, "C")]]
+    views = []
     for rows in steps:
         table.merge(frame(spark, PAIRS, rows), delete_where=F.col("text").isNull())
+        views.append(table.read())
     assert len(table.parts()) == parts
     assert sorted(table.read().collect()) == [(2, "B"), (3, "C")]
-    assert sorted(table.read(before=2).collect()) == [(1, "a"), (2, "B"), (3, "c")]
+    assert sorted(views[1].collect()) == [(1, "a"), (2, "B"), (3, "c")]
     assert table.replace(frame(spark, PAIRS, [(9, "z")])).collect() == [(9, "z")]
 
 

@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barcast import Scope
+from barcast.incremental import BarStore
 from barcast.models.boosting import Settings
 from barcast.models.store import load_release, rolling_releases
 from barcast.operators.features import REACH
-from barcast.plans import features, serving, streams
+from barcast.plans import features, ingest_sql, serving, streams
 from barcast.sources import files
 from barcast.sources.schemas import BAR_FEED, DAILY_BARS, FORECAST_REQUESTS, INTRADAY_BARS
 from barcast.sources.stored import StoredTable
@@ -56,6 +57,15 @@ def test_a_stream_survives_crashes_around_its_writes(spark, odd_dir, tmp_path, m
     assert_same_rows(result.toArrow(), run_sql(odd_dir, SQL[job]))
 
 
+def test_a_stream_carries_on_from_a_table_that_a_batch_job_made(spark, odd_dir, tmp_path):
+    store = BarStore(spark, str(tmp_path))
+    store.seed(read_table(spark, odd_dir, DAILY_BARS))
+    store.merge(read_table(spark, odd_dir, BAR_FEED).where("request_id = 1"))
+    streams.stream_upsert_bars(spark, odd_dir, str(tmp_path))
+    expected = run_sql(odd_dir, ingest_sql.MERGED_BARS).drop_columns("action")
+    assert_same_rows(read_table(spark, str(tmp_path), DAILY_BARS).toArrow(), expected)
+
+
 def test_a_live_folder_is_followed_as_files_land(spark, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "output")
     landing.mkdir()
@@ -76,8 +86,8 @@ def test_a_late_bar_rewrites_only_the_rows_that_look_back_at_it(spark, tmp_path)
     times = [datetime(2025, 1, 1) + timedelta(hours=5 * n) for n in range(200)]
     bars = [("A", time, 100.0 + n % 7, 1.0, 1.0, 1.0, 1.0) for n, time in enumerate(times)]
     sink = IntradayFeatureSink(spark, str(tmp_path))
-    sink.apply(frame(spark, INTRADAY_BARS, bars[:80] + bars[81:]), 0)
-    sink.apply(frame(spark, INTRADAY_BARS, [bars[80], bars[150]]), 1)
+    sink.apply(frame(spark, INTRADAY_BARS, bars[:80] + bars[81:]))
+    sink.apply(frame(spark, INTRADAY_BARS, [bars[80], bars[150]]))
     written = spark.read.parquet(StoredTable(spark, str(tmp_path), INTRADAY_FEATURES).parts()[1])
     assert sorted(row.bar_time for row in written.dropna().collect()) == times[80 : 81 + REACH]
     assert written.count() == 1 + REACH
@@ -106,7 +116,7 @@ def test_serving_switches_to_each_refreshed_release(spark, odd_dir, tmp_path):
 
     history = read_table(spark, odd_dir, DAILY_BARS)
     sink = ModelRefreshSink(spark, folder, history, Scope(), ONE_TREE)
-    sink.apply(read_table(spark, odd_dir, BAR_FEED), batch_id=2)
+    sink.apply(read_table(spark, odd_dir, BAR_FEED))
     assert rolling_releases(spark, folder).published() == releases
 
 
@@ -118,12 +128,12 @@ def test_a_running_request_stream_picks_up_a_new_release(spark, odd_dir, tmp_pat
 
     def serve(request_id):
         request = (request_id, 0, datetime(2026, 1, 15), list(scope.tickers))
-        sink.apply(frame(spark, FORECAST_REQUESTS, [request]), batch_id=request_id)
+        sink.apply(frame(spark, FORECAST_REQUESTS, [request]))
         served = sink.read().where(f"request_id = {request_id}").drop("request_id").toArrow()
         assert_same_rows(served, serving.forecast(spark, odd_dir, scope, model_dir).toArrow())
         return served["predicted_change_pct"].to_pylist()
 
     by_tree_tables = serve(0)
     refresh = ModelRefreshSink(spark, model_dir, history, Scope(), ONE_TREE)
-    refresh.apply(read_table(spark, odd_dir, BAR_FEED), batch_id=0)
+    refresh.apply(read_table(spark, odd_dir, BAR_FEED))
     assert serve(1) != by_tree_tables
