@@ -67,6 +67,16 @@ def models():
     return {schemas.SAVED_MODELS: headers, schemas.MODEL_TREES: trees}
 
 
+def predictable_bars():
+    """Dirty bars whose returns half repeat the day before, with every fourth ticker a wild one."""
+    draws, bars = random.Random(3), []
+    for number in range(16):
+        days = _days(draws, date(2024, 6, 1) if number < 14 else date(2025, 7, 1), 500)
+        values = _values(draws, 500, dirt=0.01, noise=0.02 if number % 4 else 0.06, echo=0.5)
+        bars += [(f"T{number}", day, *bar) for day, bar in zip(days, values)]
+    return {schemas.DAILY_BARS: _landed(draws, bars)}
+
+
 def _landed(draws, rows):
     """The rows in any order, some of them twice and one of them very many times."""
     landed = rows + draws.choices(rows, k=len(rows) // 10 + 1) + rows[:1] * (len(rows) // 2)
@@ -74,11 +84,12 @@ def _landed(draws, rows):
     return landed
 
 
-def _values(draws, count, dirt=0.04):
+def _values(draws, count, dirt=0.04, noise=0.04, echo=0.0):
     """The five values of a random walk's bars, a few of them spoilt."""
-    close = 10 ** draws.uniform(-6, 5)
+    close, log_return = 10 ** draws.uniform(-6, 5), 0.0
     for _ in range(count):
-        close *= math.exp(draws.gauss(0, 0.04))
+        log_return = echo * log_return + draws.gauss(0, noise)
+        close *= math.exp(log_return)
         bar = [close, draws.uniform(0, 1000), close * 0.99, close * 1.02, close * 0.97]
         chance = draws.random()
         if chance < dirt / 4:

@@ -13,11 +13,20 @@ from barcast.operators.datasets import training_half
 from barcast.plans import diagnostics, diagnostics_sql, fitting, inputs_sql, serving, serving_sql
 from barcast.sources.schemas import DAILY_BARS
 from barcast.sources.scratch import small_frame
+from tests import odd_tables
 from tests.support import assert_same_rows, run_sql, series, write_tables
 
 FEW_TREES = Settings(iterations=2, depth=3)
 
 
+@pytest.fixture(params=["sample", "planted"])
+def learnable_dir(request, spark, sample_dir, tmp_path):
+    """Tables with a signal to find: the sample, and dirty bars with a planted one."""
+    if request.param == "sample":
+        return sample_dir
+    return write_tables(tmp_path, odd_tables.predictable_bars())
+
+
 def feature_rows(data_dir):
     return run_sql(data_dir, inputs_sql.SPLIT_ROWS).to_pandas()
 
@@ -37,9 +46,9 @@ def served_keys(data_dir):
     return sorted((row["ticker"], row["bar_date"]) for row in rows)
 
 
-def test_regressor_beats_the_mean_and_the_previous_return_on_held_out_rows(spark, sample_dir):
-    scored = fitting.fit_regressor(spark, sample_dir).toPandas()
-    rows = feature_rows(sample_dir)
+def test_regressor_beats_the_mean_and_the_previous_return_on_held_out_rows(spark, learnable_dir):
+    scored = fitting.fit_regressor(spark, learnable_dir).toPandas()
+    rows = feature_rows(learnable_dir)
     assert len(scored) == len(rows) and np.isfinite(scored.predicted_log_return).all()
     train, validation = halves(scored.merge(rows[["ticker", "bar_date", "lag_1"]]))
     assert set(validation.ticker) - set(train.ticker)
@@ -49,8 +58,8 @@ def test_regressor_beats_the_mean_and_the_previous_return_on_held_out_rows(spark
         assert errors.abs().mean() < (half.lag_1 - half.log_return).abs().mean()
 
 
-def test_classifier_beats_the_commonest_label_on_held_out_rows(spark, sample_dir):
-    scored = fitting.fit_classifier(spark, sample_dir).toPandas()
+def test_classifier_beats_the_commonest_label_on_held_out_rows(spark, learnable_dir):
+    scored = fitting.fit_classifier(spark, learnable_dir).toPandas()
     assert scored.p_high_volatility.between(0, 1).all()
     assert (scored.predicted_class == (scored.p_high_volatility > 0.5)).all()
     for half in halves(scored):

@@ -43,18 +43,21 @@ def assert_within_rank_error(estimate, values, share, error):
     assert ordered[low - 1] <= estimate <= ordered[high - 1]
 
 
-def test_estimated_threshold(spark, sample_dir):
-    history = run_sql(sample_dir, inputs_sql.HISTORY_FEATURES)
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_estimated_threshold(spark, data_dir):
+    history = run_sql(data_dir, inputs_sql.HISTORY_FEATURES)
     values = history["rolling_std_7"].drop_null().to_numpy()
-    [row] = features.volatility_threshold_approx(spark, sample_dir).collect()
+    [row] = features.volatility_threshold_approx(spark, data_dir).collect()
     assert row.value_count == len(values)
     assert row.above_count == (values > row.volatility_threshold + 1e-15).sum()
     assert_within_rank_error(row.volatility_threshold, values, 0.75, 0.001)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-def test_estimated_threshold_history(spark, tables, request):
-    data_dir = request.getfixturevalue(tables)
+def test_estimated_threshold_history(spark, data_dir):
     values = features.window_features(spark, data_dir).dropna(subset=["rolling_std_7"]).toPandas()
     months = values.bar_date.map(lambda day: day.replace(day=1))
     history = features.threshold_history_approx(spark, data_dir).collect()
@@ -65,9 +68,7 @@ def test_estimated_threshold_history(spark, tables, request):
         assert_within_rank_error(row.volatility_threshold, so_far, 0.75, 0.01)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-def test_estimated_intraday_quartiles(spark, tables, request):
-    data_dir = request.getfixturevalue(tables)
+def test_estimated_intraday_quartiles(spark, data_dir):
     returns = features.intraday_features(spark, data_dir).dropna(subset=["log_return"]).toPandas()
     summary = profiling.describe_returns_approx(spark, data_dir).collect()
     assert sorted(row.ticker for row in summary) == sorted(set(returns.ticker))
