@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date
@@ -16,6 +17,7 @@ from barcast.plans import (
     ingest,
     monitoring,
     profiling,
+    quick_tuning,
     serving,
     streams,
     tuning,
@@ -28,6 +30,7 @@ JOB_MODULES = (
     profiling,
     fitting,
     tuning,
+    quick_tuning,
     diagnostics,
     serving,
     monitoring,
@@ -57,7 +60,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            name,
+            help=about.splitlines()[0],
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result there as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
@@ -73,6 +81,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and print or save its result."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("barcast").setLevel(logging.INFO)
     job = jobs()[options.job]
     given = {parameter.name: _value(parameter, options) for parameter in _own_parameters(job)}
     result = job(build_session(), options.data_dir, **given)

@@ -3,6 +3,7 @@
 BAR_KEY = ("ticker", "bar_date")
 INTRADAY_KEY = ("ticker", "bar_time")
 BAR_VALUES = ("close_price", "volume", "open_price", "high_price", "low_price")
+HAS_ALL_VALUES = "has_all_values"
 
 RETURNS = ("simple_return", "log_return")
 HISTORY_FEATURES = (

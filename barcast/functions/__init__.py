@@ -1 +1,4 @@
-"""Column expressions. Arguments are column names or SQL snippets; everything runs in the JVM."""
+"""Column expressions, all of which run in the JVM.
+
+An argument is the name of a column, or any SQL expression in parentheses.
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, BAR_VALUES
-from barcast.operators.bars import distinct_bars, drop_empty
+from barcast.operators.bars import distinct_bars, drop_empty, flag_full_bars
 from barcast.operators.features import REACH, daily_features, is_complete
 from barcast.operators.feed import DELIVERY_ORDER, finished_deliveries, newest_bars
 from barcast.operators.latest import latest_rows
@@ -100,4 +100,4 @@ class FeatureStore:
         return redone.join(stored, list(BAR_KEY), "left").fillna({"is_new": True})
 
     def _features(self, bars: DataFrame) -> DataFrame:
-        return with_label(daily_features(bars), self._threshold)
+        return with_label(daily_features(flag_full_bars(bars)), self._threshold)

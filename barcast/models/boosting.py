@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY
 from barcast.functions.numbers import above
-from barcast.models.encoding import CODE, CODES_DDL, ticker_codes, with_codes, with_codes_so_far
+from barcast.models.encoding import (
+    CODE,
+    CODES_DDL,
+    ticker_codes,
+    ticker_totals,
+    with_codes,
+    with_codes_so_far,
+)
 from barcast.models.explain import Explainer
 from barcast.models.kernels import Condition, Leaf
 from barcast.models.tasks import Task
 from barcast.session import tasks_for
-from barcast.sources.scratch import cached, scratch_folder, shared_folder, small_frame
+from barcast.sources.scratch import cached, scratch_folder, shared_folder, small_frame, stage
 
 SEED = 7
 
@@ -140,14 +147,16 @@ def training_set(train: DataFrame, task: Task) -> Iterator[TrainingSet]:
     spark = train.sparkSession
     # MLlib cuts the lineage of a long fit only if the context has a checkpoint folder.
     shared_folder(spark)
-    [(row_count, mean)] = train.agg(F.count("*"), F.avg(task.target)).collect()
+    # Once staged, the codes have a known size, and Spark broadcasts them whenever that is small.
+    totals = stage(ticker_totals(train, task.target))
+    [(row_count, mean)] = totals.selectExpr("sum(rows)", "sum(total) / sum(rows)").collect()
     if not row_count:
         raise ValueError(f"there are no training rows to fit the {task.name} on")
-    tasks = max(tasks_for(spark, row_count), math.ceil(row_count / MAX_ROWS_PER_TASK))
+    tasks = tasks_for(spark, row_count, MAX_ROWS_PER_TASK)
     inputs = train.select(*BAR_KEY, *task.numeric_features, task.target)
     encoded = with_codes_so_far(inputs.repartition(tasks, "ticker"), task.target, mean)
     with cached(_with_vector(encoded, task).select("features", task.target)) as vectors:
-        yield TrainingSet(task, row_count, vectors, ticker_codes(train, task.target, mean))
+        yield TrainingSet(task, row_count, vectors, ticker_codes(totals, mean))
 
 
 def fit_model(train: DataFrame, task: Task, settings: Settings = Settings()) -> BoostedModel:

@@ -15,10 +15,14 @@ CODES_DDL = f"ticker string, {CODE} double"
 SMOOTHING_ROWS = 20
 
 
-def ticker_codes(train: DataFrame, target: str, overall_mean: float) -> DataFrame:
-    """One code per ticker, from all of its training rows."""
-    code = _shrunk(F.sum(target), F.count(target), overall_mean)
-    return train.groupBy("ticker").agg(code.alias(CODE))
+def ticker_totals(train: DataFrame, target: str) -> DataFrame:
+    """Each ticker's number of training ``rows`` and the ``total`` of their targets."""
+    return train.groupBy("ticker").agg(F.count(target).alias("rows"), F.sum(target).alias("total"))
+
+
+def ticker_codes(totals: DataFrame, overall_mean: float) -> DataFrame:
+    """One code per ticker, from the totals over all of its training rows."""
+    return totals.select("ticker", _shrunk(totals.total, totals.rows, overall_mean).alias(CODE))
 
 
 def with_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:

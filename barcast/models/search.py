@@ -1,5 +1,6 @@
 """Seeded random search over boosting settings (Bergstra and Bengio, 2012)."""
 
+import logging
 import random
 from dataclasses import asdict, dataclass, fields, replace
 from functools import partial
@@ -16,6 +17,8 @@ from barcast.operators.datasets import training_half, validation_half
 from barcast.operators.evaluation import class_scores, return_errors
 from barcast.operators.runs import FINISHED, RUNNING, SEARCH_SPACE, TRIALS_PER_SEARCH, Range
 
+logger = logging.getLogger(__name__)
+
 EXPERIMENT = "search"
 
 SETTINGS_DDL = "learning_rate double, depth int, iterations int, leaf_penalty double"
@@ -56,7 +59,6 @@ class Budget:
 
 
 FULL_BUDGET = Budget()
-QUICK_BUDGET = Budget(trials=3, min_iterations=5, max_iterations=8)
 
 
 class Trial(NamedTuple):
@@ -148,12 +150,14 @@ class Search:
                 started_at=started_at,
             )
         )
+        logger.info("%s trial %d scored %.6g with %s", self._task.name, number, score, settings)
         return Trial(number, attempt, settings, score)
 
     def _finish(self, parent: Run, best: Trial) -> None:
         params = {**parent.params, **asdict(best.settings), "best_trial": best.number}
         metrics = {f"best_{self._task.objective.metric}": best.score}
         self._log.log(replace(parent, status=FINISHED, params=params, metrics=metrics))
+        logger.info("the best %s is that of trial %d", self._task.name, best.number)
 
     def _logged(self) -> tuple[Run, list[Trial]]:
         objective = self._task.objective

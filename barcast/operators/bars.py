@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.columns import BAR_KEY, BAR_VALUES, INTRADAY_KEY
-from barcast.functions.numbers import finite, is_price
+from barcast.columns import BAR_KEY, BAR_VALUES, HAS_ALL_VALUES, INTRADAY_KEY
+from barcast.functions.numbers import all_present, finite, is_price
 from barcast.operators.latest import last_of_equals, latest_rows
 from barcast.operators.ordered import measure_groups
 from barcast.session import tasks_for
@@ -33,10 +33,22 @@ def distinct_bars(bars: DataFrame, keys: Sequence[str] = BAR_KEY) -> DataFrame:
     return null_non_finite(bars).dropDuplicates(list(keys))
 
 
+def flag_full_bars(bars: DataFrame) -> DataFrame:
+    """Add ``has_all_values`` to clean bars.
+
+    Few jobs need to know more than that about the open, high and low. With the flag added before
+    a shuffle, Spark leaves those three columns behind.
+    """
+    return bars.withColumn(HAS_ALL_VALUES, all_present(BAR_VALUES))
+
+
 def series_bars(
-    bars: DataFrame, series: Sequence[str] = ("ticker",), newest_by: Sequence[str] = ()
+    bars: DataFrame,
+    series: Sequence[str] = ("ticker",),
+    newest_by: Sequence[str] = (),
+    keep_empty: bool = True,
 ) -> DataFrame:
-    """One clean row per series and date, the last by ``newest_by``, for windows to run over.
+    """One clean, flagged row per series and date, the last by ``newest_by``, ready for windows.
 
     Rows of one date are neighbours in the order that the windows need anyway, so they usually
     cost no shuffle of their own. Only when repeats make a series too large for one task are
@@ -44,9 +56,12 @@ def series_bars(
     """
     order = ["bar_date", *newest_by]
     sizes = measure_groups(bars, series)
+    clean = flag_full_bars(null_non_finite(bars))
+    if not keep_empty:
+        clean = drop_empty(clean)
     if sizes.slices > 1:
-        bars = latest_rows(bars, [*series, "bar_date"], order)
-    by_series = null_non_finite(bars).repartition(tasks_for(bars.sparkSession, sizes.rows), *series)
+        clean = latest_rows(clean, [*series, "bar_date"], order)
+    by_series = clean.repartition(tasks_for(bars.sparkSession, sizes.rows), *series)
     return last_of_equals(by_series, Window.partitionBy(*series).orderBy(*order), "bar_date")
 
 

@@ -149,7 +149,7 @@ def sweep_warning_levels(
 
 def signal_hits(forecasts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per signal given, how often the ``simple_return`` that followed gave the same one."""
-    actual_pct = "simple_return * 100"
+    actual_pct = "(simple_return * 100)"
     signalled = forecasts.withColumn("signal", direction("predicted_change_pct"))
     hit = direction(actual_pct) == F.col("signal")
     return signalled.groupBy(*by, "signal").agg(

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barcast.columns import BAR_KEY, BAR_VALUES, INTRADAY_KEY, NUMERIC_FEATURES, WINDOW_FEATURES
+from barcast.columns import BAR_KEY, HAS_ALL_VALUES, INTRADAY_KEY, NUMERIC_FEATURES, WINDOW_FEATURES
 from barcast.functions.numbers import all_present, price, relative_change, row_mean, row_std
 from barcast.operators.bars import drop_empty, null_non_finite
-from barcast.operators.latest import latest_rows
+from barcast.operators.latest import latest_by_date
 from barcast.operators.long_series import divide, look_back
 
 # Rows back for the lagged returns, and the length of the rolling and momentum windows.
@@ -88,15 +88,16 @@ def long_series_features(intraday: DataFrame) -> DataFrame:
 
 
 def is_complete() -> Column:
-    """Whether a feature row has all five values and every feature."""
-    return all_present([*BAR_VALUES, *WINDOW_FEATURES])
+    """Whether the feature row of a flagged bar has all five values and every feature."""
+    # The other features are there whenever these are, and a filter would compute each anew.
+    deciding = ("log_return", "lag_14", "rolling_mean_7", "price_change_pct")
+    return F.col(HAS_ALL_VALUES) & all_present(deciding)
 
 
 def serving_rows(bars: DataFrame, series: Sequence[str] = ("ticker",)) -> DataFrame:
     """The model inputs of each series: its latest complete row, with empty bars counted."""
     complete = daily_features(bars, series).where(is_complete())
-    inputs = complete.select(*series, "bar_date", *NUMERIC_FEATURES)
-    return latest_rows(inputs, series, ["bar_date"])
+    return latest_by_date(complete.select(*series, "bar_date", *NUMERIC_FEATURES), series)
 
 
 def serving_rows_by_day(bars: DataFrame, days: int) -> DataFrame:

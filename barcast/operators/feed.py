@@ -30,8 +30,7 @@ def newest_bars(feed: DataFrame) -> DataFrame:
 
 def downloaded_bars(feed: DataFrame) -> DataFrame:
     """Each request's own bars, empty and unfinished ones included, one per ticker and date."""
-    newest = series_bars(feed.where(HAS_KEY), ["request_id", "ticker"], DELIVERY_ORDER)
-    return newest.select("request_id", *BAR_KEY, *BAR_VALUES)
+    return series_bars(feed.where(HAS_KEY), ["request_id", "ticker"], DELIVERY_ORDER)
 
 
 def with_verdicts(feed: DataFrame) -> DataFrame:

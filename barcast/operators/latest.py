@@ -19,6 +19,15 @@ def latest_rows(
     return numbered.where(f"_recency <= {count}").drop("_recency")
 
 
+def latest_by_date(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The row of each series that has its latest ``bar_date``; dates must not repeat in one.
+
+    As an aggregate this needs no sort, as long as the other columns are numbers.
+    """
+    others = [name for name in rows.columns if name not in series]
+    return rows.groupBy(*series).agg(*(F.max_by(name, "bar_date").alias(name) for name in others))
+
+
 def last_of_equals(rows: DataFrame, series: WindowSpec, column: str) -> DataFrame:
     """Of neighbouring rows of a series that are equal in a column, only the last.
 

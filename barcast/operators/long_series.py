@@ -20,11 +20,20 @@ PROBES_PER_PERIOD = 30
 
 
 class Division(NamedTuple):
-    """The tickers to cut into periods, the cuts in epoch seconds, and the tasks to use."""
+    """How to spread intraday bars over tasks.
+
+    Attributes:
+        long_tickers: The tickers whose series are cut into periods.
+        cuts: Where one period ends and the next begins, in epoch seconds.
+        tasks: The number of tasks to use.
+        has_hot_bar: Whether the copies of a single bar would fill a period. No cut can part
+            them, so they have to be collapsed before the shuffle.
+    """
 
     long_tickers: list[str]
     cuts: list[float]
     tasks: int
+    has_hot_bar: bool
 
 
 def divide(bars: DataFrame) -> Division:
@@ -42,7 +51,8 @@ def divide(bars: DataFrame) -> Division:
     long_tickers = {ticker for ticker, count in hits.items() if count > PROBES_PER_PERIOD}
     seconds = sorted(second for ticker, second in probes if ticker in long_tickers)
     cuts = set(seconds[PROBES_PER_PERIOD::PROBES_PER_PERIOD])
-    return Division(sorted(long_tickers), sorted(cuts), tasks)
+    has_hot_bar = any(copies > PROBES_PER_PERIOD for copies in Counter(probes).values())
+    return Division(sorted(long_tickers), sorted(cuts), tasks, has_hot_bar)
 
 
 def look_back(
@@ -61,8 +71,11 @@ def look_back(
     in_series = Window.partitionBy("ticker").orderBy("bar_time")
     is_long = F.col("ticker").isin(division.long_tickers)
 
-    long = _with_period(bars.where(is_long).dropDuplicates(list(INTRADAY_KEY)), division.cuts)
-    periods = long.repartition(division.tasks, "ticker", SLICE).withColumns(
+    long = bars.where(is_long)
+    if division.has_hot_bar:
+        long = long.dropDuplicates(list(INTRADAY_KEY))
+    spread = _with_period(long, division.cuts).repartition(division.tasks, "ticker", SLICE)
+    periods = last_of_equals(spread, in_period, "bar_time").withColumns(
         {
             "_pending": F.row_number().over(in_period) <= reach,
             "_is_tail": F.lead("bar_time", reach).over(in_period).isNull(),

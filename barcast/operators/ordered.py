@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barcast.session import shuffle_width
+from barcast.session import shuffle_width, tasks_for
 from barcast.sources.scratch import cached, stage
 
 SLICE = "_slice"
@@ -71,6 +71,18 @@ def slices_needed(rows: DataFrame, keys: Sequence[str]) -> int:
     return measure_groups(rows, keys).slices
 
 
+def gather_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows and the slices that they need, with each group in one task unless one is hot.
+
+    That single shuffle then serves every later step within a group, such as dropping repeats
+    and ranking. With a hot group the rows stay where they are, for each step to spread in turn.
+    """
+    sizes = measure_groups(rows, keys)
+    if sizes.slices == 1:
+        rows = rows.repartition(tasks_for(rows.sparkSession, sizes.rows), *keys)
+    return rows, sizes.slices
+
+
 def cut_into_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slices: int
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from barcast.functions.numbers import above
 from barcast.operators.datasets import with_split
 from barcast.operators.features import is_complete
 from barcast.operators.quantiles import exact_quantiles
-from barcast.sources.scratch import cached, small_frame, stage
+from barcast.sources.scratch import small_frame, stage, staged
 
 # The share of rolling standard deviations that count as ordinary volatility.
 VOLATILITY_QUANTILE = 0.75
@@ -44,35 +44,44 @@ def volatility_before(features: DataFrame, end: date) -> DataFrame:
 
 
 def fit_threshold(features: DataFrame) -> Threshold:
-    """The exact quantile of the volatility of staged or cached rows."""
+    """The exact quantile of the volatility of staged rows."""
     fitted = exact_quantiles(features.select(VOLATILITY), [VOLATILITY_QUANTILE])[VOLATILITY]
     return Threshold(fitted.values[0], fitted.count)
 
 
+def derive_threshold(features: DataFrame, end: date) -> Threshold:
+    """The threshold of features that are yet to be computed, from the rows before ``end``.
+
+    Only the closes are shuffled for it, and only the volatility is kept between its passes.
+    """
+    with staged(volatility_before(features, end)) as values:
+        return fit_threshold(values)
+
+
 def with_label(features: DataFrame, threshold: float | None) -> DataFrame:
     """Label rows 1 when their volatility is strictly above the threshold, else 0."""
     return features.withColumn(LABEL, above(VOLATILITY, threshold))
 
 
 def fit_and_label(features: DataFrame, columns: Sequence[str], end: date = date.max) -> Labelled:
-    """Fit the threshold on all rows before ``end``, then label the complete rows' ``columns``."""
-    staged = _stage_for_fitting(features, columns)
-    threshold = fit_threshold(volatility_before(staged, end)).value
-    rows = with_label(staged.where("_complete"), threshold).select(*columns, LABEL)
+    """Fit the threshold on all rows before ``end``, and stage the complete rows' ``columns``."""
+    kept = _stage_for_fitting(features, columns)
+    threshold = fit_threshold(volatility_before(kept, end)).value
+    rows = with_label(kept.where("_complete"), threshold).select(*columns, LABEL)
     return Labelled(rows, threshold)
 
 
 def compare_thresholds(features: DataFrame, cutoff: date) -> DataFrame:
     """Per split, how labels differ between a threshold of all dates and one of training dates."""
-    staged = _stage_for_fitting(features, [])
-    samples = staged.select(
+    kept = _stage_for_fitting(features, [])
+    samples = kept.select(
         F.col(VOLATILITY).alias("all"),
         F.when(F.col("bar_date") < cutoff, F.col(VOLATILITY)).alias("train"),
     )
     fitted = exact_quantiles(samples, [VOLATILITY_QUANTILE])
     of_all, of_train = fitted["all"].values[0], fitted["train"].values[0]
     high_all, high_train = above(VOLATILITY, of_all), above(VOLATILITY, of_train)
-    splits = with_split(staged.where("_complete"), cutoff).groupBy("split")
+    splits = with_split(kept.where("_complete"), cutoff).groupBy("split")
     return splits.agg(
         F.lit(of_all).cast("double").alias("threshold_all"),
         F.lit(of_train).cast("double").alias("threshold_train"),
@@ -83,9 +92,9 @@ def compare_thresholds(features: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def estimate_threshold(features: DataFrame) -> DataFrame:
+def estimate_threshold(features: DataFrame, end: date) -> DataFrame:
     """The threshold from a quantile sketch, with exact counts of all values and those above it."""
-    with cached(features.select(VOLATILITY).dropna()) as values:
+    with staged(volatility_before(features, end).dropna()) as values:
         sketched = F.percentile_approx(VOLATILITY, VOLATILITY_QUANTILE, ESTIMATE_ACCURACY)
         [(estimate, value_count)] = values.agg(sketched, F.count("*")).collect()
         above_count = values.where(above(VOLATILITY, estimate) == 1).count()

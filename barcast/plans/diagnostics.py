@@ -11,11 +11,10 @@ from barcast.functions.numbers import percent_change
 from barcast.models.explain import Explainer, importance_ranking, split_gains
 from barcast.models.store import load_model, load_release
 from barcast.models.tasks import CLASSIFIER, REGRESSOR
-from barcast.models.workflows import LEARNING_COLUMNS
 from barcast.operators import evaluation
 from barcast.operators.curves import PATIENCE, stopping_points
 from barcast.operators.datasets import validation_half
-from barcast.plans.inputs import complete_rows, labelled_rows
+from barcast.plans.inputs import complete_rows, labelled_rows, staged_rows
 from barcast.scope import Scope
 from barcast.sources.schemas import MODEL_TREES
 from barcast.sources.tables import read_table
@@ -36,7 +35,7 @@ def score_volatility(
 ) -> DataFrame:
     """The saved classifier's probability and class for every feature row."""
     classifier = load_model(spark, model_dir or data_dir, CLASSIFIER)
-    scored = classifier.predict(labelled_rows(spark, data_dir, scope, CLASSIFIER.features).rows)
+    scored = classifier.predict(labelled_rows(spark, data_dir, scope).rows)
     return scored.select(*BAR_KEY, "split", LABEL, "p_high_volatility", "predicted_class")
 
 
@@ -45,7 +44,7 @@ def saved_model_metrics(
 ) -> DataFrame:
     """Both saved models' errors on the training and the validation period."""
     release = load_release(spark, model_dir or data_dir)
-    rows, _ = labelled_rows(spark, data_dir, scope, LEARNING_COLUMNS)
+    rows, _ = labelled_rows(spark, data_dir, scope)
     return evaluation.scores_by_split(release.predict(rows))
 
 
@@ -57,7 +56,7 @@ def persistence_baseline(spark: SparkSession, data_dir: str, scope: Scope = Scop
 
 def majority_baseline(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The validation accuracy and F1 of always predicting the commonest training label."""
-    return evaluation.majority_scores(labelled_rows(spark, data_dir, scope, []).rows)
+    return evaluation.majority_scores(staged_rows(spark, data_dir, scope).rows)
 
 
 def saved_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +110,7 @@ def logloss_curve(
 ) -> DataFrame:
     """The saved classifier's log loss after each tree, in training and validation."""
     classifier = load_model(spark, model_dir or data_dir, CLASSIFIER)
-    curve = classifier.loss_curve(labelled_rows(spark, data_dir, scope, CLASSIFIER.features).rows)
+    curve = classifier.loss_curve(labelled_rows(spark, data_dir, scope).rows)
     return curve.withColumnRenamed("loss", "logloss")
 
 
@@ -124,7 +123,7 @@ def early_stopping(
 ) -> DataFrame:
     """How many trees of each saved model are worth serving, judged by validation loss."""
     release = load_release(spark, model_dir or data_dir)
-    rows = validation_half(labelled_rows(spark, data_dir, scope, LEARNING_COLUMNS).rows)
+    rows = validation_half(labelled_rows(spark, data_dir, scope).rows)
     of_regressor, of_classifier = (
         model.loss_curve(rows).withColumn("model_name", F.lit(model.task.name))
         for model in release.models

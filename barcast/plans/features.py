@@ -3,33 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.columns import BAR_KEY, LABEL, NUMERIC_FEATURES, VOLATILITY
+from barcast.columns import BAR_KEY, FEATURE_ROW, LABEL, NUMERIC_FEATURES, VOLATILITY
 from barcast.incremental import BarStore, FeatureStore
 from barcast.models.store import load_threshold, save_threshold
 from barcast.models.tasks import CLASSIFIER, REGRESSOR
-from barcast.models.workflows import LEARNING_COLUMNS
 from barcast.operators import volatility
 from barcast.operators.bars import series_bars
 from barcast.operators.datasets import ticker_categories, with_next_day_targets
 from barcast.operators.features import filled_features, is_complete, long_series_features
-from barcast.operators.latest import latest_rows
+from barcast.operators.latest import latest_by_date
 from barcast.plans.inputs import (
     all_features,
     complete_rows,
     history_features,
     labelled_rows,
     raw_bars,
+    staged_rows,
 )
 from barcast.scope import Scope
 from barcast.sources.schemas import BAR_FEED, DAILY_BARS, FEATURE_TABLE, INTRADAY_BARS
-from barcast.sources.scratch import cached, job_folder, small_frame
+from barcast.sources.scratch import job_folder, small_frame
 from barcast.sources.stored import StoredTable
 from barcast.sources.tables import read_table
 
 
 def window_features(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Returns, lags, rolling statistics, momentum and calendar fields of every stored bar."""
-    return all_features(spark, data_dir, scope)
+    return all_features(spark, data_dir, scope).select(*FEATURE_ROW)
 
 
 def window_features_filled(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
@@ -50,12 +50,10 @@ def feature_table(
     The threshold is fitted before incomplete rows are dropped.
     """
     folder = job_folder(spark, output_dir)
-    with cached(history_features(spark, data_dir, scope)) as features:
-        values = volatility.volatility_before(features, scope.threshold_end)
-        threshold = volatility.fit_threshold(values).value
-        save_threshold(spark, folder, threshold)
-        labelled = volatility.with_label(features.where(is_complete()), threshold)
-        return StoredTable(spark, folder, FEATURE_TABLE).replace(labelled)
+    rows, threshold = labelled_rows(spark, data_dir, scope)
+    stored = StoredTable(spark, folder, FEATURE_TABLE).replace(rows)
+    save_threshold(spark, folder, threshold)
+    return stored
 
 
 def refresh_feature_table(
@@ -74,8 +72,8 @@ def refresh_feature_table(
 
 def latest_features(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Each ticker's latest complete row, which tells whether it is in a volatile regime."""
-    rows, _ = labelled_rows(spark, data_dir, scope, [*BAR_KEY, *NUMERIC_FEATURES])
-    return latest_rows(rows.drop("split"), ["ticker"], ["bar_date"])
+    rows, _ = labelled_rows(spark, data_dir, scope)
+    return latest_by_date(rows.select(*BAR_KEY, *NUMERIC_FEATURES, LABEL), ["ticker"])
 
 
 def label_with_saved_threshold(
@@ -92,8 +90,8 @@ def volatility_threshold(
 ) -> DataFrame:
     """Fit the exact high-volatility threshold, store it, and return it as read back."""
     folder = job_folder(spark, output_dir)
-    with cached(_threshold_values(spark, data_dir, scope)) as values:
-        fitted = volatility.fit_threshold(values)
+    features = history_features(spark, data_dir, scope)
+    fitted = volatility.derive_threshold(features, scope.threshold_end)
     save_threshold(spark, folder, fitted.value)
     result = (load_threshold(spark, folder), fitted.value_count)
     return small_frame(spark, [result], "volatility_threshold double, value_count bigint")
@@ -103,7 +101,8 @@ def volatility_threshold_approx(
     spark: SparkSession, data_dir: str, scope: Scope = Scope()
 ) -> DataFrame:
     """Estimate the threshold to within a thousandth of the values' ranks."""
-    return volatility.estimate_threshold(_threshold_values(spark, data_dir, scope))
+    features = history_features(spark, data_dir, scope)
+    return volatility.estimate_threshold(features, scope.threshold_end)
 
 
 def threshold_history_approx(
@@ -120,7 +119,7 @@ def threshold_leakage(spark: SparkSession, data_dir: str, scope: Scope = Scope()
 
 def volatility_spells(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Each unbroken high-volatility period of each ticker, with its length, peak and return."""
-    rows, _ = labelled_rows(spark, data_dir, scope, [*BAR_KEY, VOLATILITY, "log_return"])
+    rows, _ = labelled_rows(spark, data_dir, scope)
     return volatility.spells(rows)
 
 
@@ -132,22 +131,17 @@ def regression_dataset(spark: SparkSession, data_dir: str, scope: Scope = Scope(
 
 def classification_dataset(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The classifier's nine features and its label, split by date."""
-    rows, _ = labelled_rows(spark, data_dir, scope, CLASSIFIER.features)
+    rows, _ = labelled_rows(spark, data_dir, scope)
     return rows.select(*BAR_KEY, "split", *CLASSIFIER.numeric_features, CLASSIFIER.target)
 
 
 def next_day_dataset(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Today's features paired with tomorrow's targets, for models that truly forecast."""
-    rows, _ = labelled_rows(spark, data_dir, scope, LEARNING_COLUMNS)
+    rows, _ = labelled_rows(spark, data_dir, scope)
     return with_next_day_targets(rows, scope.cutoff)
 
 
 def encode_ticker(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Each ticker's category index and mean targets, with a fallback for unseen tickers."""
-    rows, _ = labelled_rows(spark, data_dir, scope, ["ticker", "log_return"])
+    rows, _ = staged_rows(spark, data_dir, scope, ["ticker", "log_return"])
     return ticker_categories(rows)
-
-
-def _threshold_values(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
-    features = history_features(spark, data_dir, scope)
-    return volatility.volatility_before(features, scope.threshold_end)

@@ -18,7 +18,7 @@ from barcast.models.workflows import LEARNING_COLUMNS, fit_release, ranked_forec
 from barcast.operators import evaluation
 from barcast.operators.datasets import training_half, validation_half, with_next_day_targets
 from barcast.operators.report import as_forecasts, with_rank
-from barcast.plans.inputs import labelled_rows, learning_rows, raw_bars
+from barcast.plans.inputs import learning_rows, raw_bars, staged_rows
 from barcast.scope import Scope
 from barcast.sources.schemas import Table, doubles
 from barcast.sources.scratch import job_folder, small_frame, stage
@@ -111,7 +111,7 @@ def fitted_loss_curves(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Fit both models and store their training loss after every tree."""
-    train = training_half(labelled_rows(spark, data_dir, scope, LEARNING_COLUMNS).rows)
+    train = training_half(staged_rows(spark, data_dir, scope, LEARNING_COLUMNS).rows)
 
     def curve(task: Task) -> list[tuple]:
         model = fit_model(train, task, settings)
@@ -215,7 +215,7 @@ def next_day_forecast(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), settings: Settings = Settings()
 ) -> DataFrame:
     """Fit both models on next-day targets, and rank a forecast for the day after each last bar."""
-    rows, threshold = labelled_rows(spark, data_dir, scope, LEARNING_COLUMNS)
+    rows, threshold = staged_rows(spark, data_dir, scope, LEARNING_COLUMNS)
     train = stage(training_half(with_next_day_targets(rows, scope.cutoff)))
     tasks = [replace(task, target=f"next_{task.target}") for task in TASKS]
     release = fit_release(train, threshold, settings, tasks)
@@ -238,5 +238,5 @@ def _fit(
 def _fit_both(
     spark: SparkSession, data_dir: str, scope: Scope, settings: Settings
 ) -> tuple[Release, DataFrame]:
-    rows, threshold = labelled_rows(spark, data_dir, scope, LEARNING_COLUMNS)
+    rows, threshold = staged_rows(spark, data_dir, scope, LEARNING_COLUMNS)
     return fit_release(training_half(rows), threshold, settings), rows

@@ -12,6 +12,7 @@ from barcast.operators.requests import asked_tickers, delivery_gaps, trailing_ba
 from barcast.operators.reshape import unpivot
 from barcast.plans.inputs import raw_bars
 from barcast.scope import Scope
+from barcast.sources.parquet import parquet_writer
 from barcast.sources.schemas import (
     BAR_FEED,
     DAILY_BARS,
@@ -69,7 +70,7 @@ def validate_feed(spark: SparkSession, data_dir: str, output_dir: str | None = N
     checked = with_verdicts(read_table(spark, data_dir, BAR_FEED))
     outcome = F.when(F.col("verdict") == ACCEPTED, "accepted").otherwise("quarantine")
     with Versions(spark, f"{job_folder(spark, output_dir)}/checked_feed").publish() as path:
-        checked.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
+        parquet_writer(checked.withColumn("outcome", outcome)).save(path, partitionBy="outcome")
     written = spark.read.schema(checked.schema).parquet(path)
     return written.select("feed_id", "request_id", "copies", "verdict")
 

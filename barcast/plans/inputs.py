@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from barcast.columns import LABEL
 from barcast.models.store import load_threshold
 from barcast.models.tasks import Task
-from barcast.operators.bars import dated_within, drop_empty, of_tickers, series_bars
+from barcast.operators.bars import dated_within, of_tickers, series_bars
 from barcast.operators.datasets import with_split
 from barcast.operators.features import daily_features, is_complete
-from barcast.operators.volatility import Labelled, fit_and_label
+from barcast.operators.volatility import Labelled, derive_threshold, fit_and_label, with_label
 from barcast.scope import Scope
 from barcast.sources.schemas import DAILY_BARS, FEATURE_TABLE
 from barcast.sources.scratch import stage
@@ -24,13 +24,13 @@ def raw_bars(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
 
 def all_features(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
     """Features of every stored bar that is not empty, whatever its date."""
-    return daily_features(drop_empty(series_bars(raw_bars(spark, data_dir, scope))))
+    return daily_features(series_bars(raw_bars(spark, data_dir, scope), keep_empty=False))
 
 
 def history_features(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
     """Features of the training history alone, incomplete rows included."""
     bars = dated_within(raw_bars(spark, data_dir, scope), scope.start, scope.end)
-    return daily_features(drop_empty(series_bars(bars)))
+    return daily_features(series_bars(bars, keep_empty=False))
 
 
 def complete_rows(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
@@ -42,24 +42,42 @@ def complete_rows(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame
     return with_split(rows, scope.cutoff)
 
 
-def labelled_rows(
-    spark: SparkSession, data_dir: str, scope: Scope, columns: Sequence[str]
+def labelled_rows(spark: SparkSession, data_dir: str, scope: Scope) -> Labelled:
+    """The whole feature table with its ``split``, for a job that reads it once.
+
+    The windows run twice, first for the threshold alone. That costs less than writing out every
+    feature, and leaves the rows partitioned by ticker.
+    """
+    if scope.features_dir:
+        rows, threshold = _stored_features(spark, scope), load_threshold(spark, scope.features_dir)
+    else:
+        features = history_features(spark, data_dir, scope)
+        threshold = derive_threshold(features, scope.threshold_end).value
+        rows = with_label(features.where(is_complete()), threshold)
+    return Labelled(with_split(rows, scope.cutoff), threshold)
+
+
+def staged_rows(
+    spark: SparkSession, data_dir: str, scope: Scope, columns: Sequence[str] = ()
 ) -> Labelled:
-    """Staged ``columns`` of the feature table, with ``bar_date``, the label and the ``split``."""
+    """Some ``columns`` of the feature table, with ``bar_date``, the label and the ``split``.
+
+    The windows run once and their result is written out, which suits a job that needs few
+    columns or reads them many times.
+    """
     kept = list(dict.fromkeys([*columns, "bar_date"]))
     if scope.features_dir:
-        rows = _stored_features(spark, scope).select(*kept, LABEL)
-        threshold = load_threshold(spark, scope.features_dir)
+        rows, threshold = labelled_rows(spark, data_dir, scope)
     else:
         features = history_features(spark, data_dir, scope)
         rows, threshold = fit_and_label(features, kept, scope.threshold_end)
-    return Labelled(with_split(rows, scope.cutoff), threshold)
+    return Labelled(with_split(rows.select(*kept, LABEL), scope.cutoff), threshold)
 
 
 def learning_rows(spark: SparkSession, data_dir: str, scope: Scope, task: Task) -> DataFrame:
     """The staged rows that one task is fitted and judged on."""
     if task.is_classifier:
-        return labelled_rows(spark, data_dir, scope, task.features).rows
+        return staged_rows(spark, data_dir, scope, task.features).rows
     rows = complete_rows(spark, data_dir, scope)
     return stage(rows.select(*task.features, "bar_date", "split", task.target))
 

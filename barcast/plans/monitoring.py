@@ -7,7 +7,7 @@ from barcast.columns import BAR_KEY
 from barcast.functions.numbers import above
 from barcast.operators import evaluation
 from barcast.operators.report import as_forecasts, distinct_scores
-from barcast.plans.inputs import complete_rows, labelled_rows
+from barcast.plans.inputs import complete_rows, staged_rows
 from barcast.plans.serving import rank_forecasts
 from barcast.scope import Scope
 from barcast.sources.schemas import SERVED_SCORES
@@ -69,7 +69,7 @@ def _judged_returns(spark: SparkSession, data_dir: str, scope: Scope) -> DataFra
 
 def _judged_classes(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
     scores = _scores_having(spark, data_dir, "p_high_volatility")
-    judged = scores.join(labelled_rows(spark, data_dir, scope, BAR_KEY).rows, list(BAR_KEY))
+    judged = scores.join(staged_rows(spark, data_dir, scope, BAR_KEY).rows, list(BAR_KEY))
     return judged.withColumn("predicted_class", above("p_high_volatility", 0.5))
 
 

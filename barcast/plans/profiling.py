@@ -9,7 +9,13 @@ from barcast.operators.features import long_series_features
 from barcast.operators.ordered import first_rows
 from barcast.operators.requests import served_inputs
 from barcast.operators.volatility import with_label
-from barcast.plans.inputs import all_features, complete_rows, history_features, labelled_rows
+from barcast.plans.inputs import (
+    all_features,
+    complete_rows,
+    history_features,
+    labelled_rows,
+    staged_rows,
+)
 from barcast.scope import Scope
 from barcast.sources.schemas import BAR_FEED, FORECAST_REQUESTS, INTRADAY_BARS
 from barcast.sources.tables import read_table
@@ -21,8 +27,8 @@ def preview_features(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), count: int = 10
 ) -> DataFrame:
     """The first rows of the feature table, by ticker and date."""
-    rows, _ = labelled_rows(spark, data_dir, scope, FEATURE_ROW)
-    return first_rows(rows.drop("split"), BAR_KEY, count)
+    rows, _ = labelled_rows(spark, data_dir, scope)
+    return first_rows(rows.select(*FEATURE_ROW, LABEL), BAR_KEY, count)
 
 
 def describe_returns(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
@@ -34,7 +40,7 @@ def describe_returns_by_ticker(
     spark: SparkSession, data_dir: str, scope: Scope = Scope()
 ) -> DataFrame:
     """Summary statistics of each ticker's log returns, and its share of volatile rows."""
-    rows, _ = labelled_rows(spark, data_dir, scope, ["ticker", "log_return"])
+    rows, _ = staged_rows(spark, data_dir, scope, ["ticker", "log_return"])
     return profile.describe_by_ticker(rows, "log_return", high_share=F.avg(LABEL))
 
 
@@ -54,13 +60,14 @@ def feature_profile_by_split(
 
 def null_counts(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Missing values per column of the feature table, before incomplete rows are dropped."""
+    features = history_features(spark, data_dir, scope).select(*FEATURE_ROW)
     # The label is never null under any threshold, so none has to be fitted.
-    return profile.count_nulls(with_label(history_features(spark, data_dir, scope), None))
+    return profile.count_nulls(with_label(features, None))
 
 
 def class_balance(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Feature rows per volatility label, most frequent first."""
-    return profile.count_classes(labelled_rows(spark, data_dir, scope, []).rows)
+    return profile.count_classes(staged_rows(spark, data_dir, scope).rows)
 
 
 def series_coverage(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:

@@ -1,0 +1,41 @@
+"""Rehearsals of the searching jobs: every row, but only a few trials of a few trees.
+
+They show in minutes that a data folder and a cluster work from end to end, before hours are
+spent on a full search. Their logs and models go to a new folder on shared storage, where they
+cannot replace anything in service.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barcast.models.search import Budget
+from barcast.plans import tuning
+from barcast.scope import Scope
+from barcast.sources.scratch import job_folder
+
+QUICK_BUDGET = Budget(trials=3, min_iterations=5, max_iterations=8)
+
+
+def quick_train_models(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Rehearse the training job on a small budget."""
+    return tuning.train_models(spark, data_dir, job_folder(spark), scope, QUICK_BUDGET)
+
+
+def quick_tune_regressor(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Rehearse the regressor's search on a small budget."""
+    return tuning.tune_regressor(spark, data_dir, job_folder(spark), scope, QUICK_BUDGET)
+
+
+def quick_tune_classifier(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Rehearse the classifier's search on a small budget."""
+    return tuning.tune_classifier(spark, data_dir, job_folder(spark), scope, QUICK_BUDGET)
+
+
+def quick_retune_regressor(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Rehearse tuning, refitting and saving the regressor on a small budget."""
+    return tuning.retune_regressor(spark, data_dir, job_folder(spark), scope, QUICK_BUDGET)
+
+
+def quick_resume_training(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Rehearse a recovery: stop a small search after two trials, then resume it from its log."""
+    folder = job_folder(spark)
+    return tuning.resume_training(spark, data_dir, folder, scope, QUICK_BUDGET, stop_after=2)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from barcast.models.store import load_release
 from barcast.models.workflows import ranked_forecast, rows_to_score
 from barcast.operators import report
+from barcast.operators.bars import flag_full_bars
 from barcast.operators.features import serving_rows
-from barcast.operators.ordered import slices_needed
+from barcast.operators.ordered import gather_groups, slices_needed
 from barcast.operators.requests import served_inputs
 from barcast.operators.reshape import unpivot
 from barcast.plans.inputs import complete_rows, raw_bars
@@ -54,11 +55,11 @@ def forecast_wide_downloads(
 ) -> DataFrame:
     """The ranked forecast of each raw wide download, from that download alone."""
     keys = list(WIDE_BARS.keys)
-    # A download has one row per date and its tickers are columns, so it is always small. One
-    # shuffle by download then serves both the feature windows and the ranking.
-    wide = read_wide_bars(spark, data_dir).dropDuplicates(keys).repartition("download_id")
-    inputs = serving_rows(unpivot(wide, keys), ["download_id", "ticker"])
+    wide, _ = gather_groups(read_wide_bars(spark, data_dir), ["download_id"])
+    bars = flag_full_bars(unpivot(wide.dropDuplicates(keys), keys))
+    inputs = serving_rows(bars, ["download_id", "ticker"])
     scored = load_release(spark, model_dir or data_dir).predict(inputs)
+    # A download's tickers are columns, so its ranking is always short.
     return report.with_rank(report.as_forecasts(scored, ["download_id"]), ["download_id"], slices=1)
 
 
@@ -89,8 +90,8 @@ def forecast_backfill(
 
 def rank_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Served model outputs as percent changes, ranked within their batch."""
-    served = read_table(spark, data_dir, SERVED_SCORES)
-    return report.with_rank(_served_forecasts(served), BATCH, slices_needed(served, BATCH))
+    served, slices = gather_groups(read_table(spark, data_dir, SERVED_SCORES), BATCH)
+    return report.with_rank(_served_forecasts(served), BATCH, slices)
 
 
 def forecast_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,16 +103,15 @@ def forecast_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole report text of every served batch."""
-    served = read_table(spark, data_dir, SERVED_SCORES)
-    return report.report_texts(_served_forecasts(served), BATCH, slices_needed(served, BATCH))
+    served, slices = gather_groups(read_table(spark, data_dir, SERVED_SCORES), BATCH)
+    return report.report_texts(_served_forecasts(served), BATCH, slices)
 
 
 def forecast_report_pages(
     spark: SparkSession, data_dir: str, lines_per_page: int = LINES_PER_PAGE
 ) -> DataFrame:
     """Every batch's report cut into pages that fit a chat message, however large the batch."""
-    served = read_table(spark, data_dir, SERVED_SCORES)
-    slices = slices_needed(served, BATCH)
+    served, slices = gather_groups(read_table(spark, data_dir, SERVED_SCORES), BATCH)
     return report.report_pages(_served_forecasts(served), lines_per_page, BATCH, slices)
 
 

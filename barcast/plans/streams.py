@@ -1,7 +1,8 @@
-"""The streaming jobs, run over a stored table until they have caught up with it.
+"""The streaming jobs. Each keeps a table in ``output_dir`` and resumes from there on a restart.
 
-Each returns the table that it keeps in ``output_dir``, and resumes from there when started
-again. To follow a live folder instead, hand the same sink to ``barcast.streaming.runner.follow``.
+By default a job catches up with its input table in about ``batches`` steps, stops, and returns
+the table that it keeps. Given ``every``, such as ``"1 minute"``, it instead keeps running and
+looks for newly landed files that often.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +18,19 @@ from barcast.streaming.errors import ErrorSink
 from barcast.streaming.forecasts import RequestSink
 from barcast.streaming.intraday import IntradayFeatureSink
 from barcast.streaming.refresh import ModelRefreshSink
-from barcast.streaming.runner import REPLAY_BATCHES, replay
+from barcast.streaming.runner import REPLAY_BATCHES, stream_table
 
 
 def stream_upsert_bars(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep a table of the newest finished version of each bar as downloads arrive."""
     folder = job_folder(spark, output_dir)
-    return replay(spark, data_dir, BAR_FEED, BarSink(spark, folder), folder, batches)
+    return stream_table(spark, data_dir, BAR_FEED, BarSink(spark, folder), folder, batches, every)
 
 
 def stream_current_regime(
@@ -34,20 +39,25 @@ def stream_current_regime(
     model_dir: str | None = None,
     output_dir: str | None = None,
     batches: int = REPLAY_BATCHES,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each ticker's current volatility and its label as downloads arrive."""
     folder = job_folder(spark, output_dir)
     sink = RegimeSink(spark, folder, load_threshold(spark, model_dir or data_dir))
-    return replay(spark, data_dir, BAR_FEED, sink, folder, batches)
+    return stream_table(spark, data_dir, BAR_FEED, sink, folder, batches, every)
 
 
 def stream_window_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep window features current as intraday bars arrive, correcting them for late ones."""
     folder = job_folder(spark, output_dir)
     sink = IntradayFeatureSink(spark, folder)
-    return replay(spark, data_dir, INTRADAY_BARS, sink, folder, batches)
+    return stream_table(spark, data_dir, INTRADAY_BARS, sink, folder, batches, every)
 
 
 def stream_request_forecasts(
@@ -57,12 +67,13 @@ def stream_request_forecasts(
     model_dir: str | None = None,
     output_dir: str | None = None,
     batches: int = REPLAY_BATCHES,
+    every: str | None = None,
 ) -> DataFrame:
     """Serve each arriving request exactly once, from the stored history and the saved models."""
     folder = job_folder(spark, output_dir)
     bars = raw_bars(spark, data_dir, scope)
     sink = RequestSink(spark, folder, bars, model_dir or data_dir, scope.lookback_days)
-    return replay(spark, data_dir, FORECAST_REQUESTS, sink, folder, batches)
+    return stream_table(spark, data_dir, FORECAST_REQUESTS, sink, folder, batches, every)
 
 
 def stream_model_errors(
@@ -71,11 +82,12 @@ def stream_model_errors(
     scope: Scope = Scope(),
     output_dir: str | None = None,
     batches: int = REPLAY_BATCHES,
+    every: str | None = None,
 ) -> DataFrame:
     """Monitor each release's daily return error against the naive forecast as scores arrive."""
     folder = job_folder(spark, output_dir)
     sink = ErrorSink(spark, folder, complete_rows(spark, data_dir, scope))
-    return replay(spark, data_dir, SERVED_SCORES, sink, folder, batches)
+    return stream_table(spark, data_dir, SERVED_SCORES, sink, folder, batches, every)
 
 
 def stream_model_refresh(
@@ -85,6 +97,7 @@ def stream_model_refresh(
     settings: Settings = Settings(),
     output_dir: str | None = None,
     batches: int = 2,
+    every: str | None = None,
 ) -> DataFrame:
     """Refit and switch over the threshold and both models as downloads arrive.
 
@@ -93,4 +106,4 @@ def stream_model_refresh(
     """
     folder = job_folder(spark, output_dir)
     sink = ModelRefreshSink(spark, folder, raw_bars(spark, data_dir, scope), scope, settings)
-    return replay(spark, data_dir, BAR_FEED, sink, folder, batches)
+    return stream_table(spark, data_dir, BAR_FEED, sink, folder, batches, every)

@@ -1,8 +1,7 @@
 """Jobs that search for boosting settings and save the best models.
 
-:func:`train` runs the full search by default. The other jobs default to a quick budget and take
-``budget=FULL_BUDGET`` for the real thing. All of them keep their run log and their models in
-``output_dir``, and resume from it when started again.
+A search has 15 trials of 100 to 1,000 trees unless its ``budget`` says otherwise. The jobs keep
+their run log and their models in ``output_dir``, and resume from it when started again.
 """
 
 from dataclasses import astuple
@@ -12,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from barcast.concurrency import side_by_side
 from barcast.models.search import (
     FULL_BUDGET,
-    QUICK_BUDGET,
     SETTINGS_DDL,
     Budget,
     Outcome,
@@ -25,15 +23,15 @@ from barcast.models.tracking import RunLog
 from barcast.models.workflows import LEARNING_COLUMNS
 from barcast.operators.datasets import validation_half
 from barcast.operators.evaluation import naive_error, return_errors
-from barcast.plans.inputs import labelled_rows, learning_rows
+from barcast.plans.inputs import learning_rows, staged_rows
 from barcast.scope import Scope
 from barcast.sources.schemas import doubles
-from barcast.sources.scratch import job_folder, small_frame
+from barcast.sources.scratch import small_frame
 
 HALVES_DDL = "train_rows bigint, validation_rows bigint"
 
 
-def train(
+def train_models(
     spark: SparkSession,
     data_dir: str,
     output_dir: str,
@@ -45,7 +43,7 @@ def train(
     Nothing in service is replaced before both searches are done. ``saved_score`` is measured
     with each model as loaded back from its files.
     """
-    rows, threshold = labelled_rows(spark, data_dir, scope, LEARNING_COLUMNS)
+    rows, threshold = staged_rows(spark, data_dir, scope, LEARNING_COLUMNS)
     log = RunLog(spark, output_dir)
     outcomes = side_by_side(spark, lambda t: Search(rows, t, budget, log).run(refit=True), TASKS)
     save_release(spark, output_dir, Release(threshold, *(found.model for found in outcomes)))
@@ -64,53 +62,41 @@ def train(
     return small_frame(spark, side_by_side(spark, summarise, outcomes), ddl)
 
 
-def train_models(
-    spark: SparkSession,
-    data_dir: str,
-    scope: Scope = Scope(),
-    budget: Budget = QUICK_BUDGET,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """The training job on a quick budget."""
-    return train(spark, data_dir, job_folder(spark, output_dir), scope, budget)
-
-
 def tune_regressor(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str,
     scope: Scope = Scope(),
-    budget: Budget = QUICK_BUDGET,
-    output_dir: str | None = None,
+    budget: Budget = FULL_BUDGET,
 ) -> DataFrame:
     """Search for the regressor's settings with the lowest validation MAE; one row per trial."""
-    return _tune(spark, data_dir, scope, REGRESSOR, budget, job_folder(spark, output_dir))
+    return _tune(spark, data_dir, scope, REGRESSOR, budget, output_dir)
 
 
 def tune_classifier(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str,
     scope: Scope = Scope(),
-    budget: Budget = QUICK_BUDGET,
-    output_dir: str | None = None,
+    budget: Budget = FULL_BUDGET,
 ) -> DataFrame:
     """Search for the classifier's settings with the highest validation F1; one row per trial."""
-    return _tune(spark, data_dir, scope, CLASSIFIER, budget, job_folder(spark, output_dir))
+    return _tune(spark, data_dir, scope, CLASSIFIER, budget, output_dir)
 
 
 def retune_regressor(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str,
     scope: Scope = Scope(),
-    budget: Budget = QUICK_BUDGET,
-    output_dir: str | None = None,
+    budget: Budget = FULL_BUDGET,
 ) -> DataFrame:
     """Tune and refit the regressor alone, and replace only it in the model folder."""
-    folder = job_folder(spark, output_dir)
     rows = learning_rows(spark, data_dir, scope, REGRESSOR)
-    found = Search(rows, REGRESSOR, budget, RunLog(spark, folder)).run(refit=True)
+    found = Search(rows, REGRESSOR, budget, RunLog(spark, output_dir)).run(refit=True)
     scored = found.model.predict(validation_half(rows))
     [errors] = scored.agg(*return_errors(), naive_error()).collect()
-    save_model(spark, folder, found.model)
+    save_model(spark, output_dir, found.model)
 
     sizes = (found.train_rows, found.validation_rows, len(found.trials))
     summary = (*sizes, *astuple(found.best.settings), found.best.score, *errors)
@@ -121,25 +107,25 @@ def retune_regressor(
 def resume_training(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str,
     scope: Scope = Scope(),
-    budget: Budget = QUICK_BUDGET,
-    output_dir: str | None = None,
-    stop_after: int = 2,
+    budget: Budget = FULL_BUDGET,
+    stop_after: int = 0,
 ) -> DataFrame:
     """Stop a regressor search after a few trials, restart it from its log, and save the best."""
-    folder = job_folder(spark, output_dir)
     rows = learning_rows(spark, data_dir, scope, REGRESSOR)
-    Search(rows, REGRESSOR, budget, RunLog(spark, folder)).run(stop_after=stop_after)
-    found = Search(rows, REGRESSOR, budget, RunLog(spark, folder)).run(refit=True)
-    save_model(spark, folder, found.model)
+    if stop_after:
+        Search(rows, REGRESSOR, budget, RunLog(spark, output_dir)).run(stop_after=stop_after)
+    found = Search(rows, REGRESSOR, budget, RunLog(spark, output_dir)).run(refit=True)
+    save_model(spark, output_dir, found.model)
     return _list_trials(spark, found)
 
 
 def _tune(
-    spark: SparkSession, data_dir: str, scope: Scope, task: Task, budget: Budget, folder: str
+    spark: SparkSession, data_dir: str, scope: Scope, task: Task, budget: Budget, output_dir: str
 ) -> DataFrame:
     rows = learning_rows(spark, data_dir, scope, task)
-    search = Search(rows, task, budget, RunLog(spark, folder))
+    search = Search(rows, task, budget, RunLog(spark, output_dir))
     return _list_trials(spark, search.run()).drop("attempt")
 
 

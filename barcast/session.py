@@ -19,7 +19,10 @@ SESSION_SETTINGS = {
 }
 
 # Fewer rows than this are not worth a task of their own, even for work that is costly per row.
-ROWS_PER_TASK = 15_000
+MIN_ROWS_PER_TASK = 15_000
+
+# About a gigabyte of bars: more would spill, however few partitions the session asks for.
+MAX_ROWS_PER_TASK = 15_000_000
 
 
 def build_session(
@@ -38,9 +41,10 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def tasks_for(spark: SparkSession, rows: int) -> int:
+def tasks_for(spark: SparkSession, rows: int, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> int:
     """Tasks for work that is costly per row, to which Spark, going by bytes, would give too few.
 
     Never just one, so that small data runs the same partitioned plan as large data.
     """
-    return max(2, min(shuffle_width(spark), math.ceil(rows / ROWS_PER_TASK)))
+    worthwhile = min(shuffle_width(spark), math.ceil(rows / MIN_ROWS_PER_TASK))
+    return max(2, worthwhile, math.ceil(rows / max_rows_per_task))

@@ -29,6 +29,12 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getFileStatus(hadoop_path).getModificationTime()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if there already is one."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -1,5 +1,6 @@
 """Intermediate results, kept where losing an executor cannot lose them."""
 
+import logging
 import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -11,6 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barcast.sources.files import TemporaryFolder
+from barcast.sources.parquet import parquet_writer
+
+logger = logging.getLogger(__name__)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,9 +34,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def job_folder(spark: SparkSession, output_dir: str | None) -> str:
+def job_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     """Where a job keeps what it writes: the given folder, or a new one on shared storage."""
-    return output_dir or f"{shared_folder(spark)}/barcast-job-{uuid4().hex}"
+    folder = output_dir or f"{shared_folder(spark)}/barcast-job-{uuid4().hex}"
+    logger.info("writing to %s", folder)
+    return folder
 
 
 @contextmanager
@@ -83,7 +89,5 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    # Most staged columns are measurements that hardly repeat, so dictionaries only cost time.
-    options = {"parquet.enable.dictionary": "false", "parquet.enable.dictionary#ticker": "true"}
-    rows.write.options(**options).parquet(f"{folder}/rows")
+    parquet_writer(rows).save(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

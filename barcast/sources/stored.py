@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barcast.operators.latest import latest_rows
 from barcast.sources import files
+from barcast.sources.parquet import parquet_writer
 from barcast.sources.schemas import Table
 from barcast.sources.scratch import small_frame
 from barcast.sources.versions import Versions
@@ -78,6 +79,16 @@ class StoredTable:
         rows = self._spark.read.schema(self._table.ddl).parquet(snapshot)
         return self._apply(rows, changes) if changes else rows
 
+    def read_with_superseded(self) -> DataFrame:
+        """The rows together with any earlier states of them that compaction has yet to remove.
+
+        This is a plain scan, and so the cheap way to read columns that no merge ever changes.
+        """
+        paths = self.parts().values()
+        if not paths:
+            return self.read()
+        return self._spark.read.schema(self._table.ddl).parquet(*paths)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as read back."""
         self._write(self._snapshots, self.version() + 1, rows.select(*self._table.columns))
@@ -130,4 +141,4 @@ class StoredTable:
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._sort_by)
         with versions.publish(number) as path:
-            rows.write.parquet(path)
+            parquet_writer(rows).save(path)

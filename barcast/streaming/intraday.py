@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from barcast.columns import INTRADAY_KEY, WINDOW_FEATURES
 from barcast.operators.features import REACH, add_return_features, intraday_closes
 from barcast.operators.long_series import divide, look_back
-from barcast.session import tasks_for
 from barcast.sources.schemas import Table, doubles
-from barcast.sources.scratch import cached, staged
-from barcast.sources.stored import StoredTable
+from barcast.sources.scratch import staged
+from barcast.sources.stored import StoredTable, spans
 
 TICKER_DAY = ("ticker", "day")
 
@@ -40,14 +39,11 @@ class IntradayFeatureSink:
         arrived = intraday_closes(batch).select("*", day)
         arrivals = batch.groupBy("ticker", day).agg(F.count("*").alias("arrived"))
         with staged(days_in_reach(self._days.read(), arrivals)) as days:
-            [(first, last, rows)] = days.selectExpr(
-                "min(day)", "max(day)", "coalesce(sum(bars + arrived), 0)"
-            ).collect()
-            stored = self._features.read().select(*arrived.columns)
-            recent = stored.where(F.col("day").between(F.lit(first), F.lit(last)))
-            context = recent.join(days, list(TICKER_DAY), "left_semi")
-            tasks = tasks_for(batch.sparkSession, rows)
-            with cached(_combine(context, arrived).coalesce(tasks)) as bars:
+            [on_these_days] = spans(days, "day")
+            # Features get corrected but closes do not, so any stored state of a bar will do.
+            stored = self._features.read_with_superseded().select(*arrived.columns)
+            context = stored.where(on_these_days).join(days, list(TICKER_DAY), "left_semi")
+            with staged(_combine(context, arrived)) as bars:
                 features = look_back(bars, _features_and_staleness, REACH, divide(bars))
                 self._features.merge(features.where("is_stale"))
                 counts = bars.groupBy(*TICKER_DAY).agg(F.count("*").alias("bars"))

@@ -1,5 +1,6 @@
 """Refitting the threshold and both models as bars arrive."""
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,17 @@ from barcast.incremental import BarStore
 from barcast.models.boosting import Settings
 from barcast.models.store import load_release, rolling_releases, save_release
 from barcast.models.workflows import LEARNING_COLUMNS, fit_release, ranked_forecast
-from barcast.operators.bars import drop_empty, of_tickers
+from barcast.operators.bars import drop_empty, flag_full_bars, of_tickers
 from barcast.operators.features import daily_features, is_complete
 from barcast.operators.volatility import fit_threshold, with_label
 from barcast.scope import Scope
 from barcast.sources.schemas import DAILY_BARS, Table
-from barcast.sources.scratch import cached
+from barcast.sources.scratch import staged
 from barcast.sources.stored import StoredTable
 from barcast.streaming.forecasts import RANKED_FORECAST_DDL
 
+logger = logging.getLogger(__name__)
+
 RELEASE_FORECASTS = Table(
     "release_forecasts",
     f"release int, as_of date, volatility_threshold double, {RANKED_FORECAST_DDL}",
@@ -62,9 +65,8 @@ class ModelRefreshSink:
         return self._forecasts.read()
 
     def _publish(self, bars: DataFrame, version: int) -> None:
-        features = daily_features(drop_empty(bars))
-        # Cached rather than staged, so that a stream that runs for months leaves no scratch files.
-        with cached(features.select(*LEARNING_COLUMNS, is_complete().alias("complete"))) as rows:
+        features = daily_features(flag_full_bars(drop_empty(bars)))
+        with staged(features.select(*LEARNING_COLUMNS, is_complete().alias("complete"))) as rows:
             threshold = fit_threshold(rows).value
             train = with_label(rows.where("complete"), threshold)
             if train.isEmpty():
@@ -72,3 +74,4 @@ class ModelRefreshSink:
             release = fit_release(train, threshold, self._settings)
             with self._releases.publish(version) as path:
                 save_release(self._spark, path, release)
+        logger.info("release %d is now in service in %s", version, self._folder)

@@ -1,11 +1,15 @@
 """Reading tables as streams and feeding them to a sink."""
 
+import hashlib
 import math
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from barcast.sources import files
+from barcast.sources.parquet import parquet_writer
 from barcast.sources.schemas import Table
 from barcast.sources.tables import read_table, table_path
 from barcast.sources.versions import Versions
@@ -21,47 +25,68 @@ class Sink(Protocol):
     def read(self) -> DataFrame: ...
 
 
-def arrivals(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
 def follow(
-    stream: DataFrame, sink: Sink, output_dir: str, every: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    table: Table,
+    sink: Sink,
+    output_dir: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Feed a stream to a sink, resuming wherever an earlier run in ``output_dir`` stopped.
+    """Feed the Parquet files that land in a folder to a sink, read with the table's schema.
 
     With ``every``, such as ``"1 minute"``, the query keeps running; without it, it stops once
-    it has caught up.
+    it has caught up. Progress is kept in ``output_dir`` for each sink and landing folder, so a
+    restart reads only the files that are new.
     """
+    reader = spark.readStream.schema(table.ddl)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    writer = reader.parquet(landing_dir).writeStream.foreachBatch(lambda rows, _: sink.apply(rows))
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, _: sink.apply(batch))
-    progress = f"{output_dir}/progress/{type(sink).__name__}"
+    progress = f"{output_dir}/progress/{type(sink).__name__}-{_digest(landing_dir)}"
     return writer.trigger(**trigger).option("checkpointLocation", progress).start()
 
 
-def replay(
-    spark: SparkSession, data_dir: str, table: Table, sink: Sink, output_dir: str, batches: int
+def stream_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: Table,
+    sink: Sink,
+    output_dir: str,
+    batches: int,
+    every: str | None = None,
 ) -> DataFrame:
-    """Stream a whole stored table through a sink in about ``batches`` steps; return its result.
+    """Stream a stored table through a sink, and return the sink's table once the stream stops.
 
-    A file is the unit of a stream, so a table with too few of them is first copied, row for row
-    and in order, into more. Any other table is streamed where it lies.
+    Without ``every`` it catches up with the table in about ``batches`` steps and stops. With
+    it, the table must be a folder, which is watched for new files until the query is stopped.
     """
     rows = read_table(spark, data_dir, table)
-    folder, file_count = table_path(data_dir, table), len(rows.inputFiles())
-    copies = Versions(spark, f"{output_dir}/landing/{table.name}")
-    if file_count < max(batches, 2) and not copies.published():
-        with copies.publish() as path:
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
-    if copies.published():
-        folder = copies.latest()
-        file_count = len(spark.read.schema(table.ddl).parquet(folder).inputFiles())
-    stream = arrivals(spark, folder, table, max(file_count // batches, 1))
-    follow(stream, sink, output_dir).awaitTermination()
+    folder = table_path(data_dir, table)
+    if not every and len(rows.inputFiles()) < max(batches, 2):
+        folder = _copy_into_files(rows, f"{output_dir}/landing/{table.name}", batches)
+        rows = spark.read.schema(table.ddl).parquet(folder)
+    files_per_batch = None if every else max(len(rows.inputFiles()) // batches, 1)
+    follow(spark, folder, table, sink, output_dir, every, files_per_batch).awaitTermination()
     return sink.read()
+
+
+def _copy_into_files(rows: DataFrame, parent: str, count: int) -> str:
+    """A folder with the same rows, in order, in at least ``count`` files.
+
+    A file is the unit of a stream, so a table with fewer of them cannot be read in that many
+    steps. The copy is made once, and again only when the table's own files have changed.
+    """
+    spark = rows.sparkSession
+    state = [(uri, files.modified_at(spark, unquote(uri))) for uri in sorted(rows.inputFiles())]
+    copies = Versions(spark, f"{parent}/{_digest(repr(state))}")
+    if not copies.published():
+        with copies.publish() as path:
+            parquet_writer(rows).save(path, maxRecordsPerFile=math.ceil(rows.count() / count))
+    return copies.latest()
+
+
+def _digest(text: str) -> str:
+    return hashlib.blake2b(text.encode(), digest_size=6).hexdigest()

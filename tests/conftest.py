@@ -4,12 +4,12 @@ import pytest
 
 from barcast import build_session
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import SMALL_DATA_JVM, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", **SMALL_DATA_JVM})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

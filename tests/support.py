@@ -13,6 +13,15 @@ from pyspark.sql.types import StructType
 
 from barcast.sources.scratch import small_frame
 
+# Small tables are done before the optimising compiler could pay for itself.
+SMALL_DATA_JVM = {
+    "spark.driver.memory": "2g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+    ),
+    "spark.sql.ui.retainedExecutions": "50",
+}
+
 
 def write_tables(folder, tables):
     """Write ``{table: rows}`` as one Parquet file each, and return the folder."""

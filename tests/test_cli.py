@@ -6,7 +6,7 @@ from barcast import cli
 
 
 def test_every_job_has_a_command_with_help(capsys):
-    assert {"forecast", "train", "stream_upsert_bars"} < cli.jobs().keys()
+    assert {"forecast", "train_models", "stream_upsert_bars"} < cli.jobs().keys()
     parser = cli.build_parser()
     for name in cli.jobs():
         with pytest.raises(SystemExit):
@@ -14,8 +14,12 @@ def test_every_job_has_a_command_with_help(capsys):
         assert "data_dir" in capsys.readouterr().out
 
 
-def test_training_runs_the_full_search_unless_told_otherwise():
-    options = cli.build_parser().parse_args(["train", "data", "--output-dir", "models"])
+@pytest.mark.parametrize(
+    "job",
+    ["train_models", "tune_regressor", "tune_classifier", "retune_regressor", "resume_training"],
+)
+def test_a_search_has_the_full_budget_unless_told_otherwise(job):
+    options = cli.build_parser().parse_args([job, "data", "--output-dir", "models"])
     assert (options.trials, options.min_iterations, options.max_iterations) == (15, 100, 1000)
 
 

@@ -113,8 +113,11 @@ def test_filling_carries_the_last_good_close(spark):
     ]
 
 
-@pytest.mark.parametrize("period_rows", [1, 14, 15, 16, 30, 31, 1000])
-def test_cutting_a_series_into_periods_changes_no_feature(spark, period_rows):
+@pytest.mark.parametrize(
+    ("period_rows", "has_hot_bar"),
+    [*((rows, False) for rows in (1, 14, 15, 16, 30, 31, 1000)), (16, True), (1000, True)],
+)
+def test_cutting_a_series_into_periods_changes_no_feature(spark, period_rows, has_hot_bar):
     rows = [
         (ticker, datetime(1970, 1, 1) + timedelta(seconds=second), close)
         for ticker, count in (("A", 130), ("B", 9), ("C", 40))
@@ -123,7 +126,7 @@ def test_cutting_a_series_into_periods_changes_no_feature(spark, period_rows):
     bars = small_frame(spark, rows, "ticker string, bar_time timestamp_ntz, close_price double")
     cuts = [float(second) for second in range(period_rows, 130, period_rows)]
     whole = add_return_features(bars, Window.partitionBy("ticker").orderBy("bar_time"))
-    division = Division(["A", "B"], cuts, tasks=3)
+    division = Division(["A", "B"], cuts, tasks=3, has_hot_bar=has_hot_bar)
     in_periods = look_back(bars.union(bars), add_return_features, REACH, division)
     assert_same_rows(in_periods.toArrow(), whole.toArrow())
 
@@ -133,11 +136,19 @@ def test_a_long_series_is_found_and_cut_evenly_even_where_it_bunches_up(spark):
     tickers = ["LONG" if n % 3 == 0 else f"T{n % 500}" for n in range(len(seconds))]
     bars = pa.table({"ticker": tickers, "bar_time": (seconds * 1e6).astype("datetime64[us]")})
     division = divide(spark.createDataFrame(bars, "ticker string, bar_time timestamp_ntz"))
-    assert division.long_tickers == ["LONG"] and division.tasks >= 8
+    assert division.long_tickers == ["LONG"] and division.tasks >= 8 and not division.has_hot_bar
     largest_period = np.bincount(np.searchsorted(division.cuts, seconds[::3])).max()
     assert largest_period < len(seconds) / 16
 
 
+def test_a_bar_that_makes_up_a_third_of_the_rows_is_noticed(spark):
+    seconds = "make_dt_interval(0, 0, 0, if(id % 3 = 0, 0, id))"
+    bars = spark.range(60_000).selectExpr(
+        "'A' AS ticker", f"TIMESTAMP_NTZ '2025-01-01 00:00:00' + {seconds} AS bar_time"
+    )
+    assert divide(bars).has_hot_bar
+
+
 def test_wide_tickers_come_from_the_column_names(spark):
     fields = ("close", "volume", "open", "high", "low")
     ddl = "id int, " + ", ".join(f"`{field}_brk.b_usd` bigint" for field in fields)

@@ -25,7 +25,7 @@ from barcast.streaming.intraday import (
     days_in_reach,
 )
 from barcast.streaming.refresh import ModelRefreshSink
-from barcast.streaming.runner import arrivals, follow
+from barcast.streaming.runner import follow
 from tests import odd_tables
 from tests.support import assert_same_rows, frame, run_sql, series, write_file, write_tables
 from tests.test_jobs_match_sql import SQL
@@ -70,7 +70,7 @@ def test_a_live_folder_is_followed_as_files_land(spark, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "output")
     landing.mkdir()
     sink = BarSink(spark, output)
-    query = follow(arrivals(spark, str(landing), BAR_FEED), sink, output, every="0 seconds")
+    query = follow(spark, str(landing), BAR_FEED, sink, output, every="0 seconds")
     try:
         for feed_id, close in enumerate([1.0, 2.0]):
             delivery = (feed_id, 0, datetime(2024, 2, 1), *series("A", [close])[0])
@@ -82,6 +82,17 @@ def test_a_live_folder_is_followed_as_files_land(spark, tmp_path):
         query.stop()
 
 
+def test_a_restart_reads_the_files_that_landed_since(spark, tmp_path):
+    data_dir, output = tmp_path / "data with spaces", str(tmp_path / "output")
+    landing = data_dir / f"{BAR_FEED.name}.parquet"
+    landing.mkdir(parents=True)
+    for feed_id, ticker in enumerate("ABCD"):
+        delivery = (feed_id, 0, datetime(2024, 2, 1), *series(ticker, [1.0])[0])
+        write_file(landing / f"{feed_id}.parquet", BAR_FEED, [delivery])
+        kept = streams.stream_upsert_bars(spark, str(data_dir), output, batches=3)
+        assert sorted(row.feed_id for row in kept.collect()) == list(range(feed_id + 1))
+
+
 def test_a_late_bar_rewrites_only_the_rows_that_look_back_at_it(spark, tmp_path):
     times = [datetime(2025, 1, 1) + timedelta(hours=5 * n) for n in range(200)]
     bars = [("A", time, 100.0 + n % 7, 1.0, 1.0, 1.0, 1.0) for n, time in enumerate(times)]

@@ -9,7 +9,7 @@ from barcast.models.search import FULL_BUDGET, Budget
 from barcast.models.store import THRESHOLD, load_release
 from barcast.models.tracking import RunLog
 from barcast.operators import runs
-from barcast.plans import diagnostics_sql, experiments, features_sql, tuning
+from barcast.plans import diagnostics_sql, experiments, features_sql, quick_tuning, tuning
 from barcast.sources.versions import Versions
 from tests.support import run_sql
 
@@ -36,7 +36,7 @@ def test_proposals_are_repeatable_distinct_and_in_range():
 
 def test_training_logs_and_saves_models_that_retuning_replaces(spark, sample_dir, tmp_path):
     folder = str(tmp_path)
-    regressor, classifier = tuning.train(spark, sample_dir, folder, budget=SMALL).collect()
+    regressor, classifier = tuning.train_models(spark, sample_dir, folder, budget=SMALL).collect()
     [naive] = run_sql(sample_dir, diagnostics_sql.PERSISTENCE_BASELINE).to_pylist()
     [threshold] = run_sql(sample_dir, features_sql.VOLATILITY_THRESHOLD)[THRESHOLD].to_pylist()
     assert regressor.best_score < naive["naive_mae"] and classifier.best_score > 0.3
@@ -58,7 +58,7 @@ def test_training_logs_and_saves_models_that_retuning_replaces(spark, sample_dir
 
     parts = [Versions(spark, f"{folder}/{name}") for name in ("regressor", "classifier", THRESHOLD)]
     before = [part.latest() for part in parts]
-    [retuned] = tuning.retune_regressor(spark, sample_dir, Scope(), SMALL, folder).collect()
+    [retuned] = tuning.retune_regressor(spark, sample_dir, folder, budget=SMALL).collect()
     assert [part.latest() == path for part, path in zip(parts, before)] == [False, True, True]
     assert retuned.val_mae == pytest.approx(retuned.best_val_mae, rel=0.02)
     assert retuned.val_mae < retuned.val_rmse
@@ -69,20 +69,21 @@ def test_training_logs_and_saves_models_that_retuning_replaces(spark, sample_dir
     ("job", "metric", "best"),
     [(tuning.tune_regressor, "mae", min), (tuning.tune_classifier, "f1", max)],
 )
-def test_a_search_reports_what_it_tried(spark, odd_dir, fits, job, metric, best):
-    trials = job(spark, odd_dir, budget=SMALL).collect()
+def test_a_search_reports_what_it_tried(spark, odd_dir, tmp_path, fits, job, metric, best):
+    trials = job(spark, odd_dir, str(tmp_path), budget=SMALL).collect()
     assert [row.trial for row in trials] == [0, 1, 2]
     assert sorted(row[3:7] for row in trials) == sorted(map(astuple, fits))
     assert [row for row in trials if row.is_best] == [best(trials, key=lambda row: row[metric])]
 
 
 def test_resuming_repeats_no_finished_trial(spark, odd_dir, tmp_path, fits):
-    first = tuning.resume_training(spark, odd_dir, Scope(), SMALL, str(tmp_path)).collect()
+    arguments = (spark, odd_dir, str(tmp_path), Scope(), SMALL)
+    first = tuning.resume_training(*arguments, stop_after=2).collect()
     assert [(row.trial, row.attempt) for row in first] == [(0, 1), (1, 1), (2, 2)]
     assert len(fits) == SMALL.trials + 1
 
     logged = RunLog(spark, str(tmp_path)).read().orderBy("run_id").collect()
-    again = tuning.resume_training(spark, odd_dir, Scope(), SMALL, str(tmp_path)).collect()
+    again = tuning.resume_training(*arguments).collect()
     assert again == first and len(fits) == SMALL.trials + 2
     assert RunLog(spark, str(tmp_path)).read().orderBy("run_id").collect() == logged
 
@@ -97,12 +98,12 @@ def test_a_crashed_search_keeps_its_finished_trials(spark, odd_dir, tmp_path, mo
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(TrainingSet, "fit", fail_in_trial_one)
-        tuning.tune_regressor(spark, odd_dir, Scope(), SMALL, str(tmp_path))
+        tuning.tune_regressor(spark, odd_dir, str(tmp_path), budget=SMALL)
     log = RunLog(spark, str(tmp_path))
     [stopped] = runs.audit(log.read(), SMALL.space, SMALL.trials).collect()
     assert (stopped.status, stopped.trials_left) == ("RUNNING", 1)
 
-    tuning.tune_regressor(spark, odd_dir, Scope(), SMALL, str(tmp_path))
+    tuning.tune_regressor(spark, odd_dir, str(tmp_path), budget=SMALL)
     trials = log.read().dropna(subset=["trial"]).orderBy("trial").collect()
     assert [row.params["attempt"] for row in trials] == ["1", "2", "1"]
     assert trials[1].params.keys() >= asdict(SMALL.propose(1)).keys()
@@ -111,10 +112,10 @@ def test_a_crashed_search_keeps_its_finished_trials(spark, odd_dir, tmp_path, mo
 def test_changed_data_gets_a_new_search(spark, odd_dir, tmp_path, fits):
     one_trial = Budget(trials=1, min_iterations=1, max_iterations=1)
     for cutoff in (date(2025, 6, 1), date(2025, 7, 1), date(2025, 6, 1)):
-        tuning.tune_regressor(spark, odd_dir, Scope(cutoff=cutoff), one_trial, str(tmp_path))
+        tuning.tune_regressor(spark, odd_dir, str(tmp_path), Scope(cutoff=cutoff), one_trial)
     assert len(fits) == 2
 
 
 def test_a_search_needs_validation_rows(spark, odd_dir):
     with pytest.raises(ValueError, match="validation rows"):
-        tuning.train_models(spark, odd_dir, Scope(cutoff=date(2030, 1, 1)))
+        quick_tuning.quick_train_models(spark, odd_dir, Scope(cutoff=date(2030, 1, 1)))
