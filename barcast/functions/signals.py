@@ -40,7 +40,8 @@ def signed_two_decimals(value: str) -> Column:
     scaled = f"({value} * 100)"
     error = f"(64 * {value} - {scaled} + 32 * {value} + 4 * {value})"
     nudge = f"if(abs({scaled} - rint({scaled})) = 0.5d, signum({error}) / 4, 0d)"
-    return F.expr(f"format_string('%+.2f', rint({scaled} + {nudge}) / 100)")
+    text = f"format_string('%+.2f', rint({scaled} + {nudge}) / 100)"
+    return F.expr(f"replace({text}, 'Infinity', 'inf')")
 
 
 def report_line(ticker: str, change_pct: str, probability: str) -> Column:

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, BAR_VALUES
+from barcast.models.store import load_threshold, save_threshold
 from barcast.operators.bars import distinct_bars, drop_empty, flag_full_bars
+from barcast.operators.bounds import bounds, spans
 from barcast.operators.features import REACH, daily_features, is_complete
 from barcast.operators.feed import DELIVERY_ORDER, finished_deliveries, newest_bars
 from barcast.operators.latest import latest_rows
 from barcast.operators.volatility import with_label
 from barcast.sources.schemas import DAILY_BARS, FEATURE_TABLE, Table
-from barcast.sources.stored import StoredTable, spans
+from barcast.sources.stored import StoredTable
 
 STORED_BARS = Table(
     DAILY_BARS.name,
@@ -68,13 +70,19 @@ class FeatureStore:
     """The complete feature rows of a bar store, labelled with a fixed threshold.
 
     Each of its versions mirrors the bar store's version of the same number. ``is_new`` marks
-    the rows that its first version lacked.
+    the rows that its first version lacked. The threshold is kept with the table, and any other
+    is refused, since redone rows would then be labelled unlike the rest.
     """
 
     def __init__(self, spark: SparkSession, folder: str, bars: BarStore, threshold: float):
         self.table = StoredTable(spark, folder, CURRENT_FEATURES)
         self._bars = bars.table
         self._threshold = threshold
+        own_folder = f"{folder}/{CURRENT_FEATURES.name}"
+        if not self.table.exists():
+            save_threshold(spark, own_folder, threshold)
+        elif load_threshold(spark, own_folder) != threshold:
+            raise ValueError(f"{own_folder} was labelled with another threshold; use a new folder")
 
     def refresh(self) -> None:
         """Catch up with the bars, writing only changed tickers from their first changed day on."""
@@ -90,8 +98,8 @@ class FeatureStore:
 
     def _redo(self, bars: DataFrame, changed: DataFrame) -> DataFrame:
         """Of the history before the earliest change, only a window's reach is shuffled."""
-        [(earliest,)] = changed.agg(F.min("bar_date")).collect()
-        is_recent = F.col("bar_date") >= F.lit(earliest)
+        [(earliest, _)] = bounds(changed, "bar_date")
+        is_recent = F.col("bar_date") >= earliest
         warm_up = latest_rows(bars.where(~is_recent), ["ticker"], ["bar_date"], REACH)
         first_changes = changed.groupBy("ticker").agg(F.min("bar_date").alias("since"))
         series = bars.where(is_recent).unionByName(warm_up).join(first_changes, "ticker")

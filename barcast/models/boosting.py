@@ -25,13 +25,13 @@ from barcast.models.encoding import (
 from barcast.models.explain import Explainer
 from barcast.models.kernels import Condition, Leaf
 from barcast.models.tasks import Task
-from barcast.session import tasks_for
+from barcast.session import TaskSize, tasks_for
 from barcast.sources.scratch import cached, scratch_folder, shared_folder, small_frame, stage
 
 SEED = 7
 
-# MLlib caches a task's rows as objects, so a task must stay small however few the session wants.
-MAX_ROWS_PER_TASK = 2_000_000
+# MLlib starts every task anew for each level of each tree, and caches its rows as objects.
+BOOSTING_TASK = TaskSize(40_000, 2_000_000)
 
 
 @dataclass(frozen=True)
@@ -152,7 +152,7 @@ def training_set(train: DataFrame, task: Task) -> Iterator[TrainingSet]:
     [(row_count, mean)] = totals.selectExpr("sum(rows)", "sum(total) / sum(rows)").collect()
     if not row_count:
         raise ValueError(f"there are no training rows to fit the {task.name} on")
-    tasks = tasks_for(spark, row_count, MAX_ROWS_PER_TASK)
+    tasks = tasks_for(spark, row_count, BOOSTING_TASK)
     inputs = train.select(*BAR_KEY, *task.numeric_features, task.target)
     encoded = with_codes_so_far(inputs.repartition(tasks, "ticker"), task.target, mean)
     with cached(_with_vector(encoded, task).select("features", task.target)) as vectors:

@@ -18,7 +18,8 @@ from barcast.sources import files
 from barcast.sources.schemas import MODEL_TREES, SAVED_MODELS, Table
 from barcast.sources.tables import table_path
 
-# Every task receives a whole model. These limits are checked on loading and hold it to 160 MB.
+# Every task receives a whole model, so these limits are checked when it is loaded.
+MAX_STORED_BYTES = 256 * 2**20
 MAX_TREES = 10_000
 MAX_DEPTH = 10
 
@@ -79,7 +80,8 @@ class SavedModel:
 
 def has_tree_tables(spark: SparkSession, model_dir: str) -> bool:
     """Whether the folder holds models as tables."""
-    return files.exists(spark, table_path(model_dir, SAVED_MODELS))
+    tables = (SAVED_MODELS, MODEL_TREES)
+    return any(files.exists(spark, table_path(model_dir, table)) for table in tables)
 
 
 def load_saved_threshold(spark: SparkSession, model_dir: str) -> float:
@@ -102,7 +104,12 @@ def load_saved_model(spark: SparkSession, model_dir: str, task: Task) -> SavedMo
 
 
 def _rows_of(spark: SparkSession, model_dir: str, table: Table, tasks: Sequence[Task]) -> list[Row]:
-    stored = spark.read.schema(table.ddl).parquet(table_path(model_dir, table))
+    path = table_path(model_dir, table)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"{model_dir} holds no table {table.name}")
+    if files.size(spark, path) > MAX_STORED_BYTES:
+        raise ValueError(f"{table.name} in {model_dir} is too large to send to every task")
+    stored = spark.read.schema(table.ddl).parquet(path)
     rows = stored.where(F.col("model_name").isin([t.name for t in tasks])).take(MAX_TREES + 1)
     if len(rows) > MAX_TREES:
         raise ValueError(f"{table.name} in {model_dir} has more than {MAX_TREES} rows for a model")

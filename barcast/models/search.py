@@ -1,7 +1,12 @@
-"""Seeded random search over boosting settings (Bergstra and Bengio, 2012)."""
+"""Seeded random search over boosting settings (Bergstra and Bengio, 2012), in two waves.
+
+The first trials explore the whole space, and the others refine the best of those. The trials of
+a wave do not depend on each other, so they run side by side and can be resumed in any order.
+"""
 
 import logging
 import random
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, fields, replace
 from functools import partial
 from typing import NamedTuple
@@ -15,7 +20,7 @@ from barcast.models.tasks import Task
 from barcast.models.tracking import Run, RunLog, run_id_for, utc_now
 from barcast.operators.datasets import training_half, validation_half
 from barcast.operators.evaluation import class_scores, return_errors
-from barcast.operators.runs import FINISHED, RUNNING, SEARCH_SPACE, TRIALS_PER_SEARCH, Range
+from barcast.operators.runs import FAILED, FINISHED, RUNNING, SEARCH_SPACE, TRIALS_PER_SEARCH, Range
 
 logger = logging.getLogger(__name__)
 
@@ -23,18 +28,31 @@ EXPERIMENT = "search"
 
 SETTINGS_DDL = "learning_rate double, depth int, iterations int, leaf_penalty double"
 
+# How far a refining trial may stray from the best explored settings, as a share of each range.
+NEIGHBOURHOOD = 0.15
+
 
 @dataclass(frozen=True)
 class Budget:
-    """How much a search may spend: its trials, and the range of trees per trial."""
+    """How much a search may spend.
+
+    Attributes:
+        trials: The number of settings to try.
+        min_iterations: The fewest trees of a trial.
+        max_iterations: The most trees of a trial.
+        exploring_trials: How many of the trials draw from the whole space.
+        seed: Fixes the draws.
+    """
 
     trials: int = TRIALS_PER_SEARCH
     min_iterations: int = SEARCH_SPACE["iterations"].low
     max_iterations: int = SEARCH_SPACE["iterations"].high
+    exploring_trials: int = 10
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.trials < 1 or not 1 <= self.min_iterations <= self.max_iterations:
+        has_trials = self.trials >= 1 and self.exploring_trials >= 1
+        if not (has_trials and 1 <= self.min_iterations <= self.max_iterations):
             raise ValueError(f"{self} leaves nothing to try")
 
     @property
@@ -47,15 +65,15 @@ class Budget:
             "leaf_penalty": SEARCH_SPACE["l2_leaf_reg"],
         }
 
-    def propose(self, trial: int) -> Settings:
-        """A trial's settings. They depend on no other trial, so trials can run in any order."""
-        draws = random.Random(f"{self.seed}/{trial}")
-        return Settings(
-            **{
-                name: (draws.randint if whole else draws.uniform)(low, high)
-                for name, (low, high, whole) in self.space.items()
-            }
-        )
+    def propose(self, trial: int, near: Settings | None = None) -> Settings:
+        """A trial's settings, from the whole space or from the neighbourhood of given ones."""
+        draws, drawn = random.Random(f"{self.seed}/{trial}"), {}
+        for name, allowed in self.space.items():
+            if near is not None:
+                allowed = allowed.around(getattr(near, name), NEIGHBOURHOOD)
+            draw = draws.randint if allowed.whole else draws.uniform
+            drawn[name] = draw(allowed.low, allowed.high)
+        return Settings(**drawn)
 
 
 FULL_BUDGET = Budget()
@@ -70,6 +88,11 @@ class Trial(NamedTuple):
     score: float
 
 
+def best_of(trials: Iterable[Trial], task: Task) -> Trial:
+    """The trial with the best score, the earliest on a tie."""
+    return min(trials, key=lambda trial: (task.objective.sign * trial.score, trial.number))
+
+
 @dataclass(frozen=True)
 class Outcome:
     """The trials that a search has finished, and the refitted best model if one was asked for."""
@@ -82,9 +105,7 @@ class Outcome:
 
     @property
     def best(self) -> Trial:
-        """The trial with the best score, the earliest on a tie."""
-        sign = self.task.objective.sign
-        return min(self.trials, key=lambda trial: (sign * trial.score, trial.number))
+        return best_of(self.trials, self.task)
 
 
 def validation_score(model: BoostedModel, rows: DataFrame) -> float | None:
@@ -127,29 +148,40 @@ class Search:
                 attempt = int(parent.params.get("attempt", 0)) + 1
                 parent = replace(parent, params={**asdict(self._budget), "attempt": attempt})
                 self._log.log(parent)
-                run_trial = partial(self._run_trial, training, attempt)
-                trials += side_by_side(self._rows.sparkSession, run_trial, pending)
+                trials = self._run_waves(training, attempt, trials, pending)
             outcome = Outcome(self._task, self._train_rows, self._validation_rows, sorted(trials))
             if len(trials) == self._budget.trials and parent.status != FINISHED:
                 self._finish(parent, outcome.best)
             return replace(outcome, model=training.fit(outcome.best.settings)) if refit else outcome
 
-    def _run_trial(self, training: TrainingSet, attempt: int, number: int) -> Trial:
-        started_at = utc_now()
-        settings = self._budget.propose(number)
-        score = validation_score(training.fit(settings), self._rows)
-        self._log.log(
-            Run(
-                run_id_for(self.run_id, number),
-                EXPERIMENT,
-                f"trial-{number}",
-                params={**asdict(settings), "attempt": attempt},
-                metrics={self._task.objective.metric: score},
-                parent_run_id=self.run_id,
-                trial=number,
-                started_at=started_at,
-            )
+    def _run_waves(
+        self, training: TrainingSet, attempt: int, finished: list[Trial], pending: list[int]
+    ) -> list[Trial]:
+        spark, exploring = self._rows.sparkSession, range(self._budget.exploring_trials)
+        explore = partial(self._run_trial, training, attempt, None)
+        trials = finished + side_by_side(spark, explore, [n for n in pending if n in exploring])
+        lead = best_of((trial for trial in trials if trial.number in exploring), self._task)
+        refine = partial(self._run_trial, training, attempt, lead.settings)
+        return trials + side_by_side(spark, refine, [n for n in pending if n not in exploring])
+
+    def _run_trial(
+        self, training: TrainingSet, attempt: int, near: Settings | None, number: int
+    ) -> Trial:
+        settings = self._budget.propose(number, near)
+        run = Run(
+            run_id_for(self.run_id, number),
+            EXPERIMENT,
+            f"trial-{number}",
+            params={**asdict(settings), "attempt": attempt},
+            parent_run_id=self.run_id,
+            trial=number,
         )
+        try:
+            score = validation_score(training.fit(settings), self._rows)
+        except Exception:
+            self._log.log(replace(run, status=FAILED))
+            raise
+        self._log.log(replace(run, metrics={self._task.objective.metric: score}))
         logger.info("%s trial %d scored %.6g with %s", self._task.name, number, score, settings)
         return Trial(number, attempt, settings, score)
 
@@ -167,8 +199,8 @@ class Search:
         for row in own.collect():
             if row.run_id == self.run_id:
                 parent = Run(**row.asDict())
-                continue
-            settings = Settings(*(part.type(row.params[part.name]) for part in fields(Settings)))
-            score = row.metrics[objective.metric]
-            trials.append(Trial(row.trial, int(row.params["attempt"]), settings, score))
+            elif row.status == FINISHED:
+                tried = Settings(*(part.type(row.params[part.name]) for part in fields(Settings)))
+                score = row.metrics[objective.metric]
+                trials.append(Trial(row.trial, int(row.params["attempt"]), tried, score))
         return parent, trials

@@ -1,5 +1,7 @@
 """The raw feed of downloads: which delivery of a bar wins, and what is wrong with the rest."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,31 +53,49 @@ def with_verdicts(feed: DataFrame) -> DataFrame:
 
 
 def close_revisions(feed: DataFrame) -> DataFrame:
-    """Per bar, how often it was delivered and how its close changed along the way.
-
-    A bar that is delivered too often for one task is followed in slices; a change between two
-    slices shows in the last close of one and the first close of the next.
-    """
+    """Per bar, how often it was delivered and how its close changed along the way."""
     priced = feed.where(HAS_KEY).where(is_price("close_price"))
     closes = priced.select(*BAR_KEY, *DELIVERY_ORDER, "close_price")
     slices = slices_needed(closes, BAR_KEY)
-    # Copies sort next to each other and are skipped there, unless they may be what is hot.
-    deliveries = closes if slices == 1 else closes.distinct()
+    history = _follow_closes(closes, BAR_KEY) if slices == 1 else _follow_in_slices(closes, slices)
+    return history.selectExpr(
+        *BAR_KEY,
+        "deliveries",
+        "distinct_closes",
+        "changes",
+        "first_close",
+        "last_close",
+        "last_close / first_close - 1 AS revision",
+    )
+
 
-    in_slice = Window.partitionBy(*BAR_KEY, SLICE).orderBy(*DELIVERY_ORDER)
-    steps = cut_into_slices(deliveries, BAR_KEY, DELIVERY_ORDER, slices).withColumns(
+def _follow_closes(closes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Go through each group's deliveries in order; copies are neighbours there and count once."""
+    in_order = Window.partitionBy(*keys).orderBy(*DELIVERY_ORDER)
+    steps = closes.withColumns(
         {
-            "step": F.row_number().over(in_slice),
-            "id_before": F.lag("feed_id").over(in_slice),
-            "close_before": F.lag("close_price").over(in_slice),
+            "step": F.row_number().over(in_order),
+            "id_before": F.lag("feed_id").over(in_order),
+            "close_before": F.lag("close_price").over(in_order),
         }
     )
-    pieces = steps.groupBy(*BAR_KEY, SLICE).agg(
+    return steps.groupBy(*keys).agg(
         F.expr("count_if(feed_id IS DISTINCT FROM id_before) AS deliveries"),
+        F.expr("count(DISTINCT close_price) AS distinct_closes"),
         F.expr("count_if(close_price <> close_before) AS changes"),
         F.expr("min_by(close_price, step) AS first_close"),
         F.expr("max_by(close_price, step) AS last_close"),
     )
+
+
+def _follow_in_slices(closes: DataFrame, slices: int) -> DataFrame:
+    """The same per bar, when one is delivered too often for a single task.
+
+    A change between two slices shows in the last close of one and the first close of the next.
+    Distinct closes do not add up over slices, so they are counted apart.
+    """
+    sliced = cut_into_slices(closes.distinct(), BAR_KEY, DELIVERY_ORDER, slices)
+    pieces = _follow_closes(sliced, [*BAR_KEY, SLICE])
     across_slices = Window.partitionBy(*BAR_KEY).orderBy(SLICE)
     linked = pieces.withColumn("close_before", F.lag("last_close").over(across_slices))
     history = linked.groupBy(*BAR_KEY).agg(
@@ -85,12 +105,4 @@ def close_revisions(feed: DataFrame) -> DataFrame:
         F.expr(f"max_by(last_close, {SLICE}) AS last_close"),
     )
     variety = closes.groupBy(*BAR_KEY).agg(F.countDistinct("close_price").alias("distinct_closes"))
-    return history.join(variety, list(BAR_KEY)).selectExpr(
-        *BAR_KEY,
-        "deliveries",
-        "distinct_closes",
-        "changes",
-        "first_close",
-        "last_close",
-        "last_close / first_close - 1 AS revision",
-    )
+    return history.join(variety, list(BAR_KEY))

@@ -1,14 +1,16 @@
 """Forecast requests: the tickers they ask for and the bars that answer them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, BAR_VALUES
 from barcast.functions.numbers import is_price
-from barcast.operators.bars import distinct_bars, series_bars
+from barcast.operators.bars import distinct_bars, flag_full_bars
+from barcast.operators.bounds import bounds
 from barcast.operators.features import serving_rows, serving_rows_by_day
 from barcast.operators.feed import HAS_KEY, downloaded_bars
 from barcast.session import shuffle_width
+from barcast.sources.scratch import stage
 
 
 def asked_tickers(requests: DataFrame) -> DataFrame:
@@ -19,6 +21,15 @@ def asked_tickers(requests: DataFrame) -> DataFrame:
     return asked.dropna(subset=["ticker"]).distinct()
 
 
+def bars_of_asked(asks: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each of the raw ``bars`` once and clean, if some ask names its ticker.
+
+    When the tickers are few enough to broadcast, Spark moves the join down to the scan. Otherwise
+    it stays here, behind the step that collapses a flood of copies.
+    """
+    return distinct_bars(bars).join(asks.select("ticker").distinct(), "ticker", "left_semi")
+
+
 def trailing_bars(asks: DataFrame, bars: DataFrame, days: int) -> DataFrame:
     """Join rows having a ``ticker`` and an ``as_of`` date to that ticker's last ``days`` of bars.
 
@@ -26,7 +37,7 @@ def trailing_bars(asks: DataFrame, bars: DataFrame, days: int) -> DataFrame:
     popular ticker is spread over as many keys as there are dates. Only the dates that some ask
     covers are read from the raw ``bars``.
     """
-    first_day, last_day = _days_asked(asks)
+    [(first_day, last_day)] = bounds(asks, "as_of")
     covered = bars.where(F.col("bar_date").between(F.date_sub(first_day, days - 1), last_day))
     # Spark sizes tasks and picks broadcasts by the asks, unaware that they are about to multiply.
     spread = asks.repartition(shuffle_width(asks.sparkSession))
@@ -38,17 +49,21 @@ def trailing_bars(asks: DataFrame, bars: DataFrame, days: int) -> DataFrame:
 
 def stored_inputs(asks: DataFrame, bars: DataFrame, days: int) -> DataFrame:
     """Model inputs per asked ticker and ``as_of`` day, from its last ``days`` of the raw bars."""
-    first_day, last_day = _days_asked(asks)
+    [(first_day, last_day)] = bounds(asks, "as_of")
     covered = bars.where(F.col("bar_date").between(F.date_sub(first_day, days - 1), last_day))
-    wanted = covered.join(asks.select("ticker").distinct(), "ticker")
-    inputs = serving_rows_by_day(series_bars(wanted), days)
+    inputs = serving_rows_by_day(flag_full_bars(bars_of_asked(asks, covered)), days)
     return inputs.where(F.col("as_of").between(first_day, last_day))
 
 
-def served_inputs(requests: DataFrame, feed: DataFrame) -> DataFrame:
-    """Per known request and downloaded ticker, the model inputs from that download alone."""
-    inputs = serving_rows(downloaded_bars(feed), ["request_id", "ticker"])
-    return inputs.join(requests.select("request_id").distinct(), "request_id")
+def downloaded_inputs(feed: DataFrame) -> DataFrame:
+    """Per request and downloaded ticker, the model inputs from that download alone."""
+    return serving_rows(downloaded_bars(feed), ["request_id", "ticker"])
+
+
+def of_known_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows whose ``request_id`` is that of a request."""
+    # Spark splits a hot key of a join only if no aggregate lies between a side's shuffle and it.
+    return rows.join(stage(requests.select("request_id").distinct()), "request_id", "left_semi")
 
 
 def delivery_gaps(requests: DataFrame, feed: DataFrame) -> DataFrame:
@@ -67,9 +82,3 @@ def delivery_gaps(requests: DataFrame, feed: DataFrame) -> DataFrame:
                       WHEN delivered = asked THEN 'complete'
                       ELSE 'short' END"""
     return totals.withColumn("outcome", F.expr(outcome))
-
-
-def _days_asked(asks: DataFrame) -> tuple[Column, Column]:
-    """The first and last ``as_of`` as literals, so that filters on them reach the scan."""
-    [(first, last)] = asks.agg(F.min("as_of"), F.max("as_of")).collect()
-    return F.lit(first).cast("date"), F.lit(last).cast("date")

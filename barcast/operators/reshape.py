@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.operators.bars import null_non_finite
+from barcast.columns import BAR_KEY, BAR_VALUES
+from barcast.operators.bars import drop_empty, null_non_finite
+from barcast.operators.latest import latest_rows
 
 # The prefix of a wide column, and the bar value that it holds.
 WIDE_FIELDS = {
@@ -48,5 +50,12 @@ def unpivot(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     return null_non_finite(wide.select(*keys, F.inline(F.array(*bars))))
 
 
+def newest_of_downloads(wide: DataFrame) -> DataFrame:
+    """Each finished bar as the newest download that has any value for it shows it."""
+    age = ["fetched_at", "download_id"]
+    bars = unpivot(wide.where("bar_date < date(fetched_at)"), ["bar_date", *age])
+    return latest_rows(drop_empty(bars), BAR_KEY, age).select(*BAR_KEY, *BAR_VALUES)
+
+
 def _quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"

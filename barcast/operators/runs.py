@@ -4,6 +4,7 @@ A *run* is a header with ``params`` and ``metrics`` maps. A *search* is a run wi
 names below, and its *trials* are the runs that have it as their parent.
 """
 
+import math
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ from barcast.operators.ordered import fold_preceding, running_count, running_min
 
 RUNNING = "RUNNING"
 FINISHED = "FINISHED"
+FAILED = "FAILED"
 
 
 class Objective(NamedTuple):
@@ -33,6 +35,13 @@ class Range(NamedTuple):
     high: float
     whole: bool = False
 
+    def around(self, value: float, share: float) -> "Range":
+        """The part of the range that lies within a share of its width from a value."""
+        reach = share * (self.high - self.low)
+        if self.whole:
+            reach = math.ceil(reach)
+        return self._replace(low=max(self.low, value - reach), high=min(self.high, value + reach))
+
 
 LOWEST_MAE = Objective("search_regression", "mae", 1)
 HIGHEST_F1 = Objective("search_classification", "f1", -1)
@@ -105,18 +114,21 @@ def best_trials(runs: DataFrame, params: Iterable[str] = tuple(SEARCH_SPACE)) ->
 
 
 def progress(runs: DataFrame, slices: int) -> DataFrame:
-    """For each finished trial, its place in its search and the best score up to there."""
+    """For each finished trial, its place in its search and the best score up to there.
+
+    Trials meet their search last, where Spark is free to split the join of a very long one.
+    """
     keys = ["search_run_id", "metric"]
-    trials = _scored_children(runs).join(_searches(runs), keys, "left_semi")
+    trials = _scored_children(runs)
     losses = trials.selectExpr(*keys, "run_id", "trial", "sign", "score", "sign * score AS loss")
     folded = fold_preceding(
         losses,
-        ["search_run_id"],
+        keys,
         [F.asc_nulls_last("trial"), "run_id"],
         {"earlier": running_count(), "least_before": running_min("loss")},
         slices,
     )
-    return folded.selectExpr(
+    return folded.join(_searches(runs), keys, "left_semi").selectExpr(
         "search_run_id",
         "run_id",
         "metric",

@@ -23,7 +23,11 @@ from barcast.sources.tables import read_table
 def score_returns(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
 ) -> DataFrame:
-    """The saved regressor's prediction for every feature row."""
+    """The saved regressor's prediction for every feature row.
+
+    Each row has its ``split`` and true return, and the prediction both as a log return and in
+    percent. Tickers that the model never saw are scored too.
+    """
     regressor = load_model(spark, model_dir or data_dir, REGRESSOR)
     scored = regressor.predict(complete_rows(spark, data_dir, scope))
     change = percent_change("predicted_log_return").alias("predicted_change_pct")
@@ -33,7 +37,10 @@ def score_returns(
 def score_volatility(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
 ) -> DataFrame:
-    """The saved classifier's probability and class for every feature row."""
+    """The saved classifier's probability and class for every feature row.
+
+    Each row has its ``split`` and true label. The class is 1 when that is the likelier one.
+    """
     classifier = load_model(spark, model_dir or data_dir, CLASSIFIER)
     scored = classifier.predict(labelled_rows(spark, data_dir, scope).rows)
     return scored.select(*BAR_KEY, "split", LABEL, "p_high_volatility", "predicted_class")
@@ -42,32 +49,49 @@ def score_volatility(
 def saved_model_metrics(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
 ) -> DataFrame:
-    """Both saved models' errors on the training and the validation period."""
+    """Both saved models' errors on the training and the validation period.
+
+    One row per split: the regressor's MAE and RMSE, and the classifier's accuracy and F1.
+    """
     release = load_release(spark, model_dir or data_dir)
     rows, _ = labelled_rows(spark, data_dir, scope)
     return evaluation.scores_by_split(release.predict(rows))
 
 
 def persistence_baseline(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """The validation error of the naive forecast that the previous return repeats."""
+    """The validation error of the naive forecast that the previous return repeats.
+
+    One row. A regressor whose MAE is not below this has learnt nothing.
+    """
     rows = validation_half(complete_rows(spark, data_dir, scope))
     return rows.agg(F.count("*").alias("validation_rows"), evaluation.naive_error())
 
 
 def majority_baseline(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """The validation accuracy and F1 of always predicting the commonest training label."""
+    """The validation accuracy and F1 of always predicting the commonest training label.
+
+    One row. Most rows are calm, so this shows how much accuracy comes for free.
+    """
     return evaluation.majority_scores(staged_rows(spark, data_dir, scope).rows)
 
 
 def saved_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of the models in tree tables, by how much their splits change predictions."""
+    """The features of the models in tree tables, by how much their splits change predictions.
+
+    It is read off the leaves' values and weights, without any bars. One row per model and feature,
+    as a percentage of the model's total.
+    """
     return importance_ranking(split_gains(read_table(spark, data_dir, MODEL_TREES)))
 
 
 def shapley_values(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
 ) -> DataFrame:
-    """Each validation row's predicted return, split into contributions of the ten features."""
+    """Each validation row's predicted return, split into contributions of the ten features.
+
+    One row per bar and feature, with its exact Shapley value under the saved regressor.
+    ``base_value`` plus a bar's contributions is its prediction.
+    """
     explainer, rows = _to_explain(spark, data_dir, scope, model_dir)
     return explainer.explain(rows)
 
@@ -75,7 +99,11 @@ def shapley_values(
 def shapley_summary(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
 ) -> DataFrame:
-    """The saved regressor's features, ranked by mean absolute contribution in validation."""
+    """The saved regressor's features, ranked by mean absolute contribution in validation.
+
+    Every validation row is explained. The least and greatest contribution show each feature's
+    reach in both directions.
+    """
     explainer, rows = _to_explain(spark, data_dir, scope, model_dir)
     return explainer.summarise(rows)
 
@@ -83,7 +111,11 @@ def shapley_summary(
 def shapley_summary_approx(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
 ) -> DataFrame:
-    """The ranking by contribution from a sample, for when explaining every row costs too much."""
+    """The ranking by contribution from a sample, for when explaining every row costs too much.
+
+    The sample grows until each estimate's error is safely within 5 percent of the largest
+    estimate. The same data always gives the same sample.
+    """
     explainer, rows = _to_explain(spark, data_dir, scope, model_dir)
     return explainer.estimate_summary(rows)
 
@@ -91,7 +123,11 @@ def shapley_summary_approx(
 def shapley_directions(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
 ) -> DataFrame:
-    """Whether high or low values of each numeric feature raise the predicted return."""
+    """Whether high or low values of each numeric feature raise the predicted return.
+
+    One row per feature: how often it raised a validation prediction, and its mean value where it
+    raised one and where it lowered one.
+    """
     explainer, rows = _to_explain(spark, data_dir, scope, model_dir)
     return explainer.directions(rows)
 
@@ -99,7 +135,10 @@ def shapley_directions(
 def rmse_curve(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
 ) -> DataFrame:
-    """The saved regressor's error after each tree, in training and validation."""
+    """The saved regressor's error after each tree, in training and validation.
+
+    Where the validation curve turns upwards, further trees only fit noise.
+    """
     regressor = load_model(spark, model_dir or data_dir, REGRESSOR)
     curve = regressor.loss_curve(complete_rows(spark, data_dir, scope))
     return curve.withColumnRenamed("loss", "rmse")
@@ -108,7 +147,10 @@ def rmse_curve(
 def logloss_curve(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
 ) -> DataFrame:
-    """The saved classifier's log loss after each tree, in training and validation."""
+    """The saved classifier's log loss after each tree, in training and validation.
+
+    The last point of each curve is the loss of the whole model.
+    """
     classifier = load_model(spark, model_dir or data_dir, CLASSIFIER)
     curve = classifier.loss_curve(labelled_rows(spark, data_dir, scope).rows)
     return curve.withColumnRenamed("loss", "logloss")
@@ -121,7 +163,11 @@ def early_stopping(
     model_dir: str | None = None,
     patience: int = PATIENCE,
 ) -> DataFrame:
-    """How many trees of each saved model are worth serving, judged by validation loss."""
+    """How many trees of each saved model are worth serving, judged by validation loss.
+
+    One row per model. Trees are added until ``patience`` of them in a row bring no new best; later
+    ones are not considered, even if they would be better.
+    """
     release = load_release(spark, model_dir or data_dir)
     rows = validation_half(labelled_rows(spark, data_dir, scope).rows)
     of_regressor, of_classifier = (

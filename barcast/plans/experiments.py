@@ -19,7 +19,11 @@ from barcast.sources.tables import read_table
 
 
 def run_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Record all tracked runs in the run log, and list them as read back from it."""
+    """Record all tracked runs in the run log, and list them as read back from it.
+
+    One row per run. When a run logged a name more than once, its latest entry counts, even if that
+    one is unusable. Runs that the log already holds are not added again.
+    """
     headers = read_table(spark, data_dir, MODEL_RUNS)
     log = RunLog(spark, job_folder(spark, output_dir))
     log.record(runs.assemble_runs(headers, read_table(spark, data_dir, RUN_ENTRIES)))
@@ -27,26 +31,42 @@ def run_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
 
 
 def best_trial(spark: SparkSession, data_dir: str, own_log: bool = False) -> DataFrame:
-    """The best trial of every logged search, with its score and parameters."""
+    """The best trial of every logged search, with its score and parameters.
+
+    Only finished trials with a finite score compete, for the lowest MAE or the highest F1, and the
+    earliest wins a tie. A search without such a trial has no row.
+    """
     space = _search_space(own_log)
     return runs.best_trials(_search_runs(spark, data_dir, own_log, space), space)
 
 
 def search_progress(spark: SparkSession, data_dir: str, own_log: bool = False) -> DataFrame:
-    """The best score after each trial of every search, to judge whether its budget sufficed."""
+    """The best score after each trial of every search, to judge whether its budget sufficed.
+
+    One row per finished, scored trial. ``improved`` marks those that set a new best; if they come
+    late, more trials would likely have helped.
+    """
     logged = _search_runs(spark, data_dir, own_log, params=[])
     trials = logged.dropna(subset=["parent_run_id"])
     return runs.progress(logged, slices_needed(trials, ["parent_run_id"]))
 
 
 def search_audit(spark: SparkSession, data_dir: str, own_log: bool = False) -> DataFrame:
-    """Which searches stopped short or left the search space, and the trials each still needs."""
+    """Which searches stopped short or left the search space, and the trials each still needs.
+
+    One row per search. A trial is ``out_of_space`` if one of its settings is missing, is not a
+    number or lies outside its range.
+    """
     space = _search_space(own_log)
     return runs.audit(_search_runs(spark, data_dir, own_log, space), space)
 
 
 def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trainer's raw loss logs, in both formats, as one table of loss per iteration."""
+    """The trainer's raw loss logs, in both formats, as one table of loss per iteration.
+
+    One row per log and iteration. Damaged lines are skipped, a log that cannot be read gives no
+    rows, and an iteration that was repeated after a restart keeps its later loss.
+    """
     return parse_fit_logs(read_table(spark, data_dir, FIT_LOGS))
 
 

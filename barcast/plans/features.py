@@ -28,17 +28,29 @@ from barcast.sources.tables import read_table
 
 
 def window_features(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Returns, lags, rolling statistics, momentum and calendar fields of every stored bar."""
+    """Returns, lags, rolling statistics, momentum and calendar fields of every stored bar.
+
+    One row per bar that is not empty, whatever its date. A series' first rows and those after a
+    missing close stay, with null for each feature that lacks an input.
+    """
     return all_features(spark, data_dir, scope).select(*FEATURE_ROW)
 
 
 def window_features_filled(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Window features with missing closes carried forward, so a gap costs no later rows."""
+    """Window features with missing closes carried forward, so a gap costs no later rows.
+
+    One row per bar, empty ones too. ``was_filled`` marks a row that borrowed an earlier close, and
+    so has a return of zero.
+    """
     return filled_features(series_bars(raw_bars(spark, data_dir, scope)))
 
 
 def intraday_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Window features of intraday bars, where one series may dwarf all others."""
+    """Window features of intraday bars, where one series may dwarf all others.
+
+    One row per bar that is not empty. Windows count rows and run on across days and gaps. A long
+    series is shared among many tasks, with the same result as if one held it.
+    """
     return long_series_features(read_table(spark, data_dir, INTRADAY_BARS))
 
 
@@ -47,7 +59,9 @@ def feature_table(
 ) -> DataFrame:
     """Build and store the labelled table of complete feature rows, and its threshold.
 
-    The threshold is fitted before incomplete rows are dropped.
+    This is the table that training and analysis share: one row per ticker and day of the training
+    history that has all five values and every feature. The threshold is fitted before incomplete
+    rows are dropped.
     """
     folder = job_folder(spark, output_dir)
     rows, threshold = labelled_rows(spark, data_dir, scope)
@@ -59,7 +73,12 @@ def feature_table(
 def refresh_feature_table(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring a stored feature table up to date with the downloads, keeping the saved threshold."""
+    """Bring a stored feature table up to date with the downloads, keeping the saved threshold.
+
+    The first run builds the table from the stored bars. A new or corrected bar then redoes its
+    ticker's rows from that day on, which may add, change or remove rows; the outcome is that of a
+    full rebuild. ``is_new`` marks the rows that the first build lacked.
+    """
     folder = job_folder(spark, output_dir)
     bars = BarStore(spark, folder)
     features = FeatureStore(spark, folder, bars, load_threshold(spark, model_dir or data_dir))
@@ -71,7 +90,11 @@ def refresh_feature_table(
 
 
 def latest_features(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Each ticker's latest complete row, which tells whether it is in a volatile regime."""
+    """Each ticker's latest complete row, which tells whether it is in a volatile regime.
+
+    The row may be old, when a ticker was delisted or its last bars lack a value, so it comes with
+    its date.
+    """
     rows, _ = labelled_rows(spark, data_dir, scope)
     return latest_by_date(rows.select(*BAR_KEY, *NUMERIC_FEATURES, LABEL), ["ticker"])
 
@@ -79,7 +102,11 @@ def latest_features(spark: SparkSession, data_dir: str, scope: Scope = Scope())
 def label_with_saved_threshold(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
 ) -> DataFrame:
-    """Label every bar with the threshold saved at training, without fitting a new one."""
+    """Label every bar with the threshold saved at training, without fitting a new one.
+
+    Labels then mean what they meant to the models in service, whichever tickers come and go. A bar
+    without a volatility is labelled 0. Fails if no threshold was saved.
+    """
     threshold = load_threshold(spark, model_dir or data_dir)
     labelled = volatility.with_label(all_features(spark, data_dir, scope), threshold)
     return labelled.select(*BAR_KEY, VOLATILITY, F.lit(threshold).alias("saved_threshold"), LABEL)
@@ -88,7 +115,11 @@ def label_with_saved_threshold(
 def volatility_threshold(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), output_dir: str | None = None
 ) -> DataFrame:
-    """Fit the exact high-volatility threshold, store it, and return it as read back."""
+    """Fit the exact high-volatility threshold, store it, and return it as read back.
+
+    It is the interpolated 75th percentile of all rolling standard deviations in the training
+    history, those of incomplete rows too. One row, with the number of values behind it.
+    """
     folder = job_folder(spark, output_dir)
     features = history_features(spark, data_dir, scope)
     fitted = volatility.derive_threshold(features, scope.threshold_end)
@@ -100,7 +131,11 @@ def volatility_threshold(
 def volatility_threshold_approx(
     spark: SparkSession, data_dir: str, scope: Scope = Scope()
 ) -> DataFrame:
-    """Estimate the threshold to within a thousandth of the values' ranks."""
+    """Estimate the threshold to within a thousandth of the values' ranks.
+
+    One sketch takes the place of the exact fit's passes. ``above_count`` is exact, and shows how
+    near to a quarter of the values the estimate cuts.
+    """
     features = history_features(spark, data_dir, scope)
     return volatility.estimate_threshold(features, scope.threshold_end)
 
@@ -108,40 +143,67 @@ def volatility_threshold_approx(
 def threshold_history_approx(
     spark: SparkSession, data_dir: str, scope: Scope = Scope()
 ) -> DataFrame:
-    """Estimate the threshold that training would have fitted at the end of each month."""
+    """Estimate the threshold that training would have fitted at the end of each month.
+
+    One row per month, covering every value up to its end. A drift shows that labels from different
+    trainings are not comparable.
+    """
     return volatility.threshold_history(all_features(spark, data_dir, scope))
 
 
 def threshold_leakage(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """How many labels change when the threshold is fitted on training dates only."""
+    """How many labels change when the threshold is fitted on training dates only.
+
+    The usual threshold has seen the validation period. One row per split gives both thresholds,
+    the rows above each, and the rows ``flipped`` by the choice.
+    """
     return volatility.compare_thresholds(history_features(spark, data_dir, scope), scope.cutoff)
 
 
 def volatility_spells(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Each unbroken high-volatility period of each ticker, with its length, peak and return."""
+    """Each unbroken high-volatility period of each ticker, with its length, peak and return.
+
+    Only a calm row of the feature table ends a period; absent days do not. ``is_open`` marks one
+    that reaches the ticker's last row.
+    """
     rows, _ = labelled_rows(spark, data_dir, scope)
     return volatility.spells(rows)
 
 
 def regression_dataset(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """The regressor's ten features and same-day target, split by date."""
+    """The regressor's ten features and same-day target, split by date.
+
+    One row per row of the feature table. Windows run before the split, so the first validation
+    rows look back into the training period.
+    """
     rows = complete_rows(spark, data_dir, scope)
     return rows.select(*BAR_KEY, "split", *REGRESSOR.numeric_features, REGRESSOR.target)
 
 
 def classification_dataset(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """The classifier's nine features and its label, split by date."""
+    """The classifier's nine features and its label, split by date.
+
+    The rolling standard deviation is left out, since the label is just a cut through it.
+    """
     rows, _ = labelled_rows(spark, data_dir, scope)
     return rows.select(*BAR_KEY, "split", *CLASSIFIER.numeric_features, CLASSIFIER.target)
 
 
 def next_day_dataset(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Today's features paired with tomorrow's targets, for models that truly forecast."""
+    """Today's features paired with tomorrow's targets, for models that truly forecast.
+
+    A row without a complete row exactly one day later is dropped. So is the pair across the
+    cutoff, whose target would carry a validation day into training.
+    """
     rows, _ = labelled_rows(spark, data_dir, scope)
     return with_next_day_targets(rows, scope.cutoff)
 
 
 def encode_ticker(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Each ticker's category index and mean targets, with a fallback for unseen tickers."""
+    """Each ticker's category index and mean targets, with a fallback for unseen tickers.
+
+    Only training rows are used. The tickers that have some are numbered from 0 in order of name;
+    the others share the next number and get the means over all training rows.
+    """
     rows, _ = staged_rows(spark, data_dir, scope, ["ticker", "log_return"])
     return ticker_categories(rows)

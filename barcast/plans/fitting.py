@@ -43,7 +43,11 @@ RELOAD_TOLERANCE = 1e-12
 def fit_regressor(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), settings: Settings = Settings()
 ) -> DataFrame:
-    """Fit one pooled regressor of log returns, and predict every training and validation row."""
+    """Fit one pooled regressor of log returns, and predict every training and validation row.
+
+    The trees minimise squared error on the rows before the cutoff, and validation rows reach
+    neither them nor the ticker codes. Fails if there are no training rows.
+    """
     model, rows = _fit(spark, data_dir, scope, REGRESSOR, settings)
     return model.predict(rows).select(*BAR_KEY, "split", "log_return", "predicted_log_return")
 
@@ -51,7 +55,11 @@ def fit_regressor(
 def fit_classifier(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), settings: Settings = Settings()
 ) -> DataFrame:
-    """Fit one pooled classifier of high volatility, and predict every row."""
+    """Fit one pooled classifier of high volatility, and predict every row.
+
+    The trees minimise log loss on the rows before the cutoff, without class weights. The predicted
+    class is 1 when its probability is above one half.
+    """
     model, rows = _fit(spark, data_dir, scope, CLASSIFIER, settings)
     outputs = ["p_high_volatility", "predicted_class"]
     return model.predict(rows).select(*BAR_KEY, "split", LABEL, *outputs)
@@ -82,7 +90,10 @@ def fitted_confusion_matrix(
 def feature_importance(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), settings: Settings = Settings()
 ) -> DataFrame:
-    """The features of two fresh models, ranked by the variance that their splits remove."""
+    """The features of two fresh models, ranked by the variance that their splits remove.
+
+    One row per model and feature. A model's importances add up to 100, unless it has no split.
+    """
     release, _ = _fit_both(spark, data_dir, scope, settings)
     gains = [
         (model.task.name, feature, gain)
@@ -96,7 +107,11 @@ def feature_importance(
 def explain_fitted_regressor(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), settings: Settings = Settings()
 ) -> DataFrame:
-    """Every validation prediction of a fresh regressor, split into feature contributions."""
+    """Every validation prediction of a fresh regressor, split into feature contributions.
+
+    One row per bar and feature, with its exact Shapley value. ``base_value`` plus a bar's ten
+    contributions is its prediction.
+    """
     model, rows = _fit(spark, data_dir, scope, REGRESSOR, settings)
     scored = model.predict(validation_half(rows))
     parts = model.explainer().explain(scored, keep=[*BAR_KEY, "predicted_log_return"])
@@ -110,7 +125,11 @@ def fitted_loss_curves(
     settings: Settings = Settings(),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Fit both models and store their training loss after every tree."""
+    """Fit both models and store their training loss after every tree.
+
+    One row per model and iteration. ``final_loss`` is measured apart, from the finished model's
+    predictions, as a check on the curve's last point.
+    """
     train = training_half(staged_rows(spark, data_dir, scope, LEARNING_COLUMNS).rows)
 
     def curve(task: Task) -> list[tuple]:
@@ -135,7 +154,11 @@ def model_scorecard(
     settings: Settings = Settings(),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Compare two untuned models with naive baselines, and log and save each as a run."""
+    """Compare two untuned models with naive baselines, and log and save each as a run.
+
+    One row of validation scores. The regressor has to beat repeating the previous return, and the
+    classifier has to beat always naming the commonest training label.
+    """
     folder, started_at = job_folder(spark, output_dir), utc_now()
     release, rows = _fit_both(spark, data_dir, scope, settings)
     [scores] = evaluation.scorecard(release.predict(validation_half(rows))).collect()
@@ -158,7 +181,11 @@ def model_scorecard(
 def walk_forward_backtest(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), settings: Settings = Settings()
 ) -> DataFrame:
-    """Test a regressor on each validation month after fitting it on everything before."""
+    """Test a regressor on each validation month after fitting it on everything before.
+
+    One holdout can be lucky. One row per month shows whether the lead over the naive forecast
+    lasts when the model is refitted as it would be in service.
+    """
     rows = learning_rows(spark, data_dir, scope, REGRESSOR)
     rows = rows.withColumn("month_start", F.trunc("bar_date", "month"))
     sizes = dict(rows.groupBy("month_start").count().collect())
@@ -214,7 +241,11 @@ def train_then_forecast(
 def next_day_forecast(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), settings: Settings = Settings()
 ) -> DataFrame:
-    """Fit both models on next-day targets, and rank a forecast for the day after each last bar."""
+    """Fit both models on next-day targets, and rank a forecast for the day after each last bar.
+
+    The usual models estimate the day of their own inputs. These learn from the day after,
+    ``target_date``, and score the same rows as the usual forecast does.
+    """
     rows, threshold = staged_rows(spark, data_dir, scope, LEARNING_COLUMNS)
     train = stage(training_half(with_next_day_targets(rows, scope.cutoff)))
     tasks = [replace(task, target=f"next_{task.target}") for task in TASKS]

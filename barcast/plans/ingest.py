@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, BAR_VALUES
 from barcast.incremental import BarStore
-from barcast.operators.bars import dated_within, distinct_bars, drop_empty, roll_up_to_days
+from barcast.operators.bars import dated_within, drop_empty, roll_up_to_days
 from barcast.operators.feed import ACCEPTED, close_revisions, with_verdicts
 from barcast.operators.ordered import first_rows
-from barcast.operators.requests import asked_tickers, delivery_gaps, trailing_bars
-from barcast.operators.reshape import unpivot
+from barcast.operators.requests import asked_tickers, bars_of_asked, delivery_gaps, trailing_bars
+from barcast.operators.reshape import newest_of_downloads, unpivot
 from barcast.plans.inputs import raw_bars
 from barcast.scope import Scope
 from barcast.sources.parquet import parquet_writer
@@ -30,40 +30,72 @@ ROLLED_UP_BARS = Table(DAILY_BARS.name, f"{DAILY_BARS.ddl}, bars bigint", BAR_KE
 
 
 def scan_history(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """The training history of every ticker that a request has named."""
-    requests = read_table(spark, data_dir, FORECAST_REQUESTS)
-    named = requests.select(F.explode("tickers").alias("ticker")).distinct()
-    bars = dated_within(raw_bars(spark, data_dir, scope), scope.start, scope.end)
-    return distinct_bars(bars).join(named, "ticker")
+    """The training history of every ticker that a request has named.
+
+    One row per ticker and day from the scope's start up to its end. Nothing is derived or dropped:
+    empty bars stay, and only non-finite numbers turn into nulls.
+    """
+    asks = asked_tickers(read_table(spark, data_dir, FORECAST_REQUESTS))
+    history = dated_within(raw_bars(spark, data_dir, scope), scope.start, scope.end)
+    return bars_of_asked(asks, history)
 
 
 def scan_recent(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Each request's trailing days of bars, cut from the stored history instead of downloaded."""
+    """Each request's trailing days of bars, cut from the stored history instead of downloaded.
+
+    One row per request, listed ticker and stored bar in the look-back period that ends on the day
+    of the request, ``as_of``. Unknown names and absent days give no rows.
+    """
     asks = asked_tickers(read_table(spark, data_dir, FORECAST_REQUESTS))
     return trailing_bars(asks, raw_bars(spark, data_dir, scope), scope.lookback_days)
 
 
 def preview_downloads(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The first rows of the wide downloads, as they came."""
+    """The first rows of the wide downloads, as they came.
+
+    A quick look at what the source sends. ``position`` orders the rows by download and date.
+    """
     keys = list(WIDE_BARS.keys)
     return first_rows(read_wide_bars(spark, data_dir).dropDuplicates(keys), keys, count)
 
 
 def unpivot_bars_keep_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide downloads as one row per ticker and date, keeping empty bars as serving does."""
+    """Wide downloads as one row per ticker and date, keeping empty bars as serving does.
+
+    The tickers come from the column names, and each must have all five fields. Every wide row
+    gives a bar for every ticker, with null where it has no usable value.
+    """
     keys = list(WIDE_BARS.keys)
     bars = unpivot(read_wide_bars(spark, data_dir).dropDuplicates(keys), keys)
     return bars.select("download_id", *BAR_KEY, *BAR_VALUES)
 
 
 def unpivot_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide downloads as one row per ticker and date, dropping empty bars as training does."""
+    """Wide downloads as one row per ticker and date, dropping empty bars as training does.
+
+    A ticker that was not yet listed thus starts at its first real bar, and not with blank rows
+    that its windows would count.
+    """
     return drop_empty(unpivot_bars_keep_empty(spark, data_dir))
 
 
+def wide_to_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Combine the wide downloads into a ``daily_bars`` table that training can start from.
+
+    One row per ticker and day. Where downloads overlap, the newest one that has the bar wins.
+    Bars whose day was not over when they were fetched are left out.
+    """
+    bars = newest_of_downloads(read_wide_bars(spark, data_dir))
+    return StoredTable(spark, job_folder(spark, output_dir), DAILY_BARS).replace(bars)
+
+
 def validate_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every downloaded bar, and set aside those unfit for training with the reason.
 
+    One row per ``feed_id``, with how many ``copies`` of it landed. The ``verdict`` is the first
+    fault found among ``no_key``, ``future``, ``empty``, ``bad_close``, ``unfinished``,
+    ``incomplete`` and ``bad_range``, or else ``ok``.
+
     One write puts the rows under ``checked_feed``, as ``outcome=accepted`` and
     ``outcome=quarantine``, so neither side can appear without the other.
     """
@@ -76,12 +108,21 @@ def validate_feed(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each bar's close changed between repeated downloads."""
+    """How each bar's close changed between repeated downloads.
+
+    One row per ticker and day, following its priced deliveries in the order they were fetched.
+    ``revision`` is the relative move from the first close to the last, which is how far off the
+    input of an early forecast was.
+    """
     return close_revisions(read_table(spark, data_dir, BAR_FEED))
 
 
 def download_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which requests' downloads failed or fell short, and the tickers to fetch again."""
+    """Which requests' downloads failed or fell short, and the tickers to fetch again.
+
+    One row per request. A ticker counts as delivered once a dated bar with a price came back for
+    it. The ``outcome`` is ``empty``, ``short`` or ``complete``.
+    """
     requests = read_table(spark, data_dir, FORECAST_REQUESTS)
     return delivery_gaps(requests, read_table(spark, data_dir, BAR_FEED))
 
@@ -89,13 +130,22 @@ def download_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def intraday_to_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Roll intraday bars up into a ``daily_bars`` table that the feature jobs can read."""
+    """Roll intraday bars up into a ``daily_bars`` table that the feature jobs can read.
+
+    A day has its first known open, its last close, the extremes of its highs and lows and the sum
+    of its volumes. Only bars with a price take part, and ``bars`` counts them.
+    """
     days = roll_up_to_days(read_table(spark, data_dir, INTRADAY_BARS))
     return StoredTable(spark, job_folder(spark, output_dir), ROLLED_UP_BARS).replace(days)
 
 
 def upsert_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the downloads into a copy of the history; the newest finished bar wins."""
+    """Merge the downloads into a copy of the history; the newest finished bar wins.
+
+    A delivery counts if it has a price and was fetched after its day had ended. The time of the
+    fetch decides, not that of landing. Returns the merged table, in which ``action`` marks each
+    bar ``inserted``, ``updated`` or ``kept``. Running it again changes nothing.
+    """
     store = BarStore(spark, job_folder(spark, output_dir))
     store.seed(read_table(spark, data_dir, DAILY_BARS))
     store.merge(read_table(spark, data_dir, BAR_FEED))

@@ -38,6 +38,15 @@ FROM (
 
 LONG_BARS = f"FROM ({LONG_BARS_WITH_EMPTY}) WHERE {NOT_EMPTY}"
 
+NEWEST_WIDE_BARS = f"""
+SELECT ticker, bar_date, {VALUES}
+FROM ({LONG_BARS})
+JOIN (SELECT DISTINCT download_id, bar_date, fetched_at FROM wide_bars)
+    USING (download_id, bar_date)
+WHERE bar_date < fetched_at::DATE
+WINDOW newest_first AS (PARTITION BY ticker, bar_date ORDER BY fetched_at DESC, download_id DESC)
+QUALIFY rank() OVER newest_first = 1"""
+
 FEED_VERDICTS = f"""
 SELECT feed_id, request_id, count(*) AS copies,
     CASE WHEN ticker IS NULL OR bar_date IS NULL THEN 'no_key'

@@ -48,29 +48,33 @@ def serving_rows(bars: str, series: str = "ticker") -> str:
     QUALIFY bar_date = max(bar_date) OVER (PARTITION BY {series})"""
 
 
+def leaves_reached(rows: str, keys: str) -> str:
+    """Per row, saved model and tree, the row's leaf ``value``, as a decimal that adds exactly."""
+    holds = " ".join(f"WHEN '{name}' THEN r.{name} > s.border" for name in NUMERIC_FEATURES)
+    return f"""
+    SELECT {keys}, model_name, tree_no,
+        leaf_values[1 + list_sum(list_transform(splits, lambda s, level: if(
+            CASE s.feature {holds} ELSE list_contains(s.tickers, r.ticker) END,
+            1 << (level - 1), 0)))::INT]::DECIMAL(38, 30) AS value
+    FROM ({rows}) r, model_trees"""
+
+
 def staged_scores(rows: str, keys: str) -> str:
     """Per row, saved model and tree, the raw ``score`` of the trees up to that one."""
-    holds = " ".join(f"WHEN '{name}' THEN r.{name} > s.split.border" for name in NUMERIC_FEATURES)
     return f"""
-    WITH levels AS (
-        SELECT model_name, tree_no, unnest(splits) AS split, unnest(range(len(splits))) AS level
-        FROM model_trees),
-    leaves AS (
-        SELECT {keys}, model_name, tree_no,
-            sum(if(CASE s.split.feature {holds} ELSE list_contains(s.split.tickers, r.ticker) END,
-                   1 << level, 0))::INT AS leaf
-        FROM ({rows}) r, levels s GROUP BY ALL)
     SELECT {keys}, model_name, tree_no,
-        tree_no = max(tree_no) OVER (PARTITION BY model_name) AS is_last,
-        bias + sum(leaf_values[leaf + 1]::DECIMAL(38, 30))
-            OVER (PARTITION BY {keys}, model_name ORDER BY tree_no) AS score
-    FROM leaves JOIN model_trees USING (model_name, tree_no) JOIN saved_models USING (model_name)"""
+        bias + sum(value) OVER (PARTITION BY {keys}, model_name ORDER BY tree_no) AS score
+    FROM ({leaves_reached(rows, keys)}) JOIN saved_models USING (model_name)"""
 
 
 def scored(rows: str, keys: str = "ticker, bar_date") -> str:
     """The rows with the outputs of both saved models."""
     return f"""
-    WITH inputs AS MATERIALIZED ({rows})
+    WITH inputs AS MATERIALIZED ({rows}),
+    scores AS (
+        SELECT {keys}, model_name, bias + sum(value) AS score
+        FROM ({leaves_reached("FROM inputs", keys)}) JOIN saved_models USING (model_name)
+        GROUP BY {keys}, model_name, bias)
     SELECT *,
         (exp(predicted_log_return) - 1) * 100 AS predicted_change_pct,
         1 / (1 + exp(-log_odds)) AS p_high_volatility,
@@ -79,7 +83,7 @@ def scored(rows: str, keys: str = "ticker, bar_date") -> str:
         SELECT {keys},
             max(score) FILTER (model_name = 'regressor') AS predicted_log_return,
             max(score) FILTER (model_name = 'classifier') AS log_odds
-        FROM ({staged_scores("FROM inputs", keys)}) WHERE is_last GROUP BY ALL) USING ({keys})"""
+        FROM scores GROUP BY ALL) USING ({keys})"""
 
 
 def grouped_forecasts(bars: str, group: str) -> str:

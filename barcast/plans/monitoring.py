@@ -1,4 +1,9 @@
-"""Jobs that compare what each model release served with what the bars went on to show."""
+"""Jobs that compare what each model release served with what the bars went on to show.
+
+A served score is judged against the feature row of its ticker and day, once for each batch that
+served it; ``pairs`` counts these. Scores that are missing or have no such row are left out. The
+predicted class is 1 when its probability is above one half.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,42 +28,65 @@ def regression_metrics(spark: SparkSession, data_dir: str, scope: Scope = Scope(
 
 
 def baseline_improvement(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """For which tickers each release beat the naive previous-return forecast, and by how much."""
+    """For which tickers each release beat the naive previous-return forecast, and by how much.
+
+    Both errors cover the same rows. ``improvement_pct`` is negative where the model did worse.
+    """
     judged = _judged_returns(spark, data_dir, scope)
     return evaluation.errors_against_naive(judged, [*RELEASE, "ticker"], "pairs").drop("rmse")
 
 
 def signal_hit_rate(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """How often each release's up, flat and down signals matched the move that happened."""
+    """How often each release's up, flat and down signals matched the move that happened.
+
+    One row per release and signal. The real move is put into the same three bands.
+    """
     forecasts = as_forecasts(_judged_returns(spark, data_dir, scope), [*RELEASE, "simple_return"])
     return evaluation.signal_hits(forecasts, RELEASE)
 
 
 def rank_outcomes(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Whether tickers placed higher in served forecasts really did better."""
+    """Whether tickers placed higher in served forecasts really did better.
+
+    One row per rank, over all batches. Ranks are those that readers saw: they are given before the
+    scores without an outcome are left out.
+    """
     ranked = rank_forecasts(spark, data_dir).dropna(subset=["predicted_change_pct"])
     outcomes = complete_rows(spark, data_dir, scope)
     return evaluation.outcomes_by_rank(ranked.join(outcomes, list(BAR_KEY)))
 
 
 def classification_metrics(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Accuracy and F1 of each release's volatility predictions."""
+    """Accuracy and F1 of each release's volatility predictions.
+
+    F1 is that of the volatile class, and 0 if it was never found.
+    """
     releases = _judged_classes(spark, data_dir, scope).groupBy(*RELEASE)
     return releases.agg(F.count("*").alias("pairs"), *evaluation.class_scores())
 
 
 def classification_report(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Precision, recall, F1 and support per class, with their means, for each release."""
+    """Precision, recall, F1 and support per class, with their means, for each release.
+
+    Four rows per release, even if a class never occurs: ``0``, ``1``, ``macro avg`` and
+    ``weighted avg``.
+    """
     return evaluation.class_report(_judged_classes(spark, data_dir, scope), RELEASE)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Counts by true and predicted volatility class for each release."""
+    """Counts by true and predicted volatility class for each release.
+
+    Always four rows per release, with 0 in the cells that never occur.
+    """
     return evaluation.confusion_cells(_judged_classes(spark, data_dir, scope), RELEASE)
 
 
 def warning_level_sweep(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Precision and recall of the volatility warning at its level and at the alternatives."""
+    """Precision and recall of the volatility warning at its level and at the alternatives.
+
+    One row per release and level from 5 to 95 percent, for choosing where to warn.
+    """
     return evaluation.sweep_warning_levels(_judged_classes(spark, data_dir, scope), RELEASE)
 
 

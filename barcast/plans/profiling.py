@@ -7,7 +7,7 @@ from barcast.columns import BAR_KEY, CONTINUOUS_FEATURES, FEATURE_ROW, LABEL
 from barcast.operators import profile
 from barcast.operators.features import long_series_features
 from barcast.operators.ordered import first_rows
-from barcast.operators.requests import served_inputs
+from barcast.operators.requests import downloaded_inputs, of_known_requests
 from barcast.operators.volatility import with_label
 from barcast.plans.inputs import (
     all_features,
@@ -26,26 +26,40 @@ QUARTILE_RANK_ERROR = 0.002
 def preview_features(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), count: int = 10
 ) -> DataFrame:
-    """The first rows of the feature table, by ticker and date."""
+    """The first rows of the feature table, by ticker and date.
+
+    Their labels use the threshold of the whole table.
+    """
     rows, _ = labelled_rows(spark, data_dir, scope)
     return first_rows(rows.select(*FEATURE_ROW, LABEL), BAR_KEY, count)
 
 
 def describe_returns(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Summary statistics of the log return over the whole feature table."""
+    """Summary statistics of the log return over the whole feature table.
+
+    One row: count, mean, sample standard deviation, extremes and exact quartiles.
+    """
     return profile.describe(complete_rows(spark, data_dir, scope), "log_return")
 
 
 def describe_returns_by_ticker(
     spark: SparkSession, data_dir: str, scope: Scope = Scope()
 ) -> DataFrame:
-    """Summary statistics of each ticker's log returns, and its share of volatile rows."""
+    """Summary statistics of each ticker's log returns, and its share of volatile rows.
+
+    Quartiles are exact. All tickers share one threshold, so ``high_share`` tells the calm ones
+    from the wild ones.
+    """
     rows, _ = staged_rows(spark, data_dir, scope, ["ticker", "log_return"])
     return profile.describe_by_ticker(rows, "log_return", high_share=F.avg(LABEL))
 
 
 def describe_returns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary statistics of each ticker's intraday returns, with estimated quartiles."""
+    """Summary statistics of each ticker's intraday returns, with estimated quartiles.
+
+    An intraday series can outgrow a task's memory, so its quartiles come from a sketch. All other
+    statistics are exact.
+    """
     features = long_series_features(read_table(spark, data_dir, INTRADAY_BARS))
     return profile.describe_by_ticker(features, "log_return", QUARTILE_RANK_ERROR)
 
@@ -53,31 +67,51 @@ def describe_returns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_profile_by_split(
     spark: SparkSession, data_dir: str, scope: Scope = Scope()
 ) -> DataFrame:
-    """The distribution of each continuous feature and the target, in training and validation."""
+    """The distribution of each continuous feature and the target, in training and validation.
+
+    One row per split and column, with exact quartiles. A shift between the halves warns that the
+    models are judged on other conditions than they learnt from.
+    """
     rows = complete_rows(spark, data_dir, scope)
     return profile.describe_by_split(rows, [*CONTINUOUS_FEATURES, "log_return"])
 
 
 def null_counts(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Missing values per column of the feature table, before incomplete rows are dropped."""
+    """Missing values per column of the feature table, before incomplete rows are dropped.
+
+    ``only_null_count`` counts the rows that lack nothing else, which is what repairing that column
+    alone would win back.
+    """
     features = history_features(spark, data_dir, scope).select(*FEATURE_ROW)
     # The label is never null under any threshold, so none has to be fitted.
     return profile.count_nulls(with_label(features, None))
 
 
 def class_balance(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Feature rows per volatility label, most frequent first."""
+    """Feature rows per volatility label, most frequent first.
+
+    The volatile ``share`` is near a quarter but not exactly that, because the threshold is fitted
+    before incomplete rows are dropped.
+    """
     return profile.count_classes(staged_rows(spark, data_dir, scope).rows)
 
 
 def series_coverage(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Per ticker, its history, its gaps, and the rows that survive warm-up and missing values."""
+    """Per ticker, its history, its gaps, and the rows that survive warm-up and missing values.
+
+    An empty bar counts as a missing day. A ticker needs 16 bars for its first complete row.
+    """
     return profile.coverage(all_features(spark, data_dir, scope))
 
 
 def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the features that serving derived from downloads differ from those of stored bars."""
+    """How the features that serving derived from downloads differ from those of stored bars.
+
+    Downloads hold unfinished and empty bars that training never sees. Each row that was scored for
+    a request is compared with the stored row of its ticker and day. One row per feature tells how
+    many could be compared, how many differ, and by how much.
+    """
     requests = read_table(spark, data_dir, FORECAST_REQUESTS)
-    served = served_inputs(requests, read_table(spark, data_dir, BAR_FEED))
+    served = of_known_requests(downloaded_inputs(read_table(spark, data_dir, BAR_FEED)), requests)
     stored = all_features(spark, data_dir, Scope())
     return profile.compare_features(served, stored, CONTINUOUS_FEATURES)

@@ -12,7 +12,7 @@ from barcast.operators import report
 from barcast.operators.bars import flag_full_bars
 from barcast.operators.features import serving_rows
 from barcast.operators.ordered import gather_groups, slices_needed
-from barcast.operators.requests import served_inputs
+from barcast.operators.requests import downloaded_inputs
 from barcast.operators.reshape import unpivot
 from barcast.plans.inputs import complete_rows, raw_bars
 from barcast.scope import Scope
@@ -32,7 +32,12 @@ LINES_PER_PAGE = 20
 def forecast(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
 ) -> DataFrame:
-    """The ranked forecast of every ticker, from its recent bars and the saved models."""
+    """The ranked forecast of every ticker, from its recent bars and the saved models.
+
+    Only the look-back period up to the scope's ``as_of`` is read. A ticker is scored on its latest
+    complete row there, and left out if it has none. The largest predicted gain ranks first, and
+    the lower risk of high volatility breaks a tie. Fails if the threshold or a model is missing.
+    """
     release = load_release(spark, model_dir or data_dir)
     return ranked_forecast(raw_bars(spark, data_dir, scope), release, scope)
 
@@ -53,7 +58,10 @@ def forecast_messages(
 def forecast_wide_downloads(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """The ranked forecast of each raw wide download, from that download alone."""
+    """The ranked forecast of each raw wide download, from that download alone.
+
+    One row per download and ticker that has a complete row in it. Empty bars count as rows.
+    """
     keys = list(WIDE_BARS.keys)
     wide, _ = gather_groups(read_wide_bars(spark, data_dir), ["download_id"])
     bars = flag_full_bars(unpivot(wide.dropDuplicates(keys), keys))
@@ -66,10 +74,14 @@ def forecast_wide_downloads(
 def answer_requests(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Store one reply per request: the report made from its download, or the failure reply."""
+    """Store one reply per request: the report made from its download, or the failure reply.
+
+    When a download holds a bar twice, the later fetch counts. A request gets the failure reply if
+    none of its tickers could be scored, which does not hold up the others.
+    """
     requests = read_table(spark, data_dir, FORECAST_REQUESTS)
     feed = read_table(spark, data_dir, BAR_FEED)
-    scored = load_release(spark, model_dir or data_dir).predict(served_inputs(requests, feed))
+    scored = load_release(spark, model_dir or data_dir).predict(downloaded_inputs(feed))
     keys = ["request_id"]
     forecasts = report.as_forecasts(scored, keys)
     reports = report.report_texts(forecasts, keys, slices_needed(feed, keys))
@@ -80,7 +92,10 @@ def answer_requests(
 def forecast_backfill(
     spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
 ) -> DataFrame:
-    """The ranked forecast and its signals as they would have been on every past day."""
+    """The ranked forecast and its signals as they would have been on every past day.
+
+    One row per row of the feature table, ranked within its day by the models now in service.
+    """
     release = load_release(spark, model_dir or data_dir)
     forecasts = report.as_forecasts(release.predict(complete_rows(spark, data_dir, scope)))
     slices = slices_needed(raw_bars(spark, data_dir, scope), ["bar_date"])
@@ -89,20 +104,30 @@ def forecast_backfill(
 
 
 def rank_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Served model outputs as percent changes, ranked within their batch."""
+    """Served model outputs as percent changes, ranked within their batch.
+
+    One row per batch and ticker, in the order of a forecast. Missing outputs rank last.
+    """
     served, slices = gather_groups(read_table(spark, data_dir, SERVED_SCORES), BATCH)
     return report.with_rank(_served_forecasts(served), BATCH, slices)
 
 
 def forecast_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The direction signal, volatility warning and report line of every served forecast."""
+    """The direction signal, volatility warning and report line of every served forecast.
+
+    A change beyond 0.1 percent either way is ``up`` or ``down``, and any other is ``flat``. A
+    probability above 0.6 earns a warning. There is no line unless both outputs are there.
+    """
     forecasts = _served_forecasts(read_table(spark, data_dir, SERVED_SCORES))
     worded = report.with_line(report.with_signals(forecasts))
     return worded.select(*BATCH, "ticker", "signal", "warning", "line")
 
 
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole report text of every served batch."""
+    """The whole report text of every served batch.
+
+    One row per batch: the header, then its lines in rank order. Nothing is cut off.
+    """
     served, slices = gather_groups(read_table(spark, data_dir, SERVED_SCORES), BATCH)
     return report.report_texts(_served_forecasts(served), BATCH, slices)
 
@@ -110,7 +135,10 @@ def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_report_pages(
     spark: SparkSession, data_dir: str, lines_per_page: int = LINES_PER_PAGE
 ) -> DataFrame:
-    """Every batch's report cut into pages that fit a chat message, however large the batch."""
+    """Every batch's report cut into pages that fit a chat message, however large the batch.
+
+    Joined in order, a batch's pages are its whole report.
+    """
     served, slices = gather_groups(read_table(spark, data_dir, SERVED_SCORES), BATCH)
     return report.report_pages(_served_forecasts(served), lines_per_page, BATCH, slices)
 

@@ -28,7 +28,11 @@ def stream_upsert_bars(
     batches: int = REPLAY_BATCHES,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep a table of the newest finished version of each bar as downloads arrive."""
+    """Keep a table of the newest finished version of each bar as downloads arrive.
+
+    One row per ticker and day, with the ``feed_id`` that won. No download is too late to count,
+    and an older fetch never replaces a newer one.
+    """
     folder = job_folder(spark, output_dir)
     return stream_table(spark, data_dir, BAR_FEED, BarSink(spark, folder), folder, batches, every)
 
@@ -41,7 +45,11 @@ def stream_current_regime(
     batches: int = REPLAY_BATCHES,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep each ticker's current volatility and its label as downloads arrive."""
+    """Keep each ticker's current volatility and its label as downloads arrive.
+
+    One row per ticker, for its latest finished bar, labelled with the saved threshold. A batch
+    rewrites only the tickers that it brings bars for.
+    """
     folder = job_folder(spark, output_dir)
     sink = RegimeSink(spark, folder, load_threshold(spark, model_dir or data_dir))
     return stream_table(spark, data_dir, BAR_FEED, sink, folder, batches, every)
@@ -54,7 +62,11 @@ def stream_window_features(
     batches: int = REPLAY_BATCHES,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep window features current as intraday bars arrive, correcting them for late ones."""
+    """Keep window features current as intraday bars arrive, correcting them for late ones.
+
+    A late bar takes its place in its series and the rows that look back at it are redone, so the
+    table always equals the batch job's result over the bars so far.
+    """
     folder = job_folder(spark, output_dir)
     sink = IntradayFeatureSink(spark, folder)
     return stream_table(spark, data_dir, INTRADAY_BARS, sink, folder, batches, every)
@@ -69,7 +81,11 @@ def stream_request_forecasts(
     batches: int = REPLAY_BATCHES,
     every: str | None = None,
 ) -> DataFrame:
-    """Serve each arriving request exactly once, from the stored history and the saved models."""
+    """Serve each arriving request exactly once, from the stored history and the saved models.
+
+    One row per request and scorable ticker, ranked within the request, from the look-back period
+    that ends on the day it was made.
+    """
     folder = job_folder(spark, output_dir)
     bars = raw_bars(spark, data_dir, scope)
     sink = RequestSink(spark, folder, bars, model_dir or data_dir, scope.lookback_days)
@@ -84,7 +100,11 @@ def stream_model_errors(
     batches: int = REPLAY_BATCHES,
     every: str | None = None,
 ) -> DataFrame:
-    """Monitor each release's daily return error against the naive forecast as scores arrive."""
+    """Monitor each release's daily return error against the naive forecast as scores arrive.
+
+    One row per release and day of serving. A late score corrects its day, and a repeated one
+    counts once.
+    """
     folder = job_folder(spark, output_dir)
     sink = ErrorSink(spark, folder, complete_rows(spark, data_dir, scope))
     return stream_table(spark, data_dir, SERVED_SCORES, sink, folder, batches, every)

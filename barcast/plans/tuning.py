@@ -40,7 +40,8 @@ def train_models(
 ) -> DataFrame:
     """The training job: from stored bars to a threshold, two searches and two saved models.
 
-    Nothing in service is replaced before both searches are done. ``saved_score`` is measured
+    Each search's best settings are refitted on the training rows. One row per model tells what
+    won. Nothing in service is replaced before both searches are done. ``saved_score`` is measured
     with each model as loaded back from its files.
     """
     rows, threshold = staged_rows(spark, data_dir, scope, LEARNING_COLUMNS)
@@ -69,7 +70,10 @@ def tune_regressor(
     scope: Scope = Scope(),
     budget: Budget = FULL_BUDGET,
 ) -> DataFrame:
-    """Search for the regressor's settings with the lowest validation MAE; one row per trial."""
+    """Search for the regressor's settings with the lowest validation MAE; one row per trial.
+
+    The search is logged as a parent run and each trial as its child. No model is saved.
+    """
     return _tune(spark, data_dir, scope, REGRESSOR, budget, output_dir)
 
 
@@ -80,7 +84,10 @@ def tune_classifier(
     scope: Scope = Scope(),
     budget: Budget = FULL_BUDGET,
 ) -> DataFrame:
-    """Search for the classifier's settings with the highest validation F1; one row per trial."""
+    """Search for the classifier's settings with the highest validation F1; one row per trial.
+
+    F1 is that of the volatile class. The search and its trials are logged; no model is saved.
+    """
     return _tune(spark, data_dir, scope, CLASSIFIER, budget, output_dir)
 
 
@@ -91,7 +98,11 @@ def retune_regressor(
     scope: Scope = Scope(),
     budget: Budget = FULL_BUDGET,
 ) -> DataFrame:
-    """Tune and refit the regressor alone, and replace only it in the model folder."""
+    """Tune and refit the regressor alone, and replace only it in the model folder.
+
+    One row: the winning settings, and the refitted model's validation errors next to those of the
+    naive forecast.
+    """
     rows = learning_rows(spark, data_dir, scope, REGRESSOR)
     found = Search(rows, REGRESSOR, budget, RunLog(spark, output_dir)).run(refit=True)
     scored = found.model.predict(validation_half(rows))
@@ -112,7 +123,12 @@ def resume_training(
     budget: Budget = FULL_BUDGET,
     stop_after: int = 0,
 ) -> DataFrame:
-    """Stop a regressor search after a few trials, restart it from its log, and save the best."""
+    """Finish a stopped regressor search from its run log, then refit and save the best model.
+
+    Finished trials are taken from the run log and not fitted again. One row per trial, with the
+    ``attempt`` that ran it. To rehearse a recovery, ``stop_after`` first runs only that many
+    trials and then starts over from the log.
+    """
     rows = learning_rows(spark, data_dir, scope, REGRESSOR)
     if stop_after:
         Search(rows, REGRESSOR, budget, RunLog(spark, output_dir)).run(stop_after=stop_after)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -18,11 +19,16 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# Fewer rows than this are not worth a task of their own, even for work that is costly per row.
-MIN_ROWS_PER_TASK = 15_000
 
-# About a gigabyte of bars: more would spill, however few partitions the session asks for.
-MAX_ROWS_PER_TASK = 15_000_000
+class TaskSize(NamedTuple):
+    """The fewest rows that are worth a task of their own, and the most that fit its memory."""
+
+    fewest: int
+    most: int
+
+
+# For windows over bars, the upper end is about a gigabyte.
+WINDOW_TASK = TaskSize(15_000, 15_000_000)
 
 
 def build_session(
@@ -41,10 +47,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def tasks_for(spark: SparkSession, rows: int, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> int:
+def tasks_for(spark: SparkSession, rows: int, size: TaskSize = WINDOW_TASK) -> int:
     """Tasks for work that is costly per row, to which Spark, going by bytes, would give too few.
 
-    Never just one, so that small data runs the same partitioned plan as large data.
+    Never just one, so that small data runs the same partitioned plan as large data, and more
+    than the session's shuffle partitions when those would be too large.
     """
-    worthwhile = min(shuffle_width(spark), math.ceil(rows / MIN_ROWS_PER_TASK))
-    return max(2, worthwhile, math.ceil(rows / max_rows_per_task))
+    worthwhile = min(shuffle_width(spark), math.ceil(rows / size.fewest))
+    return max(2, worthwhile, math.ceil(rows / size.most))

@@ -13,18 +13,9 @@ from barcast.sources.scratch import small_frame
 from barcast.sources.versions import Versions
 
 # A table is rewritten only once its changes are this share of its size, so that small merges
-# into a huge table never pay for a rewrite.
+# into a huge table seldom pay for a rewrite, or once they are so many that listing them is slow.
 COMPACTION_SHARE = 0.25
-
-
-def spans(rows: DataFrame, *columns: str) -> list[Column]:
-    """Per column, the condition of lying between the rows' least and greatest value.
-
-    The bounds are literals and reach a scan as filters, so a small batch that is compared with a
-    table does not read all of it.
-    """
-    [bounds] = rows.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).collect()
-    return [F.col(name).between(*map(F.lit, ends)) for name, ends in zip(columns, bounds)]
+MAX_CHANGES = 1_000
 
 
 class StoredTable:
@@ -116,7 +107,7 @@ class StoredTable:
         self._write(self._changes(min(parts)), version, numbered)
         if len(parts) % self._check_every == 0:
             snapshot, *changes = (files.size(self._spark, path) for path in self.parts().values())
-            if sum(changes) >= COMPACTION_SHARE * snapshot:
+            if sum(changes) >= COMPACTION_SHARE * snapshot or len(changes) >= MAX_CHANGES:
                 self.compact()
 
     def compact(self) -> None:

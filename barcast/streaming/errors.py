@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY
+from barcast.operators.bounds import spans
 from barcast.operators.evaluation import errors_against_naive
 from barcast.operators.report import distinct_scores
 from barcast.sources.schemas import SERVED_SCORES, Table, doubles
 from barcast.sources.scratch import stage
-from barcast.sources.stored import StoredTable, spans
+from barcast.sources.stored import StoredTable
 
 JUDGED_SCORES = Table(
     "judged_scores",
@@ -35,9 +36,9 @@ class ErrorSink:
 
     def apply(self, batch: DataFrame) -> None:
         dated = batch.withColumn("served_day", F.expr("date(served_at)"))
-        on_served_days, on_bar_dates = spans(dated, "served_day", "bar_date")
+        on_served_days, on_bar_dates, among_ids = spans(dated, "served_day", "bar_date", "batch_id")
         # A repeated score repeats its day as well, so only the batch's days can hold it.
-        known = self._judged.read().where(on_served_days)
+        known = self._judged.read().where(on_served_days & among_ids)
         scores = distinct_scores(dated).dropna(subset=["predicted_log_return"])
         fresh = scores.join(known, list(SERVED_SCORES.keys), "left_anti")
         self._judged.merge(fresh.join(self._outcomes.where(on_bar_dates), list(BAR_KEY)))

@@ -5,11 +5,12 @@ from functools import lru_cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.models.store import Release, in_service, load_release
+from barcast.operators.bounds import spans
 from barcast.operators.report import as_forecasts, with_rank
 from barcast.operators.requests import asked_tickers, stored_inputs
 from barcast.sources.schemas import Table
 from barcast.sources.scratch import staged
-from barcast.sources.stored import StoredTable, spans
+from barcast.sources.stored import StoredTable
 
 RANKED_FORECAST_DDL = (
     "ticker string, bar_date date, predicted_change_pct double, p_high_volatility double, rank int"

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barcast.columns import INTRADAY_KEY, WINDOW_FEATURES
+from barcast.operators.bounds import spans
 from barcast.operators.features import REACH, add_return_features, intraday_closes
 from barcast.operators.long_series import divide, look_back
 from barcast.sources.schemas import Table, doubles
 from barcast.sources.scratch import staged
-from barcast.sources.stored import StoredTable, spans
+from barcast.sources.stored import StoredTable
 
 TICKER_DAY = ("ticker", "day")
 

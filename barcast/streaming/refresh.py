@@ -32,7 +32,8 @@ class ModelRefreshSink:
 
     The threshold and both models of a release appear at once, and older releases stay readable,
     so serving from ``folder`` never stops and never mixes two. Each release is then loaded the
-    way serving loads it, and its forecast as of the newest bar is kept.
+    way serving loads it, and its forecast is kept. That is made as of the scope's day, until
+    downloads bring later bars.
     """
 
     def __init__(
@@ -49,10 +50,13 @@ class ModelRefreshSink:
         self._store.merge(batch)
         stored = of_tickers(self._store.table.read(), self._scope.tickers)
         # A release is numbered after the last version of the history in which a bar changed.
-        [(version, as_of)] = stored.agg(F.max("changed_in"), F.max("bar_date")).collect()
+        [(version, as_of)] = stored.selectExpr(
+            "max(changed_in)",
+            f"greatest(max(if(feed_id IS NULL, null, bar_date)), DATE '{self._scope.as_of}')",
+        ).collect()
         bars = stored.select(*DAILY_BARS.columns)
 
-        if as_of and version not in self._releases.published():
+        if version is not None and version not in self._releases.published():
             self._publish(bars.where(F.col("bar_date") >= self._scope.start), version)
         if version in self._releases.published() and version > self._forecasts.version():
             release = load_release(self._spark, self._folder)

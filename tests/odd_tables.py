@@ -120,7 +120,8 @@ def _requests():
     lists = [TICKERS, TICKERS[:2] * 2 + [None, "OLD"], [], None, [None], ["NOWHERE", "PEG", "PEG2"]]
     lists += [TICKERS[:1], TICKERS[4:]]
     times = [datetime(2026, 1, 3 + 3 * n, 23, 59, 59) for n in range(len(lists))]
-    return [(n, n % 2, time, names) for n, (time, names) in enumerate(zip(times, lists))]
+    requests = [(n, n % 2, time, names) for n, (time, names) in enumerate(zip(times, lists))]
+    return requests + [(-(2**63), 0, datetime.min, ["PEG"]), (2**63 - 1, 0, datetime.max, ["PEG"])]
 
 
 def _feed(draws, daily):
@@ -141,6 +142,7 @@ def _feed(draws, daily):
         close, fetched = draws.choice([1.0, 1.0, 2.0, NAN]), late + timedelta(draws.randrange(2))
         rows.append((97, fetched, "BUSY", date(2026, 1, 2), close, 1.0, 1.0, 1.0, 1.0))
     draws.shuffle(rows)
+    rows += [(98, late, "PLACEHOLDER", day, *[1.0] * 5) for day in (date.min, date.max)]
     return [(feed_id, *row) for feed_id, row in enumerate(rows)]
 
 
@@ -162,7 +164,7 @@ def _intraday_bars(draws):
         for values in _values(draws, count):
             time += timedelta(seconds=draws.choices([1e-6, 1, 400, 90_000], [9, 9, 5, 1])[0])
             rows.append((ticker, time, *values))
-    return rows
+    return rows + [(TICKERS[1], time, *[1.0] * 5) for time in (datetime.min, datetime.max)]
 
 
 def _served_scores(draws):
@@ -179,6 +181,7 @@ def _served_scores(draws):
             chance = draws.choice([*chances, draws.random()])
             release = ["v1", "V1", "v1 "][batch % 3]
             rows.append((batch, ticker, day, served, release, predicted, chance))
+    rows.append((51, "PEG", date.min, datetime.min, "v1", 0.01, 0.1))
     return rows + [(50, "PEG", date(2025, 12, 25), datetime(2025, 12, 26), "lone", None, 0.1)]
 
 

@@ -13,12 +13,15 @@ from pyspark.sql.types import StructType
 
 from barcast.sources.scratch import small_frame
 
-# Small tables are done before the optimising compiler could pay for itself.
+# Small tables need small buffers, and are done before the optimising compiler could pay off.
 SMALL_DATA_JVM = {
     "spark.driver.memory": "2g",
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
     ),
+    "spark.buffer.pageSize": "1m",
+    "spark.broadcast.blockSize": "256k",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "50",
 }
 

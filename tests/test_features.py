@@ -22,8 +22,10 @@ from barcast.operators.long_series import Division, divide, look_back
 from barcast.operators.reshape import unpivot, wide_layout
 from barcast.operators.volatility import fit_and_label
 from barcast.plans import features, features_sql, ingest
+from barcast.plans.inputs import all_features
 from barcast.sources.schemas import DAILY_BARS
 from barcast.sources.scratch import small_frame
+from tests import odd_tables
 from tests.support import assert_same_rows, frame, run_sql, series, write_tables
 
 
@@ -193,6 +195,25 @@ def test_later_jobs_can_start_from_the_stored_feature_table(spark, odd_dir, empt
         assert_same_rows(job(spark, empty_dir, scope).toArrow(), run_sql(odd_dir, sql))
 
 
+def test_the_newest_finished_wide_bar_feeds_the_feature_job(spark, tmp_path):
+    day = date(2024, 1, 1)
+    fetches = [(3, 1.0), (2, 2.0), (4, None), (1, 4.0)]
+    downloads = [
+        (number, datetime(2024, 1, fetch_day), day, *[close] * 5, *[None] * 5)
+        for number, (fetch_day, close) in enumerate(fetches)
+    ]
+    unfinished = (9, datetime(2024, 1, 2, 12), date(2024, 1, 2), *[9.0] * 10)
+    data_dir = write_tables(tmp_path / "data", {odd_tables.WIDE_BARS: [*downloads, unfinished]})
+    ingest.wide_to_daily(spark, data_dir, str(tmp_path))
+    [row] = features.window_features(spark, str(tmp_path)).collect()
+    assert (row.ticker, row.bar_date, row.close_price) == ("AB-USD", day, 1.0)
+
+
+def test_a_row_is_complete_exactly_when_it_holds_no_null(spark, odd_dir):
+    rows = all_features(spark, odd_dir, Scope()).select(*FEATURE_ROW, is_complete()).collect()
+    assert {(row[-1], None in tuple(row)) for row in rows} == {(True, False), (False, True)}
+
+
 def test_rolled_up_bars_feed_the_feature_job(spark, odd_dir, tmp_path):
     days = ingest.intraday_to_daily(spark, odd_dir, str(tmp_path))
     assert features.window_features(spark, str(tmp_path)).count() == days.count() > 0

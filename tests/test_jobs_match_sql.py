@@ -31,6 +31,7 @@ SQL = {
     ingest.preview_downloads: ingest_sql.FIRST_WIDE_ROWS,
     ingest.unpivot_bars_keep_empty: ingest_sql.LONG_BARS_WITH_EMPTY,
     ingest.unpivot_bars: ingest_sql.LONG_BARS,
+    ingest.wide_to_daily: ingest_sql.NEWEST_WIDE_BARS,
     ingest.validate_feed: ingest_sql.FEED_VERDICTS,
     ingest.bar_revisions: ingest_sql.CLOSE_REVISIONS,
     ingest.download_completeness: ingest_sql.DOWNLOAD_COMPLETENESS,

@@ -7,11 +7,24 @@ import pytest
 from barcast import Scope
 from barcast.models.store import load_release
 from barcast.models.workflows import rows_to_score
+from barcast.operators import runs
+from barcast.operators.requests import of_known_requests
 from barcast.plans import diagnostics, experiments, features, ingest, monitoring, profiling, serving
 from barcast.plans.inputs import raw_bars
-from barcast.sources.schemas import DAILY_BARS, SERVED_SCORES
+from barcast.sources.schemas import DAILY_BARS, FORECAST_REQUESTS, SERVED_SCORES
+from barcast.sources.scratch import stage
+from barcast.sources.tables import read_table
 from tests.support import series, session_settings, write_tables
 
+# Nothing is small enough to broadcast, and a few thousand rows overload a task.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
 
 @pytest.fixture
 def plan_of(spark, tiny_dir, capsys):
@@ -53,20 +66,68 @@ def test_a_bar_served_in_very_many_batches_is_split_in_the_join(spark, tmp_path,
         for batch in range(50_000)
     ]
     data_dir = write_tables(tmp_path, {DAILY_BARS: bars, SERVED_SCORES: served})
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with session_settings(spark, as_if_large):
+    with session_settings(spark, AS_IF_LARGE):
         errors = monitoring.regression_metrics(spark, data_dir)
         assert errors.collect()[0].pairs == len(served)
     errors.explain()
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_a_request_with_very_many_tickers_is_split_in_the_join(spark, odd_dir, capsys):
+    rows = spark.range(100_000).selectExpr("1L AS request_id", "md5(string(id)) AS ticker")
+    with session_settings(spark, AS_IF_LARGE):
+        known = of_known_requests(stage(rows), read_table(spark, odd_dir, FORECAST_REQUESTS))
+        assert known.toArrow().num_rows == 100_000
+    known.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_search_with_very_many_trials_is_split_in_the_join(spark, capsys):
+    logged = spark.range(100_000).selectExpr(
+        "id AS run_id",
+        "if(id > 0, 0L, null) AS parent_run_id",
+        "'' AS experiment",
+        "if(id > 0, null, 'search_regression') AS run_name",
+        "int(id) AS trial",
+        "'FINISHED' AS status",
+        "map('mae', 1 / (id + 1)) AS metrics",
+    )
+    with session_settings(spark, AS_IF_LARGE):
+        progress = runs.progress(stage(logged), slices=8)
+        trials = progress.toArrow().to_pandas()
+    assert len(trials) == 99_999 and (trials.improved & (trials.position == trials.run_id)).all()
+    progress.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["few tickers", "many tickers"])
+def test_asked_tickers_filter_the_scan_or_else_meet_distinct_bars(spark, plan_of, settings):
+    with session_settings(spark, settings):
+        plan = plan_of(ingest.scan_history)
+    joins_at_the_scan = plan.index("HashAggregate") < plan.index("Join")
+    assert joins_at_the_scan == ("BroadcastHashJoin" in plan) == (not settings)
+
+
+def test_prices_that_a_job_does_not_show_are_not_shuffled(plan_of):
+    steps = plan_of(features.regression_dataset, "formatted").split("\n\n")
+    [shuffle] = [step for step in steps if ") Exchange\n" in step]
+    assert "close_price" in shuffle and "open_price" not in shuffle
+
+
+@pytest.mark.parametrize(
+    "job",
+    [serving.rank_forecasts, serving.forecast_report, ingest.bar_revisions],
+    ids=lambda job: job.__name__,
+)
+def test_groups_that_are_not_hot_take_one_shuffle(plan_of, job):
+    assert plan_of(job).count("Exchange") == 1
+
+
+def test_wide_downloads_shuffle_their_bars_once_and_then_only_their_scores(plan_of):
+    ranking, deriving = plan_of(serving.forecast_wide_downloads).split("ArrowEvalPython")
+    assert deriving.count("Exchange") == ranking.count("Exchange") == 1
+
+
 def test_log_lines_are_not_shuffled(plan_of):
     plan = plan_of(experiments.learning_curves)
     assert plan.count("Exchange") == plan.count("REPARTITION_BY") == 2

@@ -31,7 +31,7 @@ def test_two_decimals_agree_with_python_on_and_next_to_ties(spark):
     draws = random.Random(0)
     ties = [(n + 0.5) / 100 for n in [*range(-1200, 1200), *draws.sample(range(10**9), 500)]]
     values = [math.nextafter(tie, side) for tie in ties for side in (-math.inf, tie, math.inf)]
-    values += [0.0, -1e-9, 1e-9, 0.125, 2.675, -100.0, 123456789012.125]
+    values += [0.0, -1e-9, 1e-9, 0.125, 2.675, -100.0, 123456789012.125, math.inf]
     rows = small_frame(spark, [(value,) for value in values], "x double")
     texts = [text for (text,) in rows.select(signed_two_decimals("x")).collect()]
     assert texts == [f"{value:+.2f}" for value in values]

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from barcast.incremental import BarStore, FeatureStore
+from barcast.models import saved
 from barcast.models.store import load_release, load_threshold, save_threshold
 from barcast.models.tracking import RunLog
 from barcast.plans import experiments, features, features_sql, ingest, ingest_sql, serving
-from barcast.sources import files
+from barcast.sources import files, stored
 from barcast.sources.schemas import BAR_FEED, DAILY_BARS, MODEL_TREES, SAVED_MODELS, Table
 from barcast.sources.scratch import shared_folder, stage, staged
 from barcast.sources.stored import StoredTable
@@ -43,6 +44,16 @@ def test_small_merges_do_not_rewrite_a_large_table(spark, tmp_path):
     assert list(table.parts()) == [1] and table.read().where("id = 1").collect() == [(1, "changed")]
 
 
+def test_very_many_small_merges_are_compacted_all_the_same(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_CHANGES", 2)
+    table = StoredTable(spark, str(tmp_path), PAIRS, check_every=1)
+    table.merge(spark.range(5000).selectExpr("int(id) AS id", "md5(string(id)) AS text"))
+    table.merge(frame(spark, PAIRS, [(1, "first")]))
+    assert table.read_with_superseded().where("id = 1").count() == 2
+    table.merge(frame(spark, PAIRS, [(1, "second")]))
+    assert table.read_with_superseded().where("id = 1").collect() == [(1, "second")]
+
+
 def test_a_repeated_version_is_written_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), Table("log", PAIRS.ddl))
     for version in (0, 1, 1):
@@ -104,6 +115,15 @@ def test_serving_refuses_incomplete_tree_tables(spark, odd_dir, tmp_path, table,
         serving.forecast(spark, odd_dir, model_dir=model_dir)
 
 
+def test_serving_refuses_absent_or_oversized_trees(spark, odd_dir, tmp_path, monkeypatch):
+    headers_only = write_tables(tmp_path, {SAVED_MODELS: odd_tables.models()[SAVED_MODELS]})
+    with pytest.raises(FileNotFoundError, match="model_trees"):
+        load_release(spark, headers_only)
+    monkeypatch.setattr(saved, "MAX_STORED_BYTES", 100)
+    with pytest.raises(ValueError, match="too large"):
+        load_release(spark, odd_dir)
+
+
 def test_serving_refuses_an_incomplete_model_folder(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="volatility_threshold"):
         load_release(spark, str(tmp_path))
@@ -145,6 +165,8 @@ def test_a_refresh_inserts_updates_and_deletes_only_what_changed(spark, tmp_path
     assert sorted((row.ticker, row.bar_date.day) for row in written.collect()) == [
         ("A", day) for day in (19, 20, 21)
     ]
+    with pytest.raises(ValueError, match="another threshold"):
+        FeatureStore(spark, str(tmp_path), bars, threshold=0.02)
 
 
 @pytest.mark.parametrize("writes_before_stop", [1, 2, 3])
@@ -184,6 +206,6 @@ def test_the_feed_is_split_into_accepted_and_quarantined_rows(spark, odd_dir, tm
 def test_logging_the_same_runs_again_writes_no_row(spark, odd_dir, tmp_path):
     first = experiments.run_log(spark, odd_dir, str(tmp_path)).toArrow()
     assert_same_rows(experiments.run_log(spark, odd_dir, str(tmp_path)).toArrow(), first)
-    stored = spark.read.parquet(*map(str, Path(tmp_path).rglob("*.parquet")))
-    assert stored.count() == first.num_rows
+    written = spark.read.parquet(*map(str, Path(tmp_path).rglob("*.parquet")))
+    assert written.count() == first.num_rows
     assert sorted(r.run_id for r in RunLog(spark, str(tmp_path)).read("A/B").collect()) == [1, 4]

@@ -1,10 +1,10 @@
-from dataclasses import asdict, astuple
+from dataclasses import asdict, astuple, replace
 from datetime import date
 
 import pytest
 
 from barcast import Scope
-from barcast.models.boosting import TrainingSet
+from barcast.models.boosting import Settings, TrainingSet
 from barcast.models.search import FULL_BUDGET, Budget
 from barcast.models.store import THRESHOLD, load_release
 from barcast.models.tracking import RunLog
@@ -34,6 +34,24 @@ def test_proposals_are_repeatable_distinct_and_in_range():
         assert settings.depth in range(4, 11) and settings.iterations in range(100, 1001)
 
 
+def test_refining_proposals_stay_near_their_lead_and_inside_the_space():
+    lead = Settings(learning_rate=0.3, depth=4, iterations=500, leaf_penalty=1.0)
+    proposals = {FULL_BUDGET.propose(trial, near=lead) for trial in range(200)}
+    assert len(proposals) == 200 and {settings.depth for settings in proposals} == {4, 5}
+    for settings in proposals:
+        assert 0.25 < settings.learning_rate <= 0.3 and 1 <= settings.leaf_penalty < 2.4
+        assert settings.iterations in range(365, 636)
+
+
+def test_a_resumed_search_refines_the_best_explored_trial(spark, odd_dir, tmp_path):
+    budget = replace(SMALL, trials=4, exploring_trials=2)
+    rows = tuning.resume_training(spark, odd_dir, str(tmp_path), Scope(), budget, 3).collect()
+    tried = [Settings(**{name: row[name] for name in budget.space}) for row in rows]
+    lead = tried[min((0, 1), key=lambda trial: rows[trial].mae)]
+    assert [row.attempt for row in rows] == [1, 1, 1, 2]
+    assert tried == [budget.propose(trial, lead if trial >= 2 else None) for trial in range(4)]
+
+
 def test_training_logs_and_saves_models_that_retuning_replaces(spark, sample_dir, tmp_path):
     folder = str(tmp_path)
     regressor, classifier = tuning.train_models(spark, sample_dir, folder, budget=SMALL).collect()
@@ -102,6 +120,7 @@ def test_a_crashed_search_keeps_its_finished_trials(spark, odd_dir, tmp_path, mo
     log = RunLog(spark, str(tmp_path))
     [stopped] = runs.audit(log.read(), SMALL.space, SMALL.trials).collect()
     assert (stopped.status, stopped.trials_left) == ("RUNNING", 1)
+    assert [row.trial for row in log.read().where("status = 'FAILED'").collect()] == [1]
 
     tuning.tune_regressor(spark, odd_dir, str(tmp_path), budget=SMALL)
     trials = log.read().dropna(subset=["trial"]).orderBy("trial").collect()
