@@ -18,9 +18,12 @@ STORED_BARS = Table(
     DAILY_BARS.name,
     f"{DAILY_BARS.ddl}, fetched_at timestamp_ntz, feed_id bigint, action string, changed_in bigint",
     BAR_KEY,
+    dated_by="bar_date",
 )
 
-CURRENT_FEATURES = Table("current_features", f"{FEATURE_TABLE.ddl}, is_new boolean", BAR_KEY)
+CURRENT_FEATURES = Table(
+    "current_features", f"{FEATURE_TABLE.ddl}, is_new boolean", BAR_KEY, dated_by="bar_date"
+)
 
 
 class BarStore:

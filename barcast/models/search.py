@@ -17,7 +17,7 @@ from barcast.columns import TRAIN, VALIDATION
 from barcast.concurrency import side_by_side
 from barcast.models.boosting import BoostedModel, Settings, TrainingSet, training_set
 from barcast.models.tasks import Task
-from barcast.models.tracking import Run, RunLog, run_id_for, utc_now
+from barcast.models.tracking import Run, RunLog, run_id_for
 from barcast.operators.datasets import training_half, validation_half
 from barcast.operators.evaluation import class_scores, return_errors
 from barcast.operators.runs import FAILED, FINISHED, RUNNING, SEARCH_SPACE, TRIALS_PER_SEARCH, Range

@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.columns import BAR_KEY, BAR_VALUES, HAS_ALL_VALUES, INTRADAY_KEY
+from barcast.columns import BAR_KEY, BAR_VALUES, HAS_ALL_VALUES
 from barcast.functions.numbers import all_present, finite, is_price
 from barcast.operators.latest import last_of_equals, latest_rows
-from barcast.operators.ordered import measure_groups
+from barcast.operators.ordered import gather_groups, measure_groups
 from barcast.session import tasks_for
 
 
@@ -72,8 +72,10 @@ def drop_empty(bars: DataFrame) -> DataFrame:
 
 def roll_up_to_days(intraday: DataFrame) -> DataFrame:
     """One daily bar per ticker and calendar day, from the raw intraday bars that have a price."""
-    bars = distinct_bars(intraday.where(is_price("close_price")), INTRADAY_KEY)
-    return bars.groupBy("ticker", F.expr("date(bar_time) AS bar_date")).agg(
+    priced = intraday.where(is_price("close_price"))
+    by_day, _ = gather_groups(priced.withColumn("bar_date", F.expr("date(bar_time)")), BAR_KEY)
+    bars = distinct_bars(by_day, [*BAR_KEY, "bar_time"])
+    return bars.groupBy(*BAR_KEY).agg(
         F.expr("max_by(close_price, bar_time) AS close_price"),
         F.expr("sum(volume) AS volume"),
         F.expr("min_by(open_price, bar_time) FILTER (WHERE open_price IS NOT NULL) AS open_price"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.numbers import finite
 from barcast.operators.latest import latest_rows
-from barcast.operators.ordered import fold_preceding, running_count, running_min
+from barcast.operators.ordered import fold_preceding, gather_groups, running_count, running_min
 
 RUNNING = "RUNNING"
 FINISHED = "FINISHED"
@@ -66,11 +66,9 @@ def assemble_runs(
     """Give each header the maps of its current, usable entries, or of those with given names."""
     if names is not None:
         entries = entries.where(F.col("entry_name").isin(list(names)))
-    current = latest_rows(
-        entries.where("kind IN ('param', 'metric')"),
-        ["run_id", "kind", "entry_name"],
-        ["logged_at", "entry_id"],
-    ).withColumn("metric_value", finite("metric_value"))
+    by_run, _ = gather_groups(entries.where("kind IN ('param', 'metric')"), ["run_id"])
+    newest = latest_rows(by_run, ["run_id", "kind", "entry_name"], ["logged_at", "entry_id"])
+    current = newest.withColumn("metric_value", finite("metric_value"))
 
     def by_name(kind: str) -> Column:
         usable = f"kind = '{kind}' AND {kind}_value IS NOT NULL"

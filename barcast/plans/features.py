@@ -10,7 +10,7 @@ from barcast.models.tasks import CLASSIFIER, REGRESSOR
 from barcast.operators import volatility
 from barcast.operators.bars import series_bars
 from barcast.operators.datasets import ticker_categories, with_next_day_targets
-from barcast.operators.features import filled_features, is_complete, long_series_features
+from barcast.operators.features import filled_features, long_series_features
 from barcast.operators.latest import latest_by_date
 from barcast.plans.inputs import (
     all_features,
@@ -108,6 +108,8 @@ def label_with_saved_threshold(
     without a volatility is labelled 0. Fails if no threshold was saved.
     """
     threshold = load_threshold(spark, model_dir or data_dir)
+    if threshold is None:
+        raise ValueError("the saved threshold is null, as it was fitted without any values")
     labelled = volatility.with_label(all_features(spark, data_dir, scope), threshold)
     return labelled.select(*BAR_KEY, VOLATILITY, F.lit(threshold).alias("saved_threshold"), LABEL)
 

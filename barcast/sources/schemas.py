@@ -10,11 +10,19 @@ from barcast.columns import BAR_KEY, BAR_VALUES, INTRADAY_KEY, LABEL, WINDOW_FEA
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns in DDL form, and the columns that identify a row."""
+    """The layout of a table.
+
+    Attributes:
+        name: What its file or folder is called.
+        ddl: Its columns and their types.
+        keys: The columns that identify a row.
+        dated_by: A date column that is the same in all rows of a key, if there is one.
+    """
 
     name: str
     ddl: str
     keys: tuple[str, ...] = ()
+    dated_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -26,12 +34,18 @@ def doubles(names: Iterable[str]) -> str:
     return ", ".join(f"{name} double" for name in names)
 
 
-DAILY_BARS = Table("daily_bars", f"ticker string, bar_date date, {doubles(BAR_VALUES)}", BAR_KEY)
+DAILY_BARS = Table(
+    "daily_bars",
+    f"ticker string, bar_date date, {doubles(BAR_VALUES)}",
+    BAR_KEY,
+    dated_by="bar_date",
+)
 
 FEATURE_TABLE = Table(
     "feature_table",
     f"{DAILY_BARS.ddl}, {doubles(WINDOW_FEATURES)}, day_of_week int, month int, {LABEL} int",
     BAR_KEY,
+    dated_by="bar_date",
 )
 
 INTRADAY_BARS = Table(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.operators.bounds import spans
 from barcast.operators.latest import latest_rows
 from barcast.sources import files
 from barcast.sources.parquet import parquet_writer
@@ -123,11 +124,20 @@ class StoredTable:
         keys = list(self._table.keys)
         ddl = f"{self._table.ddl}, _deleted boolean, _version bigint"
         changes = self._spark.read.schema(ddl).parquet(*change_paths)
-        untouched = snapshot.join(changes.select(*keys), keys, "left_anti") if keys else snapshot
+        untouched = self._untouched(snapshot, changes) if keys else snapshot
         if keys and len(change_paths) > 1:
             changes = latest_rows(changes, keys, ["_version"])
         return changes.where("NOT _deleted").select(*snapshot.columns).unionByName(untouched)
 
+    def _untouched(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        """Changes tend to be recent, so the rows dated outside their range skip the join."""
+        keys = list(self._table.keys)
+        if not self._table.dated_by:
+            return snapshot.join(changes, keys, "left_anti")
+        [in_range] = spans(changes, self._table.dated_by)
+        outside = snapshot.where(~F.coalesce(in_range, F.lit(False)))
+        return outside.unionByName(snapshot.where(in_range).join(changes, keys, "left_anti"))
+
     def _write(self, versions: Versions, number: int, rows: DataFrame) -> None:
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._sort_by)

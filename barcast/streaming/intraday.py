@@ -18,6 +18,7 @@ INTRADAY_FEATURES = Table(
     "ticker string, bar_time timestamp_ntz, day date, close_price double, "
     + doubles(WINDOW_FEATURES),
     INTRADAY_KEY,
+    dated_by="day",
 )
 
 BARS_PER_DAY = Table("bars_per_day", "ticker string, day date, bars bigint", TICKER_DAY)

@@ -63,12 +63,13 @@ def stream_table(
     Without ``every`` it catches up with the table in about ``batches`` steps and stops. With
     it, the table must be a folder, which is watched for new files until the query is stopped.
     """
-    rows = read_table(spark, data_dir, table)
-    folder = table_path(data_dir, table)
-    if not every and len(rows.inputFiles()) < max(batches, 2):
-        folder = _copy_into_files(rows, f"{output_dir}/landing/{table.name}", batches)
-        rows = spark.read.schema(table.ddl).parquet(folder)
-    files_per_batch = None if every else max(len(rows.inputFiles()) // batches, 1)
+    folder, files_per_batch = table_path(data_dir, table), None
+    if not every:
+        rows = read_table(spark, data_dir, table)
+        if len(rows.inputFiles()) < max(batches, 2):
+            folder = _copy_into_files(rows, f"{output_dir}/landing/{table.name}", batches)
+            rows = spark.read.schema(table.ddl).parquet(folder)
+        files_per_batch = max(len(rows.inputFiles()) // batches, 1)
     follow(spark, folder, table, sink, output_dir, every, files_per_batch).awaitTermination()
     return sink.read()
 

@@ -1,4 +1,6 @@
+import inspect
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +16,13 @@ def test_every_job_has_a_command_with_help(capsys):
         assert "data_dir" in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_job_with_its_summary():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    for name, job in cli.jobs().items():
+        summary = inspect.getdoc(job).splitlines()[0].rstrip(".").replace("``", "`")
+        assert f"| `{name}` | {summary} |" in readme
+
+
 @pytest.mark.parametrize(
     "job",
     ["train_models", "tune_regressor", "tune_classifier", "retune_regressor", "resume_training"],

@@ -69,7 +69,8 @@ def test_estimated_threshold_history(spark, data_dir):
 
 
 def test_estimated_intraday_quartiles(spark, data_dir):
-    returns = features.intraday_features(spark, data_dir).dropna(subset=["log_return"]).toPandas()
+    rows = features.intraday_features(spark, data_dir)
+    returns = rows.select("ticker", "log_return").dropna().toPandas()
     summary = profiling.describe_returns_approx(spark, data_dir).collect()
     assert sorted(row.ticker for row in summary) == sorted(set(returns.ticker))
     for row in summary:

@@ -54,6 +54,18 @@ def test_very_many_small_merges_are_compacted_all_the_same(spark, tmp_path, monk
     assert table.read_with_superseded().where("id = 1").collect() == [(1, "second")]
 
 
+def test_only_rows_dated_like_the_changes_are_compared_with_them(spark, tmp_path, capsys):
+    table = StoredTable(spark, str(tmp_path), DAILY_BARS)
+    table.merge(frame(spark, DAILY_BARS, series("A", [1.0] * 4) + series("B", [2.0] * 4)))
+    table.merge(frame(spark, DAILY_BARS, []))
+    assert table.read().count() == 8
+    table.merge(frame(spark, DAILY_BARS, series("A", [5.0, 6.0], date(2024, 1, 2))))
+    rows = table.read()
+    assert [row.close_price for row in sorted(rows.collect())] == [1, 5, 6, 1, 2, 2, 2, 2]
+    rows.explain("formatted")
+    assert "GreaterThanOrEqual(bar_date,2024-01-02)" in capsys.readouterr().out
+
+
 def test_a_repeated_version_is_written_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), Table("log", PAIRS.ddl))
     for version in (0, 1, 1):
@@ -76,6 +88,14 @@ def test_the_threshold_survives_its_file_exactly_and_is_replaced(spark, tmp_path
         assert load_threshold(spark, str(tmp_path)) == threshold
 
 
+def test_labelling_needs_a_saved_threshold(spark, odd_dir, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        features.label_with_saved_threshold(spark, odd_dir, model_dir=str(tmp_path))
+    save_threshold(spark, str(tmp_path), None)
+    with pytest.raises(ValueError, match="threshold is null"):
+        features.label_with_saved_threshold(spark, odd_dir, model_dir=str(tmp_path))
+
+
 def test_staged_rows_go_to_the_folder_that_the_session_names(spark):
     [path] = stage(spark.range(0, 3, 1, 1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in path

@@ -1,5 +1,7 @@
 """Streams that crash between and inside batches end where an undisturbed one would."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from itertools import count
 
@@ -82,6 +84,25 @@ def test_a_live_folder_is_followed_as_files_land(spark, tmp_path):
         query.stop()
 
 
+def test_a_job_watches_an_empty_folder_until_it_is_stopped(spark, tmp_path):
+    landing, output = tmp_path / f"{BAR_FEED.name}.parquet", str(tmp_path / "output")
+    landing.mkdir()
+    write_file(tmp_path / "draft", BAR_FEED, [(7, 0, datetime(2024, 2, 1), *series("A", [1.0])[0])])
+    with ThreadPoolExecutor(1) as pool:
+        arguments = (spark, str(tmp_path), output)
+        job = pool.submit(streams.stream_upsert_bars, *arguments, every="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            (tmp_path / "draft").rename(landing / "0.parquet")
+            while query.isActive and not any(step.numInputRows for step in query.recentProgress):
+                time.sleep(0.1)
+        finally:
+            query.stop()
+    assert [row.feed_id for row in job.result().collect()] == [7]
+
+
 def test_a_restart_reads_the_files_that_landed_since(spark, tmp_path):
     data_dir, output = tmp_path / "data with spaces", str(tmp_path / "output")
     landing = data_dir / f"{BAR_FEED.name}.parquet"
@@ -95,7 +116,7 @@ def test_a_restart_reads_the_files_that_landed_since(spark, tmp_path):
 
 def test_a_late_bar_rewrites_only_the_rows_that_look_back_at_it(spark, tmp_path):
     times = [datetime(2025, 1, 1) + timedelta(hours=5 * n) for n in range(200)]
-    bars = [("A", time, 100.0 + n % 7, 1.0, 1.0, 1.0, 1.0) for n, time in enumerate(times)]
+    bars = [("A", at, 100.0 + n % 7, 1.0, 1.0, 1.0, 1.0) for n, at in enumerate(times)]
     sink = IntradayFeatureSink(spark, str(tmp_path))
     sink.apply(frame(spark, INTRADAY_BARS, bars[:80] + bars[81:]))
     sink.apply(frame(spark, INTRADAY_BARS, [bars[80], bars[150]]))
