@@ -5,6 +5,8 @@ the table that it keeps. Given ``every``, such as ``"1 minute"``, it instead kee
 looks for newly landed files that often.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.models.boosting import Settings
@@ -87,8 +89,8 @@ def stream_request_forecasts(
     that ends on the day it was made.
     """
     folder = job_folder(spark, output_dir)
-    bars = raw_bars(spark, data_dir, scope)
-    sink = RequestSink(spark, folder, bars, model_dir or data_dir, scope.lookback_days)
+    read_bars = partial(raw_bars, spark, data_dir, scope)
+    sink = RequestSink(spark, folder, read_bars, model_dir or data_dir, scope.lookback_days)
     return stream_table(spark, data_dir, FORECAST_REQUESTS, sink, folder, batches, every)
 
 
@@ -103,7 +105,7 @@ def stream_model_errors(
     """Monitor each release's daily return error against the naive forecast as scores arrive.
 
     One row per release and day of serving. A late score corrects its day, and a repeated one
-    counts once.
+    counts once. Outcomes come from the bars as they were stored when the job started.
     """
     folder = job_folder(spark, output_dir)
     sink = ErrorSink(spark, folder, complete_rows(spark, data_dir, scope))

@@ -1,5 +1,6 @@
 """Serving forecast requests as they arrive."""
 
+from collections.abc import Callable
 from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +23,21 @@ REQUEST_FORECASTS = Table("request_forecasts", f"request_id bigint, {RANKED_FORE
 class RequestSink:
     """Appends each request's ranked forecast, once, however often the request arrives.
 
-    When a new rolling release appears in the model folder, the next batch is served by it.
+    Each batch is served from the bars as they are stored by then, and by the newest rolling
+    release in the model folder.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, bars: DataFrame, model_dir: str, days: int
+        self,
+        spark: SparkSession,
+        folder: str,
+        read_bars: Callable[[], DataFrame],
+        model_dir: str,
+        days: int,
     ):
-        """Requests are served from the last ``days`` of the raw ``bars``."""
-        self._spark, self._bars, self._model_dir, self._days = spark, bars, model_dir, days
+        """Requests are served from the last ``days`` of the raw bars that ``read_bars`` gives."""
+        self._spark, self._model_dir = spark, model_dir
+        self._read_bars, self._days = read_bars, days
         self._table = StoredTable(spark, folder, REQUEST_FORECASTS, sort_by=["request_id"])
         self._load = lru_cache(maxsize=1)(partial(load_release, spark))
         self._current_release()
@@ -39,7 +47,8 @@ class RequestSink:
         served = self._table.read().where(among_these_ids).where("rank = 1")
         with staged(asked_tickers(batch).join(served, "request_id", "left_anti")) as asks:
             # A ticker is scored once per day, however many requests name it.
-            scored = self._current_release().predict(stored_inputs(asks, self._bars, self._days))
+            inputs = stored_inputs(asks, self._read_bars(), self._days)
+            scored = self._current_release().predict(inputs)
             forecasts = as_forecasts(asks.join(scored, ["as_of", "ticker"]), keep=["request_id"])
             # A request ranks no more tickers than its one row lists.
             self._table.merge(with_rank(forecasts, ["request_id"], slices=1))

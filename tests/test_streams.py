@@ -152,10 +152,19 @@ def test_serving_switches_to_each_refreshed_release(spark, odd_dir, tmp_path):
     assert rolling_releases(spark, folder).published() == releases
 
 
+def test_a_running_request_stream_picks_up_new_bars(spark, odd_dir, tmp_path):
+    bars = []
+    sink = RequestSink(spark, str(tmp_path), lambda: frame(spark, DAILY_BARS, bars), odd_dir, 60)
+    for request_id, days in enumerate([20, 21]):
+        bars[:] = series("A", [1.0] * days)
+        sink.apply(frame(spark, FORECAST_REQUESTS, [(request_id, 0, datetime(2024, 2, 1), ["A"])]))
+    assert [row.bar_date.day for row in sorted(sink.read().collect())] == [20, 21]
+
+
 def test_a_running_request_stream_picks_up_a_new_release(spark, odd_dir, tmp_path):
     model_dir = write_tables(tmp_path / "models", odd_tables.models())
     history = read_table(spark, odd_dir, DAILY_BARS)
-    sink = RequestSink(spark, str(tmp_path), history, model_dir, days=60)
+    sink = RequestSink(spark, str(tmp_path), lambda: history, model_dir, days=60)
     scope = Scope(tickers=("PEG", odd_tables.TICKERS[0]))
 
     def serve(request_id):
