@@ -1,11 +1,26 @@
 """Vectorised helpers for lists that lie back to back in one flat array."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
+# The GNU allocator's settings M_TRIM_THRESHOLD and M_MMAP_THRESHOLD, in bytes.
+_ALLOCATOR_SETTINGS = {-1: 256 << 20, -3: 32 << 20}
+
+
+def reuse_freed_memory() -> None:
+    """Have this worker keep the memory of its short-lived arrays for the next ones.
+
+    By default it goes back to the system each time, and page faults take a third of the time.
+    """
+    if sys.platform == "linux" and (mallopt := getattr(ctypes.CDLL(None), "mallopt", None)):
+        for setting, size in _ALLOCATOR_SETTINGS.items():
+            mallopt(setting, size)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each list starts, and where the last one ends."""

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.arrays import from_varints, run_offsets, to_lists, to_varints
+from barcast.llm.arrays import from_varints, reuse_freed_memory, run_offsets, to_lists, to_varints
 from barcast.llm.staging import Stage
 from barcast.llm.words import BLOCK_BYTES, text_portions
 
@@ -99,6 +99,7 @@ def _pack(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def _unpack(documents: pa.BinaryScalar) -> pa.Table:
+    reuse_freed_memory()
     options = pa.ipc.IpcReadOptions(use_threads=False)
     return pa.ipc.open_stream(documents.as_py(), options=options).read_all()
 
@@ -125,6 +126,7 @@ def _send(
 
 
 def _answer(merge: Merge, received: pa.Table) -> pa.Table:
+    reuse_freed_memory()
     received = received.sort_by("block")
     steps, offsets = from_varints(received["keys"])
     running = np.cumsum(steps)

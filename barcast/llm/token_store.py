@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from barcast.llm.arrays import offsets_of, to_binary
+from barcast.llm.arrays import offsets_of, portions, to_binary
 from barcast.llm.grammar import Grammar, compress
 from barcast.llm.staging import write_table
 from barcast.llm.tokens import TOKEN_ID, TextEncoder
 from barcast.llm.words import text_portions
 from barcast.session import shuffle_width
 
-SHARD_TEXT_BYTES = 1 << 20
+SHARD_TOKENS = 400_000
 # Bounds the table of parts, which is summed in one task and broadcast; a part may be of any size.
 MAX_PARTS = 1 << 20
 
@@ -43,7 +43,7 @@ def write_token_store(
     folder: str,
     tokenizer_path: str,
     end_id: int,
-    shard_text_bytes: int = SHARD_TEXT_BYTES,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> None:
     """Encode each text, end it with ``end_id``, and store all ids in a folder that has no store.
 
@@ -59,7 +59,7 @@ def write_token_store(
     )
     encode = TextEncoder(spark, tokenizer_path, end_id)
     shards = ordered.mapInArrow(
-        partial(_compress_part, encode, shard_text_bytes), from_arrow_schema(_SHARDS)
+        partial(_compress_part, encode, shard_tokens), from_arrow_schema(_SHARDS)
     ).withColumns(
         {
             "part": F.spark_partition_id(),
@@ -93,23 +93,24 @@ def read_token_store(
 
 
 def _compress_part(
-    encode: TextEncoder, shard_text_bytes: int, batches: Iterator[pa.RecordBatch]
+    encode: TextEncoder, shard_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     start = 0
-    for batch in batches:
-        for portion in text_portions(batch["text"], shard_text_bytes):
-            ids, offsets = encode(batch["text"][portion])
-            grammar = compress(ids)
+    for docs in (batch[portion] for batch in batches for portion in text_portions(batch["text"])):
+        ids, offsets = encode(docs["text"])
+        for own in portions(np.diff(offsets), shard_tokens):
+            first, last = offsets[own.start], offsets[own.stop]
+            grammar = compress(ids[first:last])
             shard = {
-                "start_in_part": start,
-                "n_tokens": len(ids),
-                "doc_ids": batch["doc_id"][portion].to_pylist(),
-                "doc_tokens": np.diff(offsets),
+                "start_in_part": start + first,
+                "n_tokens": last - first,
+                "doc_ids": docs["doc_id"][own].to_pylist(),
+                "doc_tokens": np.diff(offsets)[own],
                 "terminals": grammar.terminals,
                 **{name: _deflate(getattr(grammar, name)) for name in _GRAMMAR_ARRAYS},
             }
             yield pa.RecordBatch.from_pylist([shard], _SHARDS)
-            start += len(ids)
+        start += len(ids)
 
 
 def _expand(wanted: list[int] | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

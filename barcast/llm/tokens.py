@@ -3,10 +3,12 @@
 import os
 import re
 from array import array
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -17,10 +19,15 @@ TOKEN_ID = np.dtype("<u4")
 CACHED_WORDS = 1_300_000
 CACHED_WORD_CHARS = 40
 
+_ID = attrgetter("id")
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(0xC0, 0x100)])))
 _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 # Bytes that begin, among other characters, all white space beyond ASCII in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3\xef"
+_BYTES = np.arange(256)
+_IS_VISIBLE = (_BYTES > ord(" ")) & ~np.isin(_BYTES, list(_WIDE_SPACE_LEADS))
+_ENDS_LETTER = np.isin(_BYTES, [letter.encode()[-1] for letter in _LATIN_LETTERS])
+_CLOSES_WORD = np.isin(_BYTES, list(b".,;:!?\n"))
 _PROBE = "It's a  test,\tisn't it?\n\nYes.\nWe've 12 345 é ΟΔΟΣ. 中文   x!!\n y: z;  "
 
 
@@ -50,7 +57,7 @@ class TextEncoder:
         return shared["words"].encode(texts, self._end)
 
 
-class WordCache(dict):
+class WordCache:
     """The ids of words, as bytes, from a tokenizer whose merges never cross a word's edge.
 
     That is checked on a sample text, and any other tokenizer is given whole texts instead.
@@ -60,38 +67,44 @@ class WordCache(dict):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._merge = tokenizer.model.tokenize
-        self._spelling = {ord(letter): self._spelled(letter) for letter in _LATIN_LETTERS}
+        self._known: dict[str, bytes] = {}
+        self._spelling = [self._spelled(chr(code)) for code in range(0x100)]
         self._spelling[ord(" ")] = self._spelled(" a").removesuffix(self._spelled("a"))
+        self._spelling[ord("\n")] = "\n"
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         probe = " ".join([_PROBE, _LATIN_LETTERS, *added, _PROBE])
         self.by_word = True
         self.by_word = self.encode(pa.array([probe]), b"")[0].tolist() == self._whole(probe)
-        self.clear()
+        self._known.clear()
 
     def encode(self, texts: pa.Array, end: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by the ids in ``end``, and each text's offset."""
         data, offsets = from_binary(texts, np.uint8)
         cuts = _word_edges(data, offsets) if self.by_word else np.unique(offsets)
         words = to_binary(data, cuts).view(pa.string()).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        known = pa.array([*map(self.__getitem__, distinct), end], pa.binary())
+        known = pa.array(map(self._known.get, distinct), pa.binary(), size=len(distinct))
+        is_new = known.is_null()
+        learned = self._learn(distinct[is_new.to_numpy(zero_copy_only=False)].tolist())
+        table = pa.concat_arrays([pc.replace_with_mask(known, is_new, learned), pa.array([end])])
         first_word = np.searchsorted(cuts, offsets)
         in_order = np.insert(words.indices.to_numpy(), first_word[1:], len(distinct))
-        ids, word_offsets = from_binary(known.take(in_order), TOKEN_ID)
-        if len(self) > CACHED_WORDS:
-            self.clear()
+        ids, word_offsets = from_binary(table.take(in_order), TOKEN_ID)
         return ids, word_offsets[first_word + np.arange(len(offsets))]
 
-    def __missing__(self, word: str) -> bytes:
-        if self.by_word and _PLAIN_WORD.fullmatch(word):
-            # Such a word is one piece that is normalised letter by letter, which saves most work.
-            ids = [token.id for token in self._merge(word.translate(self._spelling))]
-        else:
-            ids = self._whole(word)
-        packed = array("I", ids).tobytes()
-        if len(word) <= CACHED_WORD_CHARS:
-            self[word] = packed
-        return packed
+    def _learn(self, words: list[str]) -> pa.Array:
+        """A word of Latin letters is normalised letter by letter, and goes straight to the merges."""
+        merge, is_plain = self._tokenizer.model.tokenize, _PLAIN_WORD.fullmatch
+        plain = "\n".join([word if self.by_word and is_plain(word) else "" for word in words])
+        ids = [
+            array("I", map(_ID, merge(spelled)) if spelled else self._whole(word)).tobytes()
+            for word, spelled in zip(words, plain.translate(self._spelling).split("\n"))
+        ]
+        # Words that came early are the common ones, so the latest make room.
+        while self._known and len(self._known) + len(words) > CACHED_WORDS:
+            self._known.popitem()
+        self._known.update(entry for entry in zip(words, ids) if len(entry[0]) <= CACHED_WORD_CHARS)
+        return pa.array(ids, pa.binary())
 
     def _whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -107,17 +120,16 @@ class WordCache(dict):
 
 def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where texts can be cut without changing their tokens; never inside a run of white space."""
-    raw = data.tobytes()
-
-    def among(members) -> np.ndarray:
-        return np.frombuffer(raw.translate(bytes(byte in members for byte in range(256))), bool)
-
-    visible = among(set(range(0x21, 0x100)) - set(_WIDE_SPACE_LEADS))
-    letter = (data | 0x20) - ord("a") < 26
+    padded = np.concatenate([np.zeros(2, np.uint8), data, np.zeros(1, np.uint8)])
+    at = np.flatnonzero(data < ord("A"))
+    two_back, before, own, after = (padded[shift:].take(at) for shift in range(4))
+    visible_follows = _IS_VISIBLE.take(after)
     cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = (data[:-1] == ord(" ")) & visible[1:]
+    cut[at] = (own == ord(" ")) & visible_follows
     cut[offsets - 1] = False
-    cut[1:-1] |= letter[:-1] & among(b".,;:!?\n")[1:]
-    cut[2:-1] |= visible[:-2] & (data[:-2] < 0x80) & (data[1:-1] == ord("\n")) & visible[2:]
+    after_letter = _ENDS_LETTER.take(before) & ((before < 0x80) | (two_back == 0xC3))
+    cut[at.compress(after_letter & _CLOSES_WORD.take(own))] = True
+    lone_break = (own == ord("\n")) & (before > ord(" ")) & (before < 0x80) & visible_follows
+    cut[at.compress(lone_break) + 1] = True
     cut[offsets] = True
     return np.flatnonzero(cut)

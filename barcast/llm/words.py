@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barcast.llm.arrays import from_binary, mix, offsets_of, portions, ranges
+from barcast.llm.arrays import from_binary, mix, offsets_of, portions, ranges, reuse_freed_memory
 
 # The text that a task works on at a time; the arrays derived from it are some 30 times larger.
 BLOCK_BYTES = 4 << 20
@@ -84,6 +84,7 @@ class GramHasher:
 
 def text_portions(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
     """Slices of a batch that each hold about ``limit`` bytes of whole texts."""
+    reuse_freed_memory()
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_OVERHEAD_BYTES, limit)
 
 
