@@ -1,12 +1,9 @@
 """Connected components of a table of links."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.staging import Stage
-from barcast.session import TaskSize, tasks_for
-
-LINK_TASK = TaskSize(100_000, 20_000_000)
 
 
 def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
@@ -17,28 +14,32 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     Paths halve with every pass, links never multiply, and no node's links are gathered.
     """
     left, right = links.columns
-    edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    edges = stage(edges.where(F.col("high") != F.col("low")))
-    tasks = tasks_for(links.sparkSession, edges.count(), LINK_TASK)
+    edges = _descending(links, F.col(left), F.col(right))
     while True:
         # Staged, so that adaptive execution can split a hub's share of the joins.
-        parents = stage(edges.groupBy("high").agg(F.min("low").alias("parent")).coalesce(tasks))
-        edges = stage(_shortened(edges, parents).coalesce(tasks))
-        if edges.where("moved").isEmpty():
+        nodes = stage(_with_parents(edges))
+        parents = nodes.select("high", "parent")
+        if nodes.where(~F.col("is_leaf")).isEmpty():
             return parents.toDF("node", "component")
+        edges = stage(_shortened(edges, parents))
+
+
+def _descending(rows: DataFrame, one: Column, other: Column) -> DataFrame:
+    ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
+    return rows.where(one != other).select(*ends)
+
+
+def _with_parents(edges: DataFrame) -> DataFrame:
+    """The nodes that have a smaller neighbour; for a leaf, that parent is the only neighbour."""
+    as_parent = edges.select(F.col("low").alias("high"))
+    is_leaf = (F.min("low") == F.max("low")) & (F.count("low") == F.count("*"))
+    nodes = edges.unionByName(as_parent, allowMissingColumns=True).groupBy("high")
+    return nodes.agg(F.min("low").alias("parent"), is_leaf.alias("is_leaf")).dropna()
 
 
 def _shortened(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    high, low, high_parent = F.col("high"), F.col("low"), F.col("high_parent")
-    one_end = F.when(low == high_parent, high).otherwise(high_parent)
-    other_end = F.coalesce("low_parent", low)
-    return (
-        edges.join(parents.toDF("high", "high_parent"), "high")
-        .join(parents.toDF("low", "low_parent"), "low", "left")
-        .where(one_end != other_end)
-        .select(
-            F.greatest(one_end, other_end).alias("high"),
-            F.least(one_end, other_end).alias("low"),
-            ((one_end != high) | (other_end != low)).alias("moved"),
-        )
-    )
+    joined = edges.join(parents.toDF("high", "high_parent"), "high")
+    joined = joined.join(parents.toDF("low", "low_parent"), "low", "left")
+    to_own_parent = F.col("low") == F.col("high_parent")
+    upper = F.when(to_own_parent, F.col("high")).otherwise(F.col("high_parent"))
+    return _descending(joined, upper, F.coalesce("low_parent", "low"))

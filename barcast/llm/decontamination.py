@@ -97,7 +97,7 @@ def _with_overlap(docs: DataFrame, benchmark: DataFrame, rules: OverlapRules) ->
 def _slices(benchmark: DataFrame, limit: int) -> Iterator[pa.Table]:
     """The items as one or more tables of at most ``limit`` characters plus one item."""
     schema = pa.schema({"item_id": pa.string(), "text": pa.string()})
-    items = benchmark.select(F.col("item_id").cast("string"), "text").fillna("").distinct()
+    items = benchmark.select(F.col("item_id").cast("string"), "text").fillna("")
     rows, size = [], 0
     for item in items.toLocalIterator(prefetchPartitions=True):
         if size >= limit:

@@ -13,12 +13,14 @@ from barcast.llm.blocks import Blocks, Report
 from barcast.llm.components import connected_components
 from barcast.llm.partenum import Sets, Signatures, shingle_sets, similar_classes
 from barcast.llm.staging import Stage, workspace
+from barcast.session import TaskSize, tasks_for
 from barcast.sources.scratch import stage as stage_result
 
 CHUNK_SHINGLES = 1 << 19
 # A set weighs at least this share of a chunk, which bounds the matrix of overlaps in a task.
 SETS_PER_CHUNK = 1024
 
+_ID_TASK = TaskSize(50_000, 5_000_000)
 _SIGNATURES_PER_BYTE = 0.16
 _SETS = "doc_id long, n_shingles long, buckets array<long>, shingles binary"
 
@@ -46,15 +48,21 @@ def near_duplicate_groups(
     with workspace(docs.sparkSession) as stage:
         sets = _sets_with_buckets(named, least, width, stage)
         candidates = sets.where(F.col("digest").isNotNull())
-        originals = stage(
+        tasks = tasks_for(docs.sparkSession, candidates.count(), _ID_TASK)
+
+        def stage_ids(rows: DataFrame) -> DataFrame:
+            return stage(rows.coalesce(tasks))
+
+        originals = stage_ids(
             candidates.groupBy("digest")
             .agg(F.min(F.struct("doc_id", "row", "n_shingles", "buckets")).alias("first"))
             .select("digest", "first.*")
         )
         copies = candidates.join(originals.select("digest", F.col("doc_id").alias("to")), "digest")
-        links = _Verifier(sets, least, chunk_shingles, stage).links(originals)
-        components = connected_components(links.union(copies.select("doc_id", "to")), stage)
-        return stage_result(_labelled(sets.select("doc_id", "n_shingles"), components, "component_id"))
+        links = _Verifier(sets, least, chunk_shingles, stage, stage_ids).links(originals)
+        components = connected_components(links.union(copies.select("doc_id", "to")), stage_ids)
+        sizes = sets.select("doc_id", "n_shingles")
+        return stage_result(_labelled(sizes, components, "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -137,11 +145,18 @@ def _labelled(rows: DataFrame, components: DataFrame, name: str) -> DataFrame:
 class _Verifier:
     """Finds links that span the components of the candidates, in tasks of bounded size."""
 
-    def __init__(self, sets: DataFrame, threshold: Fraction, chunk_shingles: int, stage: Stage):
+    def __init__(
+        self,
+        sets: DataFrame,
+        threshold: Fraction,
+        chunk_shingles: int,
+        stage_links: Stage,
+        stage_ids: Stage,
+    ):
         self._shingles = sets.where(F.col("digest").isNotNull()).select("row", "doc_id", "shingles")
         self._threshold = threshold
         self._chunk_shingles = chunk_shingles
-        self._stage = stage
+        self._stage_links, self._stage = stage_links, stage_ids
 
     def links(self, candidates: DataFrame) -> DataFrame:
         """Compare each cluster with one chunk of itself, then settle what that leaves open.
@@ -200,7 +215,7 @@ class _Verifier:
 
     def _compare(self, members: DataFrame) -> DataFrame:
         """Verify every pair of a group that includes a probe, one pair of chunks per task."""
-        members = self._stage(members.select("group", "row", "weight", "probe"))
+        members = members.select("group", "row", "weight", "probe")
         probe, weight = F.col("probe"), F.col("weight")
         layout = members.groupBy("group").agg(
             _chunks(F.when(probe, weight)).alias("probe_chunks"),
@@ -232,7 +247,7 @@ class _Verifier:
             return pa.table({"doc_id": ids[ids != first], "to": first[ids != first]})
 
         by_tile = tiles.groupBy("group", "low", "high")
-        return self._stage(by_tile.applyInArrow(spanning_links, "doc_id long, to long"))
+        return self._stage_links(by_tile.applyInArrow(spanning_links, "doc_id long, to long"))
 
 
 def _chunks(weight: Column) -> Column:
