@@ -20,6 +20,7 @@ def reuse_freed_memory() -> None:
     if sys.platform == "linux" and (mallopt := getattr(ctypes.CDLL(None), "mallopt", None)):
         for setting, size in _ALLOCATOR_SETTINGS.items():
             mallopt(setting, size)
+        pa.set_memory_pool(pa.system_memory_pool())
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

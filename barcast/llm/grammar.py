@@ -67,28 +67,29 @@ def compress(ids: np.ndarray) -> Grammar:
     left, right = np.empty(0, np.int32), np.empty(0, np.int32)
     places = np.arange(max(size - 1, 0))
     while True:
-        pairs = symbols[places].astype(np.int64) * len(lengths) + symbols[following[places]]
+        pairs = symbols.take(places) * np.int64(len(lengths)) + symbols.take(following.take(places))
         by_rank, rank = _rank_frequent(pairs)
         frequent = np.flatnonzero(rank >= 0)
-        places, rank = places[frequent], rank[frequent]
-        winners = np.flatnonzero(_beats_neighbours(rank, following[places[:-1]] == places[1:]))
-        is_rule = np.bincount(rank[winners], minlength=len(by_rank)) > 1
-        winners = winners.compress(is_rule.take(rank[winners]))
-        if not len(winners):
+        places, rank = places.take(frequent), rank.take(frequent)
+        winners = np.flatnonzero(_beats_neighbours(rank, following.take(places[:-1]) == places[1:]))
+        merged, rank = places.take(winners), rank.take(winners)
+        is_rule = np.bincount(rank, minlength=len(by_rank)) > 1
+        if not is_rule.any():
             return Grammar(terminals, left, right, lengths[terminals:], symbols.compress(alive))
 
-        merged = places[winners]
-        symbols[merged] = (np.cumsum(is_rule) + (len(lengths) - 1)).take(rank[winners])
+        replaced = is_rule.take(rank)
+        merged = merged[replaced]
+        symbols[merged] = (np.cumsum(is_rule, dtype=np.int32) + len(lengths) - 1).take(rank[replaced])
         new_left, new_right = np.divmod(by_rank[is_rule], len(lengths))
         left = np.concatenate([left, new_left], dtype=np.int32)
         right = np.concatenate([right, new_right], dtype=np.int32)
         lengths = np.concatenate([lengths, lengths[new_left] + lengths[new_right]])
 
-        absorbed = following[merged]
-        after = following[absorbed]
+        absorbed = following.take(merged)
+        after = following.take(absorbed)
         alive[absorbed], following[merged], preceding[after] = False, after, merged
         is_open = np.zeros(size + 1, bool)
-        is_open[places] = is_open[preceding[merged]] = True
+        is_open[places] = is_open[preceding.take(merged)] = True
         is_open[preceding[size]] = False
         places = np.flatnonzero(is_open[:size] & alive)
 

@@ -1,7 +1,6 @@
 """Token ids of texts, from a tokenizer that sees each distinct word only once."""
 
 import os
-import re
 from array import array
 from operator import attrgetter
 from pathlib import Path
@@ -13,22 +12,21 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from barcast.llm.arrays import from_binary, to_binary
+from barcast.llm.words import hash_spans
 
 TOKEN_ID = np.dtype("<u4")
-# A worker remembers this many words of at most this length: about 200 MB.
-CACHED_WORDS = 1_300_000
-CACHED_WORD_CHARS = 40
+# What a worker spends on remembering words and their ids: about two million words.
+CACHE_BYTES = 64 << 20
 
 _ID = attrgetter("id")
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(0xC0, 0x100)])))
-_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+_PLAIN_WORD = f"^ ?[{_LATIN_LETTERS}]+$"
 # Bytes that begin, among other characters, all white space beyond ASCII in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3\xef"
 _BYTES = np.arange(256)
 _IS_VISIBLE = (_BYTES > ord(" ")) & ~np.isin(_BYTES, list(_WIDE_SPACE_LEADS))
 _ENDS_LETTER = np.isin(_BYTES, [letter.encode()[-1] for letter in _LATIN_LETTERS])
-_CLOSES_WORD = np.isin(_BYTES, list(b".,;:!?\n"))
-_PROBE = "It's a  test,\tisn't it?\n\nYes.\nWe've 12 345 é ΟΔΟΣ. 中文   x!!\n y: z;  "
+_PROBE = "It's a  test,\tisn't it?\n\nYes.\nWe've 12 345 é ΟΔΟΣ. 中文   x!!\n y: z; a1 b-c#d  "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -67,7 +65,7 @@ class WordCache:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
+        self._clear()
         self._spelling = [self._spelled(chr(code)) for code in range(0x100)]
         self._spelling[ord(" ")] = self._spelled(" a").removesuffix(self._spelled("a"))
         self._spelling[ord("\n")] = "\n"
@@ -75,36 +73,60 @@ class WordCache:
         probe = " ".join([_PROBE, _LATIN_LETTERS, *added, _PROBE])
         self.by_word = True
         self.by_word = self.encode(pa.array([probe]), b"")[0].tolist() == self._whole(probe)
-        self._known.clear()
+        self._clear()
 
     def encode(self, texts: pa.Array, end: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the ids in ``end``, and each text's offset."""
         data, offsets = from_binary(texts, np.uint8)
         cuts = _word_edges(data, offsets) if self.by_word else np.unique(offsets)
+        if self.by_word and self._spelling[ord("A")] == self._spelling[ord("a")]:
+            data = _uncapitalised(data, cuts[:-1])
         words = to_binary(data, cuts).view(pa.string()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        known = pa.array(map(self._known.get, distinct), pa.binary(), size=len(distinct))
-        is_new = known.is_null()
-        learned = self._learn(distinct[is_new.to_numpy(zero_copy_only=False)].tolist())
-        table = pa.concat_arrays([pc.replace_with_mask(known, is_new, learned), pa.array([end])])
+        table = pa.concat_arrays([self._look_up(words.dictionary), pa.array([end])])
         first_word = np.searchsorted(cuts, offsets)
-        in_order = np.insert(words.indices.to_numpy(), first_word[1:], len(distinct))
+        in_order = np.insert(words.indices.to_numpy(), first_word[1:], len(table) - 1)
         ids, word_offsets = from_binary(table.take(in_order), TOKEN_ID)
         return ids, word_offsets[first_word + np.arange(len(offsets))]
 
-    def _learn(self, words: list[str]) -> pa.Array:
-        """A word of Latin letters is normalised letter by letter, and goes straight to the merges."""
-        merge, is_plain = self._tokenizer.model.tokenize, _PLAIN_WORD.fullmatch
-        plain = "\n".join([word if self.by_word and is_plain(word) else "" for word in words])
-        ids = [
-            array("I", map(_ID, merge(spelled)) if spelled else self._whole(word)).tobytes()
-            for word, spelled in zip(words, plain.translate(self._spelling).split("\n"))
-        ]
-        # Words that came early are the common ones, so the latest make room.
-        while self._known and len(self._known) + len(words) > CACHED_WORDS:
-            self._known.popitem()
-        self._known.update(entry for entry in zip(words, ids) if len(entry[0]) <= CACHED_WORD_CHARS)
-        return pa.array(ids, pa.binary())
+    def _clear(self) -> None:
+        # The empty word has the greatest hash, so every search among the hashes ends at some word.
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+        self._hashes, self._slots = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        data, offsets = from_binary(distinct, np.uint8)
+        hashes = hash_spans(data.tobytes() + bytes(8), offsets[:-1], np.diff(offsets))
+        ascending = np.argsort(hashes)
+        place = np.empty_like(ascending)
+        place[ascending] = np.searchsorted(self._hashes, hashes.take(ascending))
+        slot = self._slots.take(place)
+        new = ascending[np.asarray(pc.not_equal(self._words.take(slot), distinct))[ascending]]
+
+        words = distinct.take(new)
+        is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD)) & self.by_word
+        plain_first = np.argsort(~is_plain, kind="stable")
+        slot[new[plain_first]] = len(self._words) + np.arange(len(new))
+        words = words.take(plain_first)
+        ids = pa.concat_arrays([self._ids, self._tokenise(words, is_plain.sum())])
+        # A full cache stays as it is, since the words that came early are the common ones.
+        if self._words.nbytes + self._ids.nbytes < CACHE_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, words]), ids
+            self._hashes = np.insert(self._hashes, place[new], hashes[new])
+            self._slots = np.insert(self._slots, place[new], slot[new])
+        return ids.take(slot)
+
+    def _tokenise(self, words: pa.Array, plain: int) -> pa.Array:
+        """The first words are ``plain``: normalised letter by letter, they need only the merges."""
+        words = words.to_numpy(zero_copy_only=False)
+        spelled = "\n".join(words[:plain]).translate(self._spelling).split("\n")[:plain]
+        ids, offsets = array("I"), [0]
+        for tokens in map(self._tokenizer.model.tokenize, spelled):
+            ids.extend(map(_ID, tokens))
+            offsets.append(len(ids))
+        for word in words[plain:]:
+            ids.extend(self._whole(word))
+            offsets.append(len(ids))
+        return to_binary(np.asarray(ids, TOKEN_ID), np.array(offsets))
 
     def _whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -128,8 +150,16 @@ def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     cut[at] = (own == ord(" ")) & visible_follows
     cut[offsets - 1] = False
     after_letter = _ENDS_LETTER.take(before) & ((before < 0x80) | (two_back == 0xC3))
-    cut[at.compress(after_letter & _CLOSES_WORD.take(own))] = True
+    cut[at.compress(after_letter)] = True
     lone_break = (own == ord("\n")) & (before > ord(" ")) & (before < 0x80) & visible_follows
     cut[at.compress(lone_break) + 1] = True
     cut[offsets] = True
     return np.flatnonzero(cut)
+
+
+def _uncapitalised(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The words with an initial of A to Z in lower case, which leaves fewer distinct ones."""
+    initials = np.minimum(starts + (data.take(starts) == ord(" ")), len(data) - 1)
+    data = data.copy()
+    data[initials.compress(data.take(initials) - ord("A") < 26)] += ord("a") - ord("A")
+    return data

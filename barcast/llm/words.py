@@ -51,13 +51,13 @@ def split_words(texts: pa.Array | pa.ChunkedArray, separators: bytes = WHITE_SPA
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     starts = edges[::2].copy()
     return Words(
-        _hash_spans(spaced, starts, edges[1::2] - starts),
+        hash_spans(spaced, starts, edges[1::2] - starts),
         np.searchsorted(starts, offsets + np.arange(len(offsets))),
     )
 
 
-def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash every byte of each span, reading eight at a time."""
+def hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash every byte of each span, eight at a time; the data must end with eight spare bytes."""
     chunk_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     hashes = mix(chunk_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
     longer = np.flatnonzero(lengths > 8)

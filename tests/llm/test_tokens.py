@@ -20,8 +20,8 @@ from barcast.llm.tokens import WordCache, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*"aZ9.,!'éßİΣ中😀\u0301\u00a0\u2003\u3000\x85\x1c\x00\t\r", *"  \n\n", "'s", "'re", "the"]
-TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=25).map("".join)
+FRAGMENTS = [*"aZ9.,!'éßİΣ中😀\u0301\u00a0\u2003\u3000\x85\x1c\x00\t\r", *"  \n\n", "'s", "'Re", "the"]
+TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "<|Endoftext|>"]), max_size=25).map("".join)
 ROWS = [*ODD_ROWS, *((n, " ".join(prose(n, 3 * n))) for n in range(40)), (40, "ab " * 30_000)]
 
 
