@@ -128,7 +128,8 @@ class WindowIndex:
         self._start = starts[windows.first].astype(np.int32)
         self._length = lengths[windows.first].astype(np.int32)
         self._size = np.maximum(self._length - shingle_words + 1, 1)
-        self._needed = np.maximum(np.ceil(rules.containment * self._size - 1e-9), 1).astype(np.int32)
+        needed = np.ceil(np.round(rules.containment * self._size, 9))
+        self._needed = np.maximum(needed, 1).astype(np.int32)
 
         names = items["item_id"].combine_chunks().dictionary_encode()
         self._item_ids = names.dictionary

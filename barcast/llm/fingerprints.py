@@ -25,8 +25,8 @@ def sketch(text: Column, k: int = SKETCH_SIZE, width: int = 5) -> Column:
         hashes = F.transform(
             starts, lambda start: F.shiftrightunsigned(F.xxhash64(F.slice(words, start, width)), 1)
         )
-        nothing = F.array().cast("array<long>")
-        return F.when(F.size(words) > 0, bind(hashes, lambda own: _bottom(own, k))).otherwise(nothing)
+        smallest = bind(hashes, lambda own: _bottom(own, k))
+        return F.when(F.size(words) > 0, smallest).otherwise(F.array().cast("array<long>"))
 
     return bind(F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0), smallest_hashes)
 

@@ -78,8 +78,8 @@ def compress(ids: np.ndarray) -> Grammar:
             return Grammar(terminals, left, right, lengths[terminals:], symbols.compress(alive))
 
         replaced = is_rule.take(rank)
-        merged = merged[replaced]
-        symbols[merged] = (np.cumsum(is_rule, dtype=np.int32) + len(lengths) - 1).take(rank[replaced])
+        merged, rank = merged[replaced], rank[replaced]
+        symbols[merged] = (np.cumsum(is_rule, dtype=np.int32) + len(lengths) - 1).take(rank)
         new_left, new_right = np.divmod(by_rank[is_rule], len(lengths))
         left = np.concatenate([left, new_left], dtype=np.int32)
         right = np.concatenate([right, new_right], dtype=np.int32)

@@ -15,6 +15,9 @@ PADDING = 0xFF
 _BYTE_VALUES = 256
 _WINDOWS_AT_ONCE = 768
 
+# Adam's settings; the rate falls to zero over the second half of training.
+_LEARNING_RATE, _MEAN_DECAY, _SQUARE_DECAY = 0.03, 0.9, 0.99
+
 
 def to_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts as rows of ``WINDOW``, and the rows of each text, at least one."""
@@ -144,10 +147,11 @@ def train(
     for step in range(1, steps + 1):
         chosen = random.integers(len(labels), size=batch)
         sample = windows[first_row[chosen] + random.integers(rows[chosen])]
-        rate = 0.03 * min(1, 2 * (1 - step / (steps + 1))) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        unbiasing = (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _MEAN_DECAY**step)
+        rate = _LEARNING_RATE * unbiasing * min(1, 2 * (1 - step / (steps + 1)))
         gradients = network.gradients(sample, labels[chosen])
         for weights, gradient, mean, square in zip(network, gradients, means, squares):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
+            mean += (1 - _MEAN_DECAY) * (gradient - mean)
+            square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
             weights -= rate * mean / (np.sqrt(square) + 1e-8)
     return network

@@ -72,7 +72,8 @@ class LanguageIdentifier:
     def _judged(self, docs: DataFrame) -> DataFrame:
         text = F.when(_has_letter(F.col("text")), F.col("text"))
         guess = apply_to_texts(self._best, text, "struct<lang: string, score: double>")
-        return docs.select(F.struct("*").alias("row"), guess.alias("guess")).select("row", "guess.*")
+        guessed = docs.select(F.struct("*").alias("row"), guess.alias("guess"))
+        return guessed.select("row", "guess.*")
 
     def _best(self, texts: pa.Array) -> pa.Array:
         # The first class has probability 0, and so wins only for a text that was not read.

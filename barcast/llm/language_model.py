@@ -26,7 +26,7 @@ _SCORES = (
 def score_documents(
     docs: DataFrame, training: Column, order: int = 3, smoothing: Smoothing = Smoothing()
 ) -> DataFrame:
-    """The log10 probability of every row's text, under a model of the rows where ``training`` holds.
+    """The log10 probability of every row's text, under a model of the ``training`` rows.
 
     Tokens are the words between white space, with A to Z in lower case, and one end of text. A
     row has ``doc_id``, ``trained``, ``n_tokens``, ``n_known`` (tokens seen in training), the
@@ -54,7 +54,9 @@ def score_documents(
             blocks.key_bits,
             _WORDS_PER_BYTE * (order - 1),
         )
-        words = blocks.pool(partial(_report_words, read), _merge_words, 64, _DISTINCT_WORDS_PER_BYTE)
+        words = blocks.pool(
+            partial(_report_words, read), _merge_words, 64, _DISTINCT_WORDS_PER_BYTE
+        )
         totals = words.agg(F.sum(F.col("sums")[1]), F.sum(F.col("sums")[2])).first()
         tokens, vocabulary = (total or 0 for total in totals)
         score = partial(_score, read, smoothing, tokens, vocabulary)

@@ -106,7 +106,8 @@ def _sign(threshold: Fraction, width: int, key_bits: int, block: pa.Table):
 
 def _report(sign, block: pa.Table) -> Report:
     _, signatures, first_ids = sign(block)
-    return Report(signatures.distinct.keys, np.column_stack([signatures.distinct.counts, first_ids]))
+    distinct = signatures.distinct
+    return Report(distinct.keys, np.column_stack([distinct.counts, first_ids]))
 
 
 def _merge(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

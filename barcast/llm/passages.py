@@ -86,8 +86,8 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
         found = stage(blocks.finish(partial(_chain, seed), from_arrow_schema(_CHAINS), firsts))
         is_chain = F.col("source_doc_id").isNotNull()
         sources = found.where(~is_chain).select("doc_id", "words").toDF("source_doc_id", "source")
-        size = _WORD_CODE.itemsize
-        excerpt = F.substr("source", F.col("source_offset") * size + 1, F.col("source_length") * size)
+        offset, length = (F.col(f"source_{n}") * _WORD_CODE.itemsize for n in ("offset", "length"))
+        excerpt = F.substr("source", offset + 1, length)
         pairs = found.where(is_chain).join(sources, "source_doc_id").withColumn("source", excerpt)
         passages = pairs.mapInArrow(partial(_align, rules), from_arrow_schema(_PASSAGES))
         return stage_result(passages.distinct())
@@ -105,8 +105,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     text, cuts = F.col("row.text"), F.col("cuts")
 
     def without_cuts(words: Column) -> Column:
-        gone = F.flatten(F.transform(cuts, lambda cut: F.sequence(cut.start_word, cut.end_word - 1)))
-        kept = F.array_except(F.transform(words, lambda _, place: place), gone)
+        gone = F.transform(cuts, lambda cut: F.sequence(cut.start_word, cut.end_word - 1))
+        kept = F.array_except(F.transform(words, lambda _, place: place), F.flatten(gone))
         return F.array_join(F.transform(kept, lambda place: words[place]), "")
 
     shortened = bind(F.regexp_extract_all(text, F.lit(r"\G\s*+\S++\s*+"), 0), without_cuts)
@@ -209,7 +209,7 @@ def _chain_rows(seeds: _Seeds, doc: int, source_id: int, anchors: list[Anchor])
             "source_doc_id": source_id,
             "source_offset": source_offset,
             "source_length": last.source_end + margin - source_offset,
-            "anchors": [[a.start - offset, a.source_start - source_offset, a.length] for a in chain],
+            "anchors": [[own - offset, other - source_offset, size] for own, other, size in chain],
         }
 
 

@@ -41,7 +41,9 @@ class SpanClassifier:
         accuracies = label_model.estimate_accuracies(cast, counts)
         targets = label_model.posterior(cast, accuracies)
         coefficients = label_model.fit_logistic(values, targets, np.log1p(counts))
-        return cls(dict(zip(labelers, accuracies.tolist())), dict(zip(features, coefficients.tolist())))
+        return cls(
+            dict(zip(labelers, accuracies.tolist())), dict(zip(features, coefficients.tolist()))
+        )
 
     def spans(self, text: Column, min_probability: float = 0.6) -> Column:
         """The personal data in a text, by start and then kind; none for a null or empty text.

@@ -177,7 +177,7 @@ def votes(span: Column) -> dict[str, Column]:
 
 
 def shape_features(span: Column) -> dict[str, Column]:
-    """Features of 0 or 1 that no labeler looks at, by which the classifier goes beyond the votes."""
+    """Features of 0 or 1 that no labeler looks at, for the classifier to go beyond the votes."""
     features = {f"is_{kind}": span.kind == kind for kind in KINDS} | {
         "assigned": span.before.rlike(r"""[:=]\s*["']?\z"""),
         "opens_sentence": span.before.rlike(r"(?:^|[.!?] |\n)\z"),

@@ -45,7 +45,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to keep each page, with the site ``rule`` or else the host ``pattern`` that decides."""
+    """Whether to keep each page, and the site ``rule`` or host ``pattern`` that decides."""
     sites = small_frame(spark, [(*rule, SITE_PRIORITY) for rule in SITE_RULES], url_filter.RULES)
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     by_site = F.col("priority") == SITE_PRIORITY
@@ -99,7 +99,7 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under a trigram model, with a tenth held out of training."""
+    """Each document's log10 probability under a trigram model, trained on nine tenths of them."""
     return score_documents(read_documents(spark, data_dir), ~_held_out(0, folds=10)).select(
         "doc_id",
         (~F.col("trained")).alias("held_out"),
@@ -113,7 +113,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in 10-word windows of the benchmark, and of which items."""
+    """How many of each document's words lie in 10-word windows of which benchmark items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     return benchmark_overlap(read_documents(spark, data_dir), benchmark).select(
         "doc_id",

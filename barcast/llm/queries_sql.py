@@ -54,7 +54,8 @@ sites(site, prefix, verdict) AS (VALUES {", ".join(map(str, SITE_RULES))}),
 judged AS (
     SELECT *,
         (SELECT max_by({{'rule': site || prefix, 'verdict': verdict}}, length(site || prefix))
-         FROM sites WHERE ends_with('.' || host, '.' || site) AND starts_with(path, prefix)) AS best,
+         FROM sites
+         WHERE ends_with('.' || host, '.' || site) AND starts_with(path, prefix)) AS best,
         (SELECT max_by(word, (length(word), word))
          FROM unnest({list(UNWANTED_HOST_WORDS)}) AS unwanted(word)
          WHERE list_contains(regexp_extract_all(host, '[a-z0-9]+'), word)) AS word

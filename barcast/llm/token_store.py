@@ -67,7 +67,8 @@ def write_token_store(
             "last_doc_id": F.array_max("doc_ids"),
         }
     )
-    sizes = write_table(shards, f"{folder}/shards").groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    written = write_table(shards, f"{folder}/shards")
+    sizes = written.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     start = F.sum("n").over(Window.orderBy("part")) - F.col("n")
     sizes.select("part", start.alias("part_start")).write.parquet(f"{folder}/parts")
 
@@ -113,7 +114,9 @@ def _compress_part(
         start += len(ids)
 
 
-def _expand(wanted: list[int] | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _expand(
+    wanted: list[int] | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for shard in (shard for batch in batches for shard in batch.to_pylist()):
         grammar = Grammar(shard["terminals"], *(_inflate(shard[name]) for name in _GRAMMAR_ARRAYS))
         doc_ids, offsets = shard["doc_ids"], offsets_of(shard["doc_tokens"])
@@ -135,7 +138,7 @@ def _expand(wanted: list[int] | None, batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 def _deflate(values: np.ndarray) -> bytes:
-    """The count of 32-bit values, then Zstandard over all their lowest bytes, the next, and so on."""
+    """The count of 32-bit values, then Zstandard over their lowest bytes, the next, and so on."""
     planes = values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
     return len(values).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
 

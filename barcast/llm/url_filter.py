@@ -39,7 +39,7 @@ def unwanted_host_rules(spark: SparkSession, priority: int = 0) -> DataFrame:
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
-    """The host after the first ``://``, with A to Z in lower case, and the path; else both empty."""
+    """The host after the first ``://``, with A to Z in lower case, and the path; else empty."""
     host, path = (
         F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group), F.lit(""))
         for group in (1, 2)
@@ -111,7 +111,8 @@ def _compiled(rules: DataFrame) -> DataFrame:
     )
     # A token beside a wildcard, or at the open end of the path, may be part of a longer one.
     whole_token = rf"(?<!{_TOKEN}|\*){_TOKEN}++(?!\*)"
-    tokens = F.regexp_extract_all(F.concat(host, F.lit("/"), path, F.lit("*")), F.lit(whole_token), 0)
+    open_ended = F.concat(host, F.lit("/"), path, F.lit("*"))
+    tokens = F.regexp_extract_all(open_ended, F.lit(whole_token), 0)
     return rules.dropna(subset=["host", "verdict"]).select(
         F.concat(host, path).alias("rule"),
         pattern.alias("pattern"),

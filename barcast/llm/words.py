@@ -88,7 +88,9 @@ def text_portions(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_OVERHEAD_BYTES, limit)
 
 
-def apply_to_texts(kernel: Callable[[pa.Array], pa.Array], text: Column, result_type: str) -> Column:
+def apply_to_texts(
+    kernel: Callable[[pa.Array], pa.Array], text: Column, result_type: str
+) -> Column:
     """A column computed from bounded portions of texts, with one value per text."""
 
     def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

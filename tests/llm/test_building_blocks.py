@@ -70,6 +70,7 @@ def test_components_of_a_shuffled_path_a_star_and_a_loop(spark):
     scratch = f"{shared_folder(spark)}/barcast-scratch-*"
     before = files.matching(spark, scratch)
     with workspace(spark) as stage:
-        found = dict(connected_components(small_frame(spark, links, "a long, b long"), stage).collect())
+        components = connected_components(small_frame(spark, links, "a long, b long"), stage)
+        found = dict(components.collect())
     assert found == dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 130), 200], 100)
     assert files.matching(spark, scratch) == before

@@ -30,7 +30,8 @@ def test_overlap_equals_a_scan_for_every_window(spark, slice_chars):
         return "".join(draws.choice("aAb") + draws.choice([" ", ", ", "_"]) for _ in range(words))
 
     items = [(n, text(6 + n)) for n in range(12)]
-    items += [(20, None), (21, "?!"), (22, "École"), (None, "largest ID"), items[5], (23, items[5][1])]
+    items += [(20, None), (21, "?!"), (22, "École"), (None, "largest ID")]
+    items += [items[5], (23, items[5][1])]
     rows = [*ODD_ROWS, *((n, text(n)) for n in range(60)), (60, text(20_000))]
     rules = OverlapRules(slice_chars=slice_chars)
     found = benchmark_overlap(documents(spark, rows), small_frame(spark, items, ITEMS), rules)

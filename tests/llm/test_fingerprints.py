@@ -10,7 +10,8 @@ def compared(spark, one, other):
     texts = small_frame(spark, [(" ".join(one), " ".join(other))], "a string, b string")
     a, b = F.col("a"), F.col("b")
     sketches = texts.select(fp.sketch(a).alias("a"), fp.sketch(b).alias("b"))
-    return sketches.select(fp.resemblance(a, b), fp.containment(a, b), fp.distinct_shingles(a)).first()
+    estimates = fp.resemblance(a, b), fp.containment(a, b), fp.distinct_shingles(a)
+    return sketches.select(*estimates).first()
 
 
 @pytest.mark.parametrize(("words", "error"), [(40, 1e-12), (30_000, 0.25)])
@@ -30,7 +31,8 @@ def test_empty_sets_resemble_only_each_other(spark):
 def test_a_sketch_is_the_start_of_all_sorted_hashes_even_for_repetitive_text(spark):
     docs = documents(spark, [(1, prose(1, 3000)), (2, prose(2, 200) * 30), (3, ["la"] * 999)])
     text = F.col("text")
-    for small, everything, own in docs.select(fp.sketch(text), fp.sketch(text, 9999), text).collect():
+    sketches = docs.select(fp.sketch(text), fp.sketch(text, 9999), text)
+    for small, everything, own in sketches.collect():
         assert small == sorted(everything)[:128] and len(everything) == len(shingles(own))
 
 

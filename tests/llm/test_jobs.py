@@ -52,7 +52,8 @@ def test_personal_data_is_counted_and_listed(spark, tmp_path):
     text = "1.2.3.4@example.org secret: 0123456789abcdef01234567"
     rows = [(1, text, None, None, None), (2, None, None, None, None)]
     digests = [hashlib.sha256(listed).hexdigest() for listed in (b"email:0:19,ip:0:7", b"")]
-    assert sorted(queries.personal_data(spark, write_tables(tmp_path, {DOCUMENTS: rows})).collect()) == [
+    found = queries.personal_data(spark, write_tables(tmp_path, {DOCUMENTS: rows}))
+    assert sorted(found.collect()) == [
         (1, 1, 1, 0, 0, digests[0], "email:0:19,ip:0:7,secret:28:52"),
         (2, 0, 0, 0, 0, digests[1], ""),
     ]

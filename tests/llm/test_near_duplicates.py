@@ -32,7 +32,7 @@ def candidate_signatures(collections, threshold):
     return [set(number[holder == own]) for own in range(len(collections))]
 
 
-@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(2, 5), Fraction(19, 20), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(percent, 100) for percent in (40, 80, 95, 100)])
 def test_sets_at_the_threshold_always_share_a_signature(threshold):
     draws = random.Random(0)
     for union in [*range(1, 140), 255, 256, 300, 1023, 1200]:

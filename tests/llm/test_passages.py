@@ -17,7 +17,8 @@ def levenshtein(one, other):
     for count, word in enumerate(one, 1):
         diagonal, row[0] = row[0], count
         for at, theirs in enumerate(other, 1):
-            diagonal, row[at] = row[at], min(row[at] + 1, row[at - 1] + 1, diagonal + (word != theirs))
+            cheapest = min(row[at] + 1, row[at - 1] + 1, diagonal + (word != theirs))
+            diagonal, row[at] = row[at], cheapest
     return row[-1]
 
 

@@ -62,13 +62,14 @@ def test_expectation_maximisation_recovers_the_accuracies():
     draws, accuracies = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.65])
     truth = draws.choice([-1, 1], (20_000, 1))
     votes = np.where(draws.random((20_000, 4)) < accuracies, truth, -truth)
-    patterns, counts = np.unique(votes * (draws.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    votes *= draws.random(votes.shape) < 0.7
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     assert label_model.estimate_accuracies(patterns, counts) == pytest.approx(accuracies, abs=0.02)
 
 
 def test_valid_spans_equal_the_plain_expressions(spark, classifier):
     draws = random.Random(0)
-    parts = [*"..  -@+(é😀\n", "0", "7", "25", "256", "0000", "4242", "1.2.", "a", "b.c", "a@b.c", "+1"]
+    parts = [*"..  -@+(é😀\n", *"0 7 25 256 0000 4242 1.2. a b.c a@b.c +1".split()]
     texts = ["".join(draws.choices(parts, k=300)) for _ in range(150)]
     texts += [" x ".join(str(draws.randrange(10**n)) for n in range(10, 22)) for _ in range(30)]
     rows = [*enumerate(texts), *ODD_ROWS]

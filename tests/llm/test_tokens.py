@@ -20,8 +20,9 @@ from barcast.llm.tokens import WordCache, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*"aZ9.,!'éßİΣ中😀\u0301\u00a0\u2003\u3000\x85\x1c\x00\t\r", *"  \n\n", "'s", "'Re", "the"]
-TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "<|Endoftext|>"]), max_size=25).map("".join)
+FRAGMENTS = [*"aZ9.,!'éßİΣ中😀\u0301\u00a0\u2003\u3000\x85\x1c\x00\t\r", *"  \n\n"]
+FRAGMENTS += ["'s", "'Re", "the", "<|endoftext|>", "<|Endoftext|>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 ROWS = [*ODD_ROWS, *((n, " ".join(prose(n, 3 * n))) for n in range(40)), (40, "ab " * 30_000)]
 
 
@@ -112,7 +113,9 @@ def test_any_stretch_of_a_grammar_decodes_to_its_ids(stretches, data):
     assert max(Counter(pairwise(grammar.symbols)).values(), default=0) < MIN_PAIR_COUNT
 
 
-@pytest.mark.parametrize("ids", [[5] * 100_000, random.Random(0).choices(range(50_000), k=500) * 64])
+@pytest.mark.parametrize(
+    "ids", [[5] * 100_000, random.Random(0).choices(range(50_000), k=500) * 64]
+)
 def test_repetition_compresses_to_a_small_grammar(ids):
     grammar = compress(np.array(ids))
     assert len(grammar.symbols) + 3 * len(grammar.left) < len(ids) / 15
@@ -124,7 +127,8 @@ def test_the_store_returns_every_document_in_order_of_id(spark, tmp_path):
     stored = read_token_store(spark, str(tmp_path)).orderBy("start").collect()
     expected = [(doc_id, ids_of(WORDS, text, [2])) for doc_id, text in ROWS]
     assert bag((row.doc_id, unpacked(row.ids)) for row in stored) == bag(expected)
-    assert [row.doc_id for row in stored] == [None, None, *sorted(n for n, _ in ROWS if n is not None)]
+    ascending = sorted(doc_id for doc_id, _ in ROWS if doc_id is not None)
+    assert [row.doc_id for row in stored] == [None, None, *ascending]
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored[:-1])]
 
     some = read_token_store(spark, str(tmp_path), [3, 40, 777])
