@@ -17,7 +17,7 @@ from barcast.plans import (
     ingest,
     monitoring,
     profiling,
-    quick_tuning,
+    scheduled,
     serving,
     streams,
     tuning,
@@ -30,9 +30,9 @@ JOB_MODULES = (
     profiling,
     fitting,
     tuning,
-    quick_tuning,
     diagnostics,
     serving,
+    scheduled,
     monitoring,
     experiments,
     streams,

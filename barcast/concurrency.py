@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,15 +13,18 @@ Result = TypeVar("Result")
 
 
 def side_by_side(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 10
 ) -> list[Result]:
     """The results of ``work`` for each item, in order, with a few under way at any time.
 
     A boosting fit is a long chain of short jobs, so a single one leaves most of a cluster idle.
-    The jobs keep the caller's job group and tags, and can be cancelled with them.
+    The jobs keep the caller's staging scope, and its job group and tags, which can cancel them.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         try:
             return [future.result() for future in started]
         finally:

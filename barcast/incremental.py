@@ -1,17 +1,17 @@
 """The bar history and the feature table, kept up to date by merging in what changed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, BAR_VALUES
 from barcast.models.store import load_threshold, save_threshold
 from barcast.operators.bars import distinct_bars, drop_empty, flag_full_bars
-from barcast.operators.bounds import bounds, spans
-from barcast.operators.features import REACH, daily_features, is_complete
+from barcast.operators.bounds import months_of
+from barcast.operators.features import REACH, daily_features, days_in_reach, is_complete
 from barcast.operators.feed import DELIVERY_ORDER, finished_deliveries, newest_bars
-from barcast.operators.latest import latest_rows
 from barcast.operators.volatility import with_label
 from barcast.sources.schemas import DAILY_BARS, FEATURE_TABLE, Table
+from barcast.sources.scratch import staged
 from barcast.sources.stored import StoredTable
 
 STORED_BARS = Table(
@@ -51,9 +51,9 @@ class BarStore:
     def merge(self, feed: DataFrame) -> None:
         """Merge raw downloads in. Merging the same ones again changes nothing."""
         version = max(self.table.version(), 0) + 1
-        [on_delivered_dates] = spans(finished_deliveries(feed), "bar_date")
+        months = months_of(finished_deliveries(feed), "bar_date")
         values, delivery = F.struct(*BAR_VALUES), F.struct(*DELIVERY_ORDER)
-        stored = self.table.read().where(on_delivered_dates).select(
+        stored = self.table.read(months).select(
             *BAR_KEY,
             values.alias("old_values"),
             delivery.alias("old_delivery"),
@@ -88,27 +88,36 @@ class FeatureStore:
             raise ValueError(f"{own_folder} was labelled with another threshold; use a new folder")
 
     def refresh(self) -> None:
-        """Catch up with the bars, writing only changed tickers from their first changed day on."""
+        """Catch up with the bars, writing only changed ones and the rows that read them."""
         done, target = self.table.version(), self._bars.version()
         if done >= target:
             return
         bars = drop_empty(self._bars.read())
         if done < 0:
             rows = self._features(bars).withColumn("is_new", F.lit(False))
-        else:
-            rows = self._redo(bars, changed=bars.where(F.col("changed_in") > done))
-        self.table.merge(rows, target, delete_where=~is_complete())
-
-    def _redo(self, bars: DataFrame, changed: DataFrame) -> DataFrame:
-        """Of the history before the earliest change, only a window's reach is shuffled."""
-        [(earliest, _)] = bounds(changed, "bar_date")
-        is_recent = F.col("bar_date") >= earliest
-        warm_up = latest_rows(bars.where(~is_recent), ["ticker"], ["bar_date"], REACH)
-        first_changes = changed.groupBy("ticker").agg(F.min("bar_date").alias("since"))
-        series = bars.where(is_recent).unionByName(warm_up).join(first_changes, "ticker")
-        redone = self._features(series).where("bar_date >= since")
-        stored = self.table.read().where(is_recent).select(*BAR_KEY, "is_new")
-        return redone.join(stored, list(BAR_KEY), "left").fillna({"is_new": True})
+            self.table.merge(rows, target, delete_where=~is_complete())
+            return
+        is_changed = F.col("changed_in") > done
+        # A month stands in for a day here, so only its count of bars per ticker is shuffled.
+        counts = bars.groupBy("ticker", _month_start()).agg(
+            F.count("*").alias("bars"), F.count_if(is_changed).alias("arrived")
+        )
+        with staged(days_in_reach(counts)) as in_reach:
+            self.table.merge(self._redo(in_reach, is_changed), target, delete_where=~is_complete())
+
+    def _redo(self, in_reach: DataFrame, is_changed: Column) -> DataFrame:
+        """Only the months within a window's reach of a change are read again and joined."""
+        months = months_of(in_reach, "day")
+        bars = drop_empty(self._bars.read(months)).select("*", _month_start())
+        features = self._features(bars.join(in_reach, ["ticker", "day"], "left_semi"))
+        looked_at = Window.partitionBy("ticker").orderBy("bar_date").rowsBetween(-REACH, 0)
+        stale = features.withColumn("stale", F.bool_or(is_changed).over(looked_at)).where("stale")
+        stored = self.table.read(months).select(*BAR_KEY, "is_new")
+        return stale.join(stored, list(BAR_KEY), "left").fillna({"is_new": True})
 
     def _features(self, bars: DataFrame) -> DataFrame:
         return with_label(daily_features(flag_full_bars(bars)), self._threshold)
+
+
+def _month_start() -> Column:
+    return F.trunc("bar_date", "month").alias("day")

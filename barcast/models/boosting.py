@@ -1,7 +1,7 @@
 """Pooled gradient-boosted trees, fitted across the cluster by MLlib."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY
+from barcast.functions import metrics
 from barcast.functions.numbers import above
 from barcast.models.encoding import (
     CODE,
@@ -26,12 +27,18 @@ from barcast.models.explain import Explainer
 from barcast.models.kernels import Condition, Leaf
 from barcast.models.tasks import Task
 from barcast.session import TaskSize, tasks_for
+from barcast.sources import files
 from barcast.sources.scratch import cached, scratch_folder, shared_folder, small_frame, stage
 
 SEED = 7
 
 # MLlib starts every task anew for each level of each tree, and caches its rows as objects.
-BOOSTING_TASK = TaskSize(40_000, 2_000_000)
+BOOSTING_TASK = TaskSize(15_000, 2_000_000)
+
+# An explainer holds every node on the submitting machine, and sends every leaf to each task.
+MAX_EXPLAINED_NODES = 1_000_000
+
+LOSS_CURVE_DDL = "iteration int, metric string, loss double"
 
 
 @dataclass(frozen=True)
@@ -45,28 +52,33 @@ class Settings:
         leaf_penalty: The least size of a leaf, in thousandths of the training rows.
     """
 
-    learning_rate: float = 0.3
-    depth: int = 4
-    iterations: int = 10
-    leaf_penalty: float = 5.0
+    learning_rate: float = 0.05
+    depth: int = 6
+    iterations: int = 100
+    leaf_penalty: float = 10.0
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Fitted trees together with the ticker codes that they expect."""
+    """Fitted trees, the ticker codes that they expect, and any recorded ``training_curve``."""
 
     task: Task
     trees: GBTRegressionModel | GBTClassificationModel
     codes: DataFrame
+    training_curve: DataFrame | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_log_return``, or ``p_high_volatility`` and ``predicted_class``."""
-        scored = self.trees.transform(_with_vector(with_codes(rows, self.codes), self.task))
+        return self.score(_with_vector(with_codes(rows, self.codes), self.task), rows.columns)
+
+    def score(self, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and the predictions of rows that are already encoded."""
+        scored = self.trees.transform(vectors)
         if not self.task.is_classifier:
-            return scored.selectExpr(*rows.columns, "prediction AS predicted_log_return")
+            return scored.selectExpr(*keep, "prediction AS predicted_log_return")
         probability = vector_to_array(F.col("probability"))[1].alias("p_high_volatility")
         predicted = above("p_high_volatility", 0.5)
-        return scored.select(*rows.columns, probability).withColumn("predicted_class", predicted)
+        return scored.select(*keep, probability).withColumn("predicted_class", predicted)
 
     def losses(self, rows: DataFrame) -> list[float]:
         """The task's loss on the rows after each tree, from one pass over them."""
@@ -76,9 +88,25 @@ class BoostedModel:
             return [loss / 2 for loss in self.trees.evaluateEachIteration(vectors)]
         return [math.sqrt(loss) for loss in self.trees.evaluateEachIteration(vectors, "squared")]
 
-    def gains(self) -> dict[str, float]:
+    def with_training_curve(self, train: DataFrame) -> "BoostedModel":
+        """The same model with its training loss after each tree, to be saved with it."""
+        points = [(step, self.task.loss, loss) for step, loss in enumerate(self.losses(train))]
+        return replace(self, training_curve=small_frame(train.sparkSession, points, LOSS_CURVE_DDL))
+
+    def final_loss(self, rows: DataFrame) -> float | None:
+        """The task's loss on the rows, from the whole model's own predictions."""
+        if self.task.is_classifier:
+            loss = metrics.log_loss(self.task.target, "p_high_volatility")
+        else:
+            loss = metrics.rmse(self.task.target, "predicted_log_return")
+        return self.predict(rows).agg(loss).first()[0]
+
+    def gains(self) -> DataFrame:
         """Each feature's share of the variance that the splits removed."""
-        return dict(zip(self.task.features, self.trees.featureImportances.toArray().tolist()))
+        shares = zip(self.task.features, self.trees.featureImportances.toArray().tolist())
+        rows = [(self.task.name, feature, share) for feature, share in shares]
+        ddl = "model_name string, feature string, gain double"
+        return small_frame(self.codes.sparkSession, rows, ddl)
 
     def loss_curve(self, rows: DataFrame) -> DataFrame:
         """The task's ``loss`` per ``split`` after each ``iteration``."""
@@ -92,6 +120,8 @@ class BoostedModel:
 
     def explainer(self) -> Explainer:
         """An explainer of the raw score, built from the nodes as MLlib saves them."""
+        if self.trees.totalNumNodes > MAX_EXPLAINED_NODES:
+            raise ValueError(f"the {self.task.name} has too many nodes to send to every task")
         spark = self.codes.sparkSession
         with scratch_folder(spark) as folder:
             self.trees.save(f"{folder}/trees")
@@ -105,16 +135,21 @@ class BoostedModel:
         return Explainer(self.task.features, 0.0, leaves, self.codes)
 
     def save(self, path: str) -> None:
-        """Write the trees and the ticker codes into a new folder."""
+        """Write the trees, the ticker codes and any training curve into a new folder."""
         self.trees.save(f"{path}/trees")
         self.codes.write.parquet(f"{path}/ticker_codes")
+        if self.training_curve is not None:
+            self.training_curve.coalesce(1).write.parquet(f"{path}/training_curve")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, task: Task) -> "BoostedModel":
         """Read what :meth:`save` wrote."""
         kind = GBTClassificationModel if task.is_classifier else GBTRegressionModel
         codes = spark.read.schema(CODES_DDL).parquet(f"{path}/ticker_codes")
-        return cls(task, kind.load(f"{path}/trees"), codes)
+        curve = None
+        if files.exists(spark, f"{path}/training_curve"):
+            curve = spark.read.schema(LOSS_CURVE_DDL).parquet(f"{path}/training_curve")
+        return cls(task, kind.load(f"{path}/trees"), codes, curve)
 
 
 @dataclass(frozen=True)
@@ -126,6 +161,11 @@ class TrainingSet:
     vectors: DataFrame
     codes: DataFrame
 
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Other rows as the vectors and targets that all models of this set can score."""
+        vectors = _with_vector(with_codes(rows, self.codes), self.task)
+        return vectors.select("features", self.task.target)
+
     def fit(self, settings: Settings) -> BoostedModel:
         """Fit on all rows: squared error for a regressor, log loss for a classifier."""
         estimator = GBTClassifier if self.task.is_classifier else GBTRegressor

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY
 from barcast.models.encoding import CODE, with_codes
-from barcast.models.kernels import Batch, Leaf, SymmetricTree, contributions
+from barcast.models.kernels import Batch, Contributions, Leaf, SymmetricTree
 from barcast.models.tasks import TASKS
 from barcast.sources.schemas import doubles
 from barcast.sources.scratch import cached, small_frame
@@ -98,11 +98,11 @@ class Explainer:
 
     def _with_parts(self, rows: DataFrame) -> DataFrame:
         """Add ``parts``, a struct of the contributions by feature."""
-        features, terms = self.features, self.terms
+        features, contributions = self.features, Contributions(self.terms, self.features)
 
         @F.arrow_udf(doubles(features))
         def shapley(*columns: pa.Array) -> pa.Array:
-            parts = contributions(terms, features, Batch(dict(zip(features, columns))))
+            parts = contributions(Batch(dict(zip(features, columns))))
             return pa.StructArray.from_arrays(list(parts), names=features)
 
         if self.codes is None:

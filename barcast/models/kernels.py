@@ -9,7 +9,7 @@ import math
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,9 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# What a task may spend on keeping tables of contributions; 100 trees of depth 6 need a tenth.
+KEPT_TABLE_BYTES = 200 << 20
+
 
 class Condition(NamedTuple):
     """Holds when a feature is in ``among`` or, without that, within ``(above, at_most]``."""
@@ -87,11 +90,6 @@ class SymmetricTree:
         ]
         return outputs[tuple(branches)]
 
-    @cached_property
-    def shapley_table(self) -> np.ndarray:
-        """Contributions by feature and pattern, kept for all batches of a task."""
-        return shapley_from_worths(self.worths())
-
 
 @dataclass(frozen=True)
 class Leaf:
@@ -109,11 +107,6 @@ class Leaf:
         factors = [np.array([[share, share], [0.0, 1.0]]) for share in reversed(self.shares)]
         return reduce(np.kron, factors, np.array([[self.value]]))
 
-    @property
-    def shapley_table(self) -> np.ndarray:
-        """Contributions by feature and pattern; a deep model has too many leaves to keep them."""
-        return shapley_from_worths(self.worths())
-
 
 def players_of(term: SymmetricTree | Leaf) -> list[str]:
     """The distinct features of a term; bit i of a feature set stands for the i-th of them."""
@@ -148,13 +141,36 @@ def shapley_from_worths(worths: np.ndarray) -> np.ndarray:
     return (2 * member - 1) * by_others[others] @ worths
 
 
-def contributions(
-    terms: Sequence[SymmetricTree | Leaf], features: Sequence[str], batch: Batch
-) -> np.ndarray:
-    """Exact Shapley values, features by rows; those of a sum of terms are the sum of theirs."""
-    totals = np.zeros((len(features), batch.size))
-    for term in terms:
-        pattern = batch.pattern(term.conditions).astype(np.intp)
-        for feature, by_pattern in zip(players_of(term), term.shapley_table):
-            totals[features.index(feature)] += by_pattern.take(pattern)
-    return totals
+class Contributions:
+    """Exact Shapley values of a sum of terms, which are the sum of the terms' values.
+
+    A term's table by feature and pattern is built once and serves all batches of the task, as
+    long as the tables fit in ``kept_bytes``. Those that do not fit are rebuilt for each batch.
+    """
+
+    def __init__(
+        self,
+        terms: Sequence[SymmetricTree | Leaf],
+        features: Sequence[str],
+        kept_bytes: int = KEPT_TABLE_BYTES,
+    ):
+        self._terms, self._features, self._room = terms, features, kept_bytes
+        self._tables: dict[int, tuple[list[int], np.ndarray]] = {}
+
+    def __call__(self, batch: Batch) -> np.ndarray:
+        """The contributions, features by rows."""
+        totals = np.zeros((len(self._features), batch.size))
+        for number, term in enumerate(self._terms):
+            pattern = batch.pattern(term.conditions).astype(np.intp)
+            for feature, by_pattern in zip(*self._tables.get(number) or self._build(number)):
+                totals[feature] += by_pattern.take(pattern)
+        return totals
+
+    def _build(self, number: int) -> tuple[list[int], np.ndarray]:
+        term = self._terms[number]
+        players = [self._features.index(feature) for feature in players_of(term)]
+        table = shapley_from_worths(term.worths())
+        if table.nbytes <= self._room:
+            self._room -= table.nbytes
+            self._tables[number] = players, table
+        return players, table

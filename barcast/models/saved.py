@@ -16,7 +16,7 @@ from barcast.models.kernels import Batch, Condition, SymmetricTree, loss_sums, s
 from barcast.models.tasks import TASKS, Task
 from barcast.sources import files
 from barcast.sources.schemas import MODEL_TREES, SAVED_MODELS, Table
-from barcast.sources.tables import table_path
+from barcast.sources.tables import read_table, table_path
 
 # Every task receives a whole model, so these limits are checked when it is loaded.
 MAX_STORED_BYTES = 256 * 2**20
@@ -84,25 +84,43 @@ def has_tree_tables(spark: SparkSession, model_dir: str) -> bool:
     return any(files.exists(spark, table_path(model_dir, table)) for table in tables)
 
 
+def copy_tree_tables(spark: SparkSession, model_dir: str, new_dir: str) -> None:
+    """Write a folder's two tables of models into a new one."""
+    for table in (SAVED_MODELS, MODEL_TREES):
+        read_table(spark, model_dir, table).write.parquet(table_path(new_dir, table))
+
+
 def load_saved_threshold(spark: SparkSession, model_dir: str) -> float:
     """The volatility threshold that the models were saved with."""
-    thresholds = {row.saved_threshold for row in _rows_of(spark, model_dir, SAVED_MODELS, TASKS)}
+    return _threshold(_rows_of(spark, model_dir, SAVED_MODELS, TASKS), model_dir)
+
+
+def load_tree_tables(
+    spark: SparkSession, model_dir: str, tasks: Sequence[Task]
+) -> tuple[float, list[SavedModel]]:
+    """The threshold and the tasks' models, failing if one is missing, damaged or too large."""
+    tables = [_rows_of(spark, model_dir, table, tasks) for table in (SAVED_MODELS, MODEL_TREES)]
+
+    def model(task: Task) -> SavedModel:
+        headers, trees = ([row for row in rows if row.model_name == task.name] for rows in tables)
+        trees.sort(key=lambda row: row.tree_no)
+        if len(headers) != 1 or not trees:
+            raise ValueError(f"{model_dir} does not hold exactly one saved {task.name}")
+        if [tree.tree_no for tree in trees] != list(range(len(trees))):
+            raise ValueError(f"trees of the saved {task.name} are missing or repeated")
+        return SavedModel(task, headers[0].bias, tuple(_tree(task, tree) for tree in trees))
+
+    models = [model(task) for task in tasks]
+    return _threshold(tables[0], model_dir), models
+
+
+def _threshold(headers: Sequence[Row], model_dir: str) -> float:
+    thresholds = {row.saved_threshold for row in headers}
     if len(thresholds) != 1:
         raise ValueError(f"the models in {model_dir} do not name exactly one threshold")
     return thresholds.pop()
 
 
-def load_saved_model(spark: SparkSession, model_dir: str, task: Task) -> SavedModel:
-    """A task's model, failing if it is missing, damaged or too large."""
-    headers = _rows_of(spark, model_dir, SAVED_MODELS, [task])
-    trees = sorted(_rows_of(spark, model_dir, MODEL_TREES, [task]), key=lambda row: row.tree_no)
-    if len(headers) != 1 or not trees:
-        raise ValueError(f"{model_dir} does not hold exactly one saved {task.name}")
-    if [tree.tree_no for tree in trees] != list(range(len(trees))):
-        raise ValueError(f"trees of the saved {task.name} are missing or repeated")
-    return SavedModel(task, headers[0].bias, tuple(_tree(task, tree) for tree in trees))
-
-
 def _rows_of(spark: SparkSession, model_dir: str, table: Table, tasks: Sequence[Task]) -> list[Row]:
     path = table_path(model_dir, table)
     if not files.exists(spark, path):
@@ -110,8 +128,9 @@ def _rows_of(spark: SparkSession, model_dir: str, table: Table, tasks: Sequence[
     if files.size(spark, path) > MAX_STORED_BYTES:
         raise ValueError(f"{table.name} in {model_dir} is too large to send to every task")
     stored = spark.read.schema(table.ddl).parquet(path)
-    rows = stored.where(F.col("model_name").isin([t.name for t in tasks])).take(MAX_TREES + 1)
-    if len(rows) > MAX_TREES:
+    most = MAX_TREES * len(tasks)
+    rows = stored.where(F.col("model_name").isin([task.name for task in tasks])).take(most + 1)
+    if len(rows) > most:
         raise ValueError(f"{table.name} in {model_dir} has more than {MAX_TREES} rows for a model")
     if any(value is None for row in rows for value in row):
         raise ValueError(f"{table.name} in {model_dir} has missing values")

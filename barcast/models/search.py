@@ -21,6 +21,8 @@ from barcast.models.tracking import Run, RunLog, run_id_for
 from barcast.operators.datasets import training_half, validation_half
 from barcast.operators.evaluation import class_scores, return_errors
 from barcast.operators.runs import FAILED, FINISHED, RUNNING, SEARCH_SPACE, TRIALS_PER_SEARCH, Range
+from barcast.sources import files
+from barcast.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
@@ -95,13 +97,17 @@ def best_of(trials: Iterable[Trial], task: Task) -> Trial:
 
 @dataclass(frozen=True)
 class Outcome:
-    """The trials that a search has finished, and the refitted best model if one was asked for."""
+    """The trials that a search has finished, and the refitted best model if one was asked for.
+
+    ``saved_at`` is where an earlier start of the search saved that model.
+    """
 
     task: Task
     train_rows: int
     validation_rows: int
     trials: list[Trial]
     model: BoostedModel | None = None
+    saved_at: str | None = None
 
     @property
     def best(self) -> Trial:
@@ -110,9 +116,12 @@ class Outcome:
 
 def validation_score(model: BoostedModel, rows: DataFrame) -> float | None:
     """The metric that the model's search optimises, over the validation half of the rows."""
-    aggregates = class_scores() if model.task.is_classifier else return_errors()
-    [scores] = model.predict(validation_half(rows)).agg(*aggregates).collect()
-    return scores[model.task.objective.metric]
+    return _objective(model.predict(validation_half(rows)), model.task)
+
+
+def _objective(scored: DataFrame, task: Task) -> float | None:
+    aggregates = class_scores() if task.is_classifier else return_errors()
+    return scored.agg(*aggregates).first()[task.objective.metric]
 
 
 class Search:
@@ -138,34 +147,58 @@ class Search:
         """Run the trials that the log lacks, logging each one as it finishes.
 
         With ``stop_after``, only that many of the budget's trials are run for now. With
-        ``refit``, the best settings are then fitted once more on the training rows alone.
+        ``refit``, the best settings are then fitted once more on the training rows alone, unless
+        the log tells where that model has already been saved.
         """
         parent, trials = self._logged()
         finished = {trial.number for trial in trials}
         pending = [n for n in range(self._budget.trials)[:stop_after] if n not in finished]
-        with training_set(training_half(self._rows), self._task) as training:
+        outcome = Outcome(self._task, self._train_rows, self._validation_rows, sorted(trials))
+        spark, saved_at = self._rows.sparkSession, parent.params.get("model_path")
+        if saved_at and files.exists(spark, saved_at):
+            model = BoostedModel.load(spark, saved_at, self._task) if refit else None
+            return replace(outcome, model=model, saved_at=saved_at)
+
+        train = training_half(self._rows)
+        with training_set(train, self._task) as training:
             if pending:
                 attempt = int(parent.params.get("attempt", 0)) + 1
                 parent = replace(parent, params={**asdict(self._budget), "attempt": attempt})
                 self._log.log(parent)
                 trials = self._run_waves(training, attempt, trials, pending)
-            outcome = Outcome(self._task, self._train_rows, self._validation_rows, sorted(trials))
-            if len(trials) == self._budget.trials and parent.status != FINISHED:
+                outcome = replace(outcome, trials=trials)
+            if len(outcome.trials) == self._budget.trials and parent.status != FINISHED:
                 self._finish(parent, outcome.best)
-            return replace(outcome, model=training.fit(outcome.best.settings)) if refit else outcome
+            if not refit:
+                return outcome
+            model = training.fit(outcome.best.settings)
+        return replace(outcome, model=model.with_training_curve(train))
+
+    def record_saved(self, model_path: str) -> None:
+        """Note on the parent run where the refitted model lies, so that a restart fits nothing."""
+        parent, _ = self._logged()
+        self._log.log(replace(parent, params={**parent.params, "model_path": model_path}))
 
     def _run_waves(
         self, training: TrainingSet, attempt: int, finished: list[Trial], pending: list[int]
     ) -> list[Trial]:
         spark, exploring = self._rows.sparkSession, range(self._budget.exploring_trials)
-        explore = partial(self._run_trial, training, attempt, None)
-        trials = finished + side_by_side(spark, explore, [n for n in pending if n in exploring])
-        lead = best_of((trial for trial in trials if trial.number in exploring), self._task)
-        refine = partial(self._run_trial, training, attempt, lead.settings)
-        return trials + side_by_side(spark, refine, [n for n in pending if n not in exploring])
+        with cached(training.encode(validation_half(self._rows))) as validation:
+            run = partial(self._run_trial, training, validation, attempt)
+            explore = partial(run, None)
+            trials = finished + side_by_side(spark, explore, [n for n in pending if n in exploring])
+            lead = best_of((trial for trial in trials if trial.number in exploring), self._task)
+            refine = partial(run, lead.settings)
+            trials += side_by_side(spark, refine, [n for n in pending if n not in exploring])
+        return sorted(trials)
 
     def _run_trial(
-        self, training: TrainingSet, attempt: int, near: Settings | None, number: int
+        self,
+        training: TrainingSet,
+        validation: DataFrame,
+        attempt: int,
+        near: Settings | None,
+        number: int,
     ) -> Trial:
         settings = self._budget.propose(number, near)
         run = Run(
@@ -177,7 +210,8 @@ class Search:
             trial=number,
         )
         try:
-            score = validation_score(training.fit(settings), self._rows)
+            scored = training.fit(settings).score(validation, [self._task.target])
+            score = _objective(scored, self._task)
         except Exception:
             self._log.log(replace(run, status=FAILED))
             raise

@@ -1,8 +1,9 @@
 """The model folder, which is the only link between training and serving.
 
-A folder may hold models as tree tables, models and a threshold that training saved, or both; a
-saved one replaces its earlier versions and the one in the tables. A folder with *rolling
-releases*, whole model folders that are published at once, stands for the newest of them.
+Every save publishes one numbered *release* under a single marker, so serving sees all of a save
+or none of it. A release holds the parts that it replaces, out of the threshold and the two models,
+and takes the others over from the releases before it. Tree tables in the folder itself count as
+release 0. Nothing is ever written into a published release.
 """
 
 from dataclasses import dataclass
@@ -12,8 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcast.concurrency import side_by_side
 from barcast.models.boosting import BoostedModel
-from barcast.models.saved import SavedModel, has_tree_tables, load_saved_model, load_saved_threshold
+from barcast.models.saved import (
+    SavedModel,
+    copy_tree_tables,
+    has_tree_tables,
+    load_saved_threshold,
+    load_tree_tables,
+)
 from barcast.models.tasks import TASKS, Task
+from barcast.sources import files
 from barcast.sources.scratch import small_frame
 from barcast.sources.versions import Versions
 
@@ -24,11 +32,12 @@ Model = SavedModel | BoostedModel
 
 @dataclass(frozen=True)
 class Release:
-    """Everything that serving needs: the threshold and both models."""
+    """Everything that serving needs, and once it is loaded from a folder, its ``number`` there."""
 
     threshold: float
     regressor: Model
     classifier: Model
+    number: int | None = None
 
     @property
     def models(self) -> tuple[Model, Model]:
@@ -39,61 +48,91 @@ class Release:
         return self.classifier.predict(self.regressor.predict(rows))
 
 
-def rolling_releases(spark: SparkSession, model_dir: str) -> Versions:
-    """The rolling releases of a folder."""
+def releases(spark: SparkSession, model_dir: str) -> Versions:
+    """The releases that have been saved in a folder."""
     return Versions(spark, f"{model_dir}/releases")
 
 
-def in_service(spark: SparkSession, model_dir: str) -> str:
-    """The folder's newest rolling release, or the folder itself if it has none."""
-    rolling = rolling_releases(spark, model_dir)
-    return rolling.latest() if rolling.published() else model_dir
+def in_service(spark: SparkSession, model_dir: str) -> int:
+    """The number of the folder's newest release."""
+    return max(releases(spark, model_dir).published(), default=0)
+
+
+def part_folder(spark: SparkSession, model_dir: str, part: str, number: int | None = None) -> str:
+    """The folder that a release, by default the newest, has a part from; fails if it lacks it."""
+    published = {0: model_dir} | releases(spark, model_dir).published()
+    for own, folder in reversed(published.items()):
+        if number is None or own <= number:
+            if files.exists(spark, f"{folder}/{part}") or has_tree_tables(spark, folder):
+                return folder
+    raise FileNotFoundError(f"no {part} has been saved in {model_dir}")
 
 
 def save_threshold(spark: SparkSession, model_dir: str, threshold: float | None) -> None:
-    """Write the threshold as a JSON object."""
-    with _versions(spark, model_dir, THRESHOLD).publish() as path:
-        row = small_frame(spark, [(threshold,)], f"{THRESHOLD} double")
-        row.write.json(path, ignoreNullFields=False)
-
-
-def load_threshold(spark: SparkSession, model_dir: str) -> float | None:
-    """The threshold in service; fails if there is none."""
-    versions = _versions(spark, model_dir, THRESHOLD)
-    if not versions.published() and has_tree_tables(spark, model_dir):
-        return load_saved_threshold(spark, model_dir)
-    stored = spark.read.schema(f"{THRESHOLD} double").json(versions.latest(), mode="FAILFAST")
-    [(threshold,)] = stored.collect()
-    return threshold
+    """Replace the threshold alone."""
+    with _publish(spark, model_dir) as path:
+        _write_threshold(spark, path, threshold)
 
 
 def save_model(spark: SparkSession, model_dir: str, model: BoostedModel) -> str:
-    """Save one model, leaving all else in the folder as it is, and return where it went."""
-    with _versions(spark, model_dir, model.task.name).publish() as path:
-        model.save(path)
+    """Replace one model alone, and return where it went."""
+    with _publish(spark, model_dir) as path:
+        model.save(f"{path}/{model.task.name}")
+    return f"{path}/{model.task.name}"
+
+
+def save_release(
+    spark: SparkSession, model_dir: str, release: Release, number: int | None = None
+) -> str:
+    """Replace the threshold and both fitted models at once, and return their folder."""
+    with _publish(spark, model_dir, number) as path:
+        _write_threshold(spark, path, release.threshold)
+        side_by_side(spark, lambda model: model.save(f"{path}/{model.task.name}"), release.models)
     return path
 
 
-def load_model(spark: SparkSession, model_dir: str, task: Task) -> Model:
-    """The task's model in service; fails if there is none."""
-    versions = _versions(spark, model_dir, task.name)
-    if not versions.published() and has_tree_tables(spark, model_dir):
-        return load_saved_model(spark, model_dir, task)
-    return BoostedModel.load(spark, versions.latest(), task)
+def import_release(spark: SparkSession, model_dir: str, tables_dir: str) -> None:
+    """Put the models of another folder's tree tables, and their threshold, into service."""
+    with _publish(spark, model_dir) as path:
+        copy_tree_tables(spark, tables_dir, path)
+
+
+def load_threshold(spark: SparkSession, model_dir: str, number: int | None = None) -> float | None:
+    """The threshold of a release, by default of that in service; fails if there is none."""
+    folder = part_folder(spark, model_dir, THRESHOLD, number)
+    if has_tree_tables(spark, folder):
+        return load_saved_threshold(spark, folder)
+    reader = spark.read.schema(f"{THRESHOLD} double")
+    [(threshold,)] = reader.json(f"{folder}/{THRESHOLD}", mode="FAILFAST").collect()
+    return threshold
 
 
-def save_release(spark: SparkSession, model_dir: str, release: Release) -> None:
-    """Save the threshold and two fitted models."""
-    save_threshold(spark, model_dir, release.threshold)
-    side_by_side(spark, partial(save_model, spark, model_dir), release.models)
+def load_model(spark: SparkSession, model_dir: str, task: Task, number: int | None = None) -> Model:
+    """A task's model in a release, by default in that in service; fails if there is none."""
+    folder = part_folder(spark, model_dir, task.name, number)
+    if has_tree_tables(spark, folder):
+        _, [model] = load_tree_tables(spark, folder, [task])
+        return model
+    return BoostedModel.load(spark, f"{folder}/{task.name}", task)
 
 
-def load_release(spark: SparkSession, model_dir: str) -> Release:
-    """The threshold and both models in service; fails if one of them is missing."""
-    folder = in_service(spark, model_dir)
+def load_release(spark: SparkSession, model_dir: str, number: int | None = None) -> Release:
+    """One whole release, by default that in service; fails if one of its parts is missing."""
+    number = in_service(spark, model_dir) if number is None else number
+    parts = (THRESHOLD, *(task.name for task in TASKS))
+    folder, *others = {part_folder(spark, model_dir, part, number) for part in parts}
+    if not others and has_tree_tables(spark, folder):
+        threshold, models = load_tree_tables(spark, folder, TASKS)
+        return Release(threshold, *models, number)
     loaders = [load_threshold, *(partial(load_model, task=task) for task in TASKS)]
-    return Release(*side_by_side(spark, lambda load: load(spark, folder), loaders))
+    loaded = side_by_side(spark, lambda load: load(spark, model_dir, number=number), loaders)
+    return Release(*loaded, number)
+
+
+def _publish(spark: SparkSession, model_dir: str, number: int | None = None):
+    return releases(spark, model_dir).publish(number or in_service(spark, model_dir) + 1)
 
 
-def _versions(spark: SparkSession, model_dir: str, name: str) -> Versions:
-    return Versions(spark, f"{in_service(spark, model_dir)}/{name}")
+def _write_threshold(spark: SparkSession, folder: str, threshold: float | None) -> None:
+    row = small_frame(spark, [(threshold,)], f"{THRESHOLD} double")
+    row.write.json(f"{folder}/{THRESHOLD}", ignoreNullFields=False)

@@ -1,4 +1,4 @@
-"""The two steps that batch and streaming jobs share: fitting a release and forecasting with it."""
+"""The steps that batch and streaming jobs share: fitting a release, judging it, and forecasting."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,9 @@ from barcast.concurrency import side_by_side
 from barcast.models.boosting import Settings, fit_model
 from barcast.models.store import Release
 from barcast.models.tasks import TASKS, Task
+from barcast.operators import evaluation
 from barcast.operators.bars import dated_within, series_bars
+from barcast.operators.datasets import validation_half
 from barcast.operators.features import serving_rows
 from barcast.operators.report import as_forecasts, with_rank
 from barcast.scope import Scope
@@ -26,6 +28,13 @@ def fit_release(
     return Release(threshold, *models)
 
 
+def holdout_scores(release: Release, rows: DataFrame) -> dict[str, float | None]:
+    """The sizes of both halves, and the models' and the naive baselines' validation scores."""
+    [scores] = evaluation.scorecard(release.predict(validation_half(rows))).collect()
+    [naive] = evaluation.majority_scores(rows).collect()
+    return naive.asDict() | scores.asDict()
+
+
 def rows_to_score(bars: DataFrame, scope: Scope) -> DataFrame:
     """Each ticker's model inputs, from only the raw bars of the scope's look-back period."""
     return serving_rows(series_bars(dated_within(bars, *scope.serving_dates)))

@@ -19,6 +19,17 @@ def bounds(rows: DataFrame, *columns: str) -> list[tuple[Column, Column]]:
     ]
 
 
+def month_number(column: str) -> Column:
+    """A date's year and month as one number, such as 202601."""
+    return F.year(column) * 100 + F.month(column)
+
+
+def months_of(rows: DataFrame, column: str) -> list[int]:
+    """The numbers of the months that the rows fall in, of which the calendar has only so many."""
+    months = rows.select(month_number(column).alias("month")).dropna().distinct()
+    return sorted(month for (month,) in months.collect())
+
+
 def spans(rows: DataFrame, *columns: str) -> list[Column]:
     """Per column, the condition of lying within the rows' bounds.
 

@@ -12,8 +12,11 @@ PATIENCE = 10
 TSV_HEADER = r"\Aiter\t([^\t\n]*?)\r?\n"
 TSV_POINT = rf"(?<=\n)[0-9]++\t{DECIMAL_NUMBER}(?=\r?\n)"
 
-# Variants take any JSON value, so one ill-typed element does not spoil its whole log.
-JSON_LOG = "struct<meta: variant, iterations: array<variant>, end_of_log: boolean>"
+# Only the needed fields are declared, and each element is parsed apart, so that neither an
+# ill-typed element nor a repeated key spoils its whole log. Of a repeated key, the last counts.
+JSON_LOG = "struct<iterations: array<string>, end_of_log: string>"
+JSON_META = "struct<meta: struct<learn_metrics: array<string>>>"
+JSON_POINT = "struct<iteration: variant, learn: array<variant>>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -61,25 +64,31 @@ def _tsv_points(logs: DataFrame) -> DataFrame:
 
 
 def _json_points(logs: DataFrame) -> DataFrame:
-    # Spark's parser ignores what follows a value and keeps what precedes an error. A marker
-    # placed after the body is reached only if the body is exactly one whole JSON value.
-    marked = F.concat(F.lit("["), "body", F.lit(', {"end_of_log": true}]'))
+    # Parts come out as their JSON text, and strings as their content. Once no string can hold a
+    # quotation mark, none can be taken for a point.
+    unquoted = F.regexp_replace("body", r'\\(?:["\\]|u0022)', "_")
+    # Spark's parser ignores what follows a value and keeps what precedes an error. A marker after
+    # the body is reached only if the body is one whole value, and no body can hold its own hash.
+    marker = F.sha2("body", 256)
+    marked = F.concat(F.lit("["), unquoted, F.lit(', {"end_of_log": "'), marker, F.lit('"}]'))
     parsed = logs.withColumn("values", F.from_json(marked, f"array<{JSON_LOG}>", STRICT_JSON))
-    whole = "size(values) = 2 AND get(values, 1).end_of_log"
-    named = parsed.selectExpr(
+    whole = (F.size("values") == 2) & (F.get("values", 1).end_of_log == marker)
+    metrics = F.from_json("body", JSON_META, STRICT_JSON).meta.learn_metrics
+    named = parsed.select(
         "log_id",
         "run_id",
-        "try_variant_get(get(values, 0).meta, '$.learn_metrics[0].name', 'string') AS metric",
-        f"if({whole}, get(values, 0).iterations, null) AS iterations",
+        F.from_json(F.get(metrics, 0), "name string")["name"].alias("metric"),
+        F.when(whole, F.get("values", 0).iterations).alias("iterations"),
     )
-    points = named.select("*", F.posexplode("iterations").alias("pos", "point")).drop("iterations")
+    elements = named.select("*", F.posexplode_outer("iterations").alias("pos", "text"))
+    points = elements.drop("iterations").withColumn("point", F.from_json("text", JSON_POINT))
 
-    def number(path: str) -> str:
+    def number(value: str) -> str:
         """Only a JSON number reads as one once it is written out again; text keeps its quotes."""
-        return f"try_cast(to_json(try_variant_get(point, '{path}')) AS double)"
+        return f"try_cast(to_json({value}) AS double)"
 
     numbers = points.selectExpr(
-        "*", f"{number('$.iteration')} AS step", f"{number('$.learn[0]')} AS value"
+        "*", f"{number('point.iteration')} AS step", f"{number('get(point.learn, 0)')} AS value"
     )
     return numbers.withColumns(
         {

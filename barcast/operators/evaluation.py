@@ -86,6 +86,12 @@ def confusion_cells(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def class_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Precision, recall, F1 and support of both classes, then their plain and weighted means."""
+    report = class_report_with_counts(scored, by)
+    return report.select(*by, "entry", "precision", "recall", "f1", "support", "accuracy")
+
+
+def class_report_with_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The class report, with each entry's support divided by the class that was predicted."""
 
     def of_class(hits: str, false_alarms: str, misses: str) -> Column:
         return F.struct(
@@ -105,16 +111,18 @@ def class_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     # Every entry is a mix of the two classes that gives class 1 some weight.
     entries = classes.selectExpr(
         "*",
-        """stack(4, '0', 0d, calm.support,
-                    '1', 1d, high.support,
-                    'macro avg', 0.5d, pairs,
-                    'weighted avg', high.support / pairs, pairs) AS (entry, weight, support)""",
+        """stack(4, '0', 0d, tn, fp,
+                    '1', 1d, fn, tp,
+                    'macro avg', 0.5d, tn + fn, fp + tp,
+                    'weighted avg', high.support / pairs, tn + fn, fp + tp)
+           AS (entry, weight, predicted_0, predicted_1)""",
     )
     mixed = [
         f"(1 - weight) * calm.{name} + weight * high.{name} AS {name}"
         for name in ("precision", "recall", "f1")
     ]
-    return entries.selectExpr(*by, "entry", *mixed, "support", "(tn + tp) / pairs AS accuracy")
+    counts = ["predicted_0 + predicted_1 AS support", "predicted_0", "predicted_1"]
+    return entries.selectExpr(*by, "entry", *counts, *mixed, "(tn + tp) / pairs AS accuracy")
 
 
 def sweep_warning_levels(

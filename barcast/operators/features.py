@@ -113,3 +113,19 @@ def serving_rows_by_day(bars: DataFrame, days: int) -> DataFrame:
     serving = features.where(is_complete()).withColumn("_until", until).where("_until >= bar_date")
     as_of = F.explode(F.sequence("bar_date", "_until")).alias("as_of")
     return serving.select(as_of, *BAR_KEY, *NUMERIC_FEATURES)
+
+
+def days_in_reach(days: DataFrame) -> DataFrame:
+    """The days on which bars arrived, and those less than a window's reach of rows from one.
+
+    Each row has a ``ticker``, a ``day``, its stored ``bars`` and the number that ``arrived``.
+    """
+
+    def rows_since_an_arrival(order: Column) -> Column:
+        series = Window.partitionBy("ticker").orderBy(order)
+        through_today = F.sum("bars").over(series)
+        through_arrival = F.max(F.when(F.col("arrived") > 0, through_today)).over(series)
+        return through_today - F.col("bars") - through_arrival
+
+    distance = F.least(rows_since_an_arrival(F.asc("day")), rows_since_an_arrival(F.desc("day")))
+    return days.withColumn("distance", distance).where(f"distance < {REACH}").drop("distance")

@@ -1,13 +1,14 @@
 """The raw feed of downloads: which delivery of a bar wins, and what is wrong with the rest."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, BAR_VALUES
 from barcast.functions.numbers import finite, is_price, price
-from barcast.operators.bars import null_non_finite, series_bars
+from barcast.operators.bars import distinct_bars, null_non_finite, series_bars
 from barcast.operators.latest import latest_rows
 from barcast.operators.ordered import SLICE, cut_into_slices, slices_needed
 
@@ -106,3 +107,23 @@ def _follow_in_slices(closes: DataFrame, slices: int) -> DataFrame:
     )
     variety = closes.groupBy(*BAR_KEY).agg(F.countDistinct("close_price").alias("distinct_closes"))
     return history.join(variety, list(BAR_KEY))
+
+
+def bars_known_on(
+    days: Sequence[date], bars: DataFrame, versions: DataFrame, span: int
+) -> DataFrame:
+    """For each of the days as ``run_date``, its last ``span`` days of bars as known by then.
+
+    A raw stored bar is known from the day after its date. ``versions`` are accepted deliveries,
+    and each replaces the stored bar and all older deliveries from the day of its fetch on.
+    """
+    needed = f"bar_date > DATE '{min(days)}' - {span} AND bar_date < DATE '{max(days)}'"
+    stored = distinct_bars(bars.where(needed))
+    both = stored.unionByName(versions.where(needed), allowMissingColumns=True)
+    since = F.expr("coalesce(date(fetched_at), bar_date + 1)")
+    replaced_on = F.lead(since).over(Window.partitionBy(*BAR_KEY).orderBy(*DELIVERY_ORDER))
+    until = F.least(replaced_on, F.date_add("bar_date", span))
+    periods = both.select(*BAR_KEY, *BAR_VALUES, since.alias("since"), until.alias("until"))
+    each_day = F.explode(F.sequence("since", F.date_sub("until", 1))).alias("run_date")
+    known = periods.where("since < until").select(each_day, *BAR_KEY, *BAR_VALUES)
+    return known.where(f"run_date IN ({', '.join(f"DATE '{day}'" for day in days)})")

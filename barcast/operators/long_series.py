@@ -1,6 +1,6 @@
 """Look-back windows over intraday series, some of which are too long for one task."""
 
-from collections import Counter
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -12,6 +12,7 @@ from barcast.columns import INTRADAY_KEY
 from barcast.operators.latest import last_of_equals
 from barcast.operators.ordered import SLICE, SLICES_PER_TASK
 from barcast.session import tasks_for
+from barcast.sources.scratch import cached
 
 # Subtracting two zoneless timestamps does not depend on the session's time zone.
 SECONDS = "double(CAST(bar_time - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(18, 6)))"
@@ -40,19 +41,24 @@ def divide(bars: DataFrame) -> Division:
     """Find the long series, and periods that hold about equally many of their bars.
 
     Like the bounds of a range partitioning, these come from a sample whose size follows the
-    number of tasks. They decide only where the work is done, never its result.
+    number of tasks, and only a few values per task are collected. They decide where the work is
+    done, never its result.
     """
     rows = bars.count()
     tasks = tasks_for(bars.sparkSession, rows)
     size = PROBES_PER_PERIOD * SLICES_PER_TASK * tasks
     sample = bars.select(*INTRADAY_KEY).sample(size / max(rows, size), seed=0)
-    probes = sample.selectExpr("ticker", SECONDS).collect()
-    hits = Counter(ticker for ticker, _ in probes)
-    long_tickers = {ticker for ticker, count in hits.items() if count > PROBES_PER_PERIOD}
-    seconds = sorted(second for ticker, second in probes if ticker in long_tickers)
-    cuts = set(seconds[PROBES_PER_PERIOD::PROBES_PER_PERIOD])
-    has_hot_bar = any(copies > PROBES_PER_PERIOD for copies in Counter(probes).values())
-    return Division(sorted(long_tickers), sorted(cuts), tasks, has_hot_bar)
+    with cached(sample.selectExpr("ticker", f"{SECONDS} AS second")) as probes:
+        copies = probes.groupBy("ticker", "second").count()
+        hits = copies.groupBy("ticker").agg(F.sum("count").alias("hits"), F.max("count"))
+        long = hits.where(F.col("hits") > PROBES_PER_PERIOD).collect()
+        long_tickers = sorted(row.ticker for row in long)
+        periods = math.ceil(sum(row.hits for row in long) / PROBES_PER_PERIOD)
+        shares = [number / periods for number in range(1, periods)]
+        of_long = probes.where(F.col("ticker").isin(long_tickers))
+        cuts = of_long.approxQuantile("second", shares, 0.1 / periods) if long else []
+    has_hot_bar = any(most_copies > PROBES_PER_PERIOD for *_, most_copies in long)
+    return Division(long_tickers, sorted(set(cuts)), tasks, has_hot_bar)
 
 
 def look_back(

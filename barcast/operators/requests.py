@@ -34,8 +34,8 @@ def trailing_bars(asks: DataFrame, bars: DataFrame, days: int) -> DataFrame:
     """Join rows having a ``ticker`` and an ``as_of`` date to that ticker's last ``days`` of bars.
 
     Each ask becomes its dates and joins on ticker and date. No pair is compared in vain, and a
-    popular ticker is spread over as many keys as there are dates. Only the dates that some ask
-    covers are read from the raw ``bars``.
+    popular ticker is spread over its dates, each of which adaptive execution can split further.
+    Only the dates that some ask covers are read from the raw ``bars``.
     """
     [(first_day, last_day)] = bounds(asks, "as_of")
     covered = bars.where(F.col("bar_date").between(F.date_sub(first_day, days - 1), last_day))
@@ -43,7 +43,8 @@ def trailing_bars(asks: DataFrame, bars: DataFrame, days: int) -> DataFrame:
     spread = asks.repartition(shuffle_width(asks.sparkSession))
     ages = spread.withColumn("_age", F.expr(f"explode(sequence(0, {days - 1}))"))
     dates = ages.withColumn("bar_date", F.date_sub("as_of", "_age"))
-    joined = dates.join(distinct_bars(covered).hint("merge"), list(BAR_KEY))
+    # Staged, since Spark splits a hot key only if no aggregate lies between a shuffle and the join.
+    joined = dates.join(stage(distinct_bars(covered)).hint("merge"), list(BAR_KEY))
     return joined.select(*asks.columns, "bar_date", *BAR_VALUES)
 
 

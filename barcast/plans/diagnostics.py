@@ -6,17 +6,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.columns import BAR_KEY, LABEL
+from barcast.columns import BAR_KEY, LABEL, TRAIN, VALIDATION
+from barcast.concurrency import side_by_side
 from barcast.functions.numbers import percent_change
+from barcast.models.boosting import BoostedModel
 from barcast.models.explain import Explainer, importance_ranking, split_gains
-from barcast.models.store import load_model, load_release
-from barcast.models.tasks import CLASSIFIER, REGRESSOR
+from barcast.models.saved import has_tree_tables
+from barcast.models.store import load_model, load_release, part_folder
+from barcast.models.tasks import CLASSIFIER, REGRESSOR, Task
+from barcast.models.workflows import LEARNING_COLUMNS
 from barcast.operators import evaluation
 from barcast.operators.curves import PATIENCE, stopping_points
-from barcast.operators.datasets import validation_half
+from barcast.operators.datasets import training_half, validation_half
 from barcast.plans.inputs import complete_rows, labelled_rows, staged_rows
 from barcast.scope import Scope
 from barcast.sources.schemas import MODEL_TREES
+from barcast.sources.scratch import small_frame
 from barcast.sources.tables import read_table
 
 
@@ -75,13 +80,73 @@ def majority_baseline(spark: SparkSession, data_dir: str, scope: Scope = Scope()
     return evaluation.majority_scores(staged_rows(spark, data_dir, scope).rows)
 
 
-def saved_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of the models in tree tables, by how much their splits change predictions.
+def saved_classifier_report(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), model_dir: str | None = None
+) -> DataFrame:
+    """The saved classifier's class report and confusion matrix on the validation rows.
+
+    One row per true class, with how many of its rows were predicted as 0 and as 1, then two with
+    the plain and the weighted means. There are none without validation rows. Nothing is fitted.
+    """
+    scored = validation_half(score_volatility(spark, data_dir, scope, model_dir))
+    return evaluation.class_report_with_counts(scored, ["split"]).drop("split")
+
+
+def saved_feature_importance(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """The features of the saved models, ranked by how much the models rely on them.
+
+    It is read off the trees, without any bars: for tree tables, from how much a split changes
+    predictions, and for trained models, from the variance that it removes. One row per model and
+    feature, as a percentage of the model's total.
+    """
+
+    def gains(task: Task) -> DataFrame:
+        folder = part_folder(spark, model_dir or data_dir, task.name)
+        if not has_tree_tables(spark, folder):
+            return BoostedModel.load(spark, f"{folder}/{task.name}", task).gains()
+        own = F.col("model_name") == task.name
+        return split_gains(read_table(spark, folder, MODEL_TREES)).where(own)
+
+    return importance_ranking(gains(REGRESSOR).unionByName(gains(CLASSIFIER)))
+
 
-    It is read off the leaves' values and weights, without any bars. One row per model and feature,
-    as a percentage of the model's total.
+def review_models(
+    spark: SparkSession, data_dir: str, model_dir: str, scope: Scope = Scope()
+) -> DataFrame:
+    """Review the models in a folder that training wrote, without fitting or changing anything.
+
+    One row per model and feature, with its importance and, for the regressor, its mean absolute
+    contribution in validation. The other columns sum up the model's stored training curve, whose
+    ``last_loss`` should equal the ``loaded_loss`` of its predictions. Fails if a model or its curve
+    is missing.
     """
-    return importance_ranking(split_gains(read_table(spark, data_dir, MODEL_TREES)))
+    release = load_release(spark, model_dir)
+    for model in release.models:
+        if not isinstance(model, BoostedModel) or model.training_curve is None:
+            raise FileNotFoundError(f"the {model.task.name} in {model_dir} has no training curve")
+    rows, _ = staged_rows(spark, data_dir, scope, LEARNING_COLUMNS)
+    sizes = dict(rows.groupBy("split").count().collect())
+
+    def summarise(model: BoostedModel) -> tuple:
+        losses = [point.loss for point in sorted(model.training_curve.collect())]
+        fit = (sizes.get(TRAIN, 0), sizes.get(VALIDATION, 0), model.trees.getNumTrees)
+        curve = (model.task.loss, len(losses), losses[0], losses[-1])
+        return (model.task.name, *fit, *curve, model.final_loss(training_half(rows)))
+
+    ddl = (
+        "model_name string, train_rows bigint, validation_rows bigint, iterations int, "
+        "metric string, curve_points int, first_loss double, last_loss double, loaded_loss double"
+    )
+    summaries = small_frame(spark, side_by_side(spark, summarise, release.models), ddl)
+    contributions = release.regressor.explainer().summarise(validation_half(rows))
+    contributions = contributions.select(
+        F.lit(REGRESSOR.name).alias("model_name"), "feature", "mean_abs_contribution"
+    )
+    ranking = importance_ranking(release.regressor.gains().union(release.classifier.gains()))
+    explained = ranking.join(contributions, ["model_name", "feature"], "left")
+    return explained.join(summaries, "model_name")
 
 
 def shapley_values(

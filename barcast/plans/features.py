@@ -22,7 +22,7 @@ from barcast.plans.inputs import (
 )
 from barcast.scope import Scope
 from barcast.sources.schemas import BAR_FEED, DAILY_BARS, FEATURE_TABLE, INTRADAY_BARS
-from barcast.sources.scratch import job_folder, small_frame
+from barcast.sources.scratch import job_folder, small_frame, staging_scope
 from barcast.sources.stored import StoredTable
 from barcast.sources.tables import read_table
 
@@ -64,8 +64,10 @@ def feature_table(
     rows are dropped.
     """
     folder = job_folder(spark, output_dir)
-    rows, threshold = labelled_rows(spark, data_dir, scope)
-    stored = StoredTable(spark, folder, FEATURE_TABLE).replace(rows)
+    unlabelled = [name for name in FEATURE_TABLE.columns if name != LABEL]
+    with staging_scope():
+        rows, threshold = staged_rows(spark, data_dir, scope, unlabelled)
+        stored = StoredTable(spark, folder, FEATURE_TABLE).replace(rows)
     save_threshold(spark, folder, threshold)
     return stored
 

@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, LABEL
 from barcast.concurrency import side_by_side
-from barcast.functions import metrics
 from barcast.models.boosting import BoostedModel, Settings, fit_model
 from barcast.models.explain import importance_ranking
 from barcast.models.store import Release, load_release, save_model, save_release
 from barcast.models.tasks import CLASSIFIER, REGRESSOR, TASKS, Task
 from barcast.models.tracking import Run, RunLog, run_id_for, utc_now
-from barcast.models.workflows import LEARNING_COLUMNS, fit_release, ranked_forecast, rows_to_score
+from barcast.models.workflows import (
+    LEARNING_COLUMNS,
+    fit_release,
+    holdout_scores,
+    ranked_forecast,
+    rows_to_score,
+)
 from barcast.operators import evaluation
 from barcast.operators.datasets import training_half, validation_half, with_next_day_targets
 from barcast.operators.report import as_forecasts, with_rank
@@ -95,13 +100,7 @@ def feature_importance(
     One row per model and feature. A model's importances add up to 100, unless it has no split.
     """
     release, _ = _fit_both(spark, data_dir, scope, settings)
-    gains = [
-        (model.task.name, feature, gain)
-        for model in release.models
-        for feature, gain in model.gains().items()
-    ]
-    ddl = "model_name string, feature string, gain double"
-    return importance_ranking(small_frame(spark, gains, ddl))
+    return importance_ranking(release.regressor.gains().union(release.classifier.gains()))
 
 
 def explain_fitted_regressor(
@@ -131,15 +130,11 @@ def fitted_loss_curves(
     predictions, as a check on the curve's last point.
     """
     train = training_half(staged_rows(spark, data_dir, scope, LEARNING_COLUMNS).rows)
+    row_count = train.count()
 
     def curve(task: Task) -> list[tuple]:
         model = fit_model(train, task, settings)
-        if task.is_classifier:
-            own_loss = metrics.log_loss(task.target, "p_high_volatility")
-        else:
-            own_loss = metrics.rmse(task.target, "predicted_log_return")
-        [(row_count, final)] = model.predict(train).agg(F.count("*"), own_loss).collect()
-        steps = enumerate(model.losses(train))
+        steps, final = enumerate(model.losses(train)), model.final_loss(train)
         return [(task.name, step, task.loss, row_count, loss, final) for step, loss in steps]
 
     points = [point for points in side_by_side(spark, curve, TASKS) for point in points]
@@ -161,9 +156,7 @@ def model_scorecard(
     """
     folder, started_at = job_folder(spark, output_dir), utc_now()
     release, rows = _fit_both(spark, data_dir, scope, settings)
-    [scores] = evaluation.scorecard(release.predict(validation_half(rows))).collect()
-    [naive] = evaluation.majority_scores(rows).collect()
-    card = naive.asDict() | scores.asDict()
+    card = holdout_scores(release, rows)
 
     def as_run(model: BoostedModel) -> Run:
         run_id = run_id_for(model.task.name, started_at)

@@ -26,7 +26,7 @@ from barcast.sources.stored import StoredTable
 from barcast.sources.tables import read_table, read_wide_bars
 from barcast.sources.versions import Versions
 
-ROLLED_UP_BARS = Table(DAILY_BARS.name, f"{DAILY_BARS.ddl}, bars bigint", BAR_KEY)
+ROLLED_UP_BARS = Table(DAILY_BARS.name, f"{DAILY_BARS.ddl}, bars bigint", BAR_KEY, "bar_date")
 
 
 def scan_history(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that make, rank and word forecasts.
 
 ``model_dir`` is the folder of the models, by default the data folder. It may hold tree tables,
-the output of a training job, or rolling releases.
+the releases that training saved, or both.
 """
 
 from pyspark.sql import DataFrame, SparkSession

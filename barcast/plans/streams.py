@@ -8,19 +8,22 @@ looks for newly landed files that often.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barcast.models.boosting import Settings
-from barcast.models.store import load_threshold
+from barcast.models.store import import_release, in_service, load_threshold
+from barcast.plans.fitting import fit_and_save
 from barcast.plans.inputs import complete_rows, raw_bars
 from barcast.scope import Scope
 from barcast.sources.schemas import BAR_FEED, FORECAST_REQUESTS, INTRADAY_BARS, SERVED_SCORES
 from barcast.sources.scratch import job_folder
+from barcast.sources.tables import read_table, table_path
 from barcast.streaming.bars import BarSink, RegimeSink
 from barcast.streaming.errors import ErrorSink
 from barcast.streaming.forecasts import RequestSink
 from barcast.streaming.intraday import IntradayFeatureSink
-from barcast.streaming.refresh import ModelRefreshSink
-from barcast.streaming.runner import REPLAY_BATCHES, stream_table
+from barcast.streaming.refresh import ModelRefreshSink, Schedule
+from barcast.streaming.runner import REPLAY_BATCHES, follow, stream_table
 
 
 def stream_upsert_bars(
@@ -118,14 +121,63 @@ def stream_model_refresh(
     scope: Scope = Scope(),
     settings: Settings = Settings(),
     output_dir: str | None = None,
-    batches: int = 2,
+    batches: int = REPLAY_BATCHES,
     every: str | None = None,
+    schedule: Schedule = Schedule(),
 ) -> DataFrame:
-    """Refit and switch over the threshold and both models as downloads arrive.
+    """Refit, score and switch over the threshold and both models for each period of downloads.
 
-    Returns the forecast that each release made once it was in service. Any serving job that is
-    given ``output_dir`` as its ``model_dir`` uses the newest release.
+    Returns the forecast that each release made once it was in service. A backlog is taken in
+    whole before its releases are cut, so they do not depend on how it is divided into files. Any
+    serving job that is given ``output_dir`` as its ``model_dir`` uses the newest release.
     """
     folder = job_folder(spark, output_dir)
-    sink = ModelRefreshSink(spark, folder, raw_bars(spark, data_dir, scope), scope, settings)
-    return stream_table(spark, data_dir, BAR_FEED, sink, folder, batches, every)
+    bars = raw_bars(spark, data_dir, scope)
+    sink = ModelRefreshSink(spark, folder, bars, scope, settings, schedule)
+    if every:
+        follow(spark, table_path(data_dir, BAR_FEED), BAR_FEED, sink, folder).awaitTermination()
+    else:
+        stream_table(spark, data_dir, BAR_FEED, sink, folder, batches)
+    sink.has_caught_up = True
+    sink.publish_finished_periods()
+    if every:
+        stream_table(spark, data_dir, BAR_FEED, sink, folder, batches, every)
+    return sink.read()
+
+
+def retrain_while_serving(
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = Scope(),
+    settings: Settings = Settings(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Replay the requests through one running stream, and retrain its models midway.
+
+    The folder's tree tables go into service as release 1, and answer the requests made before
+    the scope's ``end``. Training then saves release 2 into the same model folder, which is all
+    that links it to the stream, and the other requests arrive. One row per request and scorable
+    ticker, with the ``release`` that answered it and that release's threshold.
+    """
+    folder = job_folder(spark, output_dir)
+    model_dir, landing_dir = f"{folder}/models", f"{folder}/landing/{FORECAST_REQUESTS.name}"
+    if not in_service(spark, model_dir):
+        import_release(spark, model_dir, data_dir)
+    read_bars = partial(raw_bars, spark, data_dir, scope)
+    sink = RequestSink(spark, folder, read_bars, model_dir, scope.lookback_days)
+
+    requests = read_table(spark, data_dir, FORECAST_REQUESTS)
+    is_early = F.expr(f"date(requested_at) < DATE '{scope.end}'")
+    requests.where(is_early).write.parquet(landing_dir, mode="append")
+    query = follow(spark, landing_dir, FORECAST_REQUESTS, sink, folder, every="1 second")
+    try:
+        query.processAllAvailable()
+        if in_service(spark, model_dir) == 1:
+            fit_and_save(spark, data_dir, model_dir, scope, settings)
+        requests.where(~is_early).write.parquet(landing_dir, mode="append")
+        # The first wait may end with a look at the folder that began before the files landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return sink.read_with_releases()

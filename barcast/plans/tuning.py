@@ -1,10 +1,12 @@
 """Jobs that search for boosting settings and save the best models.
 
 A search has 15 trials of 100 to 1,000 trees unless its ``budget`` says otherwise. The jobs keep
-their run log and their models in ``output_dir``, and resume from it when started again.
+their run log and their models in ``output_dir``, and resume from it when started again. Without
+one they use a new folder on shared storage.
 """
 
 from dataclasses import astuple
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,16 +19,24 @@ from barcast.models.search import (
     Search,
     validation_score,
 )
-from barcast.models.store import Release, load_model, save_model, save_release
+from barcast.models.store import (
+    THRESHOLD,
+    Release,
+    load_model,
+    part_folder,
+    save_model,
+    save_release,
+)
 from barcast.models.tasks import CLASSIFIER, REGRESSOR, TASKS, Task
 from barcast.models.tracking import RunLog
 from barcast.models.workflows import LEARNING_COLUMNS
 from barcast.operators.datasets import validation_half
 from barcast.operators.evaluation import naive_error, return_errors
+from barcast.plans.diagnostics import review_models
 from barcast.plans.inputs import learning_rows, staged_rows
 from barcast.scope import Scope
 from barcast.sources.schemas import doubles
-from barcast.sources.scratch import small_frame
+from barcast.sources.scratch import job_folder, small_frame
 
 HALVES_DDL = "train_rows bigint, validation_rows bigint"
 
@@ -34,26 +44,31 @@ HALVES_DDL = "train_rows bigint, validation_rows bigint"
 def train_models(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str,
+    output_dir: str | None = None,
     scope: Scope = Scope(),
     budget: Budget = FULL_BUDGET,
 ) -> DataFrame:
     """The training job: from stored bars to a threshold, two searches and two saved models.
 
-    Each search's best settings are refitted on the training rows. One row per model tells what
-    won. Nothing in service is replaced before both searches are done. ``saved_score`` is measured
-    with each model as loaded back from its files.
+    Each search's best settings are refitted on the training rows, and saved with the loss after
+    each tree. One row per model tells what won. The threshold and both models go into service at
+    once, when both searches are done. ``saved_score`` is measured with each model as loaded back.
     """
     rows, threshold = staged_rows(spark, data_dir, scope, LEARNING_COLUMNS)
-    log = RunLog(spark, output_dir)
-    outcomes = side_by_side(spark, lambda t: Search(rows, t, budget, log).run(refit=True), TASKS)
-    save_release(spark, output_dir, Release(threshold, *(found.model for found in outcomes)))
+    folder = job_folder(spark, output_dir)
+    log = RunLog(spark, folder)
+    searches = [Search(rows, task, budget, log) for task in TASKS]
+    outcomes = side_by_side(spark, lambda search: search.run(refit=True), searches)
+    if not all(_is_in_service(spark, folder, found, THRESHOLD) for found in outcomes):
+        path = save_release(spark, folder, Release(threshold, *(found.model for found in outcomes)))
+        for search, task in zip(searches, TASKS):
+            search.record_saved(f"{path}/{task.name}")
 
     def summarise(found: Outcome) -> tuple:
         task, best = found.task, found.best
         data = (threshold, found.train_rows, found.validation_rows)
         search = (len(found.trials), best.number, *astuple(best.settings), best.score)
-        saved_score = validation_score(load_model(spark, output_dir, task), rows)
+        saved_score = validation_score(load_model(spark, folder, task), rows)
         return (task.name, task.objective.metric, *data, *search, saved_score)
 
     ddl = (
@@ -63,10 +78,26 @@ def train_models(
     return small_frame(spark, side_by_side(spark, summarise, outcomes), ddl)
 
 
+def review_trained_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scope: Scope = Scope(),
+    budget: Budget = FULL_BUDGET,
+) -> DataFrame:
+    """Run the training job, then review the models from the folder that it wrote.
+
+    One row per model and feature, as ``review_models`` gives for any such folder.
+    """
+    folder = job_folder(spark, output_dir)
+    train_models(spark, data_dir, folder, scope, budget)
+    return review_models(spark, data_dir, folder, scope)
+
+
 def tune_regressor(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str,
+    output_dir: str | None = None,
     scope: Scope = Scope(),
     budget: Budget = FULL_BUDGET,
 ) -> DataFrame:
@@ -74,13 +105,13 @@ def tune_regressor(
 
     The search is logged as a parent run and each trial as its child. No model is saved.
     """
-    return _tune(spark, data_dir, scope, REGRESSOR, budget, output_dir)
+    return _tune(spark, data_dir, scope, REGRESSOR, budget, job_folder(spark, output_dir))
 
 
 def tune_classifier(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str,
+    output_dir: str | None = None,
     scope: Scope = Scope(),
     budget: Budget = FULL_BUDGET,
 ) -> DataFrame:
@@ -88,13 +119,13 @@ def tune_classifier(
 
     F1 is that of the volatile class. The search and its trials are logged; no model is saved.
     """
-    return _tune(spark, data_dir, scope, CLASSIFIER, budget, output_dir)
+    return _tune(spark, data_dir, scope, CLASSIFIER, budget, job_folder(spark, output_dir))
 
 
 def retune_regressor(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str,
+    output_dir: str | None = None,
     scope: Scope = Scope(),
     budget: Budget = FULL_BUDGET,
 ) -> DataFrame:
@@ -104,10 +135,9 @@ def retune_regressor(
     naive forecast.
     """
     rows = learning_rows(spark, data_dir, scope, REGRESSOR)
-    found = Search(rows, REGRESSOR, budget, RunLog(spark, output_dir)).run(refit=True)
+    found = _search_and_save(rows, budget, job_folder(spark, output_dir))
     scored = found.model.predict(validation_half(rows))
     [errors] = scored.agg(*return_errors(), naive_error()).collect()
-    save_model(spark, output_dir, found.model)
 
     sizes = (found.train_rows, found.validation_rows, len(found.trials))
     summary = (*sizes, *astuple(found.best.settings), found.best.score, *errors)
@@ -118,7 +148,7 @@ def retune_regressor(
 def resume_training(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str,
+    output_dir: str | None = None,
     scope: Scope = Scope(),
     budget: Budget = FULL_BUDGET,
     stop_after: int = 0,
@@ -127,21 +157,38 @@ def resume_training(
 
     Finished trials are taken from the run log and not fitted again. One row per trial, with the
     ``attempt`` that ran it. To rehearse a recovery, ``stop_after`` first runs only that many
-    trials and then starts over from the log.
+    trials and then starts over from the log. Starting a finished search again fits, logs and
+    saves nothing.
     """
     rows = learning_rows(spark, data_dir, scope, REGRESSOR)
+    folder = job_folder(spark, output_dir)
     if stop_after:
-        Search(rows, REGRESSOR, budget, RunLog(spark, output_dir)).run(stop_after=stop_after)
-    found = Search(rows, REGRESSOR, budget, RunLog(spark, output_dir)).run(refit=True)
-    save_model(spark, output_dir, found.model)
-    return _list_trials(spark, found)
+        Search(rows, REGRESSOR, budget, RunLog(spark, folder)).run(stop_after=stop_after)
+    return _list_trials(spark, _search_and_save(rows, budget, folder))
+
+
+def _search_and_save(rows: DataFrame, budget: Budget, folder: str) -> Outcome:
+    spark = rows.sparkSession
+    search = Search(rows, REGRESSOR, budget, RunLog(spark, folder))
+    found = search.run(refit=True)
+    if not _is_in_service(spark, folder, found):
+        search.record_saved(save_model(spark, folder, found.model))
+    return found
+
+
+def _is_in_service(spark: SparkSession, folder: str, found: Outcome, *other_parts: str) -> bool:
+    """Whether the model, and any other parts, are still served from the release it was saved in."""
+    if not found.saved_at:
+        return False
+    serving = (part_folder(spark, folder, part) for part in (found.task.name, *other_parts))
+    return all(basename(release) == basename(dirname(found.saved_at)) for release in serving)
 
 
 def _tune(
-    spark: SparkSession, data_dir: str, scope: Scope, task: Task, budget: Budget, output_dir: str
+    spark: SparkSession, data_dir: str, scope: Scope, task: Task, budget: Budget, folder: str
 ) -> DataFrame:
     rows = learning_rows(spark, data_dir, scope, task)
-    search = Search(rows, task, budget, RunLog(spark, output_dir))
+    search = Search(rows, task, budget, RunLog(spark, folder))
     return _list_trials(spark, search.run()).drop("attempt")
 
 

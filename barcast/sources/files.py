@@ -23,6 +23,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found)
 
 
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern, without fetching their names."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return len(file_system.globStatus(hadoop_path) or [])
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file or under a folder."""
     file_system, hadoop_path = _resolve(spark, path)

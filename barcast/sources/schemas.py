@@ -16,7 +16,8 @@ class Table:
         name: What its file or folder is called.
         ddl: Its columns and their types.
         keys: The columns that identify a row.
-        dated_by: A date column that is the same in all rows of a key, if there is one.
+        dated_by: For a table that gets merged into, a date column that is the same in all rows of
+            a key. Its snapshots are partitioned by the month of that date.
     """
 
     name: str
@@ -45,7 +46,6 @@ FEATURE_TABLE = Table(
     "feature_table",
     f"{DAILY_BARS.ddl}, {doubles(WINDOW_FEATURES)}, day_of_week int, month int, {LABEL} int",
     BAR_KEY,
-    dated_by="bar_date",
 )
 
 INTRADAY_BARS = Table(

@@ -3,7 +3,8 @@
 import logging
 import tempfile
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from barcast.sources.parquet import parquet_writer
 
 logger = logging.getLogger(__name__)
 
+_scope: ContextVar[ExitStack | None] = ContextVar("staging scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -55,10 +58,21 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once, as Parquet on shared storage, and cut their lineage.
 
     Unlike a row-wise checkpoint, later passes read only the columns they use. The files last
-    as long as the application, because the result may be read at any time.
+    as long as the application, because the result may be read at any time, unless they are
+    written inside a :func:`staging_scope`.
     """
-    spark = rows.sparkSession
-    return _write_and_read(rows, TemporaryFolder(spark, shared_folder(spark)).path)
+    folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    if scope := _scope.get():
+        scope.callback(folder.discard)
+    return _write_and_read(rows, folder.path)
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove whatever is staged during a block at its end, as work that never stops must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 @contextmanager

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.operators.bounds import spans
+from barcast.operators.bounds import month_number, months_of
 from barcast.operators.latest import latest_rows
 from barcast.sources import files
 from barcast.sources.parquet import parquet_writer
@@ -18,6 +18,8 @@ from barcast.sources.versions import Versions
 COMPACTION_SHARE = 0.25
 MAX_CHANGES = 1_000
 
+MONTH = "year_month"
+
 
 class StoredTable:
     """A table kept as its newest snapshot plus the changed rows written since.
@@ -62,24 +64,35 @@ class StoredTable:
         base = max(snapshots)
         return {base: snapshots[base]} | self._changes(base).published()
 
-    def read(self) -> DataFrame:
-        """The table's rows as they are now; later writes do not disturb the result."""
+    def read(self, months: Sequence[int] | None = None) -> DataFrame:
+        """The table's rows as they are now, or only those of some ``months`` of a dated table.
+
+        Later writes do not disturb the result.
+        """
         parts = self.parts()
         if not parts:
             return small_frame(self._spark, [], self._table.ddl)
-        snapshot, *changes = parts.values()
-        rows = self._spark.read.schema(self._table.ddl).parquet(snapshot)
-        return self._apply(rows, changes) if changes else rows
+        snapshot, *change_paths = parts.values()
+        rows = self._snapshot(snapshot, months)
+        if not change_paths:
+            return rows.drop(MONTH)
+        keys, changes = list(self._table.keys), self._changed_rows(change_paths, months)
+        untouched = self._untouched(rows, changes) if keys else rows
+        if keys and len(change_paths) > 1:
+            changes = latest_rows(changes, keys, ["_version"])
+        current = changes.where("NOT _deleted").select(*self._table.columns)
+        return current.unionByName(untouched.drop(MONTH))
 
-    def read_with_superseded(self) -> DataFrame:
+    def read_with_superseded(self, months: Sequence[int] | None = None) -> DataFrame:
         """The rows together with any earlier states of them that compaction has yet to remove.
 
         This is a plain scan, and so the cheap way to read columns that no merge ever changes.
         """
-        paths = self.parts().values()
-        if not paths:
-            return self.read()
-        return self._spark.read.schema(self._table.ddl).parquet(*paths)
+        paths = list(self.parts().values())
+        if len(paths) < 2:
+            return self.read(months)
+        changes = self._changed_rows(paths[1:], months).select(*self._table.columns)
+        return changes.unionByName(self._snapshot(paths[0], months).drop(MONTH))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as read back."""
@@ -120,26 +133,34 @@ class StoredTable:
     def _changes(self, snapshot: int) -> Versions:
         return Versions(self._spark, f"{self._folder}/changes/since-{snapshot}")
 
-    def _apply(self, snapshot: DataFrame, change_paths: list[str]) -> DataFrame:
-        keys = list(self._table.keys)
+    def _snapshot(self, path: str, months: Sequence[int] | None) -> DataFrame:
+        ddl = f"{self._table.ddl}, {MONTH} int" if self._table.dated_by else self._table.ddl
+        rows = self._spark.read.schema(ddl).parquet(path)
+        return rows if months is None else rows.where(F.col(MONTH).isin(*months))
+
+    def _changed_rows(self, paths: Sequence[str], months: Sequence[int] | None) -> DataFrame:
         ddl = f"{self._table.ddl}, _deleted boolean, _version bigint"
-        changes = self._spark.read.schema(ddl).parquet(*change_paths)
-        untouched = self._untouched(snapshot, changes) if keys else snapshot
-        if keys and len(change_paths) > 1:
-            changes = latest_rows(changes, keys, ["_version"])
-        return changes.where("NOT _deleted").select(*snapshot.columns).unionByName(untouched)
+        rows = self._spark.read.schema(ddl).parquet(*paths)
+        if months is None:
+            return rows
+        return rows.where(month_number(self._table.dated_by).isin(*months))
 
     def _untouched(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        """Changes tend to be recent, so the rows dated outside their range skip the join."""
+        """The rows that no change replaces; those of months without a change skip the join."""
         keys = list(self._table.keys)
         if not self._table.dated_by:
             return snapshot.join(changes, keys, "left_anti")
-        [in_range] = spans(changes, self._table.dated_by)
-        outside = snapshot.where(~F.coalesce(in_range, F.lit(False)))
-        return outside.unionByName(snapshot.where(in_range).join(changes, keys, "left_anti"))
+        touched = F.col(MONTH).isin(*months_of(changes, self._table.dated_by))
+        remaining = snapshot.where(touched).join(changes, keys, "left_anti")
+        return snapshot.where(~F.coalesce(touched, F.lit(False))).unionByName(remaining)
 
     def _write(self, versions: Versions, number: int, rows: DataFrame) -> None:
+        partitions = []
+        if self._table.dated_by and versions is self._snapshots:
+            # Rebalancing gives a small month one file, and shares a large one among many tasks.
+            dated = rows.withColumn(MONTH, month_number(self._table.dated_by))
+            rows, partitions = dated.hint("rebalance", MONTH), [MONTH]
         if self._sort_by:
-            rows = rows.sortWithinPartitions(*self._sort_by)
+            rows = rows.sortWithinPartitions(*partitions, *self._sort_by)
         with versions.publish(number) as path:
-            parquet_writer(rows).save(path)
+            parquet_writer(rows).save(path, partitionBy=partitions)

@@ -4,8 +4,9 @@ from collections.abc import Callable
 from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barcast.models.store import Release, in_service, load_release
+from barcast.models.store import THRESHOLD, Release, in_service, load_release
 from barcast.operators.bounds import spans
 from barcast.operators.report import as_forecasts, with_rank
 from barcast.operators.requests import asked_tickers, stored_inputs
@@ -13,18 +14,18 @@ from barcast.sources.schemas import Table
 from barcast.sources.scratch import staged
 from barcast.sources.stored import StoredTable
 
-RANKED_FORECAST_DDL = (
-    "ticker string, bar_date date, predicted_change_pct double, p_high_volatility double, rank int"
+REQUEST_FORECASTS = Table(
+    "request_forecasts",
+    "request_id bigint, ticker string, bar_date date, release int, volatility_threshold double, "
+    "predicted_change_pct double, p_high_volatility double, rank int",
 )
 
-REQUEST_FORECASTS = Table("request_forecasts", f"request_id bigint, {RANKED_FORECAST_DDL}")
-
 
 class RequestSink:
     """Appends each request's ranked forecast, once, however often the request arrives.
 
-    Each batch is served from the bars as they are stored by then, and by the newest rolling
-    release in the model folder.
+    Each batch is served from the bars as they are stored by then, and by the one release that
+    is in service in the model folder when the batch begins.
     """
 
     def __init__(
@@ -39,21 +40,27 @@ class RequestSink:
         self._spark, self._model_dir = spark, model_dir
         self._read_bars, self._days = read_bars, days
         self._table = StoredTable(spark, folder, REQUEST_FORECASTS, sort_by=["request_id"])
-        self._load = lru_cache(maxsize=1)(partial(load_release, spark))
+        self._load = lru_cache(maxsize=1)(partial(load_release, spark, model_dir))
         self._current_release()
 
     def apply(self, batch: DataFrame) -> None:
+        release = self._current_release()
+        origin = {"release": F.lit(release.number), THRESHOLD: F.lit(release.threshold)}
         [among_these_ids] = spans(batch, "request_id")
         served = self._table.read().where(among_these_ids).where("rank = 1")
         with staged(asked_tickers(batch).join(served, "request_id", "left_anti")) as asks:
             # A ticker is scored once per day, however many requests name it.
             inputs = stored_inputs(asks, self._read_bars(), self._days)
-            scored = self._current_release().predict(inputs)
+            scored = release.predict(inputs)
             forecasts = as_forecasts(asks.join(scored, ["as_of", "ticker"]), keep=["request_id"])
             # A request ranks no more tickers than its one row lists.
-            self._table.merge(with_rank(forecasts, ["request_id"], slices=1))
+            self._table.merge(with_rank(forecasts, ["request_id"], slices=1).withColumns(origin))
 
     def read(self) -> DataFrame:
+        return self.read_with_releases().drop("release", THRESHOLD)
+
+    def read_with_releases(self) -> DataFrame:
+        """The forecasts with the number and the threshold of the release that made each."""
         return self._table.read()
 
     def _current_release(self) -> Release:

@@ -1,11 +1,11 @@
 """Window features of intraday bars that may arrive in any order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barcast.columns import INTRADAY_KEY, WINDOW_FEATURES
-from barcast.operators.bounds import spans
-from barcast.operators.features import REACH, add_return_features, intraday_closes
+from barcast.operators.bounds import months_of, spans
+from barcast.operators.features import REACH, add_return_features, days_in_reach, intraday_closes
 from barcast.operators.long_series import divide, look_back
 from barcast.sources.schemas import Table, doubles
 from barcast.sources.scratch import staged
@@ -40,11 +40,12 @@ class IntradayFeatureSink:
         day = F.expr("date(bar_time) AS day")
         arrived = intraday_closes(batch).select("*", day)
         arrivals = batch.groupBy("ticker", day).agg(F.count("*").alias("arrived"))
-        with staged(days_in_reach(self._days.read(), arrivals)) as days:
+        with staged(days_to_redo(self._days.read(), arrivals)) as days:
             [on_these_days] = spans(days, "day")
             # Features get corrected but closes do not, so any stored state of a bar will do.
-            stored = self._features.read_with_superseded().select(*arrived.columns)
-            context = stored.where(on_these_days).join(days, list(TICKER_DAY), "left_semi")
+            stored = self._features.read_with_superseded(months_of(days, "day"))
+            closes = stored.where(on_these_days).select(*arrived.columns)
+            context = closes.join(days, list(TICKER_DAY), "left_semi")
             with staged(_combine(context, arrived)) as bars:
                 features = look_back(bars, _features_and_staleness, REACH, divide(bars))
                 self._features.merge(features.where("is_stale"))
@@ -55,20 +56,12 @@ class IntradayFeatureSink:
         return self._features.read().drop("day")
 
 
-def days_in_reach(stored_days: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The days on which bars arrived, and those less than a window's reach of rows from one."""
+def days_to_redo(stored_days: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The days whose stored bars are needed to place the arrivals, or are changed by them."""
     touched = stored_days.join(arrivals.select("ticker").distinct(), "ticker")
     both = touched.unionByName(arrivals, allowMissingColumns=True).fillna(0)
-    days = both.groupBy(*TICKER_DAY).agg(*(F.sum(n).alias(n) for n in ("bars", "arrived")))
-
-    def rows_since_an_arrival(order: Column) -> Column:
-        series = Window.partitionBy("ticker").orderBy(order)
-        through_today = F.sum("bars").over(series)
-        through_arrival = F.max(F.when(F.col("arrived") > 0, through_today)).over(series)
-        return through_today - F.col("bars") - through_arrival
-
-    distance = F.least(rows_since_an_arrival(F.asc("day")), rows_since_an_arrival(F.desc("day")))
-    return days.withColumn("distance", distance).where(f"distance < {REACH}").drop("distance")
+    totals = [F.sum(name).alias(name) for name in ("bars", "arrived")]
+    return days_in_reach(both.groupBy(*TICKER_DAY).agg(*totals))
 
 
 def _combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -1,81 +1,151 @@
 """Refitting the threshold and both models as bars arrive."""
 
 import logging
-from dataclasses import replace
+from dataclasses import asdict, dataclass, replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.columns import BAR_KEY
 from barcast.incremental import BarStore
 from barcast.models.boosting import Settings
-from barcast.models.store import load_release, rolling_releases, save_release
-from barcast.models.workflows import LEARNING_COLUMNS, fit_release, ranked_forecast
-from barcast.operators.bars import drop_empty, flag_full_bars, of_tickers
-from barcast.operators.features import daily_features, is_complete
-from barcast.operators.volatility import fit_threshold, with_label
+from barcast.models.store import THRESHOLD, in_service, load_release, save_release
+from barcast.models.tracking import Run, RunLog, run_id_for
+from barcast.models.workflows import (
+    LEARNING_COLUMNS,
+    fit_release,
+    holdout_scores,
+    ranked_forecast,
+)
+from barcast.operators.bars import distinct_bars, drop_empty, flag_full_bars, of_tickers
+from barcast.operators.datasets import training_half, with_split
+from barcast.operators.features import daily_features
+from barcast.operators.feed import DELIVERY_ORDER, finished_deliveries
+from barcast.operators.latest import latest_rows
+from barcast.operators.volatility import fit_and_label
 from barcast.scope import Scope
 from barcast.sources.schemas import DAILY_BARS, Table
-from barcast.sources.scratch import staged
+from barcast.sources.scratch import stage, staging_scope
 from barcast.sources.stored import StoredTable
-from barcast.streaming.forecasts import RANKED_FORECAST_DDL
 
 logger = logging.getLogger(__name__)
 
+EXPERIMENT = "refresh"
+
+# The last day of the period in which a row was fetched.
+PERIOD_ENDS = {
+    "day": "date(fetched_at)",
+    "week": "date_add(date(fetched_at), 6 - weekday(fetched_at))",
+    "month": "last_day(fetched_at)",
+}
+
+PERIOD_DELIVERIES = Table(
+    "period_deliveries", f"as_of date, {DAILY_BARS.ddl}, fetched_at timestamp_ntz, feed_id bigint"
+)
+
 RELEASE_FORECASTS = Table(
     "release_forecasts",
-    f"release int, as_of date, volatility_threshold double, {RANKED_FORECAST_DDL}",
+    "release int, as_of date, volatility_threshold double, ticker string, bar_date date, "
+    "predicted_change_pct double, p_high_volatility double, rank int",
 )
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """When releases are cut, and how they are judged.
+
+    Attributes:
+        period: One release per ``day``, ``week`` or ``month`` in which bars were fetched.
+        holdout_days: The last days up to a release's date, which score it instead of training it.
+    """
+
+    period: str = "month"
+    holdout_days: int = 30
+
+    def __post_init__(self) -> None:
+        if self.period not in PERIOD_ENDS:
+            raise ValueError(f"the period must be one of {', '.join(PERIOD_ENDS)}")
+
+
 class ModelRefreshSink:
-    """Publishes a new release whenever a batch of downloads changes the bar history.
+    """Keeps the bar history current, and publishes a scored release for each period of fetches.
 
-    The threshold and both models of a release appear at once, and older releases stay readable,
-    so serving from ``folder`` never stops and never mixes two. Each release is then loaded the
-    way serving loads it, and its forecast is kept. That is made as of the scope's day, until
-    downloads bring later bars.
+    A release is fitted on the bars as they were known from the fetches up to its period's last
+    day, and is numbered after that day, such as 20251231. So neither files nor batches decide
+    what it holds. It goes into service at once, after its scores against the naive baselines are
+    in the run log. It is then loaded the way serving loads it, and its forecast is kept.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, bars: DataFrame, scope: Scope, settings: Settings
+        self,
+        spark: SparkSession,
+        folder: str,
+        bars: DataFrame,
+        scope: Scope,
+        settings: Settings,
+        schedule: Schedule = Schedule(),
     ):
         """The history starts as the raw ``bars``; fits use all of it from ``scope.start`` on."""
-        self._spark, self._folder, self._scope, self._settings = spark, folder, scope, settings
+        self._spark, self._folder, self._bars = spark, folder, bars
+        self._scope, self._settings, self._schedule = scope, settings, schedule
         self._forecasts = StoredTable(spark, folder, RELEASE_FORECASTS)
-        self._releases = rolling_releases(spark, folder)
+        self._deliveries = StoredTable(spark, folder, PERIOD_DELIVERIES)
         self._store = BarStore(spark, folder)
         self._store.seed(bars)
+        self.has_caught_up = False
 
     def apply(self, batch: DataFrame) -> None:
         self._store.merge(batch)
-        stored = of_tickers(self._store.table.read(), self._scope.tickers)
-        # A release is numbered after the last version of the history in which a bar changed.
-        [(version, as_of)] = stored.selectExpr(
-            "max(changed_in)",
-            f"greatest(max(if(feed_id IS NULL, null, bar_date)), DATE '{self._scope.as_of}')",
-        ).collect()
-        bars = stored.select(*DAILY_BARS.columns)
-
-        if version is not None and version not in self._releases.published():
-            self._publish(bars.where(F.col("bar_date") >= self._scope.start), version)
-        if version in self._releases.published() and version > self._forecasts.version():
-            release = load_release(self._spark, self._folder)
-            forecast = ranked_forecast(bars, release, replace(self._scope, as_of=as_of))
-            about = {"release": version, "as_of": as_of, "volatility_threshold": release.threshold}
-            rows = forecast.withColumns({name: F.lit(value) for name, value in about.items()})
-            self._forecasts.merge(rows, version)
+        period_end = F.expr(PERIOD_ENDS[self._schedule.period])
+        delivered = finished_deliveries(batch).withColumn("as_of", period_end)
+        self._deliveries.merge(latest_rows(delivered, [*BAR_KEY, "as_of"], DELIVERY_ORDER))
+        # While there is a backlog, any later file may hold more fetches of a past period.
+        if self.has_caught_up:
+            self.publish_finished_periods()
+
+    def publish_finished_periods(self) -> None:
+        """Cut the releases that are due. Rows that land later count from the next release on."""
+        latest = in_service(self._spark, self._folder)
+        finished = self._deliveries.read().where(F.col("as_of") >= self._scope.start)
+        periods = finished.where(F.col("as_of") < F.current_date()).select("as_of").distinct()
+        for (as_of,) in sorted(periods.collect()):
+            number = int(f"{as_of:%Y%m%d}")
+            if number >= latest and number > self._forecasts.version():
+                with staging_scope():
+                    self._release(as_of, number, is_published=number == latest)
 
     def read(self) -> DataFrame:
         return self._forecasts.read()
 
-    def _publish(self, bars: DataFrame, version: int) -> None:
-        features = daily_features(flag_full_bars(drop_empty(bars)))
-        with staged(features.select(*LEARNING_COLUMNS, is_complete().alias("complete"))) as rows:
-            threshold = fit_threshold(rows).value
-            train = with_label(rows.where("complete"), threshold)
-            if train.isEmpty():
-                return
-            release = fit_release(train, threshold, self._settings)
-            with self._releases.publish(version) as path:
-                save_release(self._spark, path, release)
-        logger.info("release %d is now in service in %s", version, self._folder)
+    def _release(self, as_of: date, number: int, is_published: bool) -> None:
+        bars = stage(self._known_bars(as_of))
+        if is_published or self._fit_and_publish(bars, as_of, number):
+            release = load_release(self._spark, self._folder, number)
+            forecast = ranked_forecast(bars, release, replace(self._scope, as_of=as_of))
+            about = {"release": number, "as_of": as_of, THRESHOLD: release.threshold}
+            rows = forecast.withColumns({name: F.lit(value) for name, value in about.items()})
+            self._forecasts.merge(rows, number)
+
+    def _known_bars(self, as_of: date) -> DataFrame:
+        delivered = self._deliveries.read().where(F.col("as_of") <= as_of)
+        newest = latest_rows(delivered, BAR_KEY, DELIVERY_ORDER).select(*DAILY_BARS.columns)
+        stored = distinct_bars(self._bars.where(F.col("bar_date") < as_of))
+        known = stored.join(newest, list(BAR_KEY), "left_anti").unionByName(newest)
+        return of_tickers(known, self._scope.tickers)
+
+    def _fit_and_publish(self, bars: DataFrame, as_of: date, number: int) -> bool:
+        """Whether there were rows to fit on."""
+        history = drop_empty(bars.where(F.col("bar_date") >= self._scope.start))
+        rows, threshold = fit_and_label(daily_features(flag_full_bars(history)), LEARNING_COLUMNS)
+        rows = with_split(rows, as_of - timedelta(self._schedule.holdout_days))
+        if training_half(rows).isEmpty():
+            return False
+        release = fit_release(training_half(rows), threshold, self._settings)
+        params = {**asdict(self._settings), **asdict(self._schedule), "release": number}
+        scores = holdout_scores(release, rows)
+        run = Run(run_id_for(EXPERIMENT, number), EXPERIMENT, f"release-{number}", params, scores)
+        RunLog(self._spark, self._folder).log(run)
+        save_release(self._spark, self._folder, release, number)
+        logger.info("release %d is now in service in %s", number, self._folder)
+        return True

@@ -11,11 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from barcast.sources import files
 from barcast.sources.parquet import parquet_writer
 from barcast.sources.schemas import Table
+from barcast.sources.scratch import staging_scope
 from barcast.sources.tables import read_table, table_path
 from barcast.sources.versions import Versions
 
 REPLAY_BATCHES = 3
 
+# The most input of one batch, unless a single file is larger. The session setting overrides it.
+BATCH_BYTES_SETTING = "spark.barcast.maxBatchBytes"
+BATCH_BYTES = 16 << 30
+
 
 class Sink(Protocol):
     """Something that keeps a table current. Applying a batch twice must equal applying it once."""
@@ -32,18 +37,24 @@ def follow(
     sink: Sink,
     output_dir: str,
     every: str | None = None,
-    files_per_batch: int | None = None,
+    batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Feed the Parquet files that land in a folder to a sink, read with the table's schema.
 
     With ``every``, such as ``"1 minute"``, the query keeps running; without it, it stops once
     it has caught up. Progress is kept in ``output_dir`` for each sink and landing folder, so a
     restart reads only the files that are new.
+
+    A batch takes files up to ``batch_bytes``, by default the session's limit, and leaves the
+    others for later batches. Whatever it stages is removed when it ends.
     """
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = reader.parquet(landing_dir).writeStream.foreachBatch(lambda rows, _: sink.apply(rows))
+
+    def apply(batch: DataFrame, _: int) -> None:
+        with staging_scope():
+            sink.apply(batch)
+
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes or _batch_limit(spark))
+    writer = reader.schema(table.ddl).parquet(landing_dir).writeStream.foreachBatch(apply)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     progress = f"{output_dir}/progress/{type(sink).__name__}-{_digest(landing_dir)}"
     return writer.trigger(**trigger).option("checkpointLocation", progress).start()
@@ -60,20 +71,26 @@ def stream_table(
 ) -> DataFrame:
     """Stream a stored table through a sink, and return the sink's table once the stream stops.
 
-    Without ``every`` it catches up with the table in about ``batches`` steps and stops. With
-    it, the table must be a folder, which is watched for new files until the query is stopped.
+    Without ``every`` it catches up with the table and stops; that takes about ``batches`` steps,
+    or more where the limit on a batch's size requires. With ``every``, the table must be a
+    folder, which is watched for new files until the query is stopped.
     """
-    folder, files_per_batch = table_path(data_dir, table), None
+    folder, batch_bytes = table_path(data_dir, table), _batch_limit(spark)
     if not every:
         rows = read_table(spark, data_dir, table)
-        if len(rows.inputFiles()) < max(batches, 2):
-            folder = _copy_into_files(rows, f"{output_dir}/landing/{table.name}", batches)
-            rows = spark.read.schema(table.ddl).parquet(folder)
-        files_per_batch = max(len(rows.inputFiles()) // batches, 1)
-    follow(spark, folder, table, sink, output_dir, every, files_per_batch).awaitTermination()
+        if files.count_matching(spark, f"{folder}/[^_.]*") < max(batches, 2):
+            size = sum(files.size(spark, unquote(uri)) for uri in rows.inputFiles())
+            parts = max(batches, math.ceil(size / batch_bytes))
+            folder = _copy_into_files(rows, f"{output_dir}/landing/{table.name}", parts)
+        batch_bytes = min(batch_bytes, files.size(spark, folder) // batches)
+    follow(spark, folder, table, sink, output_dir, every, batch_bytes).awaitTermination()
     return sink.read()
 
 
+def _batch_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+
+
 def _copy_into_files(rows: DataFrame, parent: str, count: int) -> str:
     """A folder with the same rows, in order, in at least ``count`` files.
 

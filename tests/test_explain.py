@@ -9,7 +9,7 @@ import pytest
 
 from barcast.models.boosting import Settings, fit_model
 from barcast.models.encoding import CODE, with_codes
-from barcast.models.kernels import Batch, Condition, SymmetricTree, contributions
+from barcast.models.kernels import Batch, Condition, Contributions, SymmetricTree
 from barcast.models.store import load_model
 from barcast.models.tasks import REGRESSOR
 from barcast.operators.datasets import training_half, validation_half
@@ -103,10 +103,20 @@ def test_the_deepest_tree_adds_up():
     conditions = tuple(Condition(name, above=0.0) for name in FEATURES)
     tree = SymmetricTree(conditions, draws.normal(size=1024), draws.integers(0, 3, 1024))
     batch = Batch({name: pa.array(draws.normal(size=50)) for name in FEATURES})
-    totals = tree.worths()[0, 0] + contributions([tree], FEATURES, batch).sum(axis=0)
+    totals = tree.worths()[0, 0] + Contributions([tree], FEATURES)(batch).sum(axis=0)
     assert totals == pytest.approx(tree.values[batch.pattern(conditions)], abs=1e-12)
 
 
+def test_tables_are_built_once_as_far_as_they_fit(monkeypatch):
+    built, worths = [], SymmetricTree.worths
+    monkeypatch.setattr(SymmetricTree, "worths", lambda tree: built.append(tree) or worths(tree))
+    tree = SymmetricTree((Condition("lag_1", above=0.0),), np.array([1.0, 3.0]), np.array([1, 1]))
+    contributions = Contributions([tree] * 3, ["lag_1"], kept_bytes=32)
+    for _ in range(5):
+        assert contributions(Batch({"lag_1": pa.array([-1.0, 1.0])})).tolist() == [[-3, 3]]
+    assert len(built) == 2 + 5
+
+
 def test_saved_contributions_add_up_to_the_score_and_the_summary(spark, sample_dir):
     parts = diagnostics.shapley_values(spark, sample_dir).toPandas()
     totals = parts.groupby(KEY).contribution.sum() + parts.base_value[0]

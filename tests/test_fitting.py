@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from barcast import Scope
 from barcast.models.boosting import BoostedModel, Settings, fit_model
 from barcast.models.encoding import CODE, SMOOTHING_ROWS, with_codes_so_far
+from barcast.models.store import load_release
 from barcast.models.tasks import CLASSIFIER, REGRESSOR
 from barcast.models.tracking import RunLog
-from barcast.operators.datasets import training_half
+from barcast.operators.datasets import training_half, validation_half
 from barcast.plans import diagnostics, diagnostics_sql, fitting, inputs_sql, serving, serving_sql
+from barcast.plans.inputs import learning_rows
 from barcast.sources.schemas import DAILY_BARS
 from barcast.sources.scratch import small_frame
 from tests import odd_tables
@@ -192,3 +194,49 @@ def test_next_day_forecast(spark, odd_dir):
     assert sorted(row[:2] for row in rows) == served_keys(odd_dir)
     assert all(row.target_date == row.bar_date + timedelta(1) for row in rows)
     assert_ranked(rows)
+
+
+def test_next_day_models_learn_the_day_after_their_inputs(spark, tmp_path):
+    # The close doubles and halves in turn, and has just doubled on the day of the forecast.
+    seesaw = series("A", [1.0, 2.0] * 190, date(2025, 1, 1))
+    data_dir = write_tables(tmp_path, {DAILY_BARS: seesaw})
+    [row] = fitting.next_day_forecast(spark, data_dir, settings=FEW_TREES).collect()
+    assert (row.bar_date, row.predicted_change_pct) == (seesaw[-1][1], pytest.approx(-50))
+
+
+def test_a_crash_between_saves_leaves_the_whole_old_release(spark, odd_dir, tmp_path, monkeypatch):
+    folder, save = write_tables(tmp_path, odd_tables.models()), BoostedModel.save
+    before = serving.forecast(spark, odd_dir, model_dir=folder).toArrow()
+
+    def fail_for_the_classifier(model, path):
+        if model.task.is_classifier:
+            raise RuntimeError("crashed")
+        save(model, path)
+
+    monkeypatch.setattr(BoostedModel, "save", fail_for_the_classifier)
+    with pytest.raises(RuntimeError, match="crashed"):
+        fitting.fit_and_save(spark, odd_dir, folder, settings=FEW_TREES)
+    assert load_release(spark, folder).threshold == load_release(spark, odd_dir).threshold
+    assert_same_rows(serving.forecast(spark, odd_dir, model_dir=folder).toArrow(), before)
+
+
+def test_a_full_size_regressor_uses_the_lags_beats_the_mean_and_is_explained(spark, large_dir):
+    rows = learning_rows(spark, large_dir, Scope(), REGRESSOR)
+    model = fit_model(training_half(rows), REGRESSOR)
+    gains = {row.feature: row.gain for row in model.gains().collect()}
+    assert model.trees.getNumTrees == 100 and gains["lag_1"] > 0 and gains["lag_7"] > 0
+
+    train, validation = halves(model.predict(rows).toPandas())
+    errors = validation.predicted_log_return - validation.log_return
+    assert len(train) > 50_000
+    assert (errors**2).mean() < ((validation.log_return - train.log_return.mean()) ** 2).mean()
+
+    keys = ["ticker", "bar_date", "predicted_log_return"]
+    parts = model.explainer().explain(model.predict(validation_half(rows)), keys)
+    gap = F.sum("contribution") + F.first("base_value") - F.col("predicted_log_return")
+    assert parts.groupBy(*keys).agg(F.abs(gap).alias("gap")).agg(F.max("gap")).first()[0] < 1e-12
+
+
+def test_the_backtest_beats_the_naive_forecast_in_every_month(spark, large_dir):
+    months = fitting.walk_forward_backtest(spark, large_dir, settings=FEW_TREES).collect()
+    assert len(months) == 7 and all(month.improvement_pct > 0 for month in months)

@@ -73,6 +73,18 @@ def test_a_bar_served_in_very_many_batches_is_split_in_the_join(spark, tmp_path,
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_a_ticker_in_very_many_requests_is_split_in_the_join(spark, tmp_path, capsys):
+    requests = [(n, 0, datetime(2024, 1, 2), ["HOT"]) for n in range(60_000)]
+    tables = {DAILY_BARS: series("HOT", [1.0, 2.0, 4.0]) * 2, FORECAST_REQUESTS: requests}
+    with session_settings(spark, AS_IF_LARGE):
+        bars = ingest.scan_recent(spark, write_tables(tmp_path, tables), Scope(lookback_days=2))
+        found = bars.toArrow().to_pandas()
+    closes = found.groupby("request_id").close_price.sum()
+    assert closes.to_dict() == dict.fromkeys(range(60_000), 3)
+    bars.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_a_request_with_very_many_tickers_is_split_in_the_join(spark, odd_dir, capsys):
     rows = spark.range(100_000).selectExpr("1L AS request_id", "md5(string(id)) AS ticker")
     with session_settings(spark, AS_IF_LARGE):

@@ -1,3 +1,4 @@
+import re
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -229,3 +230,29 @@ def test_logging_the_same_runs_again_writes_no_row(spark, odd_dir, tmp_path):
     written = spark.read.parquet(*map(str, Path(tmp_path).rglob("*.parquet")))
     assert written.count() == first.num_rows
     assert sorted(r.run_id for r in RunLog(spark, str(tmp_path)).read("A/B").collect()) == [1, 4]
+
+
+def test_an_old_correction_and_a_new_bar_skip_the_months_between(spark, tmp_path, monkeypatch):
+    history = series("A", [100.0 + n % 9 for n in range(1100)], date(2023, 1, 1))
+    changes = [*series("A", [50.0], date(2023, 3, 20)), *series("A", [70.0], date(2026, 1, 5))]
+    bars = BarStore(spark, str(tmp_path))
+    store = FeatureStore(spark, str(tmp_path), bars, 0.05)
+    bars.seed(frame(spark, DAILY_BARS, history))
+    store.refresh()
+
+    asked, read = [], StoredTable.read
+
+    def note_the_months(table, months=None):
+        asked.append(months)
+        return read(table, months)
+
+    monkeypatch.setattr(StoredTable, "read", note_the_months)
+    bars.merge(frame(spark, BAR_FEED, [(n, 0, datetime(2026, 2, 1), *changes[n]) for n in (0, 1)]))
+    assert asked == [[202303, 202601]]
+    store.refresh()
+    assert asked[-2:] == [[202302, 202303, 202304, 202512, 202601]] * 2
+    assert spark.read.parquet(store.table.parts()[1]).count() == 16 + 1
+
+    plan = bars.table.read()._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"(?s)Join LeftAnti.*Filter \(?year_month#\d+ IN \(202303,202601\)", plan)
+    assert bars.table.read().where("close_price < 100").count() == 2

@@ -2,8 +2,10 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from itertools import count
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,25 +13,35 @@ from pyspark.errors import StreamingQueryException
 from barcast import Scope
 from barcast.incremental import BarStore
 from barcast.models.boosting import Settings
-from barcast.models.store import load_release, rolling_releases
+from barcast.models.store import load_release, releases
+from barcast.models.tracking import RunLog
 from barcast.operators.features import REACH
-from barcast.plans import features, ingest_sql, serving, streams
+from barcast.plans import features, fitting, ingest_sql, serving, streams
 from barcast.sources import files
 from barcast.sources.schemas import BAR_FEED, DAILY_BARS, FORECAST_REQUESTS, INTRADAY_BARS
+from barcast.sources.scratch import shared_folder
 from barcast.sources.stored import StoredTable
-from barcast.sources.tables import read_table
+from barcast.sources.tables import read_table, table_path
 from barcast.streaming.bars import BarSink
 from barcast.streaming.forecasts import RequestSink
 from barcast.streaming.intraday import (
     BARS_PER_DAY,
     INTRADAY_FEATURES,
     IntradayFeatureSink,
-    days_in_reach,
+    days_to_redo,
 )
 from barcast.streaming.refresh import ModelRefreshSink
-from barcast.streaming.runner import follow
+from barcast.streaming.runner import BATCH_BYTES_SETTING, follow, stream_table
 from tests import odd_tables
-from tests.support import assert_same_rows, frame, run_sql, series, write_file, write_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    run_sql,
+    series,
+    session_settings,
+    write_file,
+    write_tables,
+)
 from tests.test_jobs_match_sql import SQL
 
 ONE_TREE = Settings(iterations=1, depth=2)
@@ -129,27 +141,59 @@ def test_days_in_reach_stop_at_a_full_window(spark):
     sizes = {1: 5, 2: 9, 4: 14, 6: 7, 7: 8, 9: 1}
     stored = frame(spark, BARS_PER_DAY, [("A", date(2025, 1, d), n) for d, n in sizes.items()])
     new = frame(spark, BARS_PER_DAY, [("A", date(2025, 1, 5), 1)]).toDF("ticker", "day", "arrived")
-    assert sorted(row.day.day for row in days_in_reach(stored, new).collect()) == [2, 4, 5, 6, 7]
-
-
-def test_serving_switches_to_each_refreshed_release(spark, odd_dir, tmp_path):
-    folder = str(tmp_path)
-    kept = streams.stream_model_refresh(spark, odd_dir, Scope(), ONE_TREE, folder)
-    releases = rolling_releases(spark, folder).published()
-    assert sorted({row.release for row in kept.collect()}) == list(releases) == [1, 2]
-
-    newest = kept.where("release = 2")
+    assert sorted(row.day.day for row in days_to_redo(stored, new).collect()) == [2, 4, 5, 6, 7]
+
+
+def test_batches_keep_to_the_byte_limit_and_lose_no_rows(spark, odd_dir, tmp_path):
+    batches = []
+    sink = SimpleNamespace(apply=lambda batch: batches.append(batch.count()), read=lambda: None)
+    limit = files.size(spark, table_path(odd_dir, BAR_FEED)) // 5
+    with session_settings(spark, {BATCH_BYTES_SETTING: str(limit)}):
+        stream_table(spark, odd_dir, BAR_FEED, sink, str(tmp_path), batches=1)
+    assert sum(batches) == read_table(spark, odd_dir, BAR_FEED).count()
+    assert max(batches) < sum(batches) / 3
+
+
+def test_refreshed_releases_follow_periods_and_not_files(spark, odd_dir, tmp_path):
+    bars = read_table(spark, odd_dir, DAILY_BARS).collect()
+    closes = [100.0 + 9 * (n * n % 11) for n in range(55)]
+    feed = [
+        (n, 0, datetime.combine(bar[1] + timedelta(1), datetime.min.time()), *bar)
+        for n, bar in enumerate(series("NEW", closes, date(2025, 12, 1)))
+    ]
+    one_file = write_tables(tmp_path / "one", {DAILY_BARS: bars, BAR_FEED: feed})
+    many_files = write_tables(tmp_path / "many", {DAILY_BARS: bars})
+    landing = tmp_path / "many" / f"{BAR_FEED.name}.parquet"
+    landing.mkdir()
+    for part in range(3):
+        write_file(landing / f"{part}.parquet", BAR_FEED, feed[part::3])
+
+    folder, scratch = str(tmp_path / "out"), f"{shared_folder(spark)}/barcast-scratch-*"
+    before = files.matching(spark, scratch)
+    kept = streams.stream_model_refresh(spark, one_file, Scope(), ONE_TREE, folder, batches=2)
+    assert files.matching(spark, scratch) == before
+    again = streams.stream_model_refresh(spark, many_files, Scope(), ONE_TREE)
+    assert_same_rows(again.toArrow(), kept.toArrow())
+
+    published = releases(spark, folder).published()
+    assert sorted({row.release for row in kept.collect()}) == list(published)
+    assert list(published) == [20251231, 20260131]
+    runs = RunLog(spark, folder).read().collect()
+    assert sorted(int(run.params["release"]) for run in runs) == list(published)
+    assert all({"val_mae", "naive_mae", "f1", "naive_f1"} <= run.metrics.keys() for run in runs)
+
+    newest = kept.where("release = 20260131")
     all_dates = Scope(end=date(2030, 1, 1), as_of=newest.first().as_of)
     [refitted] = features.volatility_threshold(spark, folder, all_dates).collect()
     assert newest.first().volatility_threshold == refitted.volatility_threshold
-    assert load_release(spark, releases[1]).threshold != refitted.volatility_threshold
+    assert load_release(spark, folder, 20251231).threshold != refitted.volatility_threshold
     served = serving.forecast(spark, folder, all_dates)
     assert_same_rows(served.toArrow(), newest.select(*served.columns).toArrow())
 
-    history = read_table(spark, odd_dir, DAILY_BARS)
-    sink = ModelRefreshSink(spark, folder, history, Scope(), ONE_TREE)
-    sink.apply(read_table(spark, odd_dir, BAR_FEED))
-    assert rolling_releases(spark, folder).published() == releases
+    sink = ModelRefreshSink(spark, folder, frame(spark, DAILY_BARS, bars), Scope(), ONE_TREE)
+    sink.has_caught_up = True
+    sink.apply(frame(spark, BAR_FEED, feed))
+    assert releases(spark, folder).published() == published
 
 
 def test_a_running_request_stream_picks_up_new_bars(spark, odd_dir, tmp_path):
@@ -174,7 +218,19 @@ def test_a_running_request_stream_picks_up_a_new_release(spark, odd_dir, tmp_pat
         assert_same_rows(served, serving.forecast(spark, odd_dir, scope, model_dir).toArrow())
         return served["predicted_change_pct"].to_pylist()
 
-    by_tree_tables = serve(0)
-    refresh = ModelRefreshSink(spark, model_dir, history, Scope(), ONE_TREE)
-    refresh.apply(read_table(spark, odd_dir, BAR_FEED))
-    assert serve(1) != by_tree_tables
+    answers = [serve(0)]
+    for request_id, settings in enumerate([ONE_TREE, replace(ONE_TREE, iterations=2)], 1):
+        fitting.fit_and_save(spark, odd_dir, model_dir, settings=settings)
+        answers.append(serve(request_id))
+    assert answers[0] != answers[1] != answers[2]
+
+
+def test_retraining_under_a_running_stream_changes_only_later_answers(spark, tiny_dir, tmp_path):
+    answers = streams.retrain_while_serving(spark, tiny_dir, Scope(), ONE_TREE, str(tmp_path))
+    requests = read_table(spark, tiny_dir, FORECAST_REQUESTS)
+    for number, year, model_dir in ((1, 2025, tiny_dir), (2, 2026, f"{tmp_path}/models")):
+        served = streams.stream_request_forecasts(spark, tiny_dir, model_dir=model_dir, batches=1)
+        expected = served.join(requests.where(f"year(requested_at) = {year}"), "request_id", "semi")
+        own = answers.where(answers.release == number)
+        assert_same_rows(own.select(*served.columns).toArrow(), expected.toArrow())
+        assert own.first().volatility_threshold == load_release(spark, model_dir).threshold

@@ -1,16 +1,17 @@
+from collections import Counter
 from dataclasses import asdict, astuple, replace
 from datetime import date
 
 import pytest
 
 from barcast import Scope
+from barcast.columns import LABEL
 from barcast.models.boosting import Settings, TrainingSet
 from barcast.models.search import FULL_BUDGET, Budget
-from barcast.models.store import THRESHOLD, load_release
+from barcast.models.store import THRESHOLD, in_service, load_release, part_folder
 from barcast.models.tracking import RunLog
 from barcast.operators import runs
-from barcast.plans import diagnostics_sql, experiments, features_sql, quick_tuning, tuning
-from barcast.sources.versions import Versions
+from barcast.plans import diagnostics, diagnostics_sql, experiments, features_sql, tuning
 from tests.support import run_sql
 
 SMALL = Budget(trials=3, min_iterations=1, max_iterations=2)
@@ -74,10 +75,11 @@ def test_training_logs_and_saves_models_that_retuning_replaces(spark, sample_dir
     audits = runs.audit(log, SMALL.space, SMALL.trials).drop("search_run_id").collect()
     assert audits == [("FINISHED", 3, 3, 0, 0)] * 2
 
-    parts = [Versions(spark, f"{folder}/{name}") for name in ("regressor", "classifier", THRESHOLD)]
-    before = [part.latest() for part in parts]
-    [retuned] = tuning.retune_regressor(spark, sample_dir, folder, budget=SMALL).collect()
-    assert [part.latest() == path for part, path in zip(parts, before)] == [False, True, True]
+    trained = part_folder(spark, folder, THRESHOLD)
+    other_budget = replace(SMALL, seed=1)
+    [retuned] = tuning.retune_regressor(spark, sample_dir, folder, budget=other_budget).collect()
+    parts = ("regressor", "classifier", THRESHOLD)
+    assert [part_folder(spark, folder, part) == trained for part in parts] == [False, True, True]
     assert retuned.val_mae == pytest.approx(retuned.best_val_mae, rel=0.02)
     assert retuned.val_mae < retuned.val_rmse
     assert retuned.naive_mae == pytest.approx(naive["naive_mae"])
@@ -102,10 +104,35 @@ def test_resuming_repeats_no_finished_trial(spark, odd_dir, tmp_path, fits):
 
     logged = RunLog(spark, str(tmp_path)).read().orderBy("run_id").collect()
     again = tuning.resume_training(*arguments).collect()
-    assert again == first and len(fits) == SMALL.trials + 2
+    assert again == first and len(fits) == SMALL.trials + 1
+    assert in_service(spark, str(tmp_path)) == 1
     assert RunLog(spark, str(tmp_path)).read().orderBy("run_id").collect() == logged
 
 
+def test_a_review_and_a_restart_of_finished_training_fit_nothing(spark, odd_dir, tmp_path, fits):
+    folder, budget = str(tmp_path), Budget(trials=1, min_iterations=3, max_iterations=3)
+    review = tuning.review_trained_models(spark, odd_dir, folder, budget=budget).collect()
+    trained = tuning.train_models(spark, odd_dir, folder, budget=budget).collect()
+    assert len(fits) == 4 and in_service(spark, folder) == 1
+
+    importance = diagnostics.saved_feature_importance(spark, odd_dir, folder).collect()
+    assert len(review) == 19 and sorted(row[:4] for row in review) == sorted(importance)
+    summary = diagnostics.shapley_summary(spark, odd_dir, model_dir=folder).collect()
+    expected = {("regressor", row.feature): row.mean_abs_contribution for row in summary}
+    for row in review:
+        assert row.mean_abs_contribution == pytest.approx(expected.get(row[:2]))
+        assert (row.train_rows, row.validation_rows) == trained[0][3:5]
+        assert row.iterations == row.curve_points == 3
+        assert row.last_loss == pytest.approx(row.loaded_loss)
+
+    scored = diagnostics.score_volatility(spark, odd_dir, model_dir=folder)
+    cells = Counter(scored.where("split = 'validation'").select(LABEL, "predicted_class").collect())
+    report = diagnostics.saved_classifier_report(spark, odd_dir, model_dir=folder).collect()
+    assert [row[2:4] for row in report[:2]] == [(cells[true, 0], cells[true, 1]) for true in (0, 1)]
+    with pytest.raises(FileNotFoundError, match="training curve"):
+        diagnostics.review_models(spark, odd_dir, odd_dir)
+
+
 def test_a_crashed_search_keeps_its_finished_trials(spark, odd_dir, tmp_path, monkeypatch):
     fit = TrainingSet.fit
 
@@ -137,4 +164,4 @@ def test_changed_data_gets_a_new_search(spark, odd_dir, tmp_path, fits):
 
 def test_a_search_needs_validation_rows(spark, odd_dir):
     with pytest.raises(ValueError, match="validation rows"):
-        quick_tuning.quick_train_models(spark, odd_dir, Scope(cutoff=date(2030, 1, 1)))
+        tuning.train_models(spark, odd_dir, scope=Scope(cutoff=date(2030, 1, 1)))
