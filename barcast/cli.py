@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -41,11 +42,11 @@ JOB_MODULES = (
 Job = Callable[..., DataFrame]
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """Every public function of the job modules that returns a DataFrame, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -54,11 +55,11 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser whose options follow from the jobs' signatures, so they cannot fall behind."""
     parser = argparse.ArgumentParser("barcast", description="Run one job over a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -78,12 +79,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run the job that the arguments name, and print or save its result."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(modules).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("barcast").setLevel(logging.INFO)
-    job = jobs()[options.job]
+    job = jobs(modules)[options.job]
     given = {parameter.name: _value(parameter, options) for parameter in _own_parameters(job)}
     result = job(build_session(), options.data_dir, **given)
     if options.save:
