@@ -5,13 +5,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barcast.llm.arrays import from_binary, offsets_of, run_offsets, to_binary, to_lists
 from barcast.llm.blocks import Blocks, Report
 from barcast.llm.components import connected_components
-from barcast.llm.partenum import Sets, Signatures, shingle_sets, similar_classes
+from barcast.llm.partenum import Sets, Signatures, shingle_sets, similar_classes, similar_sets
 from barcast.llm.staging import Stage, workspace
 from barcast.session import TaskSize, tasks_for
 from barcast.sources.scratch import stage as stage_result
@@ -41,28 +41,23 @@ def near_duplicate_groups(
     often as it occurs. Rows with a null id are ignored. Rows with one id and several texts are
     one document, which has the links of all its texts.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must lie above 0 and at most at 1")
-    least = Fraction(threshold).limit_denominator(10_000)
-    named = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     with workspace(docs.sparkSession) as stage:
-        sets = _sets_with_buckets(named, least, width, stage)
-        candidates = sets.where(F.col("digest").isNotNull())
-        tasks = tasks_for(docs.sparkSession, candidates.count(), _ID_TASK)
+        join = _Join(docs, threshold, width, chunk_shingles, stage)
+        sizes = join.sets.select("doc_id", "n_shingles")
+        return stage_result(_labelled(sizes, join.components(), "component_id"))
 
-        def stage_ids(rows: DataFrame) -> DataFrame:
-            return stage(rows.coalesce(tasks))
 
-        originals = stage_ids(
-            candidates.groupBy("digest")
-            .agg(F.min(F.struct("doc_id", "row", "n_shingles", "buckets")).alias("first"))
-            .select("digest", "first.*")
-        )
-        copies = candidates.join(originals.select("digest", F.col("doc_id").alias("to")), "digest")
-        links = _Verifier(sets, least, chunk_shingles, stage, stage_ids).links(originals)
-        components = connected_components(links.union(copies.select("doc_id", "to")), stage_ids)
-        sizes = sets.select("doc_id", "n_shingles")
-        return stage_result(_labelled(sizes, components, "component_id"))
+def similar_pairs(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, chunk_shingles: int = CHUNK_SHINGLES
+) -> DataFrame:
+    """The links themselves: ``doc_id``, the smaller id it links ``to``, and their ``jaccard``.
+
+    A document whose set equals an earlier one's links to the first of them only. Those firsts
+    have every link to other sets, so unlike the groups this result grows with the square of a
+    crowd of near copies. Odd rows are treated as for the groups.
+    """
+    with workspace(docs.sparkSession) as stage:
+        return stage_result(_Join(docs, threshold, width, chunk_shingles, stage).pairs())
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -143,45 +138,86 @@ def _labelled(rows: DataFrame, components: DataFrame, name: str) -> DataFrame:
     return joined.withColumn(name, F.coalesce(name, "doc_id"))
 
 
-class _Verifier:
-    """Finds links that span the components of the candidates, in tasks of bounded size."""
+class _Join:
+    """The candidates of a corpus in connected clusters, verified in tasks of bounded size."""
 
     def __init__(
-        self,
-        sets: DataFrame,
-        threshold: Fraction,
-        chunk_shingles: int,
-        stage_links: Stage,
-        stage_ids: Stage,
+        self, docs: DataFrame, threshold: float, width: int, chunk_shingles: int, stage: Stage
     ):
-        self._shingles = sets.where(F.col("digest").isNotNull()).select("row", "doc_id", "shingles")
-        self._threshold = threshold
-        self._chunk_shingles = chunk_shingles
-        self._stage_links, self._stage = stage_links, stage_ids
-
-    def links(self, candidates: DataFrame) -> DataFrame:
+        if not 0 < threshold <= 1:
+            raise ValueError("the threshold must lie above 0 and at most at 1")
+        self._threshold = Fraction(threshold).limit_denominator(10_000)
+        named = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
+        self.sets = _sets_with_buckets(named, self._threshold, width, stage)
+        candidates = self.sets.dropna(subset="digest")
+        self._shingles = candidates.select("row", "doc_id", "shingles")
+        self._stage_wide = stage
+        self._tasks = tasks_for(docs.sparkSession, candidates.count(), _ID_TASK)
+
+        firsts = self._stage(
+            candidates.groupBy("digest")
+            .agg(F.min(F.struct("doc_id", "row", "n_shingles", "buckets")).alias("first"))
+            .select("digest", "first.*")
+        )
+        copies = candidates.join(firsts.select("digest", F.col("doc_id").alias("to")), "digest")
+        self._copies = copies.select("doc_id", "to")
+
+        clusters = connected_components(firsts.select("doc_id", F.explode("buckets")), self._stage)
+        share = F.ceil(F.col("n_shingles") * SETS_PER_CHUNK / chunk_shingles)
+        weighed = firsts.withColumn("weight", F.least(share, F.lit(SETS_PER_CHUNK // 2)))
+        members = self._stage(_labelled(weighed.drop("digest"), clusters, "group"))
+        sizes = members.groupBy("group").agg(_chunks(F.col("weight")), F.count("*"))
+        self._sizes = self._stage(sizes.toDF("group", "chunks", "sets").where(F.col("sets") > 1))
+        self._members = members.join(self._sizes, "group")
+
+    def components(self) -> DataFrame:
         """Compare each cluster with one chunk of itself, then settle what that leaves open.
 
         The first step completes every cluster that fits a chunk, and connects a crowd of near
         copies at a cost in proportion to its size.
         """
-        memberships = candidates.select("doc_id", F.explode("buckets"))
-        clusters = connected_components(memberships, self._stage)
-        share = F.col("n_shingles") * SETS_PER_CHUNK / self._chunk_shingles
-        members = _labelled(candidates.drop("digest"), clusters, "group").withColumn(
-            "weight", F.least(F.ceil(share), F.lit(SETS_PER_CHUNK // 2))
-        )
-        members = self._stage(members)
-        sizes = members.groupBy("group").agg(_chunks(F.col("weight")).alias("chunks"), F.count("*"))
-        sizes = self._stage(sizes.toDF("group", "chunks", "sets").where(F.col("sets") > 1))
-        members = members.join(sizes, "group")
         first_chunk = F.pmod(F.hash("doc_id"), "chunks") == 0
-        links = self._compare(members.withColumn("probe", first_chunk))
-        if sizes.where(F.col("chunks") > 1).isEmpty():
-            return links
-        components = connected_components(links, self._stage)
-        crowded = _labelled(members.where(F.col("chunks") > 1), components, "component")
-        return components.union(self._compare(self._open_groups(crowded))).toDF("doc_id", "to")
+        links = self._spanning_links(self._members.withColumn("probe", first_chunk))
+        is_crowded = F.col("chunks") > 1
+        if not self._sizes.where(is_crowded).isEmpty():
+            so_far = connected_components(links, self._stage)
+            crowded = _labelled(self._members.where(is_crowded), so_far, "component")
+            links = so_far.union(self._spanning_links(self._open_groups(crowded)))
+        return connected_components(links.union(self._copies), self._stage)
+
+    def pairs(self) -> DataFrame:
+        threshold = self._threshold
+
+        def all_links(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by("doc_id")
+            ids, chunk = tile["doc_id"].to_numpy(), tile["chunk"].to_numpy()
+            later, earlier, jaccard = similar_sets(_sets_of(tile), threshold)
+            # A chunk is in many tiles, and reports its inner links in that with the next chunk.
+            own = (chunk[later] != chunk[earlier]) | (chunk[later] + 1 == tile["high"][0].as_py())
+            links = {"doc_id": ids[later], "to": ids[earlier], "jaccard": jaccard}
+            return pa.table(links).filter(own)
+
+        tiles = self._tiles(self._members.withColumn("probe", F.lit(True)))
+        links = tiles.applyInArrow(all_links, "doc_id long, to long, jaccard double")
+        both = links.unionByName(self._copies.withColumn("jaccard", F.lit(1.0)))
+        different = both.where(F.col("doc_id") != F.col("to"))
+        return different.groupBy("doc_id", "to").agg(F.max("jaccard").alias("jaccard"))
+
+    def _stage(self, ids: DataFrame) -> DataFrame:
+        """Tables without shingles are small, and are written by as few tasks as they need."""
+        return self._stage_wide(ids.coalesce(self._tasks))
+
+    def _spanning_links(self, members: DataFrame) -> DataFrame:
+        threshold = self._threshold
+
+        def one_link_each(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by("doc_id")
+            ids = tile["doc_id"].to_numpy()
+            first = ids[similar_classes(_sets_of(tile), threshold)]
+            return pa.table({"doc_id": ids, "to": first}).filter(ids != first)
+
+        links = self._tiles(members).applyInArrow(one_link_each, "doc_id long, to long")
+        return self._stage_wide(links)
 
     def _open_groups(self, members: DataFrame) -> DataFrame:
         """Groups whose probes are the members outside the group's largest component.
@@ -214,8 +250,8 @@ class _Verifier:
         probe = F.col("component") != F.col("largest")
         return grouped.join(chosen, "group").withColumn("probe", probe)
 
-    def _compare(self, members: DataFrame) -> DataFrame:
-        """Verify every pair of a group that includes a probe, one pair of chunks per task."""
+    def _tiles(self, members: DataFrame) -> GroupedData:
+        """Pairs of chunks in which every probe meets every other member of its group."""
         members = members.select("group", "row", "weight", "probe")
         probe, weight = F.col("probe"), F.col("weight")
         layout = members.groupBy("group").agg(
@@ -226,7 +262,7 @@ class _Verifier:
         dealt = F.xxhash64("row")
         own = F.when(probe, F.pmod(dealt, probes)).otherwise(probes + F.pmod(dealt, others))
         partners = F.sequence(F.lit(0), F.when(probe, probes + others).otherwise(probes) - 1)
-        tiles = (
+        return (
             members.join(self._stage(layout), "group")
             .join(self._shingles, "row")
             .withColumn("chunk", own)
@@ -235,20 +271,16 @@ class _Verifier:
                 "group",
                 F.least(chunk, "partner").alias("low"),
                 F.greatest(chunk, "partner").alias("high"),
+                "chunk",
                 "doc_id",
                 "shingles",
             )
+            .groupBy("group", "low", "high")
         )
-        threshold = self._threshold
 
-        def spanning_links(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by("doc_id")
-            ids = tile["doc_id"].to_numpy()
-            first = ids[similar_classes(Sets(*from_binary(tile["shingles"], np.uint64)), threshold)]
-            return pa.table({"doc_id": ids[ids != first], "to": first[ids != first]})
 
-        by_tile = tiles.groupBy("group", "low", "high")
-        return self._stage_links(by_tile.applyInArrow(spanning_links, "doc_id long, to long"))
+def _sets_of(tile: pa.Table) -> Sets:
+    return Sets(*from_binary(tile["shingles"], np.uint64))
 
 
 def _chunks(weight: Column) -> Column:

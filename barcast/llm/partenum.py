@@ -107,26 +107,31 @@ def _most_differences(both_sizes: np.ndarray, threshold: Fraction) -> np.ndarray
     return both_sizes * share.numerator // share.denominator
 
 
-def similar_classes(sets: Sets, threshold: Fraction) -> np.ndarray:
-    """For each of a bounded number of non-empty sets, the first that links connect it with."""
+def similar_sets(sets: Sets, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The later set, the earlier set and the similarity of each link among a few non-empty sets."""
     overlap, sizes = _overlaps(sets), sets.sizes
-    both = threshold.numerator + threshold.denominator
-    classes = np.full(len(sizes), -1)
-    for first in range(len(sizes)):
-        if classes[first] >= 0:
-            continue
-        classes[first], reached = first, [first]
-        while reached:
-            one = reached.pop()
-            similar = overlap[one].astype(np.int64) * both >= threshold.numerator * (
-                sizes + sizes[one]
-            )
-            fresh = np.flatnonzero(similar & (classes < 0))
-            classes[fresh] = first
-            reached += fresh.tolist()
+    later, earlier = np.nonzero(np.tril(_links(overlap, sizes, threshold), -1))
+    shared = overlap[later, earlier]
+    return later, earlier, shared / (sizes[later] + sizes[earlier] - shared)
+
+
+def similar_classes(sets: Sets, threshold: Fraction) -> np.ndarray:
+    """For each of a few non-empty sets, the first that links connect it with."""
+    links = _links(_overlaps(sets), sets.sizes, threshold)
+    classes = np.full(len(links), -1)
+    for first in range(len(links)):
+        reached = [first] if classes[first] < 0 else []
+        while len(reached):
+            classes[reached] = first
+            reached = np.flatnonzero(links[reached].any(axis=0) & (classes < 0))
     return classes
 
 
+def _links(overlap: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    union = np.add.outer(sizes, sizes) - overlap
+    return overlap * np.int64(threshold.denominator) >= union * threshold.numerator
+
+
 def _overlaps(sets: Sets) -> np.ndarray:
     """The exact intersection size of every two different sets."""
     count = len(sets.sizes)

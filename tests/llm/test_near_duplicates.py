@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from barcast.llm.arrays import mix, offsets_of
-from barcast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from barcast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from barcast.llm.partenum import Sets, Signatures, similar_classes
 from tests.llm.corpus import ODD_ROWS, bag, documents, edited, prose, shingles
 
@@ -72,6 +72,19 @@ def test_groups_equal_those_from_all_pairs(spark, chunk_shingles):
     assert bag(found) == bag((n, len(sets[n]), expected[n]) for n in sets)
 
 
+def test_pairs_are_all_links_between_different_sets_and_one_for_each_copy(spark):
+    texts = [edited(prose("crowd", 120), n, n % 5) for n in range(40)] + [prose("alone", 50)]
+    firsts, expected = {}, []
+    for n, words in enumerate(texts):
+        if (first := firsts.setdefault(frozenset(shingles(words)), n)) != n:
+            expected.append((n, first, 1.0))
+    for (a, earlier), (b, later) in combinations(firsts.items(), 2):
+        if 5 * len(a & b) >= 4 * len(a | b):
+            expected.append((later, earlier, len(a & b) / len(a | b)))
+    docs = documents(spark, [*enumerate(texts), *ODD_ROWS])
+    assert bag(similar_pairs(docs, chunk_shingles=900)) == bag(expected)
+
+
 def test_odd_rows_have_defined_groups(spark):
     rows = [*ODD_ROWS, (1, "ONE\tid"), (2, "with another text"), (3, "The largest  id")]
     linked = {9005: 1, 2: 1, 2**63 - 1: 3}
