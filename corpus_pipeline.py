@@ -13,7 +13,7 @@ from barcast.llm.near_duplicates import drop_near_duplicates
 from barcast.llm.pii import redact_personal_data
 from barcast.llm.queries import packing_plan
 from barcast.llm.tables import read_corpus_table, read_documents
-from barcast.sources.scratch import scratch_folder, stage
+from barcast.sources.scratch import scratch_folder, stage, staging_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *cleaning, (_, last) = STAGES
     with scratch_folder(spark) as folder:
         for name, work in cleaning:
-            work(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+            with staging_scope():
+                work(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
             docs = spark.read.parquet(f"{folder}/{name}")
         return stage(last(spark, docs, sf_dir))
