@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.operators.bounds import month_number, months_of
+from barcast.operators.bounds import month_number, months_of, spans
 from barcast.operators.latest import latest_rows
 from barcast.sources import files
 from barcast.sources.parquet import parquet_writer
@@ -146,11 +146,12 @@ class StoredTable:
         return rows.where(month_number(self._table.dated_by).isin(*months))
 
     def _untouched(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        """The rows that no change replaces; those of months without a change skip the join."""
+        """The rows that no change replaces; those outside the changes' months skip the join."""
         keys = list(self._table.keys)
         if not self._table.dated_by:
             return snapshot.join(changes, keys, "left_anti")
-        touched = F.col(MONTH).isin(*months_of(changes, self._table.dated_by))
+        [in_range] = spans(changes, self._table.dated_by)
+        touched = F.col(MONTH).isin(*months_of(changes, self._table.dated_by)) & in_range
         remaining = snapshot.where(touched).join(changes, keys, "left_anti")
         return snapshot.where(~F.coalesce(touched, F.lit(False))).unionByName(remaining)
 

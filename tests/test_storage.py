@@ -254,5 +254,5 @@ def test_an_old_correction_and_a_new_bar_skip_the_months_between(spark, tmp_path
     assert spark.read.parquet(store.table.parts()[1]).count() == 16 + 1
 
     plan = bars.table.read()._jdf.queryExecution().optimizedPlan().toString()
-    assert re.search(r"(?s)Join LeftAnti.*Filter \(?year_month#\d+ IN \(202303,202601\)", plan)
+    assert re.search(r"(?s)Join LeftAnti.*Filter [^\n]*year_month#\d+ IN \(202303,202601\)", plan)
     assert bars.table.read().where("close_price < 100").count() == 2
