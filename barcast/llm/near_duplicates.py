@@ -66,12 +66,12 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     Of rows that share an id, one stays. Rows with a null id are not judged, and stay.
     """
     groups = near_duplicate_groups(docs, threshold, width)
-    firsts = stage_result(
-        groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count()
-    )
-    once = docs.join(firsts.where(F.col("count") == 1), "doc_id", "semi")
-    repeated = firsts.where(F.col("count") > 1)
-    kept = docs.where(F.col("doc_id").isNull()).unionByName(once)
+    # Listing the few ids that lose a row lets Spark spare the texts a shuffle on larger corpora.
+    is_first = F.col("doc_id") == F.col("component_id")
+    counted = groups.groupBy("doc_id", is_first.alias("is_first")).count()
+    losing = stage_result(counted.where("NOT is_first OR count > 1").drop("count"))
+    kept = docs.join(losing, docs["doc_id"] == losing["doc_id"], "anti")
+    repeated = losing.where("is_first")
     if repeated.isEmpty():
         return kept
     rows = docs.join(repeated, "doc_id", "semi").select("doc_id", F.struct("*").alias("row"))
