@@ -177,12 +177,14 @@ class _Join:
         copies at a cost in proportion to its size.
         """
         first_chunk = F.pmod(F.hash("doc_id"), "chunks") == 0
-        links = self._spanning_links(self._members.withColumn("probe", first_chunk))
+        probed = self._members.withColumn("probe", first_chunk)
+        links = self._spanning_links(probed, self._shingles)
         is_crowded = F.col("chunks") > 1
         if not self._sizes.where(is_crowded).isEmpty():
             so_far = connected_components(links, self._stage)
             crowded = _labelled(self._members.where(is_crowded), so_far, "component")
-            links = so_far.union(self._spanning_links(self._open_groups(crowded)))
+            shingles = self._shingles.join(self._stage(crowded.select("row")), "row", "semi")
+            links = so_far.union(self._spanning_links(self._open_groups(crowded), shingles))
         return connected_components(links.union(self._copies), self._stage)
 
     def pairs(self) -> DataFrame:
@@ -197,7 +199,7 @@ class _Join:
             links = {"doc_id": ids[later], "to": ids[earlier], "jaccard": jaccard}
             return pa.table(links).filter(own)
 
-        tiles = self._tiles(self._members.withColumn("probe", F.lit(True)))
+        tiles = self._tiles(self._members.withColumn("probe", F.lit(True)), self._shingles)
         links = tiles.applyInArrow(all_links, "doc_id long, to long, jaccard double")
         both = links.unionByName(self._copies.withColumn("jaccard", F.lit(1.0)))
         different = both.where(F.col("doc_id") != F.col("to"))
@@ -207,7 +209,7 @@ class _Join:
         """Tables without shingles are small, and are written by as few tasks as they need."""
         return self._stage_wide(ids.coalesce(self._tasks))
 
-    def _spanning_links(self, members: DataFrame) -> DataFrame:
+    def _spanning_links(self, members: DataFrame, shingles: DataFrame) -> DataFrame:
         threshold = self._threshold
 
         def one_link_each(tile: pa.Table) -> pa.Table:
@@ -216,7 +218,7 @@ class _Join:
             first = ids[similar_classes(_sets_of(tile), threshold)]
             return pa.table({"doc_id": ids, "to": first}).filter(ids != first)
 
-        links = self._tiles(members).applyInArrow(one_link_each, "doc_id long, to long")
+        links = self._tiles(members, shingles).applyInArrow(one_link_each, "doc_id long, to long")
         return self._stage_wide(links)
 
     def _open_groups(self, members: DataFrame) -> DataFrame:
@@ -250,7 +252,7 @@ class _Join:
         probe = F.col("component") != F.col("largest")
         return grouped.join(chosen, "group").withColumn("probe", probe)
 
-    def _tiles(self, members: DataFrame) -> GroupedData:
+    def _tiles(self, members: DataFrame, shingles: DataFrame) -> GroupedData:
         """Pairs of chunks in which every probe meets every other member of its group."""
         members = members.select("group", "row", "weight", "probe")
         probe, weight = F.col("probe"), F.col("weight")
@@ -264,7 +266,7 @@ class _Join:
         partners = F.sequence(F.lit(0), F.when(probe, probes + others).otherwise(probes) - 1)
         return (
             members.join(self._stage(layout), "group")
-            .join(self._shingles, "row")
+            .join(shingles, "row")
             .withColumn("chunk", own)
             .withColumn("partner", F.explode(F.array_remove(partners, chunk)))
             .select(
