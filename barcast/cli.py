@@ -43,7 +43,7 @@ Job = Callable[..., DataFrame]
 
 
 def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
-    """Every public function of the job modules that returns a DataFrame, by name."""
+    """Every public function of the modules that turns a data folder into a DataFrame, by name."""
     return {
         name: function
         for module in modules
@@ -51,6 +51,7 @@ def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
         and inspect.signature(function).return_annotation is DataFrame
     }
 
