@@ -39,6 +39,8 @@ CUES = {
     "name": "dear|dr|frau|herr|madame|monsieur|mr|mrs|ms|name is|señor|señora|signed",
 }
 HARMLESS_CUES = "build|checksum|commit|invoice|isbn|md5|order|release|serial|sha[0-9]*|version"
+# All that lies between two entries of a list.
+LIST_SEPARATOR = r"^[,;]?\s(?:(?:and|et|o|oder|or|ou|und|y)\s)?\z"
 
 KINDS = tuple(CUES)
 
@@ -149,7 +151,6 @@ def votes(span: Column) -> dict[str, Column]:
         "phone": r"(\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-[0-9]{4}$",
         "national_id": "^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)",
     }
-    # A mistyped card number is still personal, so only an impossible length speaks against one.
     impossible = {"ip": "", "phone": r"^\+", "card": "^(?:[ -]?[0-9]){20}"}
     placeholders = {
         "card": r"^([0-9])(?:[ -]?\1)*+$",
@@ -159,9 +160,17 @@ def votes(span: Column) -> dict[str, Column]:
     }
     prefixes = {"card": f"^{_any_of(CARD_ISSUERS)}", "secret": f"^{_any_of(KEY_PREFIXES)}"}
     near = r"\b(?:{})\b\W{{0,6}}(?:\w+\W{{1,6}})?\z".format
+    # A mistyped card number is still personal, but only grouping, a cue or a list sets it apart
+    # from any other long number.
+    plain_number = (
+        _by_kind(span, "value", {"card": r"^[0-9]++\z"})
+        & ~span.valid
+        & ~span.before.rlike(f"{near(CUES['card'])}|{LIST_SEPARATOR}")
+    )
+    usual = _by_kind(span, "value", layouts) & ~plain_number
     return {
-        "strict_format": _vote(span.valid, _by_kind(span, "value", impossible)),
-        "usual_layout": _vote(_by_kind(span, "value", layouts), span.kind == "card"),
+        "strict_format": _vote(span.valid, _by_kind(span, "value", impossible) | plain_number),
+        "usual_layout": _vote(usual, span.kind == "card"),
         "placeholder": _vote(harmless=_by_kind(span, "value", placeholders)),
         "known_prefix": _vote(_by_kind(span, "value", prefixes)),
         "given_name": _vote(

@@ -14,6 +14,9 @@ REDACTIONS = {
     "😀 Write to jo.1@mail.example.org, é or 10.0.0.255.": "😀 Write to [EMAIL], é or [IP].",
     "Call +1 (790) 555-2115 or phone: 790-555-0100": "Call [PHONE] or phone: [PHONE]",
     "card 4111 1111 1111 1111 and 4111111111111112": "card [CARD] and [CARD]",
+    "my visa: 4111111111111113": "my visa: [CARD]",
+    "paid with 5500-0000-0000-0005 today": "paid with [CARD] today",
+    "it was 4111111111111111 then": "it was [CARD] then",
     'token = "0123456789abcdef0123456789abcdef"': 'token = "[SECRET]"',
     "Dear Maria Exemplo, ssn 123-45-6789": "Dear [NAME], ssn [NATIONAL_ID]",
     "ask Dr. Zed Quux": "ask Dr. [NAME]",
@@ -24,6 +27,8 @@ HARMLESS = [
     "version 1.2.3.456, ISBN 9780000000003",
     "The The quick GNU General Public License. Green Apples",
     "plain text from 1999",
+    "parcel 4111111111111114 has left",
+    "it counted 9007199254740993 grains",
 ]
 
 
