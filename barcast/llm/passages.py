@@ -15,6 +15,7 @@ from barcast.llm.arrays import Distinct, ranges, run_offsets
 from barcast.llm.blocks import Blocks, Report
 from barcast.llm.chaining import Anchor, align, chains
 from barcast.llm.expressions import bind
+from barcast.llm.skew import salted_join
 from barcast.llm.staging import workspace
 from barcast.llm.words import GramHasher, split_words
 from barcast.sources.scratch import stage as stage_result
@@ -73,7 +74,8 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     are compared with A to Z in lower case. Passages of one document may overlap.
 
     A seed is matched with its first occurrence in the corpus only, so a passage in n documents
-    gives n - 1 rows, and its first holder appears as their source.
+    gives n - 1 rows, and its first holder appears as their source. The chains of a source that
+    very many documents quote are aligned by many tasks.
 
     Null, blank and short texts give no rows, nor does text repeated within one id. Repeated rows
     count once, and rows with a null id are ignored.
@@ -88,7 +90,8 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
         sources = found.where(~is_chain).select("doc_id", "words").toDF("source_doc_id", "source")
         offset, length = (F.col(f"source_{n}") * _WORD_CODE.itemsize for n in ("offset", "length"))
         excerpt = F.substr("source", offset + 1, length)
-        pairs = found.where(is_chain).join(sources, "source_doc_id").withColumn("source", excerpt)
+        pairs = salted_join(found.where(is_chain), sources, "source_doc_id")
+        pairs = pairs.withColumn("source", excerpt)
         passages = pairs.mapInArrow(partial(_align, rules), from_arrow_schema(_PASSAGES))
         return stage_result(passages.distinct())
 
