@@ -254,7 +254,8 @@ class _Join:
 
     def _tiles(self, members: DataFrame, shingles: DataFrame) -> GroupedData:
         """Pairs of chunks in which every probe meets every other member of its group."""
-        members = members.select("group", "row", "weight", "probe")
+        # Staged, since Spark splits a hot group in a join only if no step by group follows it.
+        members = self._stage(members.select("group", "row", "weight", "probe"))
         probe, weight = F.col("probe"), F.col("weight")
         layout = members.groupBy("group").agg(
             _chunks(F.when(probe, weight)).alias("probe_chunks"),
