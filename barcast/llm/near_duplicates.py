@@ -60,6 +60,20 @@ def similar_pairs(
         return stage_result(_Join(docs, threshold, width, chunk_shingles, stage).pairs())
 
 
+def link_counts(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, chunk_shingles: int = CHUNK_SHINGLES
+) -> DataFrame:
+    """``doc_id, n_links, component_id`` for every row: its group, and the other rows it links to.
+
+    Tasks report one sum per set and no pairs, but unlike the groups alone this compares all the
+    different sets of a crowd. A repeated row links to its repetitions unless its text is blank.
+    Other odd rows are treated as for the groups.
+    """
+    with workspace(docs.sparkSession) as stage:
+        join = _Join(docs, threshold, width, chunk_shingles, stage)
+        return stage_result(_labelled(join.link_counts(), join.components(), "component_id"))
+
+
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """The document with the smallest id of each component, with all its columns.
 
@@ -192,12 +206,9 @@ class _Join:
 
         def all_links(tile: pa.Table) -> pa.Table:
             tile = tile.sort_by("doc_id")
-            ids, chunk = tile["doc_id"].to_numpy(), tile["chunk"].to_numpy()
-            later, earlier, jaccard = similar_sets(_sets_of(tile), threshold)
-            # A chunk is in many tiles, and reports its inner links in that with the next chunk.
-            own = (chunk[later] != chunk[earlier]) | (chunk[later] + 1 == tile["high"][0].as_py())
-            links = {"doc_id": ids[later], "to": ids[earlier], "jaccard": jaccard}
-            return pa.table(links).filter(own)
+            ids = tile["doc_id"].to_numpy()
+            later, earlier, jaccard = _own_links(tile, threshold)
+            return pa.table({"doc_id": ids[later], "to": ids[earlier], "jaccard": jaccard})
 
         tiles = self._tiles(self._members.withColumn("probe", F.lit(True)), self._shingles)
         links = tiles.applyInArrow(all_links, "doc_id long, to long, jaccard double")
@@ -205,6 +216,27 @@ class _Join:
         different = both.where(F.col("doc_id") != F.col("to"))
         return different.groupBy("doc_id", "to").agg(F.max("jaccard").alias("jaccard"))
 
+    def link_counts(self) -> DataFrame:
+        threshold = self._threshold
+
+        def linked_rows(tile: pa.Table) -> pa.Table:
+            later, earlier, _ = _own_links(tile, threshold)
+            copies, linked = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+            np.add.at(linked, later, copies[earlier])
+            np.add.at(linked, earlier, copies[later])
+            return pa.table({"digest": tile["digest"], "linked": linked})
+
+        candidates = self.sets.dropna(subset="digest")
+        copies = self._stage(candidates.groupBy("digest").agg(F.count("*").alias("copies")))
+        weights = candidates.select("row", "digest").join(copies, "digest")
+        everyone = self._members.withColumn("probe", F.lit(True))
+        tiles = self._tiles(everyone, self._shingles.join(weights, "row"))
+        near = tiles.applyInArrow(linked_rows, "digest binary, linked long")
+        both = near.union(copies.select("digest", F.col("copies") - 1))
+        totals = self._stage_wide(both.groupBy("digest").agg(F.sum("linked").alias("n_links")))
+        alone = self.sets.where(F.col("digest").isNull()).select("doc_id", F.lit(0))
+        return candidates.join(totals, "digest").select("doc_id", "n_links").union(alone)
+
     def _stage(self, ids: DataFrame) -> DataFrame:
         """Tables without shingles are small, and are written by as few tasks as they need."""
         return self._stage_wide(ids.coalesce(self._tasks))
@@ -275,8 +307,7 @@ class _Join:
                 F.least(chunk, "partner").alias("low"),
                 F.greatest(chunk, "partner").alias("high"),
                 "chunk",
-                "doc_id",
-                "shingles",
+                *shingles.drop("row").columns,
             )
             .groupBy("group", "low", "high")
         )
@@ -286,5 +317,14 @@ def _sets_of(tile: pa.Table) -> Sets:
     return Sets(*from_binary(tile["shingles"], np.uint64))
 
 
+def _own_links(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two sets and the similarity of each link that this tile, and no other, reports."""
+    chunk = tile["chunk"].to_numpy()
+    later, earlier, jaccard = similar_sets(_sets_of(tile), threshold)
+    # A chunk is in many tiles, and reports its inner links in that with the next chunk.
+    own = (chunk[later] != chunk[earlier]) | (chunk[later] + 1 == tile["high"][0].as_py())
+    return later[own], earlier[own], jaccard[own]
+
+
 def _chunks(weight: Column) -> Column:
     return F.greatest(F.ceil(F.sum(weight) / SETS_PER_CHUNK), F.lit(1))

@@ -6,7 +6,12 @@ import numpy as np
 import pytest
 
 from barcast.llm.arrays import mix, offsets_of
-from barcast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from barcast.llm.near_duplicates import (
+    drop_near_duplicates,
+    link_counts,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from barcast.llm.partenum import Sets, Signatures, similar_classes
 from tests.llm.corpus import ODD_ROWS, bag, documents, edited, prose, shingles
 
@@ -85,6 +90,18 @@ def test_pairs_are_all_links_between_different_sets_and_one_for_each_copy(spark)
     assert bag(similar_pairs(docs, chunk_shingles=900)) == bag(expected)
 
 
+def test_link_counts_equal_those_from_all_pairs(spark):
+    texts = [edited(prose("crowd", 120), n % 30, n % 5) for n in range(40)] + [prose("alone", 50)]
+    rows = [*enumerate(texts), *ODD_ROWS]
+    sets = [(n, shingles(text)) for n, text in rows if n is not None]
+    group = components(dict(sets), Fraction(4, 5))
+    expected = [
+        (n, sum(5 * len(a & b) >= 4 * len(a | b) for _, b in sets) - 1 if a else 0, group[n])
+        for n, a in sets
+    ]
+    assert bag(link_counts(documents(spark, rows), chunk_shingles=900)) == bag(expected)
+
+
 def test_odd_rows_have_defined_groups(spark):
     rows = [*ODD_ROWS, (1, "ONE\tid"), (2, "with another text"), (3, "The largest  id")]
     linked = {9005: 1, 2: 1, 2**63 - 1: 3}
