@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barcast.columns import BAR_KEY, BAR_VALUES, HAS_ALL_VALUES
 from barcast.functions.numbers import all_present, finite, is_price
 from barcast.operators.latest import last_of_equals, latest_rows
-from barcast.operators.ordered import gather_groups, measure_groups
+from barcast.operators.ordered import GroupSizes, gather_groups, measure_groups
 from barcast.session import tasks_for
 
 
@@ -47,15 +47,17 @@ def series_bars(
     series: Sequence[str] = ("ticker",),
     newest_by: Sequence[str] = (),
     keep_empty: bool = True,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """One clean, flagged row per series and date, the last by ``newest_by``, ready for windows.
 
     Rows of one date are neighbours in the order that the windows need anyway, so they usually
     cost no shuffle of their own. Only when repeats make a series too large for one task are
-    they collapsed beforehand, inside the tasks that read them.
+    they collapsed beforehand, inside the tasks that read them. A caller that has the ``sizes`` of
+    the series, or of groups of them, spares the pass that counts them.
     """
     order = ["bar_date", *newest_by]
-    sizes = measure_groups(bars, series)
+    sizes = sizes or measure_groups(bars, series)
     clean = flag_full_bars(null_non_finite(bars))
     if not keep_empty:
         clean = drop_empty(clean)

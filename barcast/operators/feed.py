@@ -10,7 +10,7 @@ from barcast.columns import BAR_KEY, BAR_VALUES
 from barcast.functions.numbers import finite, is_price, price
 from barcast.operators.bars import distinct_bars, null_non_finite, series_bars
 from barcast.operators.latest import latest_rows
-from barcast.operators.ordered import SLICE, cut_into_slices, slices_needed
+from barcast.operators.ordered import SLICE, GroupSizes, cut_into_slices, slices_needed
 
 # Deliveries of one bar in order of age. Downloads land late, so the id only breaks ties.
 DELIVERY_ORDER = ("fetched_at", "feed_id")
@@ -31,9 +31,9 @@ def newest_bars(feed: DataFrame) -> DataFrame:
     return latest_rows(finished_deliveries(feed), BAR_KEY, DELIVERY_ORDER)
 
 
-def downloaded_bars(feed: DataFrame) -> DataFrame:
+def downloaded_bars(feed: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
     """Each request's own bars, empty and unfinished ones included, one per ticker and date."""
-    return series_bars(feed.where(HAS_KEY), ["request_id", "ticker"], DELIVERY_ORDER)
+    return series_bars(feed.where(HAS_KEY), ["request_id", "ticker"], DELIVERY_ORDER, sizes=sizes)
 
 
 def with_verdicts(feed: DataFrame) -> DataFrame:

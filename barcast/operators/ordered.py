@@ -48,10 +48,15 @@ def running_min(column: str) -> Fold:
 
 
 class GroupSizes(NamedTuple):
-    """The number of rows, and the slices to cut them into: 1 unless some group is too large."""
+    """The number of rows, and the slices to cut them into: 1 unless some group is too large.
+
+    ``slices_across`` suits a regrouping that takes at most one row from each group, as a day does
+    from each ticker.
+    """
 
     rows: int
     slices: int
+    slices_across: int
 
 
 def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
@@ -60,10 +65,16 @@ def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     small = int(spark.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
     tasks = shuffle_width(spark)
     sizes = rows.groupBy(*keys).count()
-    [(total, largest)] = sizes.selectExpr("coalesce(sum(count), 0)", "max(count)").collect()
-    if not total or largest <= max(small, total / tasks):
-        return GroupSizes(total, 1)
-    return GroupSizes(total, min(SLICES_PER_TASK * tasks, math.ceil(total / small)))
+    [(total, largest, groups)] = sizes.selectExpr(
+        "coalesce(sum(count), 0)", "coalesce(max(count), 0)", "count(*)"
+    ).collect()
+
+    def slices_for(group_rows: int) -> int:
+        if group_rows <= max(small, total / tasks):
+            return 1
+        return min(SLICES_PER_TASK * tasks, math.ceil(total / small))
+
+    return GroupSizes(total, slices_for(largest), slices_for(groups))
 
 
 def slices_needed(rows: DataFrame, keys: Sequence[str]) -> int:

@@ -9,6 +9,7 @@ from barcast.operators.bars import distinct_bars, flag_full_bars
 from barcast.operators.bounds import bounds
 from barcast.operators.features import serving_rows, serving_rows_by_day
 from barcast.operators.feed import HAS_KEY, downloaded_bars
+from barcast.operators.ordered import GroupSizes
 from barcast.session import shuffle_width
 from barcast.sources.scratch import stage
 
@@ -56,9 +57,9 @@ def stored_inputs(asks: DataFrame, bars: DataFrame, days: int) -> DataFrame:
     return inputs.where(F.col("as_of").between(first_day, last_day))
 
 
-def downloaded_inputs(feed: DataFrame) -> DataFrame:
+def downloaded_inputs(feed: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
     """Per request and downloaded ticker, the model inputs from that download alone."""
-    return serving_rows(downloaded_bars(feed), ["request_id", "ticker"])
+    return serving_rows(downloaded_bars(feed, sizes), ["request_id", "ticker"])
 
 
 def of_known_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from barcast.models.tasks import Task
 from barcast.operators.bars import dated_within, of_tickers, series_bars
 from barcast.operators.datasets import with_split
 from barcast.operators.features import daily_features, is_complete
+from barcast.operators.ordered import GroupSizes
 from barcast.operators.volatility import Labelled, derive_threshold, fit_and_label, with_label
 from barcast.scope import Scope
 from barcast.sources.schemas import DAILY_BARS, FEATURE_TABLE
@@ -27,18 +28,30 @@ def all_features(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
     return daily_features(series_bars(raw_bars(spark, data_dir, scope), keep_empty=False))
 
 
-def history_features(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
-    """Features of the training history alone, incomplete rows included."""
-    bars = dated_within(raw_bars(spark, data_dir, scope), scope.start, scope.end)
-    return daily_features(series_bars(bars, keep_empty=False))
+def history_bars(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
+    """The raw bars of the training history."""
+    return dated_within(raw_bars(spark, data_dir, scope), scope.start, scope.end)
 
 
-def complete_rows(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
+def history_features(
+    spark: SparkSession, data_dir: str, scope: Scope, sizes: GroupSizes | None = None
+) -> DataFrame:
+    """Features of the training history alone, incomplete rows included.
+
+    ``sizes`` are those of its series, if the caller has measured them already.
+    """
+    bars = history_bars(spark, data_dir, scope)
+    return daily_features(series_bars(bars, keep_empty=False, sizes=sizes))
+
+
+def complete_rows(
+    spark: SparkSession, data_dir: str, scope: Scope, sizes: GroupSizes | None = None
+) -> DataFrame:
     """The feature table with its ``split`` but without the label, which spares the threshold."""
     if scope.features_dir:
         rows = _stored_features(spark, scope).drop(LABEL)
     else:
-        rows = history_features(spark, data_dir, scope).where(is_complete())
+        rows = history_features(spark, data_dir, scope, sizes).where(is_complete())
     return with_split(rows, scope.cutoff)
 
 

@@ -11,10 +11,10 @@ from barcast.models.workflows import ranked_forecast, rows_to_score
 from barcast.operators import report
 from barcast.operators.bars import flag_full_bars
 from barcast.operators.features import serving_rows
-from barcast.operators.ordered import gather_groups, slices_needed
+from barcast.operators.ordered import gather_groups, measure_groups
 from barcast.operators.requests import downloaded_inputs
 from barcast.operators.reshape import unpivot
-from barcast.plans.inputs import complete_rows, raw_bars
+from barcast.plans.inputs import complete_rows, history_bars, raw_bars
 from barcast.scope import Scope
 from barcast.sources.schemas import BAR_FEED, FORECAST_REQUESTS, SERVED_SCORES, WIDE_BARS, Table
 from barcast.sources.scratch import job_folder
@@ -81,10 +81,11 @@ def answer_requests(
     """
     requests = read_table(spark, data_dir, FORECAST_REQUESTS)
     feed = read_table(spark, data_dir, BAR_FEED)
-    scored = load_release(spark, model_dir or data_dir).predict(downloaded_inputs(feed))
+    release = load_release(spark, model_dir or data_dir)
     keys = ["request_id"]
-    forecasts = report.as_forecasts(scored, keys)
-    reports = report.report_texts(forecasts, keys, slices_needed(feed, keys))
+    sizes = measure_groups(feed, keys)
+    forecasts = report.as_forecasts(release.predict(downloaded_inputs(feed, sizes)), keys)
+    reports = report.report_texts(forecasts, keys, sizes.slices)
     table = StoredTable(spark, job_folder(spark, output_dir), REPLIES)
     return table.replace(report.replies(requests, reports))
 
@@ -97,9 +98,9 @@ def forecast_backfill(
     One row per row of the feature table, ranked within its day by the models now in service.
     """
     release = load_release(spark, model_dir or data_dir)
-    forecasts = report.as_forecasts(release.predict(complete_rows(spark, data_dir, scope)))
-    slices = slices_needed(raw_bars(spark, data_dir, scope), ["bar_date"])
-    signals = report.with_signals(report.with_rank(forecasts, ["bar_date"], slices))
+    sizes = measure_groups(history_bars(spark, data_dir, scope), ["ticker"])
+    forecasts = report.as_forecasts(release.predict(complete_rows(spark, data_dir, scope, sizes)))
+    signals = report.with_signals(report.with_rank(forecasts, ["bar_date"], sizes.slices_across))
     return signals.select("bar_date", *(name for name in signals.columns if name != "bar_date"))
 
 

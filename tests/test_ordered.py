@@ -8,6 +8,7 @@ from barcast.operators.ordered import (
     SMALL_GROUP_SETTING,
     cut_into_slices,
     fold_preceding,
+    measure_groups,
     number_rows,
     running_count,
     running_min,
@@ -57,3 +58,12 @@ def test_only_a_group_beyond_a_fair_share_is_cut(spark, rows):
         slices = slices_needed(table, ["key"])
     pieces = cut_into_slices(table, ["key"], ["tie", "id"], slices).groupBy("key", SLICE).count()
     assert max(piece["count"] for piece in pieces.collect()) < len(rows) / 10
+
+
+def test_one_count_tells_whether_series_or_days_are_too_large(spark):
+    many_short = spark.range(400).selectExpr("id DIV 2 AS ticker")
+    few_long = spark.range(400).selectExpr("id % 2 AS ticker")
+    with session_settings(spark, {SMALL_GROUP_SETTING: "100"}):
+        assert measure_groups(many_short, ["ticker"]) == (400, 1, 4)
+        assert measure_groups(few_long, ["ticker"]) == (400, 4, 1)
+        assert measure_groups(few_long.where("false"), ["ticker"]) == (0, 1, 1)
