@@ -4,6 +4,10 @@ This is a group-by on the key followed by a join back to the documents, with two
 are handled in blocks of a few megabytes, and a block reports each key once, so a key that fills a
 third of the corpus still has one entry per block. And the entries that a block sends to one range
 of keys travel as a single row of sorted differences, at a few bytes each.
+
+When there are too many blocks for one task to hear from all of them, they form teams. A team adds
+up its reports and passes them on as if it were one block, so neither the entries of a hot key in
+a task nor the bytes per entry grow with the corpus.
 """
 
 import math
@@ -16,13 +20,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.arrays import from_varints, reuse_freed_memory, run_offsets, to_lists, to_varints
+from barcast.llm.arrays import (
+    from_varints,
+    owners_of,
+    reuse_freed_memory,
+    run_offsets,
+    to_lists,
+    to_varints,
+)
 from barcast.llm.staging import Stage
 from barcast.llm.words import BLOCK_BYTES, text_portions
 
 ENTRIES_PER_RANGE = 1 << 20
 # Keys are this much longer than the corpus size, so under 1 in 100,000 meets another by chance.
 SPARE_KEY_BITS = 16
+# The size of a team. One level of teams serves 256 TB, with over a hundred entries to a row.
+FAN_IN = 8192
+
+_ENTRIES = "key_range long, block long, keys binary, values binary"
+_REPLIES = "key_range long, block long, replies binary, sums array<long>"
 
 
 class Report(NamedTuple):
@@ -32,18 +48,44 @@ class Report(NamedTuple):
     values: np.ndarray
 
 
-# From the reported rows in key order, and the offsets of each key's rows, to one reply per row.
-Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
+class Merge(NamedTuple):
+    """How the reports about a key add up, and what each block is told of the outcome.
+
+    Attributes:
+        combine: From rows in key order, and the offsets of each key's rows, to one total per key.
+            Totals are combined again, so neither order nor grouping may matter.
+        reply: From the blocks' own rows, and the total for each of them, to one reply per row.
+        start: From the reported values, and the block of each, to the rows that are combined.
+    """
+
+    combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    reply: Callable[[np.ndarray, np.ndarray], np.ndarray] = lambda own, totals: totals
+    start: Callable[[np.ndarray, np.ndarray], np.ndarray] = lambda values, blocks: values
+
+
+def by_column(*operations: np.ufunc) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Combine each column with its own operation, such as ``np.add`` or ``np.minimum``."""
+
+    def combine(rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        columns = zip(operations, rows.T, strict=True)
+        return np.column_stack([each.reduceat(column, offsets[:-1]) for each, column in columns])
+
+    return combine
 
 
 class Blocks:
     """Documents with ``doc_id`` and ``text``, staged as compressed blocks sorted by id."""
 
-    def __init__(self, docs: DataFrame, stage: Stage, block_bytes: int = BLOCK_BYTES):
+    def __init__(
+        self, docs: DataFrame, stage: Stage, block_bytes: int = BLOCK_BYTES, fan_in: int = FAN_IN
+    ):
+        if fan_in < 2:
+            raise ValueError("a team needs at least two blocks")
         packed = docs.mapInArrow(partial(_pack, block_bytes), "size long, documents binary")
-        self._stage = stage
+        self._stage, self._fan_in = stage, fan_in
         self._blocks = stage(packed.withColumn("block", F.monotonically_increasing_id()))
-        self._bytes = self._blocks.agg(F.sum("size")).first()[0] or 0
+        size, count = self._blocks.agg(F.sum("size"), F.count("*")).first()
+        self._bytes, self._count = size or 0, count
         self.key_bits = min(64, max(40, self._bytes.bit_length() + SPARE_KEY_BITS))
 
     def pool(
@@ -54,17 +96,12 @@ class Blocks:
         ``per_byte`` is the expected number of keys for a byte of text, and only sizes the tasks.
         The result's ``sums`` hold the column sums of each row's replies.
         """
-        range_bits = math.ceil(math.log2(max(16, self._bytes * per_byte / ENTRIES_PER_RANGE)))
-        entries = self._blocks.select("block", "documents").mapInArrow(
-            partial(_send, report, key_bits - range_bits),
-            "key_range long, block long, keys binary, values binary",
-        )
-
-        def answer(received: pa.Table) -> pa.Table:
-            return _answer(merge, received)
-
-        schema = "key_range long, block long, replies binary, sums array<long>"
-        return self._stage(entries.groupBy("key_range").applyInArrow(answer, schema))
+        team_bytes = self._bytes * self._fan_in / max(self._count, self._fan_in)
+        range_bits = math.ceil(math.log2(max(16, team_bytes * per_byte / ENTRIES_PER_RANGE)))
+        low_bits = key_bits - range_bits
+        blocks = self._blocks.select("block", "documents")
+        entries = blocks.mapInArrow(partial(_send, report, low_bits), _ENTRIES)
+        return self._replies(entries, merge, self._count, low_bits)
 
     def finish(self, work: Callable[..., pa.Table], schema: str, *pools: DataFrame) -> DataFrame:
         """Call ``work`` with each block and, per pool, its flat replies in the order reported."""
@@ -86,6 +123,44 @@ class Blocks:
         blocks = self._blocks.select("block", "documents").groupBy("block")
         return blocks.cogroup(replies.groupBy("block")).applyInArrow(with_replies, schema)
 
+    def _replies(self, entries: DataFrame, merge: Merge, senders: int, low_bits: int) -> DataFrame:
+        """A staged row of replies for each row of entries, whose range spans ``low_bits``."""
+        if senders > self._fan_in:
+            return self._replies_by_team(entries, merge, -(-senders // self._fan_in), low_bits)
+
+        def answer(rows: pa.Table) -> pa.Table:
+            received = _Received(merge, rows)
+            return received.replies(received.totals().values)
+
+        return self._stage(entries.groupBy("key_range").applyInArrow(answer, _REPLIES))
+
+    def _replies_by_team(
+        self, entries: DataFrame, merge: Merge, teams: int, low_bits: int
+    ) -> DataFrame:
+        """Pool the teams' totals in narrower ranges, and hand the outcome down to their members."""
+        finer = (min(teams, self._fan_in) - 1).bit_length()
+
+        def pass_on(rows: pa.Table) -> pa.Table:
+            team, first_range = rows["team"][0].as_py(), rows["key_range"][0].as_py() << finer
+            totals = _Received(merge, rows).totals()
+            return pa.table(_entries(team, totals, low_bits - finer, first_range))
+
+        def hand_down(rows: pa.Table, outcome: pa.Table) -> pa.Table:
+            totals, _ = from_varints(outcome.sort_by("part")["replies"])
+            return _Received(merge, rows).replies(totals)
+
+        teamed = self._stage(entries.withColumn("team", F.pmod(F.xxhash64("block"), teams)))
+        members = teamed.groupBy("key_range", "team")
+        passed_on = members.applyInArrow(pass_on, _ENTRIES)
+        outcomes = self._replies(passed_on, Merge(merge.combine), teams, low_bits - finer).select(
+            F.shiftright("key_range", finer).alias("key_range"),
+            F.col("block").alias("team"),
+            F.col("key_range").alias("part"),
+            "replies",
+        )
+        both = members.cogroup(outcomes.groupBy("key_range", "team"))
+        return self._stage(both.applyInArrow(hand_down, _REPLIES))
+
 
 def _pack(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -109,41 +184,61 @@ def _send(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, documents in zip(batch["block"].to_pylist(), batch["documents"]):
-            keys, values = report(_unpack(documents))
-            key_range, within = keys >> low_bits, keys & (1 << low_bits) - 1
-            offsets = run_offsets(key_range)
-            firsts = offsets[:-1]
-            steps = within - np.roll(within, 1)
-            steps[firsts] = within[firsts]
-            yield pa.record_batch(
-                {
-                    "key_range": key_range[firsts].astype(np.int64),
-                    "block": np.full(len(firsts), block),
-                    "keys": to_varints(steps, offsets),
-                    "values": to_varints(values.ravel(), offsets * values.shape[1]),
-                }
-            )
-
-
-def _answer(merge: Merge, received: pa.Table) -> pa.Table:
-    reuse_freed_memory()
-    received = received.sort_by("block")
-    steps, offsets = from_varints(received["keys"])
-    running = np.cumsum(steps)
-    keys = running - np.repeat((running - steps)[offsets[:-1]], np.diff(offsets))
-    values = from_varints(received["values"])[0].reshape(len(keys), -1)
-    order = np.argsort(keys, kind="stable")
-    merged = merge(values.take(order, axis=0), run_offsets(keys[order]))
-    place = np.empty_like(order)
-    place[order] = np.arange(len(order))
-    replies = merged.take(place, axis=0)
-    width = replies.shape[1]
-    sums = np.add.reduceat(replies, offsets[:-1])
-    return pa.table(
+            yield _entries(block, report(_unpack(documents)), low_bits)
+
+
+def _entries(sender: int, report: Report, low_bits: int, first_range: int = 0) -> pa.RecordBatch:
+    """A report as one row for each range of keys that differ only in their ``low_bits``."""
+    keys, values = report
+    key_range, within = keys >> low_bits, keys & (1 << low_bits) - 1
+    offsets = run_offsets(key_range)
+    firsts = offsets[:-1]
+    steps = within - np.roll(within, 1)
+    steps[firsts] = within[firsts]
+    return pa.record_batch(
         {
-            "key_range": received["key_range"],
-            "block": received["block"],
-            "replies": to_varints(replies.ravel(), offsets * width),
-            "sums": to_lists(sums.ravel(), np.arange(len(offsets)) * width),
+            "key_range": first_range + key_range[firsts].astype(np.int64),
+            "block": np.full(len(firsts), sender),
+            "keys": to_varints(steps, offsets),
+            "values": to_varints(values.ravel(), offsets * values.shape[1]),
         }
     )
+
+
+class _Received:
+    """The entries that reached a task for one range of keys."""
+
+    def __init__(self, merge: Merge, rows: pa.Table):
+        reuse_freed_memory()
+        self._merge, self._rows = merge, rows
+        steps, self._offsets = from_varints(rows["keys"])
+        running, sizes = np.cumsum(steps), np.diff(self._offsets)
+        keys = running - np.repeat((running - steps)[self._offsets[:-1]], sizes)
+        values = from_varints(rows["values"])[0].reshape(len(keys), -1)
+        self._own = merge.start(values, np.repeat(rows["block"].to_numpy(), sizes))
+        self._order = np.argsort(keys)
+        ascending = keys[self._order]
+        self._runs = run_offsets(ascending)
+        self._keys = ascending[self._runs[:-1]]
+
+    def totals(self) -> Report:
+        """What these entries alone add up to."""
+        by_key = self._own.take(self._order, axis=0)
+        return Report(self._keys, self._merge.combine(by_key, self._runs))
+
+    def replies(self, totals: np.ndarray) -> pa.Table:
+        """A row for each sender, given the corpus-wide totals of the keys in ascending order."""
+        key = np.empty_like(self._order)
+        key[self._order] = owners_of(np.diff(self._runs))
+        totals = totals.reshape(len(self._keys), -1)
+        replies = self._merge.reply(self._own, totals.take(key, axis=0))
+        width = replies.shape[1]
+        sums = np.add.reduceat(replies, self._offsets[:-1])
+        return pa.table(
+            {
+                "key_range": self._rows["key_range"],
+                "block": self._rows["block"],
+                "replies": to_varints(replies.ravel(), self._offsets * width),
+                "sums": to_lists(sums.ravel(), np.arange(len(self._offsets)) * width),
+            }
+        )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm.arrays import Distinct, offsets_of, ranges
 from barcast.llm.automaton import BackoffAutomaton, NGrams, Smoothing
-from barcast.llm.blocks import Blocks, Report
+from barcast.llm.blocks import Blocks, Merge, Report, by_column
 from barcast.llm.staging import workspace
 from barcast.llm.words import GramHasher, split_words
 from barcast.sources.scratch import stage as stage_result
@@ -50,12 +50,15 @@ def score_documents(
         read = partial(_Tokens, order, blocks.key_bits)
         phrases = blocks.pool(
             partial(_report_phrases, read),
-            _merge_phrases,
+            Merge(by_column(np.add), _count_elsewhere),
             blocks.key_bits,
             _WORDS_PER_BYTE * (order - 1),
         )
         words = blocks.pool(
-            partial(_report_words, read), _merge_words, 64, _DISTINCT_WORDS_PER_BYTE
+            partial(_report_words, read),
+            Merge(by_column(np.add, np.minimum), _word_totals, _with_block),
+            64,
+            _DISTINCT_WORDS_PER_BYTE,
         )
         totals = words.agg(F.sum(F.col("sums")[1]), F.sum(F.col("sums")[2])).first()
         tokens, vocabulary = (total or 0 for total in totals)
@@ -107,18 +110,19 @@ def _report_phrases(read, block: pa.Table) -> Report:
     return Report(phrases.keys, tokens.phrase_counts(phrases, ends)[:, None])
 
 
-def _merge_words(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _with_block(counts: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    return np.column_stack([counts, blocks])
+
+
+def _word_totals(own: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Each word's total, and two columns that add up to the training tokens and their kinds."""
-    totals = np.add.reduceat(values[:, 0], offsets[:-1])
-    is_new_word = np.zeros(len(values), np.int64)
-    is_new_word[offsets[:-1]] = totals > 0
-    return np.column_stack([np.repeat(totals, np.diff(offsets)), values[:, 0], is_new_word])
+    (count, block), (total, first_block) = own.T, totals.T
+    return np.column_stack([total, count, (block == first_block) & (total > 0)])
 
 
-def _merge_phrases(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _count_elsewhere(own: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Each n-gram's count in the other blocks."""
-    totals = np.add.reduceat(values[:, 0], offsets[:-1])
-    return np.repeat(totals, np.diff(offsets))[:, None] - values
+    return totals - own
 
 
 def _numbered(words: Distinct, phrases: Distinct, ends: list[np.ndarray]) -> NGrams:

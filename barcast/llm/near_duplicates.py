@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barcast.llm.arrays import from_binary, offsets_of, run_offsets, to_binary, to_lists
-from barcast.llm.blocks import Blocks, Report
+from barcast.llm.blocks import Blocks, Merge, Report, by_column
 from barcast.llm.components import connected_components
 from barcast.llm.partenum import Sets, Signatures, shingle_sets, similar_classes, similar_sets
 from barcast.llm.staging import Stage, workspace
@@ -101,7 +101,8 @@ def _sets_with_buckets(docs: DataFrame, threshold: Fraction, width: int, stage:
     with workspace(docs.sparkSession) as stage_briefly:
         blocks = Blocks(docs, stage_briefly)
         sign = partial(_sign, threshold, width, blocks.key_bits)
-        totals = blocks.pool(partial(_report, sign), _merge, blocks.key_bits, _SIGNATURES_PER_BYTE)
+        merge = Merge(by_column(np.add, np.minimum), _reply)
+        totals = blocks.pool(partial(_report, sign), merge, blocks.key_bits, _SIGNATURES_PER_BYTE)
         sets = blocks.finish(partial(_bucketed, sign), _SETS, totals)
         digest = F.when(F.size("buckets") > 0, F.unhex(F.sha2("shingles", 256)))
         return stage(sets.withColumns({"digest": digest, "row": F.monotonically_increasing_id()}))
@@ -119,12 +120,10 @@ def _report(sign, block: pa.Table) -> Report:
     return Report(distinct.keys, np.column_stack([distinct.counts, first_ids]))
 
 
-def _merge(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _reply(own: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """The holders in other blocks, and how much smaller the first id is there: mostly zeros."""
-    (counts, first_ids), starts, reports = values.T, offsets[:-1], np.diff(offsets)
-    total = np.repeat(np.add.reduceat(counts, starts), reports)
-    first = np.repeat(np.minimum.reduceat(first_ids, starts), reports)
-    return np.column_stack([total - counts, first_ids - first])
+    (own_holders, own_first), (holders, first) = own.T, totals.T
+    return np.column_stack([holders - own_holders, own_first - first])
 
 
 def _bucketed(sign, block: pa.Table, replies: np.ndarray) -> pa.Table:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barcast.llm.arrays import Distinct, ranges, run_offsets
-from barcast.llm.blocks import Blocks, Report
+from barcast.llm.blocks import Blocks, Merge, Report
 from barcast.llm.chaining import Anchor, align, chains
 from barcast.llm.expressions import bind
 from barcast.llm.skew import salted_join
@@ -84,7 +84,8 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     with workspace(docs.sparkSession) as stage:
         blocks = Blocks(named, stage)
         seed = partial(_Seeds, rules, blocks.key_bits)
-        firsts = blocks.pool(partial(_report, seed), _merge, blocks.key_bits, _SEEDS_PER_BYTE)
+        merge = Merge(_first_holders, _reply, _holders)
+        firsts = blocks.pool(partial(_report, seed), merge, blocks.key_bits, _SEEDS_PER_BYTE)
         found = stage(blocks.finish(partial(_chain, seed), from_arrow_schema(_CHAINS), firsts))
         is_chain = F.col("source_doc_id").isNotNull()
         sources = found.where(~is_chain).select("doc_id", "words").toDF("source_doc_id", "source")
@@ -148,15 +149,30 @@ def _report(seed, block: pa.Table) -> Report:
     return Report(seeds.distinct.keys, occurrences)
 
 
-def _merge(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _holders(occurrences: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """Rows of a seed's document id, its place there, the block, and the number of such blocks."""
+    return np.column_stack([occurrences, blocks, np.ones_like(blocks)])
+
+
+def _first_holders(holders: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each seed the holder with the smallest id, and the smallest block if that id repeats."""
+    (ids, _, blocks, counts), starts, sizes = holders.T, offsets[:-1], np.diff(offsets)
+
+    def is_least(values: np.ndarray) -> np.ndarray:
+        return values == np.repeat(np.minimum.reduceat(values, starts), sizes)
+
+    is_first = is_least(np.where(is_least(ids), blocks, np.iinfo(np.int64).max))
+    firsts = holders.compress(is_first, axis=0)
+    firsts[:, -1] = np.add.reduceat(counts, starts)
+    return firsts
+
+
+def _reply(own: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """How much smaller the id of each seed's first holder is, and the seed's place there."""
-    (ids, places), starts, reports = values.T, offsets[:-1], np.diff(offsets)
-    earlier_by = ids - np.repeat(np.minimum.reduceat(ids, starts), reports)
-    holders = np.flatnonzero(earlier_by == 0)
-    first = holders[np.searchsorted(holders, starts)]
-    code = np.where(earlier_by == 0, _UNSHARED, np.repeat(places[first], reports) + _PLACE_BASE)
-    code[first[reports > 1]] = _IS_SOURCE
-    return np.column_stack([earlier_by, code])
+    (ids, _, blocks, _), (first_id, place, first_block, n_blocks) = own.T, firsts.T
+    code = np.where(ids == first_id, _UNSHARED, place + _PLACE_BASE)
+    code[(blocks == first_block) & (n_blocks > 1)] = _IS_SOURCE
+    return np.column_stack([ids - first_id, code])
 
 
 def _chain(seed, block: pa.Table, replies: np.ndarray) -> pa.Table:

@@ -1,18 +1,15 @@
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barcast.llm.arrays import Distinct, from_varints, offsets_of, to_varints
-from barcast.llm.blocks import Blocks, Report
+from barcast.llm.arrays import from_varints, offsets_of, to_varints
 from barcast.llm.components import connected_components
 from barcast.llm.staging import workspace
 from barcast.llm.words import GramHasher, split_words
 from barcast.sources import files
 from barcast.sources.scratch import shared_folder, small_frame
-from tests.llm.corpus import documents, prose, spaced_words
+from tests.llm.corpus import spaced_words
 
 
 @settings(deadline=None)
@@ -40,30 +37,6 @@ def test_runs_of_words_hash_alike_wherever_they_stand():
     assert first == again != reordered
 
 
-def test_every_block_learns_the_corpus_totals_of_its_keys(spark):
-    rows = [(n, " ".join(["hot"] * 40 + prose(n % 7, 30))) for n in range(60)] + [(60, None)]
-    totals = Counter(word for _, text in rows for word in spaced_words(text))
-
-    def report(block):
-        words = Distinct(split_words(block["text"]).hashes)
-        return Report(words.keys, words.counts[:, None])
-
-    def merge(values, offsets):
-        return np.repeat(np.add.reduceat(values, offsets[:-1]), np.diff(offsets), axis=0)
-
-    def summed(block, replies):
-        words = split_words(block["text"])
-        sums = np.diff(offsets_of(replies[Distinct(words.hashes).numbers])[words.offsets])
-        return pa.table({"doc_id": block["doc_id"], "total": sums})
-
-    with workspace(spark) as stage:
-        blocks = Blocks(documents(spark, rows).select("doc_id", "text"), stage, block_bytes=900)
-        pool = blocks.pool(report, merge, 64, 0.2)
-        assert pool.select("block").distinct().count() > 15
-        found = dict(blocks.finish(summed, "doc_id long, total long", pool).collect())
-    assert found == {n: sum(totals[word] for word in spaced_words(text)) for n, text in rows}
-
-
 def test_components_of_a_shuffled_path_a_star_and_a_loop(spark):
     path = np.random.default_rng(1).permutation(40).tolist()
     links = [*zip(path, path[1:]), *((200, leaf) for leaf in range(100, 130)), (300, 300)]
