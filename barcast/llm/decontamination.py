@@ -7,10 +7,12 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.arrays import Distinct, offsets_of, owners_of, portions, ranges, to_lists
+from barcast.llm.staging import workspace
+from barcast.llm.window_join import WindowJoin, words_of
 from barcast.llm.words import (
     ASCII_NON_ALPHANUMERIC,
     ROW_OVERHEAD_BYTES,
@@ -20,7 +22,7 @@ from barcast.llm.words import (
     split_words,
     text_portions,
 )
-from barcast.sources.scratch import stage
+from barcast.sources.scratch import stage as stage_result
 
 _OVERLAP = "struct<n_words: long, hit_words: array<int>, items: array<string>>"
 _CANDIDATES_AT_ONCE = 1 << 19
@@ -35,14 +37,14 @@ class OverlapRules:
     where a stretch of a document of the same size contains the share ``containment`` of that set;
     1 asks for the same words in the same order.
 
-    The benchmark is indexed ``slice_chars`` characters at a time, which bounds what is collected
-    and sent to the tasks to about ten times that. Each further slice reads the documents again.
+    A benchmark of up to ``broadcast_chars`` characters is sent to the tasks as an index of about
+    ten times that size, and no text is shuffled. A larger one is joined by a shuffle.
     """
 
     window_words: int = 10
     shingle_words: int = 3
     containment: float = 1.0
-    slice_chars: int = 8_000_000
+    broadcast_chars: int = 8_000_000
 
 
 def benchmark_overlap(
@@ -55,7 +57,7 @@ def benchmark_overlap(
 
     A null text has no words, in either table. An item repeated under one id is listed once, and
     a null item id is listed as the empty string. Document ids are only carried, so null ids and
-    repeated rows are judged like any other. No text is shuffled.
+    repeated rows are judged like any other.
     """
     return _with_overlap(docs.select("doc_id", "text"), benchmark, rules).select(
         "row.doc_id",
@@ -74,38 +76,34 @@ def drop_contaminated(
 
 
 def _with_overlap(docs: DataFrame, benchmark: DataFrame, rules: OverlapRules) -> DataFrame:
-    def search(items: pa.Table, text: Column) -> Column:
-        index = WindowIndex(items, rules)
-        counts = docs.select("text").mapInArrow(index.count_shingles, "shingle long, count long")
-        totals = counts.groupBy("shingle").agg(F.sum("count").alias("count")).toArrow()
-        frequency = np.zeros(index.n_shingles, np.int64)
-        frequency[totals["shingle"].to_numpy()] = totals["count"].to_numpy()
-        return apply_to_texts(partial(index.search, index.prefixes(frequency)), text, _OVERLAP)
-
-    slices = _slices(benchmark, rules.slice_chars)
-    first = search(next(slices), F.col("text"))
-    marked = docs.select(F.struct("*").alias("row"), first.alias("overlap"))
-    for items in slices:
-        marked = stage(marked).withColumn("more", search(items, F.col("row.text")))
-        overlap = F.col("overlap")
-        for field in ("hit_words", "items"):
-            overlap = overlap.withField(field, F.array_union(f"overlap.{field}", f"more.{field}"))
-        marked = marked.select("row", overlap.alias("overlap"))
-    return marked
-
-
-def _slices(benchmark: DataFrame, limit: int) -> Iterator[pa.Table]:
-    """The items as one or more tables of at most ``limit`` characters plus one item."""
-    schema = pa.schema({"item_id": pa.string(), "text": pa.string()})
     items = benchmark.select(F.col("item_id").cast("string"), "text").fillna("")
-    rows, size = [], 0
-    for item in items.toLocalIterator(prefetchPartitions=True):
-        if size >= limit:
-            yield pa.Table.from_pylist(rows, schema)
-            rows, size = [], 0
-        rows.append(item.asDict())
-        size += len(item.text) + ROW_OVERHEAD_BYTES
-    yield pa.Table.from_pylist(rows, schema)
+    size = items.agg(F.sum(F.length("item_id") + F.length("text") + ROW_OVERHEAD_BYTES)).first()[0]
+    find = _by_index if (size or 0) <= rules.broadcast_chars else _by_shuffle
+    return find(docs, items, rules)
+
+
+def _by_index(docs: DataFrame, items: DataFrame, rules: OverlapRules) -> DataFrame:
+    index = WindowIndex(items.toArrow(), rules)
+    counts = docs.select("text").mapInArrow(index.count_shingles, "shingle long, count long")
+    totals = counts.groupBy("shingle").agg(F.sum("count").alias("count")).toArrow()
+    frequency = np.zeros(index.n_shingles, np.int64)
+    frequency[totals["shingle"].to_numpy()] = totals["count"].to_numpy()
+    search = partial(index.search, index.prefixes(frequency))
+    overlap = apply_to_texts(search, F.col("text"), _OVERLAP)
+    return docs.select(F.struct("*").alias("row"), overlap.alias("overlap"))
+
+
+def _by_shuffle(docs: DataFrame, items: DataFrame, rules: OverlapRules) -> DataFrame:
+    number = F.monotonically_increasing_id().alias("number")
+    rows = stage_result(docs.select(F.struct("*").alias("row"), number))
+    with workspace(docs.sparkSession) as stage:
+        join = WindowJoin(items, rules.window_words, rules.shingle_words, rules.containment, stage)
+        found = stage_result(join.overlaps(rows.select("number", "row.text")))
+    overlap = F.struct(
+        F.size(words_of(F.col("row.text"))),
+        *(F.coalesce(name, F.array()) for name in ("hit_words", "items")),
+    )
+    return rows.join(found, "number", "left").select("row", overlap.cast(_OVERLAP).alias("overlap"))
 
 
 class WindowIndex:

@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -9,6 +10,11 @@ from tests.llm.corpus import ODD_ROWS, alphanumeric_words, bag, documents, prose
 ITEMS = "item_id long, text string"
 
 
+@pytest.fixture(params=[OverlapRules(), OverlapRules(broadcast_chars=-1)], ids=["index", "shuffle"])
+def rules(request):
+    return request.param
+
+
 def overlap(doc_id, text, items):
     words, hits, found = alphanumeric_words(text), set(), set()
     for item_id, item_text in items:
@@ -22,8 +28,7 @@ def overlap(doc_id, text, items):
     return doc_id, len(words), sorted(hits), sorted(found)
 
 
-@pytest.mark.parametrize("slice_chars", [8_000_000, 700])
-def test_overlap_equals_a_scan_for_every_window(spark, slice_chars):
+def test_overlap_equals_a_scan_for_every_window(spark, rules):
     draws = random.Random(0)
 
     def text(words):
@@ -33,22 +38,22 @@ def test_overlap_equals_a_scan_for_every_window(spark, slice_chars):
     items += [(20, None), (21, "?!"), (22, "École"), (None, "largest ID")]
     items += [items[5], (23, items[5][1])]
     rows = [*ODD_ROWS, *((n, text(n)) for n in range(60)), (60, text(20_000))]
-    rules = OverlapRules(slice_chars=slice_chars)
     found = benchmark_overlap(documents(spark, rows), small_frame(spark, items, ITEMS), rules)
     assert bag(found) == bag(overlap(*row, items) for row in rows)
 
 
-def test_a_window_needs_all_its_words_in_one_document_unless_containment_is_lowered(spark):
+def test_a_window_needs_all_its_words_in_one_document_unless_containment_is_lowered(spark, rules):
     item = prose("item", 10)
     benchmark = small_frame(spark, [(1, " ".join(item))], ITEMS)
     rows = [(1, item[:5]), (2, item[5:]), (3, [*item[:4], "other", *item[5:]]), (4, ["x", *item])]
     docs = documents(spark, [*rows, (5, None)], partitions=1).orderBy("doc_id")
-    assert bag(drop_contaminated(docs, benchmark)) == bag(docs.where("doc_id <> 4"))
-    lenient = drop_contaminated(docs, benchmark, OverlapRules(containment=0.6))
+    assert bag(drop_contaminated(docs, benchmark, rules)) == bag(docs.where("doc_id <> 4"))
+    lenient = drop_contaminated(docs, benchmark, replace(rules, containment=0.6))
     assert sorted(row.doc_id for row in lenient.collect()) == [1, 2, 5]
 
 
-def test_empty_tables(spark):
+def test_empty_tables(spark, rules):
     no_items, one_item = (small_frame(spark, items, ITEMS) for items in ([], [(1, "a")]))
-    assert bag(benchmark_overlap(documents(spark, [(1, "a b")]), no_items)) == bag([(1, 2, [], [])])
-    assert benchmark_overlap(documents(spark, []), one_item).collect() == []
+    found = benchmark_overlap(documents(spark, [(1, "a b")]), no_items, rules)
+    assert bag(found) == bag([(1, 2, [], [])])
+    assert benchmark_overlap(documents(spark, []), one_item, rules).collect() == []
