@@ -34,8 +34,8 @@ from barcast.llm.words import BLOCK_BYTES, text_portions
 ENTRIES_PER_RANGE = 1 << 20
 # Keys are this much longer than the corpus size, so under 1 in 100,000 meets another by chance.
 SPARE_KEY_BITS = 16
-# The size of a team. One level of teams serves 256 TB, with over a hundred entries to a row.
-FAN_IN = 8192
+# The most blocks that one task hears from. Up to here, short rows cost less than teams would.
+FAN_IN = 1 << 16
 
 _ENTRIES = "key_range long, block long, keys binary, values binary"
 _REPLIES = "key_range long, block long, replies binary, sums array<long>"
@@ -96,7 +96,7 @@ class Blocks:
         ``per_byte`` is the expected number of keys for a byte of text, and only sizes the tasks.
         The result's ``sums`` hold the column sums of each row's replies.
         """
-        team_bytes = self._bytes * self._fan_in / max(self._count, self._fan_in)
+        team_bytes = self._bytes / self._teams(self._count)
         range_bits = math.ceil(math.log2(max(16, team_bytes * per_byte / ENTRIES_PER_RANGE)))
         low_bits = key_bits - range_bits
         blocks = self._blocks.select("block", "documents")
@@ -123,10 +123,16 @@ class Blocks:
         blocks = self._blocks.select("block", "documents").groupBy("block")
         return blocks.cogroup(replies.groupBy("block")).applyInArrow(with_replies, schema)
 
+    def _teams(self, senders: int) -> int:
+        """One if all fit, else at least as many as each has members, so no level has short rows."""
+        if senders <= self._fan_in:
+            return 1
+        return max(math.isqrt(senders), math.ceil(senders / self._fan_in))
+
     def _replies(self, entries: DataFrame, merge: Merge, senders: int, low_bits: int) -> DataFrame:
         """A staged row of replies for each row of entries, whose range spans ``low_bits``."""
-        if senders > self._fan_in:
-            return self._replies_by_team(entries, merge, -(-senders // self._fan_in), low_bits)
+        if (teams := self._teams(senders)) > 1:
+            return self._replies_by_team(entries, merge, teams, low_bits)
 
         def answer(rows: pa.Table) -> pa.Table:
             received = _Received(merge, rows)
