@@ -7,9 +7,8 @@ from typing import NamedTuple
 
 # What a chain pays per skipped word in either text; a matched word earns 1.
 GAP_COST = 1 / 32
-# Unmatched words that a chain may bridge, and the edits that a passage may have in one place.
+# Unmatched words that a chain may bridge.
 MAX_GAP_WORDS = 128
-MAX_GAP_EDITS = 12
 # Words that may be skipped in each text to extend a passage past a mismatch, cheapest first.
 _SKIPS = sorted(((own, other) for own in range(4) for other in range(4) if own or other), key=max)
 
@@ -122,10 +121,9 @@ def align(
         low, high = pending.pop()
         anchors, edits = chain[low:high], gap_edits[low : high - 1]
         columns = sum(a.length for a in anchors) + sum(_gap(a, b) for a, b in pairwise(anchors))
-        worst = max(edits, default=0)
-        if worst > MAX_GAP_EDITS or columns - sum(edits) < similarity * columns:
-            limit = min(worst, MAX_GAP_EDITS + 1)
-            cuts = [low + 1 + gap for gap, count in enumerate(edits) if count >= limit]
+        if (columns - sum(edits)) / columns < similarity:
+            worst = max(edits)
+            cuts = [low + 1 + gap for gap, count in enumerate(edits) if count == worst]
             pending += pairwise([low, *cuts, high])
             continue
         first, last = anchors[0], anchors[-1]

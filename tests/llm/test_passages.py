@@ -81,6 +81,15 @@ def test_an_edited_passage_is_found_as_one_and_a_short_quote_is_not(spark):
     assert found[:7] == (2, 70, 70 + len(changed), 1, 30, 330, levenshtein(changed, passage))
 
 
+def test_an_inserted_sentence_does_not_cut_a_passage(spark):
+    # The passage and the sentence put into it are made up for the test.
+    passage = prose("passage", 90)
+    rows = [(1, passage), (2, passage[:45] + prose("sentence", 13) + passage[45:])]
+    assert bag(repeated_passages(documents(spark, rows))) == bag(
+        [(2, 0, 103, 1, 0, 90, 13, 90 / 103)]
+    )
+
+
 def test_removal_keeps_the_first_copy_and_odd_rows(spark):
     passage = " ".join(prose("passage", 60))
     copy = (2, f"  Before\n{passage.upper()}\n after ")
