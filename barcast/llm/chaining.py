@@ -62,6 +62,32 @@ class PrefixMaxima:
         return found
 
 
+def common_runs(text: list[int], source: list[int], width: int, places: set[int]) -> list[Anchor]:
+    """The whole runs of equal words that hold the ``width`` words at one of the text's places."""
+    holders: dict[tuple, dict[int | None, list[int]]] = {}
+    for at in places:
+        holders[tuple(text[at : at + width])] = {}
+    for at, seed in enumerate(zip(*(source[step:] for step in range(width)))):
+        if seed in holders:
+            holders[seed].setdefault(source[at - 1] if at else None, []).append(at)
+    runs = set()
+    for at in places:
+        for word_before, starts in holders[tuple(text[at : at + width])].items():
+            if at - 1 not in places or word_before != text[at - 1]:
+                for start in starts:
+                    back = _equal_run(text, source, at - 1, start - 1, -1)
+                    ahead = _equal_run(text, source, at, start, 1)
+                    runs.add(Anchor(at - back, start - back, back + ahead))
+    return sorted(runs)
+
+
+def _equal_run(text: list[int], source: list[int], own: int, other: int, step: int) -> int:
+    run = 0
+    while 0 <= own < len(text) and 0 <= other < len(source) and text[own] == source[other]:
+        own, other, run = own + step, other + step, run + 1
+    return run
+
+
 def chain_scores(anchors: Sequence[Anchor]) -> tuple[list[float], list[int]]:
     """For anchors sorted by start, the best chain ending in each: its score and last link, or -1.
 
@@ -152,10 +178,8 @@ def _extend(
     """Follow equal words in one direction, across any small edit that the words after it repay."""
 
     def equal_run(skipped: int, source_skipped: int) -> int:
-        own, other, run = at + step * skipped, source_at + step * source_skipped, 0
-        while 0 <= own < len(text) and 0 <= other < len(source) and text[own] == source[other]:
-            own, other, run = own + step, other + step, run + 1
-        return run
+        own, other = at + step * skipped, source_at + step * source_skipped
+        return _equal_run(text, source, own, other, step)
 
     words = source_words = matches = equal_run(0, 0)
     edits = 0

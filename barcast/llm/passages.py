@@ -7,21 +7,27 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barcast.llm.arrays import Distinct, ranges, run_offsets
 from barcast.llm.blocks import Blocks, Merge, Report
-from barcast.llm.chaining import Anchor, align, chains
+from barcast.llm.chaining import MAX_GAP_WORDS, Alignment, Anchor, align, chains, common_runs
 from barcast.llm.expressions import bind
+from barcast.llm.short_seeds import (
+    SEEDS_PER_BYTE,
+    WORD_CODE,
+    Bounds,
+    seeded_passages,
+    texts_with_regions,
+)
 from barcast.llm.skew import salted_join
-from barcast.llm.staging import workspace
+from barcast.llm.staging import Stage, workspace
 from barcast.llm.words import GramHasher, split_words
+from barcast.session import shuffle_width
 from barcast.sources.scratch import stage as stage_result
 
-_SEEDS_PER_BYTE = 0.17
-_WORD_CODE = np.dtype("<u4")
 # A reply about a seed is one of these two codes, or its place in the source plus _PLACE_BASE.
 _UNSHARED, _IS_SOURCE, _PLACE_BASE = 0, 1, 2
 
@@ -29,6 +35,7 @@ _UNSHARED, _IS_SOURCE, _PLACE_BASE = 0, 1, 2
 _CHAINS = pa.schema(
     {
         "doc_id": pa.int64(),
+        "digest": pa.int64(),
         "words": pa.binary(),
         "offset": pa.int32(),
         "source_doc_id": pa.int64(),
@@ -40,6 +47,7 @@ _CHAINS = pa.schema(
 _PASSAGES = pa.schema(
     {
         "doc_id": pa.int64(),
+        "digest": pa.int64(),
         "start_word": pa.int32(),
         "end_word": pa.int32(),
         "source_doc_id": pa.int64(),
@@ -53,17 +61,14 @@ _PASSAGES = pa.schema(
 
 @dataclass(frozen=True)
 class PassageRules:
-    """What counts as a repeated passage, and how densely edited ones are sought.
+    """What counts as a repeated passage.
 
-    Every run of ``min_words`` words is a seed, so no exact repeat of that length is missed.
-    Shorter seeds find the edited ones: one in ``seed_spacing`` of the runs of ``seed_words``,
-    picked by their hash so that all documents pick the same.
+    It has at least ``min_words`` words, and its first and last word match the source. Matches make
+    up at least ``similarity`` of its matches and edits. The lengths of the seeds follow from this.
     """
 
     min_words: int = 50
     similarity: float = 0.8
-    seed_words: int = 6
-    seed_spacing: int = 8
 
 
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -73,28 +78,30 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     the word ``edits`` between them and their ``similarity``. Words lie between white space and
     are compared with A to Z in lower case. Passages of one document may overlap.
 
-    A seed is matched with its first occurrence in the corpus only, so a passage in n documents
-    gives n - 1 rows, and its first holder appears as their source. The chains of a source that
-    very many documents quote are aligned by many tasks.
+    Every run of ``min_words`` words is matched with its first occurrence in the corpus, so a
+    passage in n documents gives n - 1 rows, and its first holder appears as their source. Outside
+    these passages, every short run is extended from its first holder. A row ends
+    where the likeness does, though the rules might allow for some unrelated words beyond. A row
+    that lies within another is left out.
 
     Null, blank and short texts give no rows, nor does text repeated within one id. Repeated rows
     count once, and rows with a null id are ignored.
     """
     named = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
-    with workspace(docs.sparkSession) as stage:
-        blocks = Blocks(named, stage)
-        seed = partial(_Seeds, rules, blocks.key_bits)
-        merge = Merge(_first_holders, _reply, _holders)
-        firsts = blocks.pool(partial(_report, seed), merge, blocks.key_bits, _SEEDS_PER_BYTE)
-        found = stage(blocks.finish(partial(_chain, seed), from_arrow_schema(_CHAINS), firsts))
-        is_chain = F.col("source_doc_id").isNotNull()
-        sources = found.where(~is_chain).select("doc_id", "words").toDF("source_doc_id", "source")
-        offset, length = (F.col(f"source_{n}") * _WORD_CODE.itemsize for n in ("offset", "length"))
-        excerpt = F.substr("source", offset + 1, length)
-        pairs = salted_join(found.where(is_chain), sources, "source_doc_id")
-        pairs = pairs.withColumn("source", excerpt)
-        passages = pairs.mapInArrow(partial(_align, rules), from_arrow_schema(_PASSAGES))
-        return stage_result(passages.distinct())
+    # The digest tells apart the texts of one id.
+    named = named.withColumn("digest", F.xxhash64("text"))
+    spark, bounds = docs.sparkSession, Bounds(rules.min_words, rules.similarity)
+    with workspace(spark) as stage:
+        with workspace(spark) as stage_briefly:
+            copied = stage(_around_long_seeds(named, rules, stage_briefly))
+        known = copied.groupBy("doc_id", "digest").agg(
+            F.collect_list("start_word").alias("starts"), F.collect_list("end_word").alias("ends")
+        )
+        with workspace(spark) as stage_briefly:
+            blocks = Blocks(named.join(known, ["doc_id", "digest"], "left"), stage_briefly)
+            texts = stage(texts_with_regions(blocks, bounds))
+        edited = _around_short_seeds(texts, rules, bounds, stage)
+        return stage_result(_outermost(copied.union(edited)).drop("digest").distinct())
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -118,28 +125,63 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def _around_long_seeds(named: DataFrame, rules: PassageRules, stage: Stage) -> DataFrame:
+    """The passages with an intact run of full length; a much quoted source gets many tasks."""
+    blocks = Blocks(named, stage)
+    seed = partial(_Seeds, rules, blocks.key_bits)
+    merge = Merge(_first_holders, _reply, _holders)
+    firsts = blocks.pool(partial(_report, seed), merge, blocks.key_bits, SEEDS_PER_BYTE)
+    found = stage(blocks.finish(partial(_chain, seed), from_arrow_schema(_CHAINS), firsts))
+    is_chain = F.col("source_doc_id").isNotNull()
+    sources = found.where(~is_chain).select("doc_id", "words").toDF("source_doc_id", "source")
+    offset, length = (F.col(f"source_{n}") * WORD_CODE.itemsize for n in ("offset", "length"))
+    pairs = salted_join(found.where(is_chain), sources, "source_doc_id")
+    pairs = pairs.withColumn("source", F.substr("source", offset + 1, length))
+    aligned = partial(_align, partial(_passages, rules))
+    return pairs.mapInArrow(aligned, from_arrow_schema(_PASSAGES))
+
+
+def _around_short_seeds(
+    texts: DataFrame, rules: PassageRules, bounds: Bounds, stage: Stage
+) -> DataFrame:
+    """The passages through open seeds, each followed to its ends."""
+    own, other = ["doc_id", "digest"], ["source_doc_id", "source_digest"]
+    seeded = F.collect_set(F.array("seed", *Alignment._fields)).alias("seeded")
+    pairs = seeded_passages(texts, bounds, stage).groupBy(*own, *other).agg(seeded)
+    words = texts.select(*own, "words")
+    pairs = pairs.join(words.toDF(*other, "source"), other)
+    pairs = pairs.repartition(shuffle_width(texts.sparkSession), *own).join(words, own)
+    aligned = partial(_align, partial(_whole_passages, rules, bounds.seed_words))
+    return pairs.mapInArrow(aligned, from_arrow_schema(_PASSAGES))
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The passages that lie within no other of their text; of equal ones, the earliest source's."""
+    ties = ("source_doc_id", "edits", "source_start_word", "source_end_word", F.desc("similarity"))
+    text = Window.partitionBy("doc_id", "digest").orderBy("start_word", F.desc("end_word"), *ties)
+    reached = F.max("end_word").over(text.rowsBetween(Window.unboundedPreceding, -1))
+    marked = passages.withColumn("reached", F.coalesce(reached, F.lit(0)))
+    return marked.where(F.col("end_word") > F.col("reached")).drop("reached")
+
+
 class _Seeds:
-    """The seeds of a block: the ``doc``, word ``place`` and ``length`` of each."""
+    """The long seeds of a block: the ``doc``, word ``place`` and ``length`` of each."""
 
     def __init__(self, rules: PassageRules, key_bits: int, block: pa.Table):
         self.rules = rules
-        self.ids = block["doc_id"].to_numpy()
+        self.ids, self.digests = block["doc_id"].to_numpy(), block["digest"].to_numpy()
         self.words = split_words(block["text"])
         hasher = GramHasher(self.words.hashes)
-        long, short = (
-            ranges(self.words.offsets[:-1], np.maximum(self.words.counts - length + 1, 0))
-            for length in (rules.min_words, rules.seed_words)
-        )
-        short = short[hasher.at(short, rules.seed_words) % rules.seed_spacing == 0]
-        starts = np.concatenate([long, short])
-        self.length = np.repeat([rules.min_words, rules.seed_words], [len(long), len(short)])
+        counts = np.maximum(self.words.counts - rules.min_words + 1, 0)
+        starts = ranges(self.words.offsets[:-1], counts)
+        self.length = np.full(len(starts), rules.min_words)
         self.doc = np.searchsorted(self.words.offsets, starts, "right") - 1
         self.place = starts - self.words.offsets[self.doc]
         self.distinct = Distinct(hasher.at(starts, self.length) >> 64 - key_bits)
 
     def codes(self, doc: int) -> np.ndarray:
         start, end = self.words.offsets[doc : doc + 2]
-        return self.words.hashes[start:end].astype(_WORD_CODE)
+        return self.words.hashes[start:end].astype(WORD_CODE)
 
 
 def _report(seed, block: pa.Table) -> Report:
@@ -214,15 +256,14 @@ def _merged(doc, source, place, source_place, length) -> np.ndarray:
 
 
 def _chain_rows(seeds: _Seeds, doc: int, source_id: int, anchors: list[Anchor]) -> Iterator[dict]:
-    """The chains worth aligning, each with a margin of words that it may grow into."""
+    """The chains to align, each with a margin of words that it may grow into."""
     margin = seeds.rules.min_words
     for chain in chains(_without_redundant(anchors, seeds.rules.min_words)):
         first, last = chain[0], chain[-1]
-        if last.end - first.start < seeds.rules.min_words / 4:
-            continue
         offset, source_offset = max(first.start - margin, 0), max(first.source_start - margin, 0)
         yield {
             "doc_id": seeds.ids[doc],
+            "digest": seeds.digests[doc],
             "words": seeds.codes(doc)[offset : last.end + margin].tobytes(),
             "offset": offset,
             "source_doc_id": source_id,
@@ -243,23 +284,45 @@ def _without_redundant(anchors: list[Anchor], min_words: int) -> list[Anchor]:
     return sorted(cover + [anchor for anchor in anchors if anchor.length < min_words])
 
 
-def _align(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align(find, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        passages = [row for chain in batch.to_pylist() for row in _passages(rules, chain)]
+        passages = [row for pair in batch.to_pylist() for row in find(pair)]
         yield pa.RecordBatch.from_pylist(passages, _PASSAGES)
 
 
 def _passages(rules: PassageRules, chain: dict) -> Iterator[dict]:
-    text, source = (np.frombuffer(chain[side], _WORD_CODE).tolist() for side in ("words", "source"))
+    text, source = (np.frombuffer(chain[side], WORD_CODE).tolist() for side in ("words", "source"))
     for found in align(text, source, [*map(Anchor._make, chain["anchors"])], rules.similarity):
         if found.end - found.start >= rules.min_words:
-            yield {
-                "doc_id": chain["doc_id"],
-                "start_word": chain["offset"] + found.start,
-                "end_word": chain["offset"] + found.end,
-                "source_doc_id": chain["source_doc_id"],
-                "source_start_word": chain["source_offset"] + found.source_start,
-                "source_end_word": chain["source_offset"] + found.source_end,
-                "edits": found.edits,
-                "similarity": found.matches / (found.matches + found.edits),
-            }
+            yield _row(chain, found, chain["offset"], chain["source_offset"])
+
+
+def _whole_passages(rules: PassageRules, width: int, pair: dict) -> Iterator[dict]:
+    """The chains around a pair's seeded passages, and those of them that no chain takes in."""
+    text, source = (np.frombuffer(pair[side], WORD_CODE).tolist() for side in ("words", "source"))
+    seeded = [Alignment(*fields) for _, *fields in sorted(pair["seeded"])]
+    places, covered = set(), set()
+    for found in seeded:
+        end = min(found.end + MAX_GAP_WORDS, len(text) - width + 1)
+        places.update(range(max(found.start - MAX_GAP_WORDS, 0), end))
+    anchors = _without_redundant(common_runs(text, source, width, places), rules.min_words)
+    chained = [f for chain in chains(anchors) for f in align(text, source, chain, rules.similarity)]
+    for found in sorted(chained + seeded, key=lambda found: (found.start - found.end, found.edits)):
+        words = range(found.start, found.end)
+        if len(words) >= rules.min_words and not covered.issuperset(words):
+            covered.update(words)
+            yield _row(pair, found)
+
+
+def _row(pair: dict, found: Alignment, offset: int = 0, source_offset: int = 0) -> dict:
+    return {
+        "doc_id": pair["doc_id"],
+        "digest": pair["digest"],
+        "start_word": offset + found.start,
+        "end_word": offset + found.end,
+        "source_doc_id": pair["source_doc_id"],
+        "source_start_word": source_offset + found.source_start,
+        "source_end_word": source_offset + found.source_end,
+        "edits": found.edits,
+        "similarity": found.matches / (found.matches + found.edits),
+    }

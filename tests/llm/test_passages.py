@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from barcast.llm.chaining import GAP_COST, Anchor, chain_scores, chains, edit_distance
 from barcast.llm.passages import remove_passages, repeated_passages
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose
+from tests.llm.corpus import ODD_ROWS, bag, documents, edited, prose
 
 WORDS = st.lists(st.integers(0, 3), max_size=14)
 ANCHORS = st.lists(st.builds(Anchor, st.integers(0, 300), st.integers(0, 300), st.integers(1, 20)))
@@ -22,6 +22,23 @@ def levenshtein(one, other):
     return row[-1]
 
 
+def has_passage(text, source):
+    """Whether some path of matches spans 50 words of the text with four matches to an edit."""
+    equal = [(i, j) for i, word in enumerate(text) for j, same in enumerate(source) if word == same]
+    paths = []
+    for i, j in equal:
+        by_start = {i: 1}
+        for (a, b), earlier in zip(equal, paths):
+            if a < i and b < j:
+                step = 1 - 4 * (max(i - a, j - b) - 1)
+                for start, score in earlier.items():
+                    by_start[start] = max(by_start.get(start, score + step), score + step)
+        if any(score >= 0 and i - start >= 49 for start, score in by_start.items()):
+            return True
+        paths.append(by_start)
+    return False
+
+
 @settings(deadline=None)
 @given(WORDS, WORDS)
 def test_edit_distance_equals_the_full_table(one, other):
@@ -90,6 +107,35 @@ def test_an_inserted_sentence_does_not_cut_a_passage(spark):
     )
 
 
+def test_edited_passages_are_those_that_brute_force_finds(spark):
+    # The passages and their corrupted copies are made up for the test.
+    texts = []
+    for n in range(160):
+        passage = prose(f"passage {n}", (50, 55, 60, 80, 200)[n % 5])
+        copy = edited(passage, n, len(passage) * (5, 10, 15, 20, 25, 30, 35)[n % 7] // 100)
+        texts += [prose(f"a {n}", n % 9) + passage, copy + prose(f"b {n}", n % 11)]
+    found = repeated_passages(documents(spark, enumerate(texts))).collect()
+    expected = {n for n in range(1, len(texts), 2) if has_passage(texts[n], texts[n - 1])}
+    assert 100 < len(expected) < 160
+    assert {p.doc_id for p in found} == expected
+    for p in found:
+        own = texts[p.doc_id][p.start_word : p.end_word]
+        source = texts[p.source_doc_id][p.source_start_word : p.source_end_word]
+        assert len(own) >= 50 and p.similarity >= 0.8 and levenshtein(own, source) <= p.edits
+
+
+def test_evenly_spread_edits_leave_a_passage_whole(spark):
+    # The passages and their corrupted copies are made up for the test.
+    rows, expected = [], []
+    for n, (size, step) in enumerate([(54, 5), (59, 6), (104, 7), (199, 5), (999, 5)]):
+        passage = prose(f"passage {n}", size)
+        copy = [word if at % step else "new" for at, word in enumerate(passage, 1)]
+        rows += [(2 * n, passage), (2 * n + 1, copy)]
+        expected.append((2 * n + 1, 0, size, 2 * n, 0, size, size // step))
+    found = repeated_passages(documents(spark, rows)).collect()
+    assert sorted(row[:7] for row in found) == expected
+
+
 def test_removal_keeps_the_first_copy_and_odd_rows(spark):
     passage = " ".join(prose("passage", 60))
     copy = (2, f"  Before\n{passage.upper()}\n after ")
