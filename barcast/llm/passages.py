@@ -80,7 +80,7 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
 
     Every run of ``min_words`` words is matched with its first occurrence in the corpus, so a
     passage in n documents gives n - 1 rows, and its first holder appears as their source. Outside
-    these passages, every short run is extended from its first holder. A row ends
+    these passages, every short run meets its earlier holders until one gives a passage. A row ends
     where the likeness does, though the rules might allow for some unrelated words beyond. A row
     that lies within another is left out.
 

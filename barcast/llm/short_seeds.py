@@ -245,7 +245,6 @@ class _Tile:
             context = mix(context + part.dictionary_encode().indices.to_numpy().astype(np.uint64))
         self.is_original = np.zeros(self.size, bool)
         self.is_original[Distinct(context).first] = True
-        self.is_original &= self.ids == self.bucket
 
     def passages(self) -> pa.Table:
         found = [np.empty((0, len(_FOUND)), np.int64)]

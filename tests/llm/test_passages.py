@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from barcast.llm import short_seeds
 from barcast.llm.chaining import GAP_COST, Anchor, chain_scores, chains, edit_distance
 from barcast.llm.passages import remove_passages, repeated_passages
 from tests.llm.corpus import ODD_ROWS, bag, documents, edited, prose
@@ -136,6 +137,18 @@ def test_evenly_spread_edits_leave_a_passage_whole(spark):
     assert sorted(row[:7] for row in found) == expected
 
 
+@pytest.mark.parametrize("chunk_words", [short_seeds.CHUNK_WORDS, 500])
+def test_earlier_holders_of_its_fragments_do_not_hide_a_passage(spark, monkeypatch, chunk_words):
+    # Made up for the test: every run that the last two texts share has earlier holders.
+    monkeypatch.setattr(short_seeds, "CHUNK_WORDS", chunk_words)
+    passage = prose("passage", 80)
+    fragments = [passage[at : at + 12] for at in range(0, 72, 4)] * 3
+    rows = [(n, prose(n, 30) + part + prose(f"tail {n}", 30)) for n, part in enumerate(fragments)]
+    rows += [(100, passage), (101, [*passage[:40], "new", *passage[41:]])]
+    found = repeated_passages(documents(spark, rows))
+    assert bag(found) == bag([(101, 0, 80, 100, 0, 80, 1, 79 / 80)])
+
+
 def test_removal_keeps_the_first_copy_and_odd_rows(spark):
     passage = " ".join(prose("passage", 60))
     copy = (2, f"  Before\n{passage.upper()}\n after ")
