@@ -25,6 +25,7 @@ from barcast.llm.arrays import (
     owners_of,
     reuse_freed_memory,
     run_offsets,
+    sort_keys,
     to_lists,
     to_varints,
 )
@@ -222,8 +223,7 @@ class _Received:
         keys = running - np.repeat((running - steps)[self._offsets[:-1]], sizes)
         values = from_varints(rows["values"])[0].reshape(len(keys), -1)
         self._own = merge.start(values, np.repeat(rows["block"].to_numpy(), sizes))
-        self._order = np.argsort(keys)
-        ascending = keys[self._order]
+        self._order, ascending = sort_keys(keys)
         self._runs = run_offsets(ascending)
         self._keys = ascending[self._runs[:-1]]
 
