@@ -1,10 +1,14 @@
 """How fits divide the cluster's cores and memory."""
 
+import time
+
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.regression import GBTRegressor
 
+from barcast.concurrency import Allowance, side_by_side
 from barcast.models import boosting
-from barcast.models.boosting import boosting_tasks, training_set
+from barcast.models.boosting import Settings, boosting_tasks, training_set
 from barcast.models.tasks import REGRESSOR
 from barcast.session import TaskSize
 from tests.support import session_settings
@@ -34,3 +38,28 @@ def test_a_fit_has_a_task_per_core_however_wide_the_shuffles(spark, rows):
 def test_tasks_that_would_be_too_large_come_in_whole_turns_of_the_cores(spark, rows):
     sizes = (1, 6000, 6001, 20_000)
     assert [boosting_tasks(spark, size) for size in sizes] == [2, CORES, 2 * CORES, 4 * CORES]
+
+
+@pytest.mark.parametrize(("rows_per_core", "at_once"), [(100, 1), (400, 2)])
+def test_fits_wait_for_room_for_their_rows(spark, rows, monkeypatch, rows_per_core, at_once):
+    running, crowds = [], []
+
+    def linger(estimator, vectors):
+        running.append(estimator)
+        time.sleep(0.5)
+        crowds.append(len(running))
+        running.remove(estimator)
+
+    monkeypatch.setattr(boosting, "FITTED_ROWS_PER_CORE", rows_per_core)
+    monkeypatch.setattr(GBTRegressor, "fit", linger)
+    with training_set(rows, REGRESSOR) as training:
+        side_by_side(spark, training.fit, [Settings()] * 4)
+    assert len(crowds) == 4 and max(crowds) == at_once
+
+
+def test_failed_work_gives_its_share_back():
+    allowance = Allowance()
+    with pytest.raises(RuntimeError), allowance.take(5, 5):
+        raise RuntimeError("the fit failed")
+    with allowance.take(5, 5):
+        pass
