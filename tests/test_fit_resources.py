@@ -8,8 +8,12 @@ from pyspark.ml.regression import GBTRegressor
 
 from barcast.concurrency import Allowance, side_by_side
 from barcast.models import boosting
-from barcast.models.boosting import Settings, boosting_tasks, training_set
+from barcast.models.boosting import Settings, TrainingSet, boosting_tasks, training_set
+from barcast.models.search import Budget, Search
 from barcast.models.tasks import REGRESSOR
+from barcast.models.tracking import RunLog
+from barcast.operators.datasets import with_split
+from barcast.scope import Scope
 from barcast.session import TaskSize
 from tests.support import session_settings
 
@@ -40,6 +44,25 @@ def test_tasks_that_would_be_too_large_come_in_whole_turns_of_the_cores(spark, r
     assert [boosting_tasks(spark, size) for size in sizes] == [2, CORES, 2 * CORES, 4 * CORES]
 
 
+@pytest.fixture
+def widths(monkeypatch):
+    """The number of tasks of every fit that the test causes."""
+    seen, fit = [], TrainingSet.fit
+
+    def count_and_fit(training, settings):
+        seen.append(training.vectors.rdd.getNumPartitions())
+        return fit(training, Settings(iterations=1, depth=1))
+
+    monkeypatch.setattr(TrainingSet, "fit", count_and_fit)
+    return seen
+
+
+def test_the_trials_of_a_wave_share_the_cores(spark, rows, widths, tmp_path):
+    log = RunLog(spark, str(tmp_path))
+    Search(with_split(rows, Scope().cutoff), REGRESSOR, Budget(trials=4), log).run()
+    assert widths == [3] * 4
+
+
 @pytest.mark.parametrize(("rows_per_core", "at_once"), [(100, 1), (400, 2)])
 def test_fits_wait_for_room_for_their_rows(spark, rows, monkeypatch, rows_per_core, at_once):
     running, crowds = [], []
