@@ -182,14 +182,14 @@ def walk_forward_backtest(
     rows = learning_rows(spark, data_dir, scope, REGRESSOR)
     rows = rows.withColumn("month_start", F.trunc("bar_date", "month"))
     sizes = dict(rows.groupBy("month_start").count().collect())
+    months = [month for month in sorted(sizes)[1:] if month >= scope.cutoff]
 
     def test(month: date) -> Row:
-        model = fit_model(rows.where(F.col("bar_date") < month), REGRESSOR, settings)
+        model = fit_model(rows.where(F.col("bar_date") < month), REGRESSOR, settings, len(months))
         scored = model.predict(rows.where(F.col("month_start") == month))
         [errors] = evaluation.errors_against_naive(scored, [], "test_rows").collect()
         return Row(month, sum(size for other, size in sizes.items() if other < month), *errors)
 
-    months = [month for month in sorted(sizes)[1:] if month >= scope.cutoff]
     measures = doubles(["mae", "rmse", "naive_mae", "improvement_pct"])
     ddl = f"month_start date, train_rows bigint, test_rows bigint, {measures}"
     return small_frame(spark, side_by_side(spark, test, months), ddl)

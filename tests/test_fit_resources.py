@@ -13,6 +13,7 @@ from barcast.models.search import Budget, Search
 from barcast.models.tasks import REGRESSOR
 from barcast.models.tracking import RunLog
 from barcast.operators.datasets import with_split
+from barcast.plans import fitting
 from barcast.scope import Scope
 from barcast.session import TaskSize
 from tests.support import session_settings
@@ -86,3 +87,9 @@ def test_failed_work_gives_its_share_back():
         raise RuntimeError("the fit failed")
     with allowance.take(5, 5):
         pass
+
+
+def test_the_months_of_a_backtest_share_the_cores(spark, rows, widths, monkeypatch):
+    monkeypatch.setattr(fitting, "learning_rows", lambda *_: rows)
+    assert fitting.walk_forward_backtest(spark, "unread").count() == 3
+    assert widths == [4] * 3
