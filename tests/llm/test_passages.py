@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barcast.llm import short_seeds
+from barcast.llm import short_seeds, staging
 from barcast.llm.chaining import GAP_COST, Anchor, chain_scores, chains, edit_distance
 from barcast.llm.passages import remove_passages, repeated_passages
 from tests.llm.corpus import ODD_ROWS, bag, documents, edited, prose
@@ -149,6 +149,25 @@ def test_earlier_holders_of_its_fragments_do_not_hide_a_passage(spark, monkeypat
     assert bag(found) == bag([(101, 0, 80, 100, 0, 80, 1, 79 / 80)])
 
 
+def test_waves_of_regions_do_not_join_the_texts_again(spark, monkeypatch, capsys):
+    # Made up for the test: a stock line in every text makes one bucket of many chunks.
+    line, write_table, plans = prose("line", 20), staging.write_table, []
+    texts = [prose(n, 40) + line + prose(f"tail {n}", 40) for n in range(60)]
+    copy = [f"new{at}" if at in (30, 70) else word for at, word in enumerate(texts[7])]
+
+    def explain_and_write(rows, path):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return write_table(rows, path)
+
+    monkeypatch.setattr(short_seeds, "CHUNK_WORDS", 500)
+    monkeypatch.setattr(staging, "write_table", explain_and_write)
+    found = repeated_passages(documents(spark, list(enumerate([*texts, copy]))))
+    assert bag(found) == bag([(60, 0, 100, 7, 0, 100, 2, 98 / 100)])
+    waves = [plan for plan in plans if "FlatMapGroupsInArrow [chunks" in plan]
+    assert len(waves) == 3 and not any("Join" in plan for plan in waves)
+
+
 def test_removal_keeps_the_first_copy_and_odd_rows(spark):
     passage = " ".join(prose("passage", 60))
     copy = (2, f"  Before\n{passage.upper()}\n after ")
