@@ -13,7 +13,8 @@ from barcast.models.search import Budget, Search
 from barcast.models.tasks import REGRESSOR
 from barcast.models.tracking import RunLog
 from barcast.operators.datasets import with_split
-from barcast.plans import fitting
+from barcast.operators.volatility import Labelled
+from barcast.plans import fitting, tuning
 from barcast.scope import Scope
 from barcast.session import TaskSize
 from tests.support import session_settings
@@ -93,3 +94,20 @@ def test_the_months_of_a_backtest_share_the_cores(spark, rows, widths, monkeypat
     monkeypatch.setattr(fitting, "learning_rows", lambda *_: rows)
     assert fitting.walk_forward_backtest(spark, "unread").count() == 3
     assert widths == [4] * 3
+
+
+def test_the_two_searches_of_training_share_the_cores(spark, rows, monkeypatch):
+    asked = []
+
+    def note_and_stop(encoded, task, row_count, seed, tasks):
+        asked.append(tasks)
+        raise RuntimeError("far enough")
+
+    labelled = with_split(rows, Scope().cutoff).selectExpr("*", "0 AS high_volatility")
+    monkeypatch.setattr(tuning, "staged_rows", lambda *_: Labelled(labelled, 0.5))
+    monkeypatch.setattr(boosting, "BINNED_FROM_ROWS", 1)
+    monkeypatch.setattr(boosting, "BINNED_TASK", TaskSize(10, 1000))
+    monkeypatch.setattr(boosting, "binned_rows", note_and_stop)
+    with pytest.raises(RuntimeError, match="far enough"):
+        tuning.train_models(spark, "unread")
+    assert set(asked) == {CORES // 2}
