@@ -3,14 +3,18 @@
 import logging
 from dataclasses import asdict, dataclass, replace
 from datetime import date, timedelta
+from functools import partial
+from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY
+from barcast.concurrency import side_by_side
 from barcast.incremental import BarStore
 from barcast.models.boosting import Settings
-from barcast.models.store import THRESHOLD, in_service, load_release, save_release
+from barcast.models.store import THRESHOLD, Release, in_service, load_release, save_release
 from barcast.models.tracking import Run, RunLog, run_id_for
 from barcast.models.workflows import (
     LEARNING_COLUMNS,
@@ -68,6 +72,15 @@ class Schedule:
             raise ValueError(f"the period must be one of {', '.join(PERIOD_ENDS)}")
 
 
+class _Draft(NamedTuple):
+    """A period's staged bars and, if one was fitted for it, the release and its scored run."""
+
+    as_of: date
+    bars: DataFrame
+    is_published: bool
+    fitted: tuple[Release, Run] | None
+
+
 class ModelRefreshSink:
     """Keeps the bar history current, and publishes a scored release for each period of fetches.
 
@@ -105,22 +118,37 @@ class ModelRefreshSink:
             self.publish_finished_periods()
 
     def publish_finished_periods(self) -> None:
-        """Cut the releases that are due. Rows that land later count from the next release on."""
+        """Cut the releases that are due. Rows that land later count from the next release on.
+
+        A backlog is fitted two periods at a time, and published in order.
+        """
         latest = in_service(self._spark, self._folder)
         finished = self._deliveries.read().where(F.col("as_of") >= self._scope.start)
         periods = finished.where(F.col("as_of") < F.current_date()).select("as_of").distinct()
-        for (as_of,) in sorted(periods.collect()):
-            number = int(f"{as_of:%Y%m%d}")
-            if number >= latest and number > self._forecasts.version():
-                with staging_scope():
-                    self._release(as_of, number, is_published=number == latest)
+        served = self._forecasts.version()
+        due = [day for (day,) in periods.collect() if _number(day) >= max(latest, served + 1)]
+        for pair in batched(sorted(due), 2):
+            with staging_scope():
+                start = partial(self._start_release, latest, pair[0])
+                for waiting in side_by_side(self._spark, start, pair)[1:]:
+                    self._release(waiting)
 
     def read(self) -> DataFrame:
         return self._forecasts.read()
 
-    def _release(self, as_of: date, number: int, is_published: bool) -> None:
-        bars = stage(self._known_bars(as_of))
-        if is_published or self._fit_and_publish(bars, as_of, number):
+    def _start_release(self, latest: int, next_in_line: date, as_of: date) -> _Draft:
+        """Fit a period, and release it at once if it is next in line."""
+        bars, is_published = stage(self._known_bars(as_of)), _number(as_of) == latest
+        draft = _Draft(as_of, bars, is_published, None if is_published else self._fit(bars, as_of))
+        if as_of == next_in_line:
+            self._release(draft)
+        return draft
+
+    def _release(self, draft: _Draft) -> None:
+        (as_of, bars, is_published, fitted), number = draft, _number(draft.as_of)
+        if fitted:
+            self._publish(*fitted, number)
+        if is_published or fitted:
             release = load_release(self._spark, self._folder, number)
             forecast = ranked_forecast(bars, release, replace(self._scope, as_of=as_of))
             about = {"release": number, "as_of": as_of, THRESHOLD: release.threshold}
@@ -134,18 +162,25 @@ class ModelRefreshSink:
         known = stored.join(newest, list(BAR_KEY), "left_anti").unionByName(newest)
         return of_tickers(known, self._scope.tickers)
 
-    def _fit_and_publish(self, bars: DataFrame, as_of: date, number: int) -> bool:
-        """Whether there were rows to fit on."""
+    def _fit(self, bars: DataFrame, as_of: date) -> tuple[Release, Run] | None:
+        """A period's release and its scored run, unless there are no rows to fit on."""
+        number = _number(as_of)
         history = drop_empty(bars.where(F.col("bar_date") >= self._scope.start))
         rows, threshold = fit_and_label(daily_features(flag_full_bars(history)), LEARNING_COLUMNS)
         rows = with_split(rows, as_of - timedelta(self._schedule.holdout_days))
         if training_half(rows).isEmpty():
-            return False
+            return None
         release = fit_release(training_half(rows), threshold, self._settings)
         params = {**asdict(self._settings), **asdict(self._schedule), "release": number}
         scores = holdout_scores(release, rows)
         run = Run(run_id_for(EXPERIMENT, number), EXPERIMENT, f"release-{number}", params, scores)
+        return release, run
+
+    def _publish(self, release: Release, run: Run, number: int) -> None:
         RunLog(self._spark, self._folder).log(run)
         save_release(self._spark, self._folder, release, number)
         logger.info("release %d is now in service in %s", number, self._folder)
-        return True
+
+
+def _number(as_of: date) -> int:
+    return int(f"{as_of:%Y%m%d}")
