@@ -133,7 +133,7 @@ def fitted_loss_curves(
     row_count = train.count()
 
     def curve(task: Task) -> list[tuple]:
-        model = fit_model(train, task, settings)
+        model = fit_model(train, task, settings, len(TASKS))
         steps, final = enumerate(model.losses(train)), model.final_loss(train)
         return [(task.name, step, task.loss, row_count, loss, final) for step, loss in steps]
 

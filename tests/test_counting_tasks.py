@@ -48,3 +48,8 @@ def test_more_rows_are_counted_by_the_same_tasks(spark, widths):
 def test_the_two_models_of_a_release_share_the_cores(spark, widths, staged):
     assert fitting.feature_importance(spark, "unread", settings=STUMP).count() == 19
     assert widths == [CORES // 2] * 2
+
+
+def test_the_two_fits_behind_loss_curves_share_the_cores(spark, widths, staged):
+    assert fitting.fitted_loss_curves(spark, "unread", settings=STUMP).count() == 2
+    assert widths == [CORES // 2] * 2
