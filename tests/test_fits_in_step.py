@@ -94,3 +94,19 @@ def test_histograms_and_scores_equal_those_of_a_walk_row_by_row(depth):
     assert np.allclose(next(histograms(32, False, {0: (splits, nodes)}, blocks)), expected)
     [(_, _, left_over, _)] = add_trees({0: [(splits, {leaf: leaf for leaf in leaves})]}, blocks)
     assert (left_over == targets - reached).all()
+
+
+def test_a_split_is_tested_once_for_all_nodes_and_fits_that_share_it():
+    tested = []
+
+    class Watched(np.ndarray):
+        def __gt__(self, last_left):
+            tested.append(last_left)
+            return np.asarray(self) > last_left
+
+    bins = np.random.default_rng(0).integers(0, 32, (2, 99), np.uint8)
+    wanted = dict.fromkeys(range(5), ({1: (0, 15), 2: (1, 7), 3: (1, 7)}, [5, 7]))
+    [counted] = histograms(32, False, wanted, [(None, bins.view(Watched), np.ones(99), 0.0)])
+    sizes = np.bincount(bins[0, bins[1] > 7] > 15).tolist()
+    assert counted[:, 0, 0].sum(axis=-1).tolist() == sizes * 5
+    assert sorted(tested) == [7, 15]
