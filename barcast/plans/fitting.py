@@ -2,6 +2,8 @@
 
 from dataclasses import asdict, replace
 from datetime import date
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -156,16 +158,18 @@ def model_scorecard(
     """
     folder, started_at = job_folder(spark, output_dir), utc_now()
     release, rows = _fit_both(spark, data_dir, scope, settings)
-    card = holdout_scores(release, rows)
 
-    def as_run(model: BoostedModel) -> Run:
+    def save(model: BoostedModel) -> Run:
         run_id = run_id_for(model.task.name, started_at)
         path = save_model(spark, f"{folder}/run_models/{run_id}", model)
         params = {**asdict(settings), "model_path": path}
-        own = {name: card[name] for name in SCORECARD_METRICS[model.task]}
-        return Run(run_id, "baseline", model.task.name, params, own, started_at=started_at)
+        return Run(run_id, "baseline", model.task.name, params, started_at=started_at)
 
-    RunLog(spark, folder).log(*side_by_side(spark, as_run, release.models))
+    # Saving takes a single core, so the others score meanwhile.
+    saves = [partial(save, model) for model in release.models]
+    card, *runs = side_by_side(spark, call, [partial(holdout_scores, release, rows), *saves])
+    scores = [{name: card[name] for name in SCORECARD_METRICS[task]} for task in TASKS]
+    RunLog(spark, folder).log(*(replace(run, metrics=own) for run, own in zip(runs, scores)))
     names = [name for task in TASKS for name in SCORECARD_METRICS[task]]
     row = [card[name] for name in ("train_rows", "validation_rows", *names)]
     return small_frame(spark, [row], f"train_rows bigint, validation_rows bigint, {doubles(names)}")
