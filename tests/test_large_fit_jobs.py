@@ -3,6 +3,7 @@
 from threading import Event
 
 import pytest
+from pyspark.ml.wrapper import JavaPredictionModel
 
 from barcast.models import boosting
 from barcast.models.boosting import Settings
@@ -25,6 +26,11 @@ def rows(spark, monkeypatch):
     return found
 
 
+@pytest.fixture
+def only_in_batches(monkeypatch):
+    monkeypatch.setattr(JavaPredictionModel, "transform", lambda *_: pytest.fail("row by row"))
+
+
 def test_a_scorecard_saves_its_models_while_it_scores_them(spark, monkeypatch, tmp_path):
     saving, save, score = Event(), fitting.save_model, fitting.holdout_scores
 
@@ -37,3 +43,10 @@ def test_a_scorecard_saves_its_models_while_it_scores_them(spark, monkeypatch, t
     [card] = fitting.model_scorecard(spark, "unread", Scope(), FEW_TREES, str(tmp_path)).collect()
     logged = {run.run_name: run.metrics for run in RunLog(spark, str(tmp_path)).read().collect()}
     assert (logged["regressor"]["val_mae"], logged["classifier"]["f1"]) == (card.val_mae, card.f1)
+
+
+def test_metrics_hand_each_model_one_array_a_row(spark, only_in_batches, capsys):
+    scores = fitting.fitted_model_metrics(spark, "unread", settings=FEW_TREES)
+    scores.explain()
+    assert capsys.readouterr().out.count("tree_sum(array(") == 2
+    assert dict(row[:2] for row in scores.collect()) == {"train": 620, "validation": 1780}
