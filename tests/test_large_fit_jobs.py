@@ -3,10 +3,13 @@
 from threading import Event
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.wrapper import JavaPredictionModel
 
 from barcast.models import boosting
-from barcast.models.boosting import Settings
+from barcast.models.boosting import Settings, training_set
+from barcast.models.histograms import add_trees, compact, histograms
+from barcast.models.tasks import REGRESSOR
 from barcast.models.tracking import RunLog
 from barcast.operators.datasets import with_split
 from barcast.operators.volatility import Labelled
@@ -50,3 +53,16 @@ def test_metrics_hand_each_model_one_array_a_row(spark, only_in_batches, capsys)
     scores.explain()
     assert capsys.readouterr().out.count("tree_sum(array(") == 2
     assert dict(row[:2] for row in scores.collect()) == {"train": 620, "validation": 1780}
+
+
+def test_the_code_of_the_tasks_is_not_pickled_again_for_every_level(rows, monkeypatch):
+    pickled, reduce = [], cloudpickle.Pickler.reducer_override
+
+    def note_and_reduce(pickler, item):
+        pickled.append(id(item))
+        return reduce(pickler, item)
+
+    with training_set(rows, REGRESSOR) as training:
+        monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", note_and_reduce)
+        training.fit(FEW_TREES)
+    assert pickled and max(pickled.count(id(f)) for f in (add_trees, compact, histograms)) <= 1
