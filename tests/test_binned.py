@@ -3,12 +3,14 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
 
 from barcast.models import binned, boosting
 from barcast.models.boosting import BoostedModel, Settings, fit_model, training_set
+from barcast.models.histograms import as_block, bin_batches
 from barcast.models.search import Budget, Search
 from barcast.models.tasks import CLASSIFIER, REGRESSOR
 from barcast.models.tracking import RunLog
@@ -93,3 +95,14 @@ def test_an_infinite_feature_fails_the_fit(spark, always_binned):
     rows = feature_rows(spark, 50).drop("volume").selectExpr("*", "double('inf') AS volume")
     with pytest.raises(Exception, match="must be finite"):
         fit_model(rows, REGRESSOR)
+
+
+def test_rows_are_binned_from_one_array_each_whatever_their_batches():
+    rows = pa.record_batch({"values": [[n, -n, n / 2] for n in map(float, range(5))]})
+    batches = [rows.slice(0, 1), rows.slice(1, 0), rows.slice(1, 2), rows.slice(3)]
+    packed = bin_batches([np.array([1.0, 3.0]), np.array([-2.0])], 3, batches)
+    blocks = [as_block(False, [*each.to_pylist()[0].values()]) for each in packed]
+    assert [(bins.tolist(), targets.tolist()) for _, bins, targets, _ in blocks] == [
+        ([[0, 0, 1], [1, 1, 0]], [0, 0.5, 1]),
+        ([[1, 2], [0, 0]], [1.5, 2]),
+    ]
