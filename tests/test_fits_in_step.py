@@ -110,3 +110,17 @@ def test_a_split_is_tested_once_for_all_nodes_and_fits_that_share_it():
     sizes = np.bincount(bins[0, bins[1] > 7] > 15).tolist()
     assert counted[:, 0, 0].sum(axis=-1).tolist() == sizes * 5
     assert sorted(tested) == [7, 15]
+
+
+def test_log_loss_errors_take_exponentials_of_leaves_and_not_of_rows(monkeypatch):
+    draw, sizes, exp = np.random.default_rng(0), [], np.exp
+    bins, classes = draw.integers(0, 2, (1, 500), np.uint8), draw.choice(np.int8([-1, 1]), 500)
+    leaves = draw.normal(0, 0.1, (1000, 2))
+    errors = 2 * classes / (1 + exp(2 * classes * leaves.sum(axis=0)[bins[0]]))
+    monkeypatch.setattr(np, "exp", lambda values: sizes.append(values.size) or exp(values))
+    blocks = [(None, bins, classes, 0.0)]
+    for left, right in leaves:
+        blocks = [*add_trees({0: [({1: (0, 0)}, {2: left, 3: right})]}, blocks)]
+    [counted] = histograms(2, True, {0: ({}, [1])}, blocks)
+    assert counted[0, 1, 0] == pytest.approx(np.bincount(bins[0], errors), rel=1e-12)
+    assert max(sizes) == 6
