@@ -1,5 +1,7 @@
 """The fitting jobs as they run on large tables, with binned rows."""
 
+from collections import Counter
+from dataclasses import replace
 from threading import Event
 
 import pytest
@@ -7,11 +9,11 @@ from pyspark import cloudpickle
 from pyspark.ml.wrapper import JavaPredictionModel
 
 from barcast.models import boosting
-from barcast.models.boosting import Settings, training_set
+from barcast.models.boosting import Settings, fit_model, training_set
 from barcast.models.histograms import add_trees, compact, histograms
-from barcast.models.tasks import REGRESSOR
+from barcast.models.tasks import CLASSIFIER, REGRESSOR
 from barcast.models.tracking import RunLog
-from barcast.operators.datasets import with_split
+from barcast.operators.datasets import training_half, with_split
 from barcast.operators.volatility import Labelled
 from barcast.plans import fitting
 from barcast.scope import Scope
@@ -66,3 +68,16 @@ def test_the_code_of_the_tasks_is_not_pickled_again_for_every_level(rows, monkey
         monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", note_and_reduce)
         training.fit(FEW_TREES)
     assert pickled and max(pickled.count(id(f)) for f in (add_trees, compact, histograms)) <= 1
+
+
+@pytest.fixture
+def mllib_cells(rows):
+    """The rows by split, true class and the class that MLlib predicts with the same trees."""
+    model = fit_model(training_half(rows), CLASSIFIER, FEW_TREES)
+    scored = replace(model, fitted=model.trees).predict(rows)
+    return Counter(scored.select("split", "high_volatility", "predicted_class").collect())
+
+
+def test_a_confusion_matrix_is_scored_in_batches(spark, mllib_cells, only_in_batches):
+    cells = fitting.fitted_confusion_matrix(spark, "unread", settings=FEW_TREES).collect()
+    assert len(cells) == 8 and Counter({cell[:3]: cell.pairs for cell in cells}) == mllib_cells
