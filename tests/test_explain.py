@@ -9,7 +9,7 @@ import pytest
 
 from barcast.models.boosting import Settings, fit_model
 from barcast.models.encoding import CODE, with_codes
-from barcast.models.kernels import Batch, Condition, Contributions, SymmetricTree
+from barcast.models.kernels import Batch, Condition, Contributions, Leaf, SymmetricTree
 from barcast.models.store import load_model
 from barcast.models.tasks import REGRESSOR
 from barcast.operators.datasets import training_half, validation_half
@@ -117,6 +117,19 @@ def test_tables_are_built_once_as_far_as_they_fit(monkeypatch):
     assert len(built) == 2 + 5
 
 
+def test_neighbouring_leaves_share_one_lookup(monkeypatch):
+    draws, names = np.random.default_rng(0), ["lag_1", "lag_7"]
+    first, second = ([Condition(n, at_most=0.0), Condition(n, above=0.0)] for n in names)
+    leaves = [Leaf((a, b), tuple(draws.random(2)), draws.normal()) for a in first for b in second]
+    leaves = [Leaf((), (), 1.0), *leaves, Leaf((second[0], first[1]), (0.3, 0.6), 2.0)]
+    batch = Batch({name: pa.array(draws.normal(size=50)) for name in names})
+    expected = sum(Contributions([leaf], names)(batch) for leaf in leaves)
+    lookups, pattern = [], Batch.pattern
+    monkeypatch.setattr(Batch, "pattern", lambda *a: lookups.append(a) or pattern(*a))
+    assert Contributions(leaves, names)(batch) == pytest.approx(expected, abs=1e-12)
+    assert len(lookups) == 1
+
+
 def test_saved_contributions_add_up_to_the_score_and_the_summary(spark, sample_dir):
     parts = diagnostics.shapley_values(spark, sample_dir).toPandas()
     totals = parts.groupby(KEY).contribution.sum() + parts.base_value[0]

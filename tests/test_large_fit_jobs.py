@@ -6,6 +6,7 @@ from threading import Event
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.ml.util import JavaMLReader
 from pyspark.ml.wrapper import JavaPredictionModel
 
 from barcast.models import boosting
@@ -81,3 +82,10 @@ def mllib_cells(rows):
 def test_a_confusion_matrix_is_scored_in_batches(spark, mllib_cells, only_in_batches):
     cells = fitting.fitted_confusion_matrix(spark, "unread", settings=FEW_TREES).collect()
     assert len(cells) == 8 and Counter({cell[:3]: cell.pairs for cell in cells}) == mllib_cells
+
+
+def test_contributions_add_up_without_a_model_in_files(spark, monkeypatch):
+    monkeypatch.setattr(JavaMLReader, "load", lambda *_: pytest.fail("went through files"))
+    parts = fitting.explain_fitted_regressor(spark, "unread", settings=FEW_TREES).toPandas()
+    totals = parts.groupby(["ticker", "bar_date"]).contribution.transform("sum") + parts.base_value
+    assert len(parts) == 17_800 and (totals - parts.predicted_log_return).abs().max() < 1e-12
