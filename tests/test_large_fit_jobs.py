@@ -89,3 +89,10 @@ def test_contributions_add_up_without_a_model_in_files(spark, monkeypatch):
     parts = fitting.explain_fitted_regressor(spark, "unread", settings=FEW_TREES).toPandas()
     totals = parts.groupby(["ticker", "bar_date"]).contribution.transform("sum") + parts.base_value
     assert len(parts) == 17_800 and (totals - parts.predicted_log_return).abs().max() < 1e-12
+
+
+def test_a_class_report_is_scored_in_batches(spark, mllib_cells, only_in_batches):
+    report = fitting.fitted_classification_report(spark, "unread", settings=FEW_TREES)
+    [high] = report.where("split = 'validation' AND entry = '1'").collect()
+    hits, misses, alarms = (mllib_cells["validation", *cell] for cell in [(1, 1), (1, 0), (0, 1)])
+    assert (high.support, high.f1) == (hits + misses, 2 * hits / (2 * hits + alarms + misses))
