daily_ingest_and_serve: sort out the feed in one pass

Symptom: The job staged the whole feed and read that copy four times, then staged the winning deliveries and read those twice more.
Evidence: On 0.11 GB it read 23,746,328 rows in 16 scans and 29 stages. Dropping copies shuffled 144 MB, and picking the winners another 131 MB.
Fix: One shuffle now drops copies and picks the winners, and only the rows that stay are staged. The run dates and the range of ids are observed during that write.
Effect: at 1 GB of input CPU 1369 -> 1228 s, shuffle 6.43 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 2.50 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 570 -> 537 MB; at 6 GB of input CPU 6629 -> 5399 s, shuffle 42.37 -> 30.08 GB, spill 0.00 -> 0.00 GB, read 37.67 -> 18.50 GB, longest task 16 -> 34 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 1451 -> 1162 s, shuffle 6.01 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 2.36 GB, longest task 18 -> 26 s, peak JVM execution memory of a task 570 -> 537 MB.

@@ -36,8 +36,11 @@ def downloaded_bars(feed: DataFrame, sizes: GroupSizes | None = None) -> DataFra
     return series_bars(feed.where(HAS_KEY), ["request_id", "ticker"], DELIVERY_ORDER, sizes=sizes)
 
 
-def with_verdicts(feed: DataFrame) -> DataFrame:
-    """Each delivered row once and unchanged, with its ``copies`` and the first check it fails."""
+def with_verdicts(feed: DataFrame, count_copies: bool = True) -> DataFrame:
+    """Each delivered row once and unchanged, with its ``copies`` and the first check it fails.
+
+    Without ``count_copies`` nothing is shuffled, and the copies stay for the caller to drop.
+    """
     values_present = F.array_size(F.array_compact(F.array(*map(finite, BAR_VALUES))))
     verdict = (
         F.when(F.expr(f"NOT ({HAS_KEY})"), "no_key")
@@ -49,8 +52,9 @@ def with_verdicts(feed: DataFrame) -> DataFrame:
         .when(F.expr("high_price < low_price OR volume < 0"), "bad_range")
         .otherwise(ACCEPTED)
     )
-    distinct = feed.groupBy(*feed.columns).agg(F.count("*").alias("copies"))
-    return distinct.withColumn("verdict", verdict)
+    if count_copies:
+        feed = feed.groupBy(*feed.columns).agg(F.count("*").alias("copies"))
+    return feed.withColumn("verdict", verdict)
 
 
 def close_revisions(feed: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.columns import BAR_KEY, NUMERIC_FEATURES
+from barcast.columns import BAR_KEY, BAR_VALUES, NUMERIC_FEATURES
 from barcast.models.store import Release, load_release
 from barcast.operators.bars import flag_full_bars
 from barcast.operators.bounds import spans
@@ -63,27 +63,46 @@ def daily_ingest_and_serve(
     # Earlier fetches may have landed only now, and those of a look-back period still matter.
     recent = f"datediff(DATE '{first_run}', run_date) < {lookback_days}"
 
+    kept = _rejected_and_winning(feed.where(f"{recent} AND run_date <= DATE '{last_run}'"))
+    fetched = Observation()
+    runs = F.collect_set(F.when(is_wanted, F.col("run_date"))).alias("runs")
+    ids = F.array(F.min("feed_id"), F.max("feed_id")).alias("ids")
+
     with staging_scope():
-        checked = stage(with_verdicts(feed.where(f"{recent} AND run_date <= DATE '{last_run}'")))
-        is_accepted = F.col("verdict") == ACCEPTED
-        _add_missing(quarantine, checked.where(~is_accepted), "feed_id")
-        winners = latest_rows(checked.where(is_accepted), [*BAR_KEY, "run_date"], DELIVERY_ORDER)
-        _add_missing(versions, stage(winners), "feed_id")
-
-        runs = checked.where(is_wanted).select("run_date").distinct()
-        recorded = forecasts.read().where(is_wanted).where("rank = 1")
-        if days := [day for (day,) in runs.join(recorded, "run_date", "left_anti").collect()]:
+        checked = stage(kept.observe(fetched, runs, ids))
+        among_ids = F.col("feed_id").between(*fetched.get["ids"])
+        _add_missing(quarantine, checked.where("NOT accepted"), among_ids, "feed_id")
+        _add_missing(versions, checked.where("accepted"), among_ids, "feed_id")
+
+        recorded = forecasts.read().where(is_wanted).where("rank = 1").select("run_date")
+        if days := sorted(set(fetched.get["runs"]) - {day for (day,) in recorded.collect()}):
             bars = read_table(spark, data_dir, DAILY_BARS)
             known = bars_known_on(days, bars, versions.read(), lookback_days)
             forecasts.merge(_ranked_forecasts(known, release))
 
     served = forecasts.read().where(is_wanted)
-    _add_missing(scores, _as_served_scores(served), "batch_id", "ticker")
+    batches = _as_served_scores(served)
+    [among_batches] = spans(batches, "batch_id")
+    _add_missing(scores, batches, among_batches, "batch_id", "ticker")
     return served.drop("predicted_log_return", "release")
 
 
-def _add_missing(table: StoredTable, rows: DataFrame, *keys: str) -> None:
-    [among_these] = spans(rows, keys[0])
+def _rejected_and_winning(feed: DataFrame) -> DataFrame:
+    """Each rejected row once, and the last accepted delivery of each bar on each day.
+
+    One shuffle finds both, since a rejected row competes only with its own copies. Each task
+    gives its ``accepted`` rows first, so once they are staged, a filter on that skips pages.
+    """
+    whole_row = F.struct(*DELIVERY_ORDER, "request_id", "verdict", *BAR_VALUES)
+    rejected = F.when(F.col("verdict") != ACCEPTED, whole_row).alias("rejected")
+    checked = with_verdicts(feed, count_copies=False)
+    rivals = checked.select(*BAR_VERSIONS.columns, "run_date", rejected)
+    kept = latest_rows(rivals, ["rejected", *BAR_KEY, "run_date"], DELIVERY_ORDER)
+    details = ["rejected.request_id", "rejected.verdict", "rejected IS NULL AS accepted"]
+    return kept.selectExpr(*BAR_VERSIONS.columns, "run_date", *details)
+
+
+def _add_missing(table: StoredTable, rows: DataFrame, among_these: Column, *keys: str) -> None:
     table.merge(rows.join(table.read().where(among_these), list(keys), "left_anti"))
 
 

@@ -4,6 +4,7 @@ import math
 from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -94,3 +95,19 @@ def session_settings(spark, settings):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def rows_scanned(spark):
+    """Yield a list that ends up with the rows read by each stage of the block that scans files."""
+    context, group, scans = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield scans
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = sorted({stage for job in jobs for stage in job.stageIds})
+    scans += filter(None, (store.lastStageAttempt(stage).inputRecords() for stage in stages))

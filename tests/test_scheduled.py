@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -9,7 +9,7 @@ from barcast.sources import files
 from barcast.sources.schemas import BAR_FEED, DAILY_BARS, SERVED_SCORES
 from barcast.sources.stored import StoredTable
 from barcast.sources.tables import read_table
-from tests.support import assert_same_rows, write_tables
+from tests.support import assert_same_rows, rows_scanned, series, write_tables
 
 TABLES = (scheduled.QUARANTINE, scheduled.BAR_VERSIONS, scheduled.DAILY_FORECASTS, SERVED_SCORES)
 
@@ -70,3 +70,48 @@ def test_no_downloads_give_no_runs_and_no_models_fail(spark, empty_dir, tmp_path
     assert scheduled.daily_ingest_and_serve(spark, empty_dir).collect() == []
     with pytest.raises(FileNotFoundError):
         scheduled.daily_ingest_and_serve(spark, empty_dir, model_dir=str(tmp_path))
+
+
+def test_the_feed_is_read_once_and_after_that_only_what_is_kept_of_it(spark, odd_dir, tmp_path):
+    bars = series("A", [100.0 + day % 3 for day in range(20)])
+    feed = [(n, 0, datetime(2024, 1, 21), *bars[n % 20]) for n in range(2000)]
+    data_dir = write_tables(tmp_path / "data", {DAILY_BARS: bars, BAR_FEED: feed})
+    for _ in ("first run", "rerun"):
+        with rows_scanned(spark) as scans:
+            result = scheduled.daily_ingest_and_serve(
+                spark, data_dir, model_dir=odd_dir, output_dir=str(tmp_path / "out")
+            )
+        assert len(feed) <= sum(scans) < 2 * len(feed) and result.count() == 1
+
+
+def test_copies_count_once_and_other_rejected_rows_all_stay(spark, odd_dir, tmp_path):
+    bars = series("A", [100.0 + day % 3 for day in range(20)])
+    day, values, fetch = bars[-1][1], bars[-1][2:], datetime(2024, 1, 21)
+    feed = [
+        (0, 0, fetch, None, day, *values),
+        (1, 0, fetch, None, None, *values),
+        (2, 0, fetch, "A", day, float("nan"), *values[1:]),
+        (3, 0, fetch, "A", day, -1.0, *values[1:]),
+        (3, 0, fetch, "A", day, -2.0, *values[1:]),
+        (4, 0, fetch, "A", day, 90.0, *values[1:]),
+        (5, 0, fetch, "A", day, 95.0, *values[1:]),
+        (6, 0, datetime(2024, 1, 22), "A", day, *[None] * 5),
+        (7, 0, None, "A", day, *values),
+    ]
+    data_dir = write_tables(tmp_path / "data", {DAILY_BARS: bars, BAR_FEED: feed * 2})
+    folder = str(tmp_path / "out")
+    result = scheduled.daily_ingest_and_serve(spark, data_dir, model_dir=odd_dir, output_dir=folder)
+    assert sorted((row.run_date.day, row.close_price) for row in result.collect()) == [
+        (21, 95.0),
+        (22, 95.0),
+    ]
+    quarantine, versions = (StoredTable(spark, folder, table).read() for table in TABLES[:2])
+    assert sorted(quarantine.select("feed_id", "verdict").collect()) == [
+        (0, "no_key"),
+        (1, "no_key"),
+        (2, "bad_close"),
+        (3, "bad_close"),
+        (3, "bad_close"),
+        (6, "empty"),
+    ]
+    assert versions.select("feed_id").collect() == [(5,)]
