@@ -8,7 +8,7 @@ from barcast.models.store import load_threshold, save_threshold
 from barcast.operators.bars import distinct_bars, drop_empty, flag_full_bars
 from barcast.operators.bounds import months_of
 from barcast.operators.features import REACH, daily_features, days_in_reach, is_complete
-from barcast.operators.feed import DELIVERY_ORDER, finished_deliveries, newest_bars
+from barcast.operators.feed import DELIVERY_ORDER, newest_bars
 from barcast.operators.volatility import with_label
 from barcast.sources.schemas import DAILY_BARS, FEATURE_TABLE, Table
 from barcast.sources.scratch import staged
@@ -50,8 +50,13 @@ class BarStore:
 
     def merge(self, feed: DataFrame) -> None:
         """Merge raw downloads in. Merging the same ones again changes nothing."""
+        with staged(newest_bars(feed)) as newest:
+            self._merge_newest(newest)
+
+    def _merge_newest(self, newest: DataFrame) -> None:
+        """Only the months of these deliveries are read and joined."""
         version = max(self.table.version(), 0) + 1
-        months = months_of(finished_deliveries(feed), "bar_date")
+        months = months_of(newest, "bar_date")
         values, delivery = F.struct(*BAR_VALUES), F.struct(*DELIVERY_ORDER)
         stored = self.table.read(months).select(
             *BAR_KEY,
@@ -62,7 +67,7 @@ class BarStore:
         )
         # In a struct two nulls are equal, and the null delivery of a seeded bar sorts first.
         is_insert, is_same = F.col("action").isNull(), values == F.col("old_values")
-        paired = newest_bars(feed).join(stored, list(BAR_KEY), "left")
+        paired = newest.join(stored, list(BAR_KEY), "left")
         newer = paired.where(is_insert | (delivery > F.col("old_delivery")))
         action = F.when(is_insert, "inserted").when(is_same, F.col("action")).otherwise("updated")
         changed_in = F.when(is_same, F.col("changed_in")).otherwise(version)
@@ -92,15 +97,18 @@ class FeatureStore:
         done, target = self.table.version(), self._bars.version()
         if done >= target:
             return
-        bars = drop_empty(self._bars.read())
         if done < 0:
+            bars = drop_empty(self._bars.read())
             rows = self._features(bars).withColumn("is_new", F.lit(False))
             self.table.merge(rows, target, delete_where=~is_complete())
             return
         is_changed = F.col("changed_in") > done
         # A month stands in for a day here, so only its count of bars per ticker is shuffled.
-        counts = bars.groupBy("ticker", _month_start()).agg(
-            F.count("*").alias("bars"), F.count_if(is_changed).alias("arrived")
+        # No merge empties a bar, so that is the number of days among all states of the bars.
+        states = drop_empty(self._bars.read_with_superseded())
+        distinct_days = F.expr("bit_count(bit_or(shiftleft(1L, day(bar_date))))")
+        counts = states.groupBy("ticker", _month_start()).agg(
+            distinct_days.alias("bars"), F.count_if(is_changed).alias("arrived")
         )
         with staged(days_in_reach(counts)) as in_reach:
             self.table.merge(self._redo(in_reach, is_changed), target, delete_where=~is_complete())

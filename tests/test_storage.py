@@ -15,9 +15,10 @@ from barcast.sources import files, stored
 from barcast.sources.schemas import BAR_FEED, DAILY_BARS, MODEL_TREES, SAVED_MODELS, Table
 from barcast.sources.scratch import shared_folder, stage, staged
 from barcast.sources.stored import StoredTable
+from barcast.sources.tables import read_table
 from barcast.sources.versions import Versions
 from tests import odd_tables
-from tests.support import assert_same_rows, frame, run_sql, series, write_tables
+from tests.support import assert_same_rows, frame, rows_scanned, run_sql, series, write_tables
 
 PAIRS = Table("pairs", "id int, text string", ("id",))
 
@@ -256,3 +257,28 @@ def test_an_old_correction_and_a_new_bar_skip_the_months_between(spark, tmp_path
     plan = bars.table.read()._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"(?s)Join LeftAnti.*Filter [^\n]*year_month#\d+ IN \(202303,202601\)", plan)
     assert bars.table.read().where("close_price < 100").count() == 2
+
+
+def test_a_merge_reads_the_feed_once(spark, tmp_path):
+    bars = series("A", [100.0] * 5)
+    feed = [(n, 0, datetime(2024, 2, 1), *bars[n % 5]) for n in range(1000)]
+    deliveries = read_table(spark, write_tables(tmp_path / "data", {BAR_FEED: feed}), BAR_FEED)
+    store = BarStore(spark, str(tmp_path))
+    with rows_scanned(spark) as scans:
+        store.merge(deliveries)
+    assert scans.count(len(feed)) == 1
+    assert sorted(row.feed_id for row in store.table.read().collect()) == list(range(995, 1000))
+
+
+def test_a_bar_stored_in_several_states_counts_once_towards_a_windows_reach(spark, tmp_path):
+    months = [(date(2024, 1, 1), 31), (date(2024, 2, 22), 8), (date(2024, 3, 1), 20)]
+    bars = [bar for start, days in months for bar in series("A", range(100, 100 + days), start)]
+    bars += [("A", date(2024, 2, day), *[None] * 5) for day in range(1, 21)]
+    bars += series(None, [1.0, 2.0]) + bars[:3]
+    # February's eight bars are delivered unchanged, which stores each of them a second time.
+    delivered = series("A", [50.0], date(2024, 1, 31)) + bars[31:39]
+    feed = [(n, 0, datetime(2024, 4, 1), *bar) for n, bar in enumerate(delivered)] * 2
+    tables = {DAILY_BARS: bars, BAR_FEED: feed} | odd_tables.models()
+    data_dir = write_tables(tmp_path, tables)
+    refreshed = features.refresh_feature_table(spark, data_dir)
+    assert_same_rows(refreshed.toArrow(), run_sql(data_dir, features_sql.REFRESHED_FEATURES))
